@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 PADDED_NUMBER = rf" *+{NUMBER} *+"
 
+_WHOLE_NUMBER = rf"\A{PADDED_NUMBER}\z"
+_SHORT_INTEGER = r"\A[0-9]{1,15}+\z"
+
+# A number starts with a space, sign, point or digit, all of which sort before the colon. One
+# comparison therefore rules out nearly all words.
+_AFTER_NUMBERS = ":"
+
 _MAX_SIGNIFICANT_DIGITS = 17
 
 
@@ -29,8 +36,19 @@ def as_number(text: Column) -> Column:
     Outer spaces are allowed. A plain cast would also accept ``NaN``, ``Infinity``, ``1d`` and
     hexadecimal, which in a data file are far more likely to be categories.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{PADDED_NUMBER}\z"), F.when(is_finite(value), value))
+    value = (
+        F.when(text >= _AFTER_NUMBERS, None)
+        .when(text.rlike(_SHORT_INTEGER), text.try_cast("long").cast("double"))
+        .when(text.rlike(_WHOLE_NUMBER), text.try_cast("double"))
+    )
+    # With both bounds spelt out, Spark sees a common subexpression and parses the text once.
+    return F.when((value > -math.inf) & (value < math.inf), value)
+
+
+def is_number(text: Column) -> Column:
+    """True where ``as_number`` has a value, and null for null. It rarely needs to parse."""
+    in_full = text.rlike(_WHOLE_NUMBER) & is_finite(text.try_cast("double"))
+    return (text < _AFTER_NUMBERS) & (text.rlike(_SHORT_INTEGER) | in_full)
 
 
 def six_decimals(share: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Batch jobs from input paths to an output folder.
+"""Whole jobs, from input paths to an output folder.
 
-Each job publishes its outputs as one run (see ``basketwood.storage.runs``) and returns that run.
+A batch job publishes its outputs as one run (see ``basketwood.storage.runs``) and returns it.
 """

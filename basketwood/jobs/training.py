@@ -185,8 +185,8 @@ def _labelled(
     key: str,
     label: str,
     text_features: tuple[str, ...],
-    regression: bool = False,
-    null_category: str | None = None,
+    regression: bool,
+    null_category: str | None,
 ) -> tuple[DataFrame, Encoder]:
     """Return the rows of a table that have a label, and an encoder fitted to them."""
     rows = read_parquet(spark, source).filter(named(label).isNotNull())
@@ -228,9 +228,13 @@ def fit_table(
     label: str,
     text_features: tuple[str, ...] = (),
     settings: TreeSettings = TreeSettings(),
+    null_category: str | None = NULL_CATEGORY,
 ) -> TreeModel:
-    """Learn a classifier from all labelled rows of a table, holding nothing out."""
-    rows, encoder = _labelled(spark, source, key, label, text_features)
+    """Learn a classifier from all labelled rows of a table, holding nothing out.
+
+    Without a ``null_category``, a null text feature is encoded as 0 like an unseen category.
+    """
+    rows, encoder = _labelled(spark, source, key, label, text_features, False, null_category)
     return TreeModel.fit(materialize(encoder.encode(rows, with_label=True)), encoder, settings)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import constant, named
-from basketwood.functions.numbers import as_number
+from basketwood.functions.numbers import is_number
 
 
 def all_cells(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -22,7 +22,7 @@ def all_cells(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> D
 def is_category(columns: Sequence[str], text_columns: Collection[str]) -> Column:
     """True for the rows of ``all_cells`` that hold a category."""
     always = F.col("column_index").isin([columns.index(name) for name in text_columns])
-    return F.isnotnull("cell") & (always | as_number(F.col("cell")).isNull())
+    return F.isnotnull("cell") & (always | ~is_number(F.col("cell")))
 
 
 def column_name(columns: Sequence[str]) -> Column:

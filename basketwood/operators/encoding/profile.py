@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwood import limits
-from basketwood.functions.numbers import as_number
+from basketwood.functions.numbers import as_number, is_number
 from basketwood.operators.encoding.cells import all_cells, column_name, is_category
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
@@ -27,7 +27,7 @@ def profile_columns(
     row even if the table has none.
     """
     cell = F.col("cell")
-    form = F.when(cell.isNull(), "null").when(as_number(cell).isNull(), "text").otherwise("number")
+    form = F.when(cell.isNull(), "null").when(is_number(cell), "number").otherwise("text")
     cells = all_cells(rows, columns, *by).withColumn("form", form)
     is_label = F.col("column_index") == columns.index(label)
     category = F.when(is_label | (F.col("form") == "text"), cell).alias("category")

@@ -14,11 +14,16 @@ MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 48
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether it is small enough to send to every executor."""
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored table and tell whether it is small enough to send to every executor.
+
+    One task reads rows until there are too many to fit even if all were empty, so the check
+    needs no shuffle and costs no more for a huge table than for one at the bound.
+    """
+    allowed = limits.BROADCAST_BYTES.of(stored.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= limits.BROADCAST_BYTES.of(table.sparkSession)
+    leading = stored.coalesce(1).limit(allowed // _ROW_OVERHEAD_BYTES + 1)
+    return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
 
 
 def lookup_join(

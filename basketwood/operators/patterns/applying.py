@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwood.operators.joins import lookup_join
-from basketwood.operators.patterns.counting import count_itemsets, rarest_items
+from basketwood.operators.patterns.counting import count_itemsets, each_item, rarest_items
 from basketwood.storage.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def measure_rules(rules: DataFrame, baskets: DataFrame, by: Sequence[str] = ())
     whole = F.sort_array(F.array_append("antecedent", F.col("consequent")))
     sides = rules.select("antecedent", "consequent", whole.alias("items"))
     wanted = sides.select(F.explode(F.array("antecedent", "items")).alias("items"))
-    counts = materialize(count_itemsets(baskets, wanted, by))
+    counts = materialize(count_itemsets(baskets, materialize(wanted.distinct()), by))
     antecedents = counts.withColumnsRenamed({"items": "antecedent", "freq": "antecedent_baskets"})
     share = F.coalesce("freq", F.lit(0)) / F.col("antecedent_baskets")
     return (
@@ -46,7 +46,7 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
         F.col("consequent").alias("item"),
         "confidence",
     )
-    held = baskets.select(key, "items", F.explode_outer("items").alias("anchor"))
+    held = baskets.select(key, "items", each_item().alias("anchor"))
     lacks_item = ~F.array_contains("items", F.col("item"))
     holds_others = F.forall("others", lambda other: F.array_contains("items", other))
     return (

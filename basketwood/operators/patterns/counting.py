@@ -31,10 +31,16 @@ def merge_copies(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return alike.agg(F.sum(copies_of(baskets)).alias("copies"))
 
 
-def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def each_item() -> Column:
+    """Give one row per item of a basket."""
+    # For a bare column Spark would infer a filter on its size, and split each line again for it.
+    return F.explode(F.reverse("items"))
+
+
+def item_counts(baskets: DataFrame) -> DataFrame:
     """Return each ``item`` with the ``freq`` of baskets that hold it."""
-    held = baskets.select(*by, F.explode_outer("items").alias("item"), copies_of(baskets))
-    return held.dropna(subset=["item"]).groupBy(*by, "item").agg(F.sum("copies").alias("freq"))
+    held = baskets.select(each_item().alias("item"), copies_of(baskets))
+    return held.groupBy("item").agg(F.sum("copies").alias("freq"))
 
 
 def keep_items(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -67,12 +73,12 @@ def counts_schema(baskets: DataFrame, by: Sequence[str]) -> StructType:
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the baskets that hold each itemset, separately for each value of the ``by`` columns.
 
-    Itemsets that no basket holds give no row. ``by`` is meant for a few groups, such as months.
-    If the itemsets fit a broadcast the baskets are counted where they lie; otherwise both meet
-    in a shuffle on each itemset's rarest item.
+    The itemsets must be distinct, and stored or materialized. Those that no basket holds give no
+    row. ``by`` is meant for a few groups, such as months. If the itemsets fit a broadcast the
+    baskets are counted where they lie; otherwise both meet in a shuffle on each itemset's rarest
+    item.
     """
-    by = list(by)
-    wanted = materialize(itemsets.select(F.sort_array("items").alias("items")).distinct())
+    by, wanted = list(by), itemsets.select("items")
     baskets = baskets.select(*by, "items", copies_of(baskets))
     count = _count_in_place if fits_broadcast(wanted) else _count_by_rarest_item
     return count(baskets, wanted, by).groupBy(*by, "items").agg(F.sum("freq").alias("freq"))
@@ -100,7 +106,7 @@ def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> Dat
 def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
     """Count in cells of one item, one shard of its baskets and one slice of its itemsets."""
     cell_items = limits.SHARD_ITEMS.of(baskets.sparkSession)
-    held = baskets.select("*", F.explode("items").alias("item"))
+    held = baskets.select("*", each_item().alias("item"))
     sizes = materialize(
         held.groupBy("item").agg(F.count("*").alias("freq"), F.sum(F.size("items")).alias("size"))
     )

@@ -20,7 +20,6 @@ from basketwood import limits
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.patterns.bitmaps import ITEMS, ItemsetCounter, mine, with_key
 from basketwood.operators.patterns.counting import (
-    basket_count,
     count_itemsets,
     counts_schema,
     item_counts,
@@ -33,8 +32,8 @@ from basketwood.storage.scratch import materialize
 # makes too much look frequent; at 1, every subset of every basket would be.
 MIN_SHARD_COUNT = 20
 
-# With more frequent items than this, baskets are mined without removing the others first.
-MAX_LISTED_ITEMS = 10_000
+# The most frequent items to write into a plan as a list.
+MAX_LISTED_ITEMS = 2_000
 
 # A shard is not cut below this fraction of its allowed size just to keep more cores busy.
 _SMALLEST_SHARD = 1 / 20
@@ -122,17 +121,16 @@ def mine_distinct(
 
 
 def drop_rare_items(baskets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Remove the items that aren't frequent, after which many baskets are equal and merge."""
-    min_count = threshold.of(basket_count(baskets))
-    return keep_listed_items(baskets, item_counts(baskets).filter(F.col("freq") >= min_count))
+    """Remove the items that aren't frequent, after which many baskets are equal and merge.
 
-
-def keep_listed_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Reduce baskets to each ``item`` of a short table. A long table leaves them as they are."""
-    listed = wanted.select("item").limit(MAX_LISTED_ITEMS + 1).collect()
-    if len(listed) > MAX_LISTED_ITEMS:
-        return baskets
-    return keep_items(baskets, [item for (item,) in listed])
+    This only saves work. If more than ``MAX_LISTED_ITEMS`` are frequent, nothing is removed.
+    """
+    # A null item in every basket counts the baskets in the same pass, and sorts first.
+    marked = baskets.withColumn("items", F.array_append("items", F.lit(None).cast("string")))
+    commonest = item_counts(marked).orderBy(F.desc("freq"), "item").take(MAX_LISTED_ITEMS + 2)
+    min_count = threshold.of(commonest[0].freq if commonest else 0)
+    frequent = [item for item, freq in commonest[1:] if freq >= min_count]
+    return baskets if len(frequent) > MAX_LISTED_ITEMS else keep_items(baskets, frequent)
 
 
 def _shard_items(distinct: DataFrame, size: int) -> int:

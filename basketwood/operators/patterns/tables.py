@@ -50,7 +50,7 @@ def error_patterns(
     """
     baskets = rows.select(is_wrong.alias("is_wrong"), cell_items(features).alias("items"))
     baskets = materialize(merge_copies(baskets, ["is_wrong"]))
-    patterns = mine_distinct(baskets.filter("is_wrong"), threshold)
+    patterns = materialize(mine_distinct(baskets.filter("is_wrong"), threshold))
     wrong, records = F.sum(F.when(F.col("is_wrong"), F.col("freq"))), F.sum("freq")
     return (
         count_itemsets(baskets, patterns, ["is_wrong"])

@@ -29,9 +29,8 @@ def running_totals(
     group_rows = limits.GROUP_ROWS.of(rows.sparkSession)
     if largest_group is None or largest_group > group_rows:
         rows = materialize(rows)
-        slices = math.ceil(rows.count() / group_rows)
-        if slices > 1:
-            return _sliced_totals(rows, by, order, amounts, slices)
+        if rows.coalesce(1).limit(group_rows + 1).count() > group_rows:
+            return _sliced_totals(rows, by, order, amounts, math.ceil(rows.count() / group_rows))
 
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,7 +11,7 @@ from basketwood.functions.columns import named
 from basketwood.operators.trees.evaluation import error_rates
 from basketwood.operators.trees.model import TreeModel, name_classes
 from basketwood.operators.trees.routing import apply_tree
-from basketwood.operators.trees.tree import ROOT, Node, Tree
+from basketwood.operators.trees.tree import Tree
 from basketwood.sources.tables import local_table
 
 # Summed gains below this are floating-point noise.
@@ -103,20 +103,17 @@ def prune_tree(model: TreeModel, rows: DataFrame) -> tuple[Tree, DataFrame]:
 
     # Per node: its rows of each class that the tree knows, and last its rows of any class.
     counts = {leaf.node: [0] * (classes + 1) for leaf in tree.leaves} | dict(by_leaf.collect())
-    errors, pruned = {}, {}
+    errors, cuts = {}, set()
     for number, node in reversed(tree.nodes.items()):
         if not node.is_leaf:
             counts[number] = list(map(sum, zip(counts[node.left_node], counts[node.right_node])))
         as_leaf = counts[number][-1] - counts[number][node.predicted]
         as_split = as_leaf if node.is_leaf else errors[node.left_node] + errors[node.right_node]
         errors[number] = min(as_leaf, as_split)
-        pruned[number] = Node.leaf(number, node.class_counts) if as_leaf <= as_split else node
-
-    kept = {ROOT: pruned[ROOT]}
-    for number in tree.nodes:
-        parent = kept.get(tree.parents.get(number))
-        if parent and not parent.is_leaf:
-            kept[number] = pruned[number]
-    figures = [(at, node.is_leaf, counts[at][-1], errors[at]) for at, node in kept.items()]
+        if as_leaf <= as_split:
+            cuts.add(number)
+
+    pruned = tree.cut_at(cuts)
+    figures = [(at, node.is_leaf, counts[at][-1], errors[at]) for at, node in pruned.nodes.items()]
     schema = "node int, is_leaf boolean, records bigint, errors bigint"
-    return Tree(tree.name, kept.values()), local_table(rows.sparkSession, figures, schema)
+    return pruned, local_table(rows.sparkSession, figures, schema)

@@ -1,97 +1,101 @@
 """Sending examples down trees with plain column expressions: no join, shuffle or Python worker.
 
+The splits of each level form one array literal, and a row takes one step per level by indexing
+it. So the generated code stays small enough for the JVM to optimize, whatever the number of
+nodes. Nested CASE expressions pass that size at about sixty.
+
 Classification adds the ``leaf`` reached, the ``predicted`` class code and its ``probability``.
 Regression adds the ``leaf`` and the ``predicted`` mean.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwood.functions.columns import constant, with_computed
+from basketwood.functions.columns import constant, named, with_computed
 from basketwood.operators.trees.tree import ROOT, Node, Tree
 
-# Up to this size a tree is compiled as nested CASE expressions. The JVM doesn't optimize the
-# method that a larger one would give, so those are walked through arrays.
-MAX_COMPILED_NODES = 63
+# Each of these levels gets its own step in the plan. Any deeper ones share a slower loop.
+MAX_UNROLLED_LEVELS = 24
+
+_SPLITS = "array<struct<feature: int, bound: double, codes: array<double>, left: int, right: int>>"
 
 
 def apply_tree(examples: DataFrame, tree: Tree) -> DataFrame:
     """Add what a tree makes of each example's ``features``."""
-    if len(tree.nodes) <= MAX_COMPILED_NODES:
-        slot = _compiled(tree)
-    else:
-        slot = _walked([tree], F.lit(0), F.lit(tree.depth))
-    return _with_outcome(examples, slot, [tree])
+    levels = _Levels([tree])
+    return levels.apply(examples, F.lit(levels.roots[tree.name]))
 
 
 def apply_named_trees(examples: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Classify each example with the tree of its ``model_name``. Unknown names give nulls."""
-    names, name = [tree.name for tree in trees], F.col("model_name")
-    root = constant(dict(zip(names, _first_slots(trees))), "map<string, int>")[name]
-    depth = constant({tree.name: tree.depth for tree in trees}, "map<string, int>")[name]
-    return _with_outcome(examples, _walked(trees, root, depth), trees)
-
-
-def _first_slots(trees: Sequence[Tree]) -> list[int]:
-    """Return each root's slot. A node's slot is its place among the nodes of all the trees."""
-    return list(accumulate((len(tree.nodes) for tree in trees), initial=0))[:-1]
-
-
-def _compiled(tree: Tree) -> Column:
-    slots = {number: slot for slot, number in enumerate(tree.nodes)}
-
-    def case(node: Node) -> str:
-        if node.is_leaf:
-            return str(slots[node.node])
-        if node.left_codes:
-            test = f"IN ({', '.join(f'{code}D' for code in node.left_codes)})"
+    levels = _Levels(trees)
+    return levels.apply(examples, constant(levels.roots, "map<string, int>")[F.col("model_name")])
+
+
+class _Levels:
+    """Trees laid out by level.
+
+    A row's slot says where it stands. From 0 up, it is a place among the splits of the current
+    level. Below 0 it counts back from the end of the leaves, and the row moves no further.
+    """
+
+    def __init__(self, trees: Sequence[Tree]):
+        self.roots: dict[str, int] = {}
+        self._splits: dict[int, list[dict]] = defaultdict(list)
+        self._leaves: list[Node] = []
+        self._depth = max((tree.depth for tree in trees), default=0)
+        self._regresses = any(tree.is_regression for tree in trees)
+        for tree in trees:
+            self.roots[tree.name] = self._add(tree)
+        self._leaves.reverse()
+
+    def _add(self, tree: Tree) -> int:
+        """Give a tree's nodes their slots, children before parents, and return the root's."""
+        slots = {}
+        for number, node in reversed(tree.nodes.items()):
+            if node.is_leaf:
+                self._leaves.append(node)
+                slots[number] = -len(self._leaves)
+                continue
+            level = self._splits[min(tree.levels[number], MAX_UNROLLED_LEVELS)]
+            slots[number] = len(level)
+            test = {"codes": node.left_codes} if node.left_codes else {"bound": node.threshold}
+            children = {"left": slots[node.left_node], "right": slots[node.right_node]}
+            level.append({"feature": node.feature, **test, **children})
+        return slots[ROOT]
+
+    def apply(self, examples: DataFrame, root: Column) -> DataFrame:
+        """Walk from the slot ``root`` to a leaf, and add its outcome."""
+        slot = F.col("_slot")
+        rows, step = examples.withColumn("_slot", root), _step(F.col("_split"), slot)
+        for level in range(min(self._depth, MAX_UNROLLED_LEVELS)):
+            split = F.get(constant(self._splits[level], _SPLITS), slot)
+            rows = rows.withColumn("_split", split).withColumn("_slot", step)
+        if self._depth > MAX_UNROLLED_LEVELS:
+            deep = constant(self._splits[MAX_UNROLLED_LEVELS], _SPLITS)
+            turns = F.array_repeat(F.lit(0), self._depth - MAX_UNROLLED_LEVELS)
+            slot = F.aggregate(turns, slot, lambda at, _: _step(F.get(deep, at), at))
+
+        def of_leaf(field: str, data_type: str) -> Column:
+            values = constant([getattr(leaf, field) for leaf in self._leaves], f"array<{data_type}>")
+            return F.element_at(values, F.col("_leaf"))
+
+        if self._regresses:
+            outcome = [of_leaf("mean", "double").alias("predicted")]
         else:
-            test = f"<= double('{node.threshold!r}')"
-        left, right = case(tree.nodes[node.left_node]), case(tree.nodes[node.right_node])
-        # Adding 0 turns -0 into 0, which a long IN list would otherwise tell apart.
-        return f"IF(coalesce(features[{node.feature}], 0D) + 0D {test}, {left}, {right})"
-
-    return F.expr(case(tree.nodes[ROOT]))
-
-
-def _walked(trees: Sequence[Tree], root: Column, depth: Column) -> Column:
-    """Take ``depth`` steps from slot ``root``. Both ways from a leaf lead back to it."""
-    nodes, lefts, rights = [], [], []
-    for first, tree in zip(_first_slots(trees), trees):
-        slots = {number: first + slot for slot, number in enumerate(tree.nodes)}
-        for node in tree.nodes.values():
-            nodes.append(node)
-            lefts.append(slots[node.node if node.is_leaf else node.left_node])
-            rights.append(slots[node.node if node.is_leaf else node.right_node])
-    features = constant([max(node.feature, 0) for node in nodes], "array<int>")
-    codes = constant([node.left_codes for node in nodes], "array<array<double>>")
-    thresholds = constant(
-        [None if node.left_codes else node.threshold for node in nodes], "array<double>"
-    )
-
-    def step(slot: Column, _: Column) -> Column:
-        value = F.coalesce(F.col("features")[features[slot]], F.lit(0.0))
-        goes_left = F.coalesce(value <= thresholds[slot], F.array_contains(codes[slot], value))
-        left, right = constant(lefts, "array<int>")[slot], constant(rights, "array<int>")[slot]
-        return F.when(goes_left, left).otherwise(right)
-
-    return F.aggregate(F.array_repeat(F.lit(0), depth), root, step)
-
-
-def _with_outcome(examples: DataFrame, slot: Column, trees: Sequence[Tree]) -> DataFrame:
-    nodes = [node for tree in trees for node in tree.nodes.values()]
-
-    def of_leaf(field: str, data_type: str) -> Column:
-        values = [getattr(node, field) for node in nodes]
-        return constant(values, f"array<{data_type}>")[F.col("_slot")]
-
-    outcome = {"leaf": of_leaf("node", "int")}
-    if any(tree.is_regression for tree in trees):
-        outcome["predicted"] = of_leaf("mean", "double")
-    else:
-        outcome["predicted"] = of_leaf("predicted", "int")
-        outcome["probability"] = of_leaf("probability", "double")
-    return with_computed(examples, _slot=slot).withColumns(outcome).drop("_slot")
+            outcome = [
+                of_leaf("predicted", "int").alias("predicted"),
+                of_leaf("probability", "double").alias("probability"),
+            ]
+        leaf = of_leaf("node", "int").alias("leaf")
+        return with_computed(rows, _leaf=slot).select(*map(named, examples.columns), leaf, *outcome)
+
+
+def _step(split: Column, slot: Column) -> Column:
+    """Return the slot below a split, or the same slot if the split is null."""
+    value = F.coalesce(F.col("features")[split["feature"]], F.lit(0.0))
+    goes_left = F.coalesce(value <= split["bound"], F.array_contains(split["codes"], value))
+    return F.when(split.isNull(), slot).when(goes_left, split["left"]).otherwise(split["right"])

@@ -65,28 +65,33 @@ class Tree:
         name: The model's name in node tables.
         nodes: The nodes by number, each parent before its children.
         parents: The parent of each node but the root.
-        depth: The most links from the root down to a leaf.
+        levels: The links between each node and the root.
     """
 
     def __init__(self, name: str, nodes: Iterable[Node]):
         given = list(nodes)
         unvisited = {node.node: node for node in given}
-        self.name, self.depth = name, 0
+        self.name = name
         self.nodes: dict[int, Node] = {}
         self.parents: dict[int, int] = {}
-        waiting = [(ROOT, 0)]
+        self.levels = {ROOT: 0}
+        waiting = [ROOT]
         while waiting:
-            number, depth = waiting.pop()
+            number = waiting.pop()
             if number not in unvisited:
                 raise InvalidModel(f"node {number} of {name} is missing or has several parents")
             node = self.nodes[number] = unvisited.pop(number)
-            self.depth = max(self.depth, depth)
             for child in () if node.is_leaf else (node.right_node, node.left_node):
-                self.parents[child] = number
-                waiting.append((child, depth + 1))
+                self.parents[child], self.levels[child] = number, self.levels[number] + 1
+                waiting.append(child)
         if len(self.nodes) != len(given):
             raise InvalidModel(f"{name} has repeated nodes, or nodes that the root doesn't reach")
 
+    @property
+    def depth(self) -> int:
+        """The most links from the root down to a leaf."""
+        return max(self.levels.values())
+
     @property
     def is_regression(self) -> bool:
         """Whether the tree predicts means instead of classes."""
@@ -114,6 +119,16 @@ class Tree:
             number = self.parents[number]
             yield number
 
+    def cut_at(self, numbers: Collection[int], name: str | None = None) -> "Tree":
+        """Return a tree in which the given nodes are leaves, without what lay below them."""
+        kept: dict[int, Node] = {}
+        for number, node in self.nodes.items():
+            parent = self.parents.get(number)
+            if number == ROOT or (parent in kept and parent not in numbers):
+                cut = Node.leaf(number, node.class_counts, node.mean)
+                kept[number] = cut if number in numbers else node
+        return Tree(name or self.name, kept.values())
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Return the nodes in their stored layout. A regression tree adds the column ``mean``."""
         rows = [(self.name, *node) for node in self.nodes.values()]

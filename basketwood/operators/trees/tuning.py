@@ -11,21 +11,11 @@ from basketwood.concurrency import concurrently
 from basketwood.functions.columns import constant
 from basketwood.operators.trees.routing import apply_named_trees
 from basketwood.operators.trees.training import TreeSettings, fit_tree
-from basketwood.operators.trees.tree import ROOT, Node, Tree
+from basketwood.operators.trees.tree import ROOT
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 
 
-def cut_to_depth(tree: Tree, depth: int, name: str) -> Tree:
-    """Return the top of a tree, with leaves at ``depth``."""
-    kept = []
-    for number, node in tree.nodes.items():
-        level = len(list(tree.path_up(number))) - 1
-        if level <= depth:
-            kept.append(node if level < depth else Node.leaf(number, node.class_counts, node.mean))
-    return Tree(name, kept)
-
-
 def cross_validate_depths(
     examples: DataFrame,
     width: int,
@@ -48,7 +38,8 @@ def cross_validate_depths(
     trees, trials = [], []
     for fold, tree in enumerate(concurrently(spark, fits)):
         for depth in depths:
-            trees.append(cut_to_depth(tree, depth, f"{depth}/{fold}"))
+            lowest = {number for number, level in tree.levels.items() if level == depth}
+            trees.append(tree.cut_at(lowest, name=f"{depth}/{fold}"))
             trials.append((depth, fold, sum(tree.nodes[ROOT].class_counts)))
 
     tests = examples.withColumn("max_depth", F.explode(constant(depths, "array<int>")))

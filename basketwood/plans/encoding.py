@@ -15,7 +15,7 @@ from basketwood.census import (
     NUMERIC_FEATURES,
     TEXT_FEATURES,
 )
-from basketwood.functions.numbers import as_number
+from basketwood.functions.numbers import is_number
 from basketwood.functions.vectors import with_feature_columns
 from basketwood.jobs.encoding import StoredDictionary, encode_csv, encode_table, list_categories
 from basketwood.operators.encoding import cells, dictionary, profile
@@ -136,7 +136,7 @@ def encode_regression_label(spark: SparkSession, data_dir: str) -> DataFrame:
     label = "hoursperweek"
     records = read_table(spark, data_dir, "census_records").filter(F.isnotnull(label))
     encoder = Encoder.by_cell(records, [label], label, regression=True)
-    is_coded = as_number(F.col(label)).isNull().alias("is_coded")
+    is_coded = (~is_number(F.col(label))).alias("is_coded")
     examples = encoder.encode(records, "record_id", is_coded, with_label=True)
     return examples.select("record_id", "label", "is_coded")
 

@@ -30,9 +30,11 @@ def _two_class_rows(run: Run) -> DataFrame:
     return run.read("scored").select("line_id", label, "side", "leaf", "predicted")
 
 
-def _income_model(spark: SparkSession, data_dir: str) -> TreeModel:
+def _income_model(spark: SparkSession, data_dir: str, null_category: str | None) -> TreeModel:
     source = table_path(data_dir, "census_records")
-    return training.fit_table(spark, source, "record_id", census.LABEL, census.TEXT_FEATURES)
+    return training.fit_table(
+        spark, source, "record_id", census.LABEL, census.TEXT_FEATURES, null_category=null_category
+    )
 
 
 def _train_on_records(spark: SparkSession, data_dir: str, label: str, regression: bool) -> DataFrame:
@@ -62,7 +64,7 @@ def census_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests with a freshly learned tree, and again with the copy loaded from disk."""
-    model, folder = _income_model(spark, data_dir), scratch_path(spark, "model")
+    model, folder = _income_model(spark, data_dir, null_category=None), scratch_path(spark, "model")
     model.save(spark, folder)
     source, output = table_path(data_dir, "scoring_requests"), scratch_path(spark, "scored")
     reloaded = score_table(spark, source, output, folder, "request_id").read("scored").drop("leaf")
@@ -74,7 +76,7 @@ def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an income tree from all records, and return its nodes by column and category name."""
-    model = _income_model(spark, data_dir)
+    model = _income_model(spark, data_dir, null_category=census.UNANSWERED)
     nodes = WordedTrees(model.tree.table(spark), model.encoder).heap_nodes()
     return nodes.withColumn("left_categories", F.to_json("left_categories")).drop("model_name")
 

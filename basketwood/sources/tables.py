@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketwood import census
-from basketwood.functions.columns import text_columns_ddl
+from basketwood.functions.columns import named, text_columns_ddl
 from basketwood.storage import files
 
 _CENSUS_CELLS = text_columns_ddl(census.COLUMNS)
@@ -71,7 +71,10 @@ def spread(scan: DataFrame, path: str) -> DataFrame:
         return scan
     size = files.total_bytes(spark, path)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_TASK else scan
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_TASK:
+        return scan
+    # The first column is usually an id. Hashing it saves the sort that dealing in turn needs.
+    return scan.repartition(tasks, named(scan.columns[0]))
 
 
 def local_table(
