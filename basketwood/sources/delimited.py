@@ -57,7 +57,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, quoted: bool = False) -> Data
     double quote runs to its closing quote, and two quotes inside it stand for one. The reasons
     are ``unreadable`` for a null line, ``bad_quoting`` and ``wrong_width``.
     """
-    line, fields = F.col("line"), F.col("fields")
+    line, fields = F.col("line"), F.col("_fields")
     split = _split_quoted if quoted else split_exactly
     data = lines.filter(~line.eqNullSafe(layout.header))
     reason = (
@@ -66,10 +66,10 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, quoted: bool = False) -> Data
         .when(F.size(fields) != len(layout.columns), "wrong_width")
     )
     cells = [
-        F.expr(f"nullif(get(fields, {position}), '')").alias(name)
+        F.expr(f"nullif(get(_fields, {position}), '')").alias(name)
         for position, name in enumerate(layout.columns)
     ]
-    return with_computed(data, fields=split(line, layout.separator)).select(
+    return with_computed(data, _fields=split(line, layout.separator)).select(
         *lines.columns, reason.alias("reason"), *cells
     )
 
