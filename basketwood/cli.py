@@ -10,11 +10,13 @@ from typing import Any, Literal, get_args, get_origin
 
 from basketwood.jobs import encoding, loading, mining, scoring, streams, training
 from basketwood.session import build_session
+from basketwood.storage.runs import Run
 
 JOBS = (
     mining.mine_rules,
     mining.mine_itemsets,
     mining.derive_rules,
+    mining.merge_monthly_loads,
     loading.load_csv,
     loading.load_numeric,
     loading.load_sparse,
@@ -23,15 +25,18 @@ JOBS = (
     encoding.list_categories,
     encoding.encode_csv,
     encoding.encode_table,
+    encoding.merge_dictionary,
     training.train_csv,
     training.train_numeric,
     training.train_sparse,
     training.train_table,
+    training.train_vectors,
     training.train_model,
     training.choose_depth,
     scoring.score_csv,
     scoring.score_requests,
     scoring.score_table,
+    scoring.score_numbers,
     scoring.prune_model,
     streams.stream_rules,
     streams.stream_item_counts,
@@ -84,7 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.splitlines()[0],
+            description=description,
         )
         command.set_defaults(job=job)
         # Settings that share a name, such as the seed, share one option.
@@ -106,5 +113,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _arguments(options.job, vars(options))
     settings = dict(setting.split("=", 1) for setting in options.conf)
     run = options.job(build_session(options.job.__name__, options.master, settings), **arguments)
-    if run is not None:
+    if isinstance(run, Run):
         print(json.dumps({"folder": run.folder, **run.report}))

@@ -111,3 +111,22 @@ class StoredDictionary:
         if not added.isEmpty():
             number = self._table.version + 1
             self._table.append(number, added.withColumn("added_in", F.lit(number)))
+
+
+def merge_dictionary(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    columns: tuple[str, ...],
+    start_from: str | None = None,
+) -> StoredDictionary:
+    """Add a table's new categories to a stored dictionary, changing none of its codes.
+
+    The last of ``columns`` is the class. On its first use, the dictionary is a copy of the table
+    at ``start_from``, or else empty.
+    """
+    stored = StoredDictionary(spark, output)
+    if start_from:
+        stored.start_from(spark.read.parquet(start_from))
+    stored.merge(read_parquet(spark, source), columns, columns[-1])
+    return stored

@@ -1,11 +1,14 @@
 """Jobs that mine itemsets and derive rules."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood.concurrency import concurrently
 from basketwood.operators.patterns.applying import measure_rules
 from basketwood.operators.patterns.counting import merge_copies
+from basketwood.operators.patterns.incremental import IncrementalItemsets
 from basketwood.operators.patterns.mining import (
     Threshold,
     drop_rare_items,
@@ -21,9 +24,12 @@ from basketwood.operators.patterns.rules import (
 )
 from basketwood.sources.baskets import itemset_lines, parse_baskets, rule_lines
 from basketwood.sources.lines import read_lines
+from basketwood.sources.tables import read_parquet
 from basketwood.storage.runs import Run, as_table, as_text, publish
 from basketwood.storage.scratch import materialize
 
+_RULE_COLUMNS = ("antecedent", "consequent", "freq", "confidence")
+
 
 def mine_itemsets(
     spark: SparkSession, source: str, output: str, support: float = 0.3, separator: str = " "
@@ -70,7 +76,7 @@ def mine_rules(
         rules = confident(derived, confidence)
         require_same_rules(confident(counted, confidence), rules)
         run.write(
-            rules=as_table(rules.select("antecedent", "consequent", "freq", "confidence")),
+            rules=as_table(rules.select(*_RULE_COLUMNS)),
             itemset_report=as_text(itemset_lines(itemsets)),
             rule_report=as_text(rule_lines(rules), "style"),
         )
@@ -99,8 +105,26 @@ def derive_rules(spark: SparkSession, source: str, output: str, confidence: floa
     itemsets = materialize(distinct_itemsets(stored, by))
     scored = materialize(score_candidates(itemsets, by))
     with publish(spark, output) as run:
-        rules = confident(scored, confidence)
-        run.write(rules=as_table(rules.select(*by, "antecedent", "consequent", "freq", "confidence")))
+        run.write(rules=as_table(confident(scored, confidence).select(*by, *_RULE_COLUMNS)))
         run.report |= stage_counts(itemsets, scored, confidence).first().asDict()
         run.report["lacking_antecedent"] = run.report["candidates"] - run.report["scored_rules"]
     return run
+
+
+def merge_monthly_loads(
+    spark: SparkSession, source: str, output: str, support: float = 0.02, min_count: int = 10
+) -> IncrementalItemsets:
+    """Bring a stored itemset table and its change log up to date with a table of basket lines.
+
+    Each calendar month of ``received_at`` is one load, numbered like 202501, and must be complete
+    when it is first seen. Months that are already merged are skipped.
+    """
+    table = IncrementalItemsets(spark, output, Threshold(support, min_count), log_changes=True)
+    year, month = divmod(table.last_load, 100)
+    # A bound on the column itself lets the scan skip the files of merged months.
+    next_month = date(year + month // 12, month % 12 + 1, 1) if year > 0 else None
+    is_new = F.col("received_at") >= next_month if next_month else F.lit(True)
+    load = (F.year("received_at") * 100 + F.month("received_at")).alias("load")
+    lines = read_parquet(spark, source)
+    table.merge(parse_baskets(lines.filter(is_new), load), parse_baskets(lines.filter(~is_new)))
+    return table

@@ -27,7 +27,9 @@ from basketwood.streaming.scoring import (
 _SCORING_JOBS = {"each": Predictions, "latest": LatestPredictions, "daily-error": DailyErrors}
 
 
-def _run(spark: SparkSession, source: str, table: str, job: StreamJob, interval: str | None) -> None:
+def _run(
+    spark: SparkSession, source: str, table: str, job: StreamJob, interval: str | None
+) -> None:
     start(arriving_files(spark, source, SCHEMAS[table]), job, interval).awaitTermination()
 
 

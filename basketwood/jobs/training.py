@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from basketwood.concurrency import concurrently
 from basketwood.functions.columns import named
+from basketwood.functions.numbers import is_finite
 from basketwood.operators.encoding.cells import categorical_cells, count_categories
+from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
 from basketwood.operators.encoding.profile import categorical_columns
 from basketwood.operators.splits import TEST, TRAIN, Split
@@ -17,7 +19,7 @@ from basketwood.operators.trees.evaluation import holdout_error, holdout_squared
 from basketwood.operators.trees.model import TreeModel, save_in_run
 from basketwood.operators.trees.structure import node_figures
 from basketwood.operators.trees.training import TreeSettings, fit_sparse_tree, fit_tree
-from basketwood.operators.trees.tree import Tree
+from basketwood.operators.trees.tree import ROOT, Tree
 from basketwood.operators.trees.tuning import cross_validate_depths
 from basketwood.operators.trees.wording import WordedTrees
 from basketwood.sources.delimited import CsvLayout, parse_csv
@@ -29,10 +31,10 @@ from basketwood.sources.lines import (
     require_two_classes,
 )
 from basketwood.sources.numeric import parse_numeric
-from basketwood.sources.sparse import parse_sparse, vector_width
+from basketwood.sources.sparse import parse_sparse, sparse_features, vector_width
 from basketwood.sources.tables import read_parquet
 from basketwood.sources.tokens import category_tokens, scored_line
-from basketwood.storage.runs import Run, as_table, as_text, publish
+from basketwood.storage.runs import Output, Run, as_table, as_text, publish
 from basketwood.storage.scratch import materialize
 
 # The category that an empty cell of a categorical feature counts as.
@@ -51,8 +53,7 @@ def train_sparse(
     Writes the tables ``scored``, ``nodes`` and ``quarantine`` and the ``model``.
     """
     parsed = parse_once(require_two_classes(parse_sparse(read_lines(spark, source))))
-    features = F.map_from_arrays("positions", "values").alias("features")
-    examples = accepted(parsed).select("line_id", "label", features)
+    examples = accepted(parsed).select("line_id", "label", sparse_features())
     with publish(spark, output) as run:
         run.report["features"] = vector_width(accepted(parsed))
         fit = partial(fit_sparse_tree, classes=2, settings=settings)
@@ -95,14 +96,13 @@ def _train_on_numbers(
     model = TreeModel(fit(sided.filter(F.col("side") == TRAIN)))
     nodes = model.tree.table(run.spark).coalesce(1)
     links = ("node", "left_node", "right_node", "threshold")
-    write = partial(
-        run.write,
-        scored=as_table(model.score_examples(sided)),
+    _record(
+        run,
+        model,
+        model.score_examples(sided.withColumn("actual", F.col("label").cast("int")).drop("label")),
         nodes=as_table(nodes.select(*links, *node_figures())),
         quarantine=as_table(quarantine),
     )
-    concurrently(run.spark, [write, partial(save_in_run, run, model)])
-    run.report |= holdout_error(run.read("scored"), actual="label")
 
 
 def train_csv(
@@ -132,6 +132,7 @@ def train_csv(
     encoder = Encoder.by_column(records, columns, label, text_columns, NULL_CATEGORY)
     widest = max(map(encoder.dictionary.size, text_columns))
     bins = max(settings.max_bins, min(widest, settings.max_categories))
+    settings = replace(settings, max_bins=bins)
 
     with publish(spark, output) as run:
         describe_input = partial(
@@ -140,12 +141,10 @@ def train_csv(
             categories=as_text(category_tokens(categories)),
             quarantine=as_table(rejected(parsed)),
         )
-        train = partial(
-            _train_on_cells, run, records, "line_id", encoder, replace(settings, max_bins=bins), split
-        )
+        train = partial(train_into, run, records, "line_id", encoder, settings, split)
         _, model = concurrently(spark, [describe_input, train])
         tests = run.read("scored").filter(F.col("side") == TEST)
-        worded = WordedTrees(model.tree.table(spark), encoder)
+        worded = WordedTrees.of_model(spark, model)
         listing = worded.listing().coalesce(1).sortWithinPartitions("line_no")
         run.write(
             predictions=as_text(tests.select(scored_line(include_actual=True).alias("line"))),
@@ -175,7 +174,7 @@ def train_table(
     """
     rows, encoder = _labelled(spark, source, key, label, text_features, regression, NULL_CATEGORY)
     with publish(spark, output) as run:
-        _train_on_cells(run, rows, key, encoder, settings, split)
+        train_into(run, rows, key, encoder, settings, split)
     return run
 
 
@@ -195,30 +194,71 @@ def _labelled(
     return rows, Encoder.by_column(rows, columns, label, text_columns, null_category)
 
 
-def _train_on_cells(
+def train_into(
     run: Run, rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
 ) -> TreeModel:
-    model, scored = fit_and_score(rows, key, encoder, settings, split)
-    concurrently(run.spark, [partial(run.write, scored=as_table(scored)), partial(save_in_run, run, model)])
-    if model.tree.is_regression:
-        run.report |= holdout_squared_error(run.read("scored"))
-    else:
-        run.report |= holdout_error(run.read("scored"))
-        run.report["classes"] = encoder.dictionary.size(encoder.label)
-    return model
+    """Encode and split labelled rows, learn from the training side and add the outcome to a run.
 
-
-def fit_and_score(
-    rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
-) -> tuple[TreeModel, DataFrame]:
-    """Learn from the training side, and score both sides with their key, ``actual`` and ``side``."""
+    The run gets the ``model``, the table ``scored`` with both sides, and the hold-out error.
+    """
     actual = named(encoder.label).cast("string").alias("actual")
     examples = encoder.encode(rows, named(key), actual, split.by_key(named(key)), with_label=True)
     examples = materialize(examples).filter(F.isnotnull("label"))
     model = TreeModel.fit(examples.filter(F.col("side") == TRAIN), encoder, settings)
     if model.tree.is_regression:
         examples = examples.withColumn("actual", F.col("label"))
-    return model, model.score_examples(examples.drop("label"))
+    _record(run, model, model.score_examples(examples.drop("label")))
+    return model
+
+
+def _record(run: Run, model: TreeModel, scored: DataFrame, **others: Output) -> None:
+    """Write a model, its scored rows and any other outputs, and report its hold-out error."""
+    write = partial(run.write, scored=as_table(scored), **others)
+    concurrently(run.spark, [write, partial(save_in_run, run, model)])
+    if model.tree.is_regression:
+        run.report |= holdout_squared_error(run.read("scored"))
+    else:
+        run.report |= holdout_error(run.read("scored"))
+        run.report["classes"] = len(model.tree.nodes[ROOT].class_counts)
+
+
+def train_vectors(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    label: str,
+    vector: str,
+    width: int,
+    settings: TreeSettings = TreeSettings(),
+    split: Split = Split(),
+) -> Run:
+    """Learn a classifier from a table's array column and measure it on held-out rows.
+
+    Rows count if they have a label and exactly ``width`` values, all finite. Writes the table
+    ``scored`` and the ``model``.
+    """
+    values = named(vector).cast("array<double>")
+    is_complete = (F.size(values) == width) & F.forall(values, is_finite)
+    rows = read_parquet(spark, source).filter(is_complete & named(label).isNotNull())
+    classes = Dictionary.discover(rows, [label], [label])
+    rows, codes = classes.codes(rows, {label: named(label).cast("string")})
+    examples = materialize(
+        rows.select(
+            named(key),
+            named(label).alias("actual"),
+            split.by_key(named(key)),
+            codes[label].alias("label"),
+            values.alias("features"),
+        )
+    )
+    tree = fit_tree(examples.filter(F.col("side") == TRAIN), width, classes.size(label), settings)
+    model = TreeModel(tree, Encoder.from_saved(classes, [label]))
+    scored = model.score_examples(examples.drop("label"))
+    predicted = F.col("predicted").cast(examples.schema["actual"].dataType)
+    with publish(spark, output) as run:
+        _record(run, model, scored.withColumn("predicted", predicted))
+    return run
 
 
 def fit_table(

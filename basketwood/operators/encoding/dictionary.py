@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketwood import limits
 from basketwood.functions.columns import constant
-from basketwood.operators.encoding.cells import count_categories
+from basketwood.operators.encoding.cells import categorical_cells, count_categories
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.totals import running_totals
 from basketwood.storage.scratch import materialize
@@ -36,6 +36,28 @@ def new_entries(dictionary: DataFrame, categories: DataFrame) -> DataFrame:
     return numbered.select(*categories.columns, code.cast("int").alias("code"))
 
 
+def unseen_categories(
+    rows: DataFrame, dictionary: DataFrame, columns: Sequence[str], key: str, time: str
+) -> DataFrame:
+    """List each ``category`` of the rows that a dictionary lacks. Rows of one key count once.
+
+    Gives the ``rows`` that have it, their ``share`` of all, and the ``first_day`` of their times.
+    """
+    found = categorical_cells(rows, columns, (), key, time)
+    known = dictionary.select("column_name", "category", "code")
+    count = F.count_distinct(key)
+    return (
+        lookup_join(found, known, ["column_name", "category"], "left")
+        .filter(F.isnull("code"))
+        .groupBy("column_name", "category")
+        .agg(
+            count.alias("rows"),
+            (count / rows.agg(count).scalar()).alias("share"),
+            F.to_date(F.min(time)).alias("first_day"),
+        )
+    )
+
+
 def class_histogram(rows: DataFrame, label: str) -> DataFrame:
     """Give each class its ``code``, ``records`` and ``share``, and the number of ``classes``."""
     amounts = {"rank": F.lit(1), "rows": F.col("occurrences")}

@@ -21,7 +21,7 @@ _SKETCH_BITS = 14
 def profile_columns(
     rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count each column's null, number and text cells and its ``categories``, and name its ``kind``.
+    """Count each column's null, number and text cells and ``categories``, and name its ``kind``.
 
     The kind is ``label``, ``categorical`` or ``continuous``. Without ``by``, every column gets a
     row even if the table has none.

@@ -11,6 +11,7 @@ from basketwood.storage.scratch import materialize
 # Only this many of the commonest keys are salted. Any other has under 1/100,000 of the rows.
 MAX_SALTED_KEYS = 100_000
 
+_PROBES_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -49,14 +50,8 @@ def salted_join(
     repeated once per salt. A row takes its salt from its input partition and not from a random
     number, so a task that is run again sends every row to the same place.
     """
-    group_rows = limits.GROUP_ROWS.of(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    common = rows.groupBy(key_hash).count().filter(F.col("count") > group_rows)
-    salts_by_key = materialize(
-        common.orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-        .select("_key_hash", F.ceil(F.col("count") / group_rows).cast("int").alias("_salts"))
-    )
+    salts_by_key = _salts_of_common_keys(rows.select(key_hash))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(salts_by_key), "_key_hash", "left")
@@ -65,3 +60,13 @@ def salted_join(
     left = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts)
     right = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_key_hash", "_salts", "_salt")
+
+
+def _salts_of_common_keys(hashes: DataFrame) -> DataFrame:
+    """Estimate how many salts each common key needs. The join's result doesn't depend on it."""
+    group_rows = limits.GROUP_ROWS.of(hashes.sparkSession)
+    per_salt = min(group_rows, _PROBES_PER_SALT)
+    probed = hashes.sample(fraction=per_salt / group_rows, seed=0).groupBy("_key_hash").count()
+    salts = F.ceil(F.col("count") / per_salt).cast("int").alias("_salts")
+    common = probed.select("_key_hash", salts).filter(F.col("_salts") > 1)
+    return materialize(common.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwood.functions.columns import with_computed
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.patterns.counting import count_itemsets, each_item, rarest_items
 from basketwood.storage.scratch import materialize
@@ -33,8 +34,8 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
     """Suggest each ``item`` that a basket lacks although it holds the antecedent of a rule for it.
 
     ``key`` must identify a basket. Gives the best ``confidence`` and the number of
-    ``fired_rules``. A rule is tried only on the baskets that hold the rarest item of its
-    antecedent, according to ``item_freqs``.
+    ``fired_rules``. A stored rule is joined only to the baskets that hold the rarest item of its
+    antecedent, according to ``item_freqs``, and few of those get past the signatures.
     """
     antecedents = rules.select(F.col("antecedent").alias("items"))
     anchors = rarest_items(antecedents, item_freqs).select(
@@ -42,16 +43,25 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
     )
     anchored = rules.join(anchors, "antecedent").select(
         "anchor",
-        F.array_remove("antecedent", F.col("anchor")).alias("others"),
+        "antecedent",
+        _signature("antecedent").alias("needed"),
         F.col("consequent").alias("item"),
         "confidence",
     )
-    held = baskets.select(key, "items", each_item().alias("anchor"))
-    lacks_item = ~F.array_contains("items", F.col("item"))
-    holds_others = F.forall("others", lambda other: F.array_contains("items", other))
+    signed = with_computed(baskets.select(key, "items"), signature=_signature("items"))
+    may_hold = F.col("signature").bitwiseAND(F.col("needed")) == F.col("needed")
+    likely = lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"]).filter(
+        may_hold & ~F.array_contains("items", F.col("item"))
+    )
+    holds = F.forall("antecedent", lambda item: F.array_contains("items", item))
     return (
-        lookup_join(held, anchored, ["anchor"])
-        .filter(lacks_item & holds_others)
+        with_computed(likely, holds=holds)
+        .filter("holds")
         .groupBy(key, "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("fired_rules"))
     )
+
+
+def _signature(items: str) -> Column:
+    """Set one of 64 bits for each item. A subset's bits are all among those of its superset."""
+    return F.expr(f"aggregate({items}, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))")

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from basketwood import limits
 from basketwood.operators.joins import fits_broadcast, lookup_join
 from basketwood.operators.patterns.bitmaps import ItemsetCounter
+from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 
 
@@ -37,10 +38,15 @@ def each_item() -> Column:
     return F.explode(F.reverse("items"))
 
 
-def item_counts(baskets: DataFrame) -> DataFrame:
-    """Return each ``item`` with the ``freq`` of baskets that hold it."""
-    held = baskets.select(each_item().alias("item"), copies_of(baskets))
-    return held.groupBy("item").agg(F.sum("copies").alias("freq"))
+def item_counts(baskets: DataFrame, by: Sequence[str] = (), with_total: bool = False) -> DataFrame:
+    """Return each ``item`` with the ``freq`` of baskets that hold it, per value of ``by``.
+
+    ``with_total`` adds a null item to every basket, which counts the baskets in the same pass.
+    """
+    everything = F.explode(F.array_append("items", F.lit(None).cast("string")))
+    item = everything if with_total else each_item()
+    held = baskets.select(*by, item.alias("item"), copies_of(baskets))
+    return held.groupBy(*by, "item").agg(F.sum("copies").alias("freq"))
 
 
 def keep_items(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -85,8 +91,11 @@ def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] =
 
 
 def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
-    spark = baskets.sparkSession
-    shipped = spark.sparkContext.broadcast(wanted.toArrow()["items"].combine_chunks())
+    spark, schema = baskets.sparkSession, counts_schema(baskets, by)
+    listed = wanted.toArrow()["items"].combine_chunks()
+    if not len(listed):
+        return local_table(spark, [], schema)
+    shipped = spark.sparkContext.broadcast(listed)
     block_items = limits.SHARD_ITEMS.of(spark)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +109,7 @@ def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> Dat
         if size:
             yield from counter.count_by(pa.Table.from_batches(block), by).to_batches()
 
-    return baskets.mapInArrow(count_blocks, counts_schema(baskets, by))
+    return baskets.mapInArrow(count_blocks, schema)
 
 
 def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:

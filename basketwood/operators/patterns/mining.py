@@ -120,17 +120,30 @@ def mine_distinct(
     return settled.select(result).union(confirmed.select(result))
 
 
-def drop_rare_items(baskets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Remove the items that aren't frequent, after which many baskets are equal and merge.
+def drop_rare_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str] = ()) -> DataFrame:
+    """Remove the items that are frequent in no group, after which many baskets are equal.
 
-    This only saves work. If more than ``MAX_LISTED_ITEMS`` are frequent, nothing is removed.
+    This only saves work, and with ``by`` it pays for a few large groups, such as weeks. If more
+    than ``MAX_LISTED_ITEMS`` are frequent, nothing is removed.
     """
-    # A null item in every basket counts the baskets in the same pass, and sorts first.
-    marked = baskets.withColumn("items", F.array_append("items", F.lit(None).cast("string")))
-    commonest = item_counts(marked).orderBy(F.desc("freq"), "item").take(MAX_LISTED_ITEMS + 2)
-    min_count = threshold.of(commonest[0].freq if commonest else 0)
-    frequent = [item for item, freq in commonest[1:] if freq >= min_count]
-    return baskets if len(frequent) > MAX_LISTED_ITEMS else keep_items(baskets, frequent)
+    counts = item_counts(baskets, by, with_total=True)
+    if by:
+        frequent = frequent_items(materialize(counts), threshold, by).select("item").distinct()
+        listed = frequent.take(MAX_LISTED_ITEMS + 1)
+    else:
+        # The total sorts first, so one job fetches both it and the commonest items.
+        commonest = counts.orderBy(F.desc("freq"), "item").take(MAX_LISTED_ITEMS + 2)
+        listed = [row for row in commonest[1:] if row.freq >= threshold.of(commonest[0].freq)]
+    if len(listed) > MAX_LISTED_ITEMS:
+        return baskets
+    return keep_items(baskets, [row.item for row in listed])
+
+
+def frequent_items(counts: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
+    """Keep the frequent rows of stored ``item_counts`` with totals, adding their ``baskets``."""
+    totals = counts.filter(F.isnull("item")).select(*by, F.col("freq").alias("baskets"))
+    items = lookup_join(counts.filter(F.isnotnull("item")), totals, by)
+    return items.filter(F.col("freq") >= threshold.column(F.col("baskets")))
 
 
 def _shard_items(distinct: DataFrame, size: int) -> int:

@@ -69,6 +69,27 @@ def with_support_and_lift(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
     return joined.withColumns(measures).drop("consequent_freq")
 
 
+def with_improvement(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """Return the confident rules with their ``improvement`` on their best simplification.
+
+    A simplification leaves out one item of the antecedent. With none left, its confidence is the
+    consequent's share of the baskets. A rule that improves on none of them says nothing new.
+    """
+    scored = score_candidates(itemsets)
+    base_rates = itemsets.filter(F.size("items") == 1).select(
+        F.slice("items", 1, 0), F.col("items")[0], F.col("freq") / F.col("baskets")
+    )
+    known = scored.select("antecedent", "consequent", "confidence").union(base_rates)
+    simpler = F.transform("antecedent", lambda item: F.array_remove("antecedent", item))
+    return (
+        confident(scored, min_confidence)
+        .withColumn("simpler", F.explode(simpler))
+        .join(known.toDF("simpler", "consequent", "simpler_confidence"), ["simpler", "consequent"])
+        .groupBy("antecedent", "consequent", "freq", "confidence")
+        .agg(F.min(F.col("confidence") - F.col("simpler_confidence")).alias("improvement"))
+    )
+
+
 def stage_counts(
     itemsets: DataFrame, scored: DataFrame, min_confidence: float, by: Sequence[str] = ()
 ) -> DataFrame:

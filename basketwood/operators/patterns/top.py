@@ -18,7 +18,7 @@ from basketwood.operators.patterns.mining import Threshold, frequent_itemsets
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 
-MAX_PLACES = 10_000
+MAX_PLACES = 2_000
 
 # The search starts among this many of the commonest items, and tries every combination of the
 # first few of them at once. Both numbers only decide how many passes it takes.

@@ -1,17 +1,18 @@
-"""Checking the parts of a saved tree against current labelled rows.
+"""Checking the parts of a saved tree against current rows.
 
 The rows are scored once and reduced to counts per leaf. Everything after that is as small as
 the tree, because a node's rows are those of the leaves below it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import named
+from basketwood.operators.totals import running_totals
 from basketwood.operators.trees.evaluation import error_rates
 from basketwood.operators.trees.model import TreeModel, name_classes
 from basketwood.operators.trees.routing import apply_tree
-from basketwood.operators.trees.tree import Tree
+from basketwood.operators.trees.tree import ROOT, Tree
 from basketwood.sources.tables import local_table
 
 # Summed gains below this are floating-point noise.
@@ -24,6 +25,13 @@ def score_labelled(model: TreeModel, rows: DataFrame, *keep: str) -> DataFrame:
     return model.score(rows.filter(label.isNotNull()), *keep, label.alias("actual"))
 
 
+def _with_class_codes(model: TreeModel, rows: DataFrame) -> DataFrame:
+    """Give the labelled rows' ``leaf``, and the code of their ``label`` if the model has one."""
+    labelled = rows.filter(named(model.encoder.label).isNotNull())
+    examples = model.encoder.encode(labelled, with_label=True, only=model.tree.used_features)
+    return apply_tree(examples, model.tree)
+
+
 def leaf_calibration(model: TreeModel, rows: DataFrame) -> DataFrame:
     """Set each leaf's saved ``probability`` beside the share of its rows ``observed`` correct."""
     leaves = local_table(
@@ -47,13 +55,58 @@ def leaf_calibration(model: TreeModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def roc_curve(model: TreeModel, rows: DataFrame, positive: int) -> DataFrame:
+    """Show what flagging the rows from each ``cutoff`` of one class's probability would do.
+
+    Gives the rows ``flagged``, the ``hits`` among them, and the true and false positive rates.
+    """
+    tree = model.tree
+    shares = [(leaf.node, leaf.share_of(positive)) for leaf in tree.leaves]
+    steps = (
+        _with_class_codes(model, rows)
+        .groupBy("leaf")
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("label") == positive).alias("hits"))
+        .join(local_table(rows.sparkSession, shares, "leaf int, cutoff double"), "leaf")
+        .groupBy(F.lit(tree.name).alias("model_name"), "cutoff", (-F.col("cutoff")).alias("place"))
+        .agg(F.sum("rows").alias("step_rows"), F.sum("hits").alias("step_hits"))
+    )
+    amounts = {"flagged": F.col("step_rows"), "hits": F.col("step_hits")}
+    return running_totals(steps, ["model_name"], ["place"], amounts, len(shares)).selectExpr(
+        "cutoff",
+        "flagged",
+        "hits",
+        "try_divide(hits, hits_total) AS true_positive_rate",
+        "try_divide(flagged - hits, flagged_total - hits_total) AS false_positive_rate",
+    )
+
+
+def leaf_drift(tree: Tree, scored: DataFrame, period: str) -> DataFrame:
+    """Measure, per period, how far scored rows spread over the leaves unlike the training rows.
+
+    ``drift`` is the total variation distance: the share of the period's ``records`` that would
+    have to change leaf to match. It needs no labels, so it can warn before the error is known.
+    """
+    trained = sum(sum(leaf.class_counts) for leaf in tree.leaves)
+    shares = [(leaf.node, sum(leaf.class_counts) / trained) for leaf in tree.leaves]
+    # A period has at most one row of counts per leaf.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(period))
+    return (
+        scored.groupBy(period, "leaf")
+        .count()
+        .join(local_table(scored.sparkSession, shares, "leaf int, expected double"), "leaf")
+        .withColumn("excess", F.greatest(share - F.col("expected"), F.lit(0.0)))
+        .groupBy(period)
+        .agg(F.sum("count").alias("records"), F.sum("excess").alias("drift"))
+    )
+
+
 def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     """Give each feature's ``splits`` and their ``gain`` in rows times Gini impurity.
 
     Every distinct label of the rows is a class, whether or not the model knows it.
     """
     spark, tree = rows.sparkSession, model.tree
-    passes = [(leaf.node, node) for leaf in tree.leaves for node in tree.path_up(leaf.node)]
+    passes = [(leaf.node, at) for leaf in tree.leaves for at in (ROOT, *tree.path_to(leaf.node))]
     # A node's cost counts for its own split and against its parent's.
     signs = [
         (node, split.feature, sign)
@@ -94,12 +147,10 @@ def prune_tree(model: TreeModel, rows: DataFrame) -> tuple[Tree, DataFrame]:
     This is reduced-error pruning (Quinlan, 1987). Returns the pruned tree, and for each of its
     nodes ``is_leaf``, the ``records`` that pass it and the ``errors`` of the leaves below it.
     """
-    tree, encoder = model.tree, model.encoder
-    labelled = rows.filter(named(encoder.label).isNotNull())
-    examples = encoder.encode(labelled, with_label=True, only=tree.used_features)
+    tree = model.tree
     classes = max(len(node.class_counts) for node in tree.nodes.values())
     per_class = (F.count_if(F.col("label") == code) for code in range(classes))
-    by_leaf = apply_tree(examples, tree).groupBy("leaf").agg(F.array(*per_class, F.count("*")))
+    by_leaf = _with_class_codes(model, rows).groupBy("leaf").agg(F.array(*per_class, F.count("*")))
 
     # Per node: its rows of each class that the tree knows, and last its rows of any class.
     counts = {leaf.node: [0] * (classes + 1) for leaf in tree.leaves} | dict(by_leaf.collect())

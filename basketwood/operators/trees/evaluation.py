@@ -12,13 +12,13 @@ from basketwood.operators.splits import TEST
 from basketwood.storage.scratch import materialize
 
 
-def is_wrong(actual: str = "actual") -> Column:
+def is_wrong() -> Column:
     """True where the prediction differs from the actual class, and null without one."""
-    return F.col(actual) != F.col("predicted")
+    return F.col("actual") != F.col("predicted")
 
 
 def error_rates(scored: DataFrame, *by: Column | str) -> DataFrame:
-    """Count the labelled ``records`` and the ``wrong`` ones. Without any, ``error_rate`` is null."""
+    """Count the labelled ``records`` and the ``wrong`` ones, with their ``error_rate``."""
     records, wrong = F.count("actual"), F.count_if(is_wrong())
     return scored.groupBy(*by).agg(
         records.alias("records"),
@@ -27,10 +27,10 @@ def error_rates(scored: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def holdout_error(scored: DataFrame, actual: str = "actual") -> dict[str, Any]:
+def holdout_error(scored: DataFrame) -> dict[str, Any]:
     """Report the rows on each ``side`` and the share of the test rows that are misclassified."""
     tests = F.col("side") == TEST
-    test_rows, wrong = F.count_if(tests), F.count_if(tests & is_wrong(actual))
+    test_rows, wrong = F.count_if(tests), F.count_if(tests & is_wrong())
     figures = scored.agg(
         F.count_if(~tests).alias("train_rows"),
         test_rows.alias("test_rows"),
@@ -40,10 +40,10 @@ def holdout_error(scored: DataFrame, actual: str = "actual") -> dict[str, Any]:
     return figures.first().asDict()
 
 
-def holdout_squared_error(scored: DataFrame, actual: str = "actual") -> dict[str, Any]:
+def holdout_squared_error(scored: DataFrame) -> dict[str, Any]:
     """Report the rows on each ``side`` and the root mean squared error of the test rows."""
     tests = F.col("side") == TEST
-    squared = F.when(tests, F.pow(F.col(actual) - F.col("predicted"), 2))
+    squared = F.when(tests, F.pow(F.col("actual") - F.col("predicted"), 2))
     figures = scored.agg(
         F.count_if(~tests).alias("train_rows"),
         F.count_if(tests).alias("test_rows"),

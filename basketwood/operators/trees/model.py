@@ -1,6 +1,6 @@
 """A tree together with everything needed to apply it to raw rows, and its stored form."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,9 +47,10 @@ class TreeModel:
     ) -> DataFrame:
         """Return the ``keep`` columns of raw rows with ``leaf``, ``predicted`` and ``probability``.
 
-        Only the columns that the tree tests are read and encoded.
+        Only the columns that the tree tests are read and encoded. A model without feature columns
+        expects the rows to have ``features`` already.
         """
-        if self.encoder is None:
+        if self.encoder is None or not self.encoder.features:
             return self.score_examples(rows.select(*keep, "features"))
         used = self.tree.used_features
         return self.score_examples(
@@ -118,7 +119,8 @@ class ModelStore:
     def open(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "ModelStore":
         """Open a folder's ``saved_trees`` and ``saved_codes``. The last column is the label."""
         dictionary = Dictionary(read_table(spark, folder, "saved_codes"))
-        return cls(read_table(spark, folder, "saved_trees"), Encoder.from_saved(dictionary, columns))
+        encoder = Encoder.from_saved(dictionary, columns)
+        return cls(read_table(spark, folder, "saved_trees"), encoder)
 
     def model(self, name: str) -> TreeModel:
         """Load one model, failing if it or the names of its classes are missing."""
@@ -151,11 +153,22 @@ class ModelStore:
         return name_classes(apply_named_trees(examples, trees).drop("features"), self.encoder)
 
 
+def score_side_by_side(
+    rows: DataFrame, encoder: Encoder, trees: Mapping[str, Tree], *keep: Column | str
+) -> DataFrame:
+    """Encode each row once, and give each tree's predicted class in the column of its key."""
+    examples = encoder.encode(rows, *keep, only=_used_features(trees.values()))
+    for name, tree in trees.items():
+        scored = name_classes(apply_tree(examples, tree), encoder)
+        examples = scored.withColumnRenamed("predicted", name).drop("leaf", "probability")
+    return examples.drop("features")
+
+
 def name_classes(scored: DataFrame, encoder: Encoder) -> DataFrame:
     """Replace the class codes in ``predicted`` by their names."""
     rows, names = encoder.dictionary.categories(scored, {encoder.label: F.col("predicted")})
     return rows.withColumn("predicted", names[encoder.label]).select(*scored.columns)
 
 
-def _used_features(trees: Sequence[Tree]) -> set[int]:
+def _used_features(trees: Iterable[Tree]) -> set[int]:
     return set().union(*(tree.used_features for tree in trees))

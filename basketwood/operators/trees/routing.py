@@ -80,8 +80,8 @@ class _Levels:
             slot = F.aggregate(turns, slot, lambda at, _: _step(F.get(deep, at), at))
 
         def of_leaf(field: str, data_type: str) -> Column:
-            values = constant([getattr(leaf, field) for leaf in self._leaves], f"array<{data_type}>")
-            return F.element_at(values, F.col("_leaf"))
+            values = [getattr(leaf, field) for leaf in self._leaves]
+            return F.element_at(constant(values, f"array<{data_type}>"), F.col("_leaf"))
 
         if self._regresses:
             outcome = [of_leaf("mean", "double").alias("predicted")]

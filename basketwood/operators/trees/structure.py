@@ -63,12 +63,12 @@ def parent_links(nodes: DataFrame) -> DataFrame:
 def fold_from_root(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Combine, for every node, the ``value`` of each node on its path from the root.
 
-    ``links`` has each node's ``parent`` and ``value``. ``combine`` takes the upper part of a path
+    ``links`` are ``parent_links`` with a ``value`` each. ``combine`` takes the upper part of a path
     and then the lower part, and must be associative. Each node keeps a pointer to the lowest
     ancestor that it doesn't yet cover, and takes over what that ancestor covers. The covered
     stretch multiplies in every pass, so the passes grow with the logarithm of the depth.
     """
-    spans, waiting = materialize(links.select(*NODE_KEY, "parent", "value")), None
+    spans, waiting = links.select(*NODE_KEY, "parent", "value"), None
     while unfinished := spans.filter(F.isnotnull("parent")).count():
         if unfinished == waiting:
             stuck = spans.filter(F.isnotnull("parent")).first()
@@ -93,6 +93,13 @@ def fold_from_root(links: DataFrame, combine: Callable[[Column, Column], Column]
     return spans.drop("parent")
 
 
+def node_paths(nodes: DataFrame) -> DataFrame:
+    """Give each node its ``path``: the nodes from below the root down to itself."""
+    own = F.array_remove(F.array("node"), ROOT)
+    paths = fold_from_root(parent_links(nodes).withColumn("value", own), F.concat)
+    return paths.withColumnRenamed("value", "path")
+
+
 def with_ancestry(nodes: DataFrame) -> DataFrame:
     """Add each node's ``parent`` and ``depth``, refusing a model that isn't one tree."""
     links = parent_links(nodes)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -166,8 +167,8 @@ class _TreeReader:
         if self.classes is None:
             node = Node.leaf(number, [stats.rawCount() // self.repeats], fitted.prediction())
         else:
-            counts = stats.stats()
-            node = Node.leaf(number, [int(counts[at]) // self.repeats for at in range(self.classes)])
+            counts = islice(stats.stats(), self.classes)
+            node = Node.leaf(number, [int(count) // self.repeats for count in counts])
         if not fitted.numDescendants():
             return [node]
 

@@ -1,7 +1,7 @@
 """A decision tree, and its stored form as a table of nodes."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +53,13 @@ class Node(NamedTuple):
 
     @property
     def probability(self) -> float | None:
-        """That class's share of the rows, if there are any."""
+        """That class's share of the rows."""
+        return self.share_of(self.predicted)
+
+    def share_of(self, code: int) -> float | None:
+        """Return a class's share of the rows, if there are any."""
         rows = sum(self.class_counts)
-        return max(self.class_counts) / rows if rows else None
+        return sum(self.class_counts[code : code + 1]) / rows if rows else None
 
 
 class Tree:
@@ -112,12 +116,13 @@ class Tree:
         """The positions of the features that some split tests."""
         return {node.feature for node in self.splits}
 
-    def path_up(self, number: int) -> Iterator[int]:
-        """Yield a node and then its ancestors, up to the root."""
-        yield number
+    def path_to(self, number: int) -> list[int]:
+        """Return the nodes from below the root down to the given one."""
+        path = []
         while number != ROOT:
+            path.append(number)
             number = self.parents[number]
-            yield number
+        return path[::-1]
 
     def cut_at(self, numbers: Collection[int], name: str | None = None) -> "Tree":
         """Return a tree in which the given nodes are leaves, without what lay below them."""
@@ -153,4 +158,4 @@ def load_trees(nodes: DataFrame, names: Collection[str] | None = None) -> dict[s
     missing = sorted(set(names or ()) - by_model.keys())
     if missing:
         raise InvalidModel(f"there is no saved model named {', '.join(missing)}")
-    return {name: Tree(name, members) for name, members in sorted(by_model.items())}
+    return {name: Tree(name, by_model[name]) for name in names or sorted(by_model)}

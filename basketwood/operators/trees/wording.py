@@ -1,22 +1,21 @@
 """Wording the trees of a node table with column names, categories and class names."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketwood.functions.classes import commonest_class, commonest_share, total_rows
 from basketwood.functions.columns import constant
 from basketwood.functions.numbers import plain_decimal
 from basketwood.operators.encoding.encoder import Encoder
-from basketwood.operators.trees.model import name_classes
-from basketwood.operators.trees.structure import NODE_KEY, fold_from_root, is_leaf
-from basketwood.operators.trees.tree import ROOT
-from basketwood.storage.scratch import materialize
+from basketwood.operators.trees.model import TreeModel, name_classes
+from basketwood.operators.trees.structure import NODE_KEY, is_leaf, node_paths
+from basketwood.sources.tables import local_table
 
 # How a listing words the two sides of a split: column, comparison, and threshold or categories.
 LEFT_CONDITION = "(feature %s %s %s)"
 RIGHT_CONDITION = "(feature %s %s %s )"
 
-_STEPS = "array<struct<turn: int, rule: string, condition: string>>"
+_STEP = "struct<turn: int, rule: string, condition: string>"
 
 
 def named_splits(nodes: DataFrame, encoder: Encoder) -> DataFrame:
@@ -77,35 +76,47 @@ def split_conditions(nodes: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 class WordedTrees:
-    """The worded path to every node of a node table, from which several views are drawn."""
-
-    def __init__(self, nodes: DataFrame, encoder: Encoder):
-        self._splits = materialize(named_splits(nodes, encoder))
+    """The worded path to every node of some classifiers, from which several views are drawn."""
 
+    def __init__(self, nodes: DataFrame, paths: DataFrame, encoder: Encoder):
         def branch(child: str, left: bool) -> Column:
             step = F.struct(F.lit(0 if left else 1), _rule_step(left), _condition(left))
-            return F.struct(F.col(child).alias("child"), F.array(step).cast(_STEPS).alias("value"))
+            return F.struct(F.col(child).alias("child"), step.cast(_STEP).alias("step"))
 
+        self._splits = named_splits(nodes, encoder)
         branches = self._splits.select(
-            "model_name",
-            F.col("node").alias("parent"),
-            F.inline(F.array(branch("left_node", True), branch("right_node", False))),
-        )
-        roots = nodes.filter(F.col("node") == ROOT).select(
-            *NODE_KEY, F.array().cast(_STEPS).alias("value")
+            "model_name", F.inline(F.array(branch("left_node", True), branch("right_node", False)))
         )
-        links = branches.withColumnRenamed("child", "node").unionByName(roots, True)
-        paths = fold_from_root(links, F.concat).withColumnRenamed("value", "steps")
-
         counts = F.col("class_counts")
-        figures = nodes.select(
-            *NODE_KEY,
+        figures = [
             is_leaf().alias("is_leaf"),
             total_rows(counts).alias("records"),
             commonest_class(counts).alias("predicted"),
             commonest_share(counts).alias("probability"),
+        ]
+        along = nodes.join(paths, NODE_KEY).select(
+            *NODE_KEY, *figures, F.posexplode_outer("path").alias("at", "child")
+        )
+        taken = F.collect_list(F.when(F.isnotnull("at"), F.struct("at", "step")))
+        worded = (
+            along.join(branches, ["model_name", "child"], "left")
+            .groupBy(along.columns[:-2])
+            .agg(F.sort_array(taken)["step"].alias("steps"))
         )
-        self._nodes = name_classes(figures, encoder).join(paths, NODE_KEY)
+        self._nodes = name_classes(worded, encoder)
+
+    @classmethod
+    def of_table(cls, nodes: DataFrame, encoder: Encoder) -> "WordedTrees":
+        """Word all models of a node table."""
+        return cls(nodes, node_paths(nodes), encoder)
+
+    @classmethod
+    def of_model(cls, spark: SparkSession, model: TreeModel) -> "WordedTrees":
+        """Word one loaded model, whose paths are already known."""
+        tree = model.tree
+        paths = [(tree.name, number, tree.path_to(number)) for number in tree.nodes]
+        schema = "model_name string, node int, path array<int>"
+        return cls(tree.table(spark), local_table(spark, paths, schema), model.encoder)
 
     def leaf_rules(self) -> DataFrame:
         """State each ``leaf`` as a ``rule_text`` with its ``predicted`` class and probability."""

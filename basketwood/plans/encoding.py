@@ -17,11 +17,10 @@ from basketwood.census import (
 )
 from basketwood.functions.numbers import is_number
 from basketwood.functions.vectors import with_feature_columns
-from basketwood.jobs.encoding import StoredDictionary, encode_csv, encode_table, list_categories
+from basketwood.jobs.encoding import encode_csv, encode_table, list_categories, merge_dictionary
 from basketwood.operators.encoding import cells, dictionary, profile
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
-from basketwood.operators.joins import lookup_join
 from basketwood.sources.delimited import CsvLayout, parse_csv
 from basketwood.sources.lines import accepted, export_lines
 from basketwood.sources.numeric import parse_numeric
@@ -40,7 +39,7 @@ def _saved_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
 
 
 def category_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job from CSV files to category files, and check one folder against the other."""
+    """Run the whole job from CSV files to category files, and read both folders back."""
     folder = export_lines(read_table(spark, data_dir, "census_lines"))
     run = list_categories(spark, folder, scratch_path(spark, "categories"), HEADER)
     counts = run.read("occurrences").groupBy("token").agg(F.count("*").alias("occurrences"))
@@ -101,25 +100,17 @@ def high_cardinality_dictionary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the requests' categories that the saved dictionary lacks and that would encode as 0."""
+    """Report the requests' categories that the saved dictionary lacks, and so encodes as 0."""
     requests = read_spread(spark, data_dir, "scoring_requests")
-    total = read_table(spark, data_dir, "scoring_requests").select("request_id").distinct().count()
-    found = cells.categorical_cells(requests, FEATURES, [], "request_id", "received_at")
-    known = read_table(spark, data_dir, "saved_codes").drop("column_name")
-    unseen = lookup_join(found, known, ["column_index", "category"], "left").filter(F.isnull("code"))
-    count = F.count_distinct("request_id")
-    return unseen.groupBy("column_name", "category").agg(
-        count.alias("requests"),
-        (count / total).alias("share"),
-        F.to_date(F.min("received_at")).alias("first_day"),
-    )
+    codes = read_table(spark, data_dir, "saved_codes")
+    unseen = dictionary.unseen_categories(requests, codes, FEATURES, "request_id", "received_at")
+    return unseen.withColumnRenamed("rows", "requests")
 
 
 def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the requests' new categories to a copy of the saved dictionary, changing no old code."""
-    stored = StoredDictionary(spark, scratch_path(spark, "dictionary"))
-    stored.start_from(read_table(spark, data_dir, "saved_codes"))
-    stored.merge(read_spread(spark, data_dir, "scoring_requests"), COLUMNS, LABEL)
+    source, codes = table_path(data_dir, "scoring_requests"), table_path(data_dir, "saved_codes")
+    stored = merge_dictionary(spark, source, scratch_path(spark, "dictionary"), COLUMNS, codes)
     is_new = (F.col("added_in") > 0).alias("is_new")
     return stored.entries().select("column_index", "category", "code", is_new)
 
@@ -147,11 +138,9 @@ def encode_by_column_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     categorical = profile.columns_with_text(records, FEATURES)
     encoder = Encoder.by_column(records, COLUMNS, LABEL, categorical)
     kinds = [(name, "categorical" if name in categorical else "continuous") for name in FEATURES]
+    kinds = local_table(spark, kinds, "column_name string, kind string").coalesce(1)
     with publish(spark, scratch_path(spark, "encoding")) as run:
-        run.write(
-            kinds=as_table(local_table(spark, kinds, "column_name string, kind string").coalesce(1)),
-            dictionary=as_table(encoder.dictionary.table),
-        )
+        run.write(kinds=as_table(kinds), dictionary=as_table(encoder.dictionary.table))
     return with_feature_columns(encoder.encode(records, "record_id", on_unknown="null"), FEATURES)
 
 

@@ -31,14 +31,14 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """State every leaf of every saved tree as a rule, store the rules and return them."""
     store = saved_models(spark, data_dir)
     with publish(spark, scratch_path(spark, "rules")) as run:
-        run.write(rules=as_table(WordedTrees(store.nodes, store.encoder).leaf_rules()))
+        run.write(rules=as_table(WordedTrees.of_table(store.nodes, store.encoder).leaf_rules()))
     return run.read("rules")
 
 
 def record_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every record the rule of the live tree that led to its prediction."""
     model = saved_models(spark, data_dir).model(LIVE_MODEL)
-    rules = WordedTrees(model.tree.table(spark), model.encoder).leaf_rules()
+    rules = WordedTrees.of_model(spark, model).leaf_rules()
     scored = model.score(read_spread(spark, data_dir, "census_records"), "record_id")
     explained = lookup_join(scored, rules.select("leaf", "rule_text"), ["leaf"])
     return explained.select("record_id", "leaf", "predicted", "rule_text")

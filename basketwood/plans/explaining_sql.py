@@ -52,7 +52,8 @@ SELECT model_name, parent AS node, arg_min(condition, turn) AS left_condition,
 FROM branches GROUP BY model_name, parent"""
 
 LEAF_RULES = f"""{_PLACED}
-SELECT model_name, node AS leaf, rule_text, predicted, probability FROM placed WHERE left_node = -1"""
+SELECT model_name, node AS leaf, rule_text, predicted, probability
+FROM placed WHERE left_node = -1"""
 
 EXPLAINED_RECORDS = f"""
 WITH RECURSIVE {scored(RECORDS, "income_live")},{_PATHS}

@@ -92,7 +92,8 @@ def census_to_sparse_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("first_entries"),
     )
     lines = F.sum("first_entries").over(Window.partitionBy("label"))
-    return totals.withColumn("label_lines", lines).drop("first_entries").dropna(subset="feature_index")
+    counted = totals.withColumn("label_lines", lines).drop("first_entries")
+    return counted.filter(F.isnotnull("feature_index"))
 
 
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

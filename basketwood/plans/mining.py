@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from basketwood import census
 from basketwood.functions.items import itemset_text
-from basketwood.jobs.mining import mine_itemsets, mine_rules
+from basketwood.jobs.mining import merge_monthly_loads, mine_itemsets, mine_rules
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.patterns import applying, mining, rules, tables, top
 from basketwood.operators.patterns.counting import merge_copies
-from basketwood.operators.patterns.incremental import IncrementalItemsets
 from basketwood.operators.patterns.mining import Threshold
 from basketwood.operators.splits import TEST, TRAIN, Split
 from basketwood.sources.baskets import itemset_lines, parse_baskets, rule_lines
@@ -93,8 +92,9 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the confident rules at 1% support, with their support and lift."""
     itemsets = _mine(read_baskets(spark, data_dir), 0.01)
-    found = rules.with_support_and_lift(rules.rules_from_itemsets(itemsets, MIN_CONFIDENCE), itemsets)
-    return found.select(_antecedent(), "consequent", "confidence", "support", "lift")
+    found = rules.rules_from_itemsets(itemsets, MIN_CONFIDENCE)
+    measured = rules.with_support_and_lift(found, itemsets)
+    return measured.select(_antecedent(), "consequent", "confidence", "support", "lift")
 
 
 def fp_growth_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,12 @@ def fp_growth_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(_antecedent(), "consequent", "confidence", "support", "lift")
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rules at 1% support in which each antecedent item adds five points of confidence."""
+    found = rules.with_improvement(_mine(read_baskets(spark, data_dir), 0.01), MIN_CONFIDENCE)
+    return found.filter(F.col("improvement") >= 0.05).withColumn("antecedent", _antecedent())
+
+
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many itemsets and rules each of 16 pairs of thresholds would give."""
     supports, confidences = (0.3, 0.1, 0.03, 0.01), (0.4, 0.6, 0.75, 0.9)
@@ -138,10 +144,10 @@ def rules_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_part_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which part types are ordered together, taking each order's types as a basket."""
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    parts = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_type")
+    parts = read_table(spark, data_dir, "part").select("p_partkey", "p_type").dropna()
     # An order's set is merged map-side and can't outgrow the list of part types.
     baskets = (
-        lookup_join(lines, parts.dropna(), ["l_partkey"])
+        lookup_join(lines, parts.withColumnRenamed("p_partkey", "l_partkey"), ["l_partkey"])
         .groupBy("l_orderkey")
         .agg(F.collect_set("p_type").alias("items"))
     )
@@ -155,7 +161,7 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     itemsets = _mine(read_baskets(spark, data_dir), 0.02)
     found = materialize(rules.rules_from_itemsets(itemsets, MIN_CONFIDENCE))
     lines = read_table(spark, data_dir, "basket_lines").select("basket_id", "line")
-    baskets = parse_baskets(lines.dropDuplicates(["basket_id"]), "basket_id")
+    baskets = parse_baskets(lines.distinct(), "basket_id")
     return applying.recommend(baskets, "basket_id", found, rules.single_items(itemsets))
 
 
@@ -188,12 +194,9 @@ def rule_monthly_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemsets_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the itemsets at 2% support current over monthly loads, and return the change log."""
-    load = F.year("received_at") * 12 + F.month("received_at") - 1
-    baskets = read_baskets(spark, data_dir, load.alias("load"))
-    folder = scratch_path(spark, "itemsets")
-    table = IncrementalItemsets(spark, folder, Threshold(0.02, 10), log_changes=True)
-    table.merge(baskets, history=baskets.filter(F.col("load") <= table.last_load))
-    month = F.expr("make_date(load div 12, load % 12 + 1, 1)").alias("load_month")
+    source, output = table_path(data_dir, "basket_lines"), scratch_path(spark, "itemsets")
+    table = merge_monthly_loads(spark, source, output, support=0.02, min_count=10)
+    month = F.expr("make_date(load div 100, load % 100, 1)").alias("load_month")
     return table.changes().select(month, _itemset(), "action", "old_freq", "new_freq")
 
 

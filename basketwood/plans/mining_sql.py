@@ -12,7 +12,7 @@ from basketwood.plans.shared_sql import (
 
 
 def _mined(support: float, min_count: int = 1, group: str = "0", where: str = "true") -> str:
-    baskets = f"SELECT {group} AS grp, items FROM line_baskets WHERE {where}"
+    baskets = f"SELECT {group} AS grp, * FROM line_baskets WHERE {where}"
     return f"WITH RECURSIVE {LINE_BASKETS},{mined(baskets, support, min_count)}"
 
 
@@ -53,6 +53,18 @@ SELECT {_ANTECEDENT}, consequent, confidence, support, lift FROM ({_RULES_WITH_L
 COMMON_RULES_WITH_LIFT = f"""{_mined(0.3)}
 SELECT {_ANTECEDENT}, consequent, confidence, support, lift FROM ({_RULES_WITH_LIFT})"""
 
+PRODUCTIVE_RULES = f"""{_mined(0.01)}
+SELECT array_to_string(r.antecedent, ' ') AS antecedent, r.consequent, r.freq, r.confidence,
+       r.confidence - max(s.confidence) AS improvement
+FROM rules r
+JOIN (SELECT antecedent, consequent, confidence FROM rules
+      UNION ALL
+      SELECT [], items[1], freq / n FROM itemsets NATURAL JOIN sizes WHERE len(items) = 1) s
+    ON s.consequent = r.consequent AND len(s.antecedent) = len(r.antecedent) - 1
+    AND list_has_all(r.antecedent, s.antecedent)
+WHERE r.confidence >= 0.6
+GROUP BY r.antecedent, r.consequent, r.freq, r.confidence HAVING improvement >= 0.05"""
+
 THRESHOLD_SWEEP = f"""{_mined(0.01)}
 SELECT support_pct, confidence_pct,
        (SELECT count(*) FROM itemsets NATURAL JOIN sizes
@@ -80,26 +92,34 @@ PART_TYPE_RULES = f"""WITH RECURSIVE {mined(_ORDER_BASKETS, 0.1)}
 SELECT array_to_string(antecedent, ',') AS antecedent, consequent, freq, confidence
 FROM rules WHERE confidence >= 0.48"""
 
+_MATCHES = """
+    rules r JOIN grown ON grown.items = r.antecedent AND r.confidence >= 0.6
+    JOIN numbered b USING (basket)"""
+
 RECOMMENDATIONS = f"""{_mined(0.02)}
-SELECT basket_id, consequent AS item, max(confidence) AS confidence, count(*) AS fired_rules
-FROM (SELECT DISTINCT basket_id, items FROM line_baskets)
-JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
-WHERE confidence >= 0.6 GROUP BY basket_id, consequent"""
-
-HOLDOUT_CONFIDENCE = f"""{_mined(0.01, where=trains("basket_id"))}
-SELECT {_ANTECEDENT}, consequent, confidence AS train_confidence, count(items) AS test_baskets,
-       avg(list_contains(items, consequent)::INT) AS test_confidence
-FROM (SELECT * FROM rules WHERE confidence >= 0.6) r
-LEFT JOIN (SELECT items FROM line_baskets WHERE NOT {trains("basket_id")})
-    ON list_has_all(items, r.antecedent)
-GROUP BY r.antecedent, consequent, confidence"""
+SELECT DISTINCT basket_id, consequent AS item, max(confidence) AS confidence,
+       count(*) AS fired_rules
+FROM {_MATCHES} WHERE NOT list_contains(b.items, consequent)
+GROUP BY basket, basket_id, consequent"""
+
+HOLDOUT_CONFIDENCE = f"""{_mined(0.01, where=trains("basket_id"))},
+tested AS (
+    SELECT i.items, count(b.items) AS n
+    FROM itemsets i
+    LEFT JOIN (SELECT items, unnest(items) AS item FROM line_baskets
+               WHERE NOT {trains("basket_id")}) b
+        ON b.item = i.items[1] AND list_has_all(b.items, i.items)
+    GROUP BY i.items)
+SELECT {_ANTECEDENT}, consequent, confidence AS train_confidence, part.n AS test_baskets,
+       whole.n / nullif(part.n, 0) AS test_confidence
+FROM rules r JOIN tested part ON part.items = r.antecedent
+JOIN tested whole ON whole.items = list_sort(list_append(r.antecedent, consequent))
+WHERE confidence >= 0.6"""
 
 MONTHLY_CONFIDENCE = f"""{_mined(0.02)}
 SELECT {_ANTECEDENT}, consequent, date_trunc('month', sold_at)::DATE AS month_start,
-       count(*) AS antecedent_baskets, avg(list_contains(items, consequent)::INT) AS confidence
-FROM rules r JOIN line_baskets ON list_has_all(items, r.antecedent)
-WHERE r.confidence >= 0.6 AND sold_at IS NOT NULL
-GROUP BY r.antecedent, consequent, month_start"""
+       count(*) AS antecedent_baskets, avg(list_contains(b.items, consequent)::INT) AS confidence
+FROM {_MATCHES} WHERE sold_at IS NOT NULL GROUP BY r.antecedent, consequent, month_start"""
 
 _LOADED_SO_FAR = """
     SELECT load_no AS grp, items

@@ -90,3 +90,35 @@ gains AS (
 SELECT {COLUMN_NAMES}[feature + 1] AS column_name, count(gain)::INT AS splits,
        if(sum(gain) >= 1e-9, sum(gain), 0) AS gain
 FROM range(14) every(feature) LEFT JOIN gains USING (feature) GROUP BY feature"""
+
+ROC_CURVE = f"""
+WITH RECURSIVE {scored(LABELLED_RECORDS, "income_next")},
+rated AS (
+    SELECT class_counts[2] / list_sum(class_counts) AS chance, coalesce(label = 1, false) AS is_hit
+    FROM encoded JOIN scored s USING (id)
+    JOIN nodes n ON n.model_name = s.model_name AND node = leaf)
+SELECT cutoff, count(*) AS flagged, count(*) FILTER (is_hit) AS hits,
+       hits / nullif((SELECT count_if(is_hit) FROM rated), 0) AS true_positive_rate,
+       (flagged - hits) / nullif((SELECT count_if(NOT is_hit) FROM rated), 0) AS false_positive_rate
+FROM (SELECT DISTINCT chance AS cutoff FROM rated) JOIN rated ON chance >= cutoff GROUP BY cutoff"""
+
+MODEL_AGREEMENT = f"""
+WITH RECURSIVE {scored(REQUESTS, None)}
+SELECT a.predicted AS live, b.predicted AS next, count(*) AS requests, count(income) AS labelled,
+       count(*) FILTER (a.predicted = income) AS live_correct,
+       count(*) FILTER (b.predicted = income) AS next_correct
+FROM records JOIN scored a USING (id) JOIN scored b USING (id)
+WHERE a.model_name = 'income_live' AND b.model_name = 'income_next' GROUP BY ALL"""
+
+LEAF_DRIFT = f"""
+WITH RECURSIVE {scored(REQUESTS, "income_live")},
+expected AS (
+    SELECT node AS leaf, list_sum(class_counts) / sum(list_sum(class_counts)) OVER () AS share
+    FROM nodes WHERE model_name = 'income_live' AND left_node = -1),
+observed AS (
+    SELECT date_trunc('month', received_at)::DATE AS month_start, leaf, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY month_start) AS share
+    FROM records JOIN scored USING (id) GROUP BY month_start, leaf)
+SELECT month_start, sum(n)::BIGINT AS records,
+       1 - sum(least(observed.share, expected.share)) AS drift
+FROM observed JOIN expected USING (leaf) GROUP BY month_start"""

@@ -116,7 +116,8 @@ FEATURE_COLUMNS = ", ".join(
 NUMERIC_EXAMPLES = f"""
 encoded AS MATERIALIZED (
     SELECT line_id AS id, numbers[:14] AS features, numbers[15] AS label
-    FROM (SELECT line_id, list_transform(string_split(line, ','), lambda f: {number("f")}) AS numbers
+    FROM (SELECT line_id,
+                 list_transform(string_split(line, ','), lambda f: {number("f")}) AS numbers
           FROM numeric_lines)
     WHERE len(numbers) = 15 AND list_count(numbers) = 15)"""
 

@@ -47,14 +47,16 @@ def itemset_support_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's itemsets, candidates, scored and kept rules, to show where rules are lost."""
+    """Count each run's itemsets, candidates, scored and kept rules, to see where rules go."""
     itemsets = materialize(_itemsets(spark, data_dir))
-    return rules.stage_counts(itemsets, rules.score_candidates(itemsets, _RUN), MIN_CONFIDENCE, _RUN)
+    scored = rules.score_candidates(itemsets, _RUN)
+    return rules.stage_counts(itemsets, scored, MIN_CONFIDENCE, _RUN)
 
 
 def stored_itemset_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every itemset that some run stored in today's baskets, to see which still sell."""
-    stored = materialize(_itemsets(spark, data_dir).groupBy("items").agg(F.count("*").alias("runs")))
+    runs = F.count("*").alias("runs")
+    stored = materialize(_itemsets(spark, data_dir).groupBy("items").agg(runs))
     baskets = read_baskets(spark, data_dir)
     freq = F.coalesce("freq", F.lit(0))
     return stored.join(counting.count_itemsets(baskets, stored), "items", "left").select(

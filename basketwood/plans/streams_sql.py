@@ -1,6 +1,6 @@
 """The final results of ``basketwood.plans.streams``, stated as batch queries in DuckDB's SQL."""
 
-from basketwood.plans.shared_sql import LINE_BASKETS, LINE_RECORDS, REQUESTS, cells, mined, scored
+from basketwood.plans.shared_sql import LINE_BASKETS, LINE_RECORDS, REQUESTS, mined, scored
 
 _DELIVERED = f"{LINE_BASKETS}, delivered AS (SELECT DISTINCT * FROM line_baskets)"
 

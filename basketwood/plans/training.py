@@ -4,29 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood import census
-from basketwood.functions.numbers import is_finite
 from basketwood.jobs import training
 from basketwood.jobs.scoring import score_table
-from basketwood.operators.encoding.dictionary import Dictionary
-from basketwood.operators.encoding.encoder import Encoder
-from basketwood.operators.splits import TRAIN, Split
-from basketwood.operators.trees.evaluation import holdout_error
 from basketwood.operators.trees.exact import grow_exact_tree, screen_features
 from basketwood.operators.trees.model import TreeModel
 from basketwood.operators.trees.structure import is_leaf, node_figures
-from basketwood.operators.trees.training import fit_tree
 from basketwood.operators.trees.wording import WordedTrees
 from basketwood.sources.lines import accepted, require_two_classes
 from basketwood.sources.numeric import parse_numeric
-from basketwood.sources.tables import read_spread, read_table, table_path
-from basketwood.storage.runs import Run, as_table, publish
+from basketwood.sources.tables import read_spread, table_path
+from basketwood.storage.runs import Run
 from basketwood.storage.scratch import materialize, scratch_path
 
-EMBEDDING_WIDTH = 64
-
 
 def _two_class_rows(run: Run) -> DataFrame:
-    label = F.col("label").cast("int")
+    label = F.col("actual").alias("label")
     return run.read("scored").select("line_id", label, "side", "leaf", "predicted")
 
 
@@ -37,7 +29,7 @@ def _income_model(spark: SparkSession, data_dir: str, null_category: str | None)
     )
 
 
-def _train_on_records(spark: SparkSession, data_dir: str, label: str, regression: bool) -> DataFrame:
+def _scored_records(spark: SparkSession, data_dir: str, label: str, regression: bool) -> DataFrame:
     source, output = table_path(data_dir, "census_records"), scratch_path(spark, "tree")
     text = tuple(name for name in (*census.TEXT_FEATURES, census.LABEL) if name != label)
     run = training.train_table(spark, source, output, "record_id", label, text, regression)
@@ -77,43 +69,25 @@ def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an income tree from all records, and return its nodes by column and category name."""
     model = _income_model(spark, data_dir, null_category=census.UNANSWERED)
-    nodes = WordedTrees(model.tree.table(spark), model.encoder).heap_nodes()
+    nodes = WordedTrees.of_model(spark, model).heap_nodes().filter(F.col("records") > 0)
     return nodes.withColumn("left_categories", F.to_json("left_categories")).drop("model_name")
 
 
 def multiclass_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell a person's occupation from the other answers, and score every record."""
-    return _train_on_records(spark, data_dir, "occupation", regression=False)
+    return _scored_records(spark, data_dir, "occupation", regression=False)
 
 
 def regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to estimate hours per week from the other answers, and score every record."""
-    scored = _train_on_records(spark, data_dir, "hoursperweek", regression=True)
+    scored = _scored_records(spark, data_dir, "hoursperweek", regression=True)
     return scored.withColumnRenamed("actual", "label")
 
 
 def embedding_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a many-class tree from the complete, labelled embeddings, and score every one."""
-    embedding = F.col("embedding")
-    is_complete = (F.size(embedding) == EMBEDDING_WIDTH) & F.forall(embedding, is_finite)
-    vectors = read_table(spark, data_dir, "embeddings").filter(is_complete & F.isnotnull("label"))
-    dictionary = Dictionary.discover(vectors, ["label"], ["label"])
-    vectors, codes = dictionary.codes(vectors, {"label": F.col("label").cast("string")})
-    examples = materialize(
-        vectors.select(
-            "vec_id",
-            F.col("label").alias("actual"),
-            Split().by_key(F.col("vec_id")),
-            codes["label"].alias("label"),
-            embedding.cast("array<double>").alias("features"),
-        )
-    )
-    trains = examples.filter(F.col("side") == TRAIN)
-    tree = fit_tree(trains, EMBEDDING_WIDTH, dictionary.size("label"))
-    scored = TreeModel(tree, Encoder(dictionary, (), "label")).score_examples(examples.drop("label"))
-    with publish(spark, scratch_path(spark, "tree")) as run:
-        run.write(scored=as_table(scored.withColumn("predicted", F.col("predicted").cast("int"))))
-        run.report |= holdout_error(run.read("scored"))
+    source, output = table_path(data_dir, "embeddings"), scratch_path(spark, "tree")
+    run = training.train_vectors(spark, source, output, "vec_id", "label", "embedding", width=64)
     return run.read("scored").withColumnRenamed("actual", "label").drop("probability")
 
 
@@ -124,7 +98,7 @@ def depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the features by the best single split between low and high incomes that each allows."""
+    """Screen each feature by its best single split between low and high incomes."""
     income = F.col(census.LABEL)
     records = read_spread(spark, data_dir, "census_records").filter(income.isin("low", "high"))
     return screen_features(

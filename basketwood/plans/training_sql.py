@@ -5,8 +5,10 @@ from basketwood.plans.shared_sql import NUMERIC_EXAMPLES, RECORDS, TEXT_FEATURE_
 # With two classes, rows times Gini impurity is 2ab / (a + b). These expect the counts ``a`` and
 # ``b`` of a whole node, and ``left_a`` and ``left_b`` of its left side.
 _BEFORE = "2 * a * b / (a + b) / (a + b)"
-_AFTER = """(2 * left_a * left_b / (left_a + left_b)
-    + coalesce(2 * (a - left_a) * (b - left_b) / nullif(a + b - left_a - left_b, 0), 0)) / (a + b)"""
+_AFTER = """(
+    2 * left_a * left_b / (left_a + left_b)
+    + coalesce(2 * (a - left_a) * (b - left_b) / nullif(a + b - left_a - left_b, 0), 0)
+) / (a + b)"""
 
 BEST_SPLITS = f"""
 WITH {cells(f"{RECORDS} WHERE income IN ('low', 'high')")},

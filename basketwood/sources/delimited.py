@@ -16,7 +16,7 @@ from basketwood.functions.items import split_exactly
 from basketwood.operators.joins import lookup_join
 from basketwood.sources.lines import read_first_line
 
-_RESERVED_NAMES = frozenset({"", "line_id", "file_name", "line_no", "line", "reason"})
+_RESERVED_NAMES = frozenset({"", "line_id", "file_name", "line_no", "line", "reason", "_fields"})
 
 
 @dataclass(frozen=True)

@@ -60,15 +60,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Keep the bad lines: where each stands, its text and the reason."""
-    return parsed.filter(F.isnotnull("reason")).select(*origin_columns(parsed), "line", "reason")
-
-
-def origin_columns(lines: DataFrame) -> list[str]:
-    """Name the columns that say where a line came from."""
-    return [name for name in ("line_id", "file_name", "line_no") if name in lines.columns]
+    origin = [name for name in ("line_id", "file_name", "line_no") if name in parsed.columns]
+    return parsed.filter(F.isnotnull("reason")).select(*origin, "line", "reason")
 
 
 def require_two_classes(parsed: DataFrame) -> DataFrame:
     """Also reject, as ``bad_class``, the well-formed lines whose label is neither 0 nor 1."""
-    bad_class = F.when(~F.col("label").between(0, 1) | (F.col("label") % 1 != 0), "bad_class")
+    bad_class = F.when((F.col("label") != 0) & (F.col("label") != 1), "bad_class")
     return parsed.withColumn("reason", F.coalesce("reason", bad_class))

@@ -1,6 +1,6 @@
 """Sparse examples in the LIBSVM text format: ``label index:value ...``, with indices from 1."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import with_computed
@@ -46,6 +46,11 @@ def parse_sparse(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, reason.alias("reason"), "label", positions, values)
 
 
+def sparse_features() -> Column:
+    """Return the ``features`` of an accepted line, as a map from position to value."""
+    return F.map_from_arrays("positions", "values").alias("features")
+
+
 def vector_width(examples: DataFrame) -> int:
     """Return the width that holds every position of the parsed examples, or 0 without any."""
     return examples.agg(F.max(F.array_max("positions")) + 1).first()[0] or 0

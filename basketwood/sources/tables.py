@@ -1,6 +1,7 @@
 """Parquet tables: their declared schemas, and ways to read them."""
 
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,9 @@ def spread(scan: DataFrame, path: str) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
-        return scan
-    size = files.total_bytes(spark, path)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_TASK:
+    sizes = list(islice(files.file_sizes(spark, path), cores))
+    tasks = min(cores, sum(sizes) // _LEAST_BYTES_PER_TASK)
+    if tasks <= len(sizes) or sum(sizes) >= cores * _AMPLE_BYTES_PER_TASK:
         return scan
     # The first column is usually an id. Hashing it saves the sort that dealing in turn needs.
     return scan.repartition(tasks, named(scan.columns[0]))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -32,11 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """Return the size of everything at or below a path, which may be a glob."""
+def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """Yield the size of each file at or below a path or glob, listing no more than is asked for."""
     system, located = _locate(spark, pattern)
-    matches = system.globStatus(located) or []
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+    for match in system.globStatus(located) or []:
+        found = system.listFiles(match.getPath(), True)
+        while found.hasNext():
+            yield found.next().getLen()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketwood.concurrency import concurrently
+from basketwood.sources.tables import local_table
 from basketwood.storage import files
 
 MANIFEST = "manifest.json"
@@ -62,15 +63,21 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """Read an output back with the columns that it was written with."""
-        stored = self.outputs[name]
+        stored, path = self.outputs[name], self.path(name)
         schema = StructType.fromJson(stored["schema"])
-        reader = self.spark.read.format(stored["format"]).schema(schema)
-        return reader.load(self.path(name))
+        # Without rows there are no subfolders, from which Spark would take the partition columns.
+        if stored["partitioned"] and "=" not in "".join(files.list_names(self.spark, path)):
+            return local_table(self.spark, [], schema)
+        return self.spark.read.format(stored["format"]).schema(schema).load(path)
 
     def _write(self, name: str, output: Output) -> None:
         writer = output.rows.write.format(output.format).partitionBy(*output.partition_by)
         writer.save(self.path(name))
-        self.outputs[name] = {"format": output.format, "schema": output.rows.schema.jsonValue()}
+        self.outputs[name] = {
+            "format": output.format,
+            "partitioned": bool(output.partition_by),
+            "schema": output.rows.schema.jsonValue(),
+        }
 
 
 @contextmanager

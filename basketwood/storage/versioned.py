@@ -5,18 +5,20 @@ every partition. Readers follow the newest commit, so they never see half a batc
 that is replayed after a restart finds its commit and does nothing. A table has one writer.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketwood.functions.columns import named
 from basketwood.sources.tables import local_table
 from basketwood.storage import files
+from basketwood.storage.scratch import materialize
 
-_PARTITION = "part"
+_PARTITION = "table_partition"
 
 
 def monthly(column: str) -> str:
@@ -29,6 +31,13 @@ def bucketed(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+class _Commit(NamedTuple):
+    batch: int
+    partitions: dict[str, list[str]]
+    written: list[str]
+    notes: Mapping[str, Any]
+
+
 class VersionedTable:
     """The table in ``folder``, with the columns of the DDL text ``schema``.
 
@@ -42,6 +51,7 @@ class VersionedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._partition = F.expr(partition).cast("string").alias(_PARTITION)
+        self._commits_seen = 0
 
     @property
     def columns(self) -> list[str]:
@@ -51,12 +61,12 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The number of the last batch, or -1 before the first."""
-        return max(self._batches(), default=-1)
+        return self._last_commit().batch
 
     @property
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """The values that were committed together with the last batch."""
-        return self._commit_at(self.version)["notes"]
+        return self._last_commit().notes
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions that the rows belong to."""
@@ -64,18 +74,18 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the current rows of the given partitions, or of all."""
-        listed = self._commit_at(self.version)["partitions"]
+        listed = self._last_commit().partitions
         wanted = listed if partitions is None else partitions
-        return self._scan([folder for name in wanted for folder in listed.get(name, [])])
+        return self._scan(folder for name in wanted for folder in listed.get(name, []))
 
     def read_before(self, batch: int) -> DataFrame:
         """Return the rows as they were before a batch."""
-        earlier = max((number for number in self._batches() if number < batch), default=-1)
-        return self._scan(list(chain.from_iterable(self._commit_at(earlier)["partitions"].values())))
+        return self._scan(chain.from_iterable(self._last_commit(batch - 1).partitions.values()))
 
     def written_by(self, batch: int) -> DataFrame:
-        """Return the rows that a committed batch wrote."""
-        return self._scan(self._commit_at(batch)["written"])
+        """Return the rows that a batch wrote."""
+        commit = self._last_commit(batch)
+        return self._scan(commit.written if commit.batch == batch else [])
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows."""
@@ -84,15 +94,18 @@ class VersionedTable:
     def upsert(
         self, batch: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch, which are read twice for that.
+        """Rewrite the partitions that ``changes`` touch.
 
         ``merge`` gets those partitions' rows together with the changes, and must reduce them to
         one row per key.
         """
-        if batch <= self.version:
-            return
-        touched = self.partitions_of(changes) if self.version >= 0 else []
-        self.replace(batch, merge(self.read(touched).unionByName(changes)), touched)
+        version = self.version
+        if version < 0:
+            self.replace(batch, merge(changes))
+        elif batch > version:
+            changes = materialize(changes)
+            touched = self.partitions_of(changes)
+            self.replace(batch, merge(self.read(touched).unionByName(changes)), touched)
 
     def replace(
         self,
@@ -102,21 +115,22 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table."""
-        version = self.version
-        if batch <= version:
+        last = self._last_commit()
+        if batch <= last.batch:
             return
-        listed = {} if partitions is None else self._commit_at(version)["partitions"]
-        kept = {name: folders for name, folders in listed.items() if name not in partitions}
+        path = self._commit_path(self._commits_seen + 1)
+        replaced = last.partitions if partitions is None else partitions
+        listed = {name: paths for name, paths in last.partitions.items() if name not in replaced}
         written = self._write(batch, rows)
         for name, folder in written.items():
-            kept.setdefault(name, []).append(folder)
-        commit = {"partitions": kept, "written": list(written.values()), "notes": notes or {}}
-        files.create_json(self._spark, self._commit_path(batch), commit)
+            listed.setdefault(name, []).append(folder)
+        commit = _Commit(batch, listed, list(written.values()), notes or {})
+        files.create_json(self._spark, path, commit._asdict())
 
     def _write(self, batch: int, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a folder of their own, and return its subfolder per partition."""
         attempt = files.unique_name(f"batch-{batch}")
-        partitioned = rows.select(*self.columns, self._partition)
+        partitioned = rows.select(*map(named, self.columns), self._partition)
         partitioned.write.partitionBy(_PARTITION).parquet(f"{self._folder}/{attempt}")
         return {
             name.partition("=")[2]: f"{attempt}/{name}"
@@ -124,20 +138,29 @@ class VersionedTable:
             if name.startswith(f"{_PARTITION}=")
         }
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_table(self._spark, [], self._schema)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._folder}/{folder}" for folder in folders]
+        if not paths:
+            return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _batches(self) -> list[int]:
-        names = files.list_names(self._spark, f"{self._folder}/commits")
-        return [int(name) for name in names if name.isdigit()]
-
-    def _commit_at(self, batch: int) -> dict[str, Any]:
-        if batch < 0:
-            return {"partitions": {}, "written": [], "notes": {}}
-        return files.read_json(self._spark, self._commit_path(batch))
-
-    def _commit_path(self, batch: int) -> str:
-        return f"{self._folder}/commits/{batch:012d}"
+    def _last_commit(self, up_to_batch: int | None = None) -> _Commit:
+        for number in range(self._count_commits(), 0, -1):
+            commit = _Commit(**files.read_json(self._spark, self._commit_path(number)))
+            if up_to_batch is None or commit.batch <= up_to_batch:
+                return commit
+        return _Commit(-1, {}, [], {})
+
+    def _count_commits(self) -> int:
+        """Commits are numbered from 1 without gaps, so probing finds the last without a listing."""
+        step = 1
+        while step:
+            if files.exists(self._spark, self._commit_path(self._commits_seen + step)):
+                self._commits_seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._commits_seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._folder}/commits/{number:09d}.json"

@@ -5,14 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwood.operators.joins import lookup_join
-from basketwood.operators.patterns.counting import merge_copies
+from basketwood.operators.patterns.counting import item_counts, merge_copies
 from basketwood.operators.patterns.incremental import IncrementalItemsets
-from basketwood.operators.patterns.mining import Threshold, frequent_itemsets
+from basketwood.operators.patterns.mining import (
+    Threshold,
+    drop_rare_items,
+    frequent_items,
+    frequent_itemsets,
+)
 from basketwood.operators.patterns.rules import rules_from_itemsets
 from basketwood.sources.baskets import parse_baskets
 from basketwood.sources.tables import SCHEMAS
-from basketwood.storage.scratch import materialize
 from basketwood.storage.versioned import VersionedTable, monthly
 from basketwood.streaming.ledger import Ledger
 
@@ -59,9 +62,8 @@ class DailyItemCounts:
         self._max_delay = timedelta(hours=max_delay_hours)
         self._ledger = _basket_ledger(spark, folder)
         # A day's row with a null item counts its baskets.
-        self._counts = VersionedTable(
-            spark, f"{folder}/counts", "sold_day date, item string, freq bigint", monthly("sold_day")
-        )
+        counts = "sold_day date, item string, freq bigint"
+        self._counts = VersionedTable(spark, f"{folder}/counts", counts, monthly("sold_day"))
         self._set_aside = VersionedTable(
             spark, f"{folder}/set_aside", f"{SCHEMAS['basket_lines']}, reason string"
         )
@@ -74,21 +76,17 @@ class DailyItemCounts:
         self._set_aside.append(batch_id, fresh.filter(F.isnotnull("reason")))
 
         day = F.to_date("sold_at").alias("sold_day")
-        item = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("item")
         counted = parse_baskets(fresh.filter(F.isnull("reason")), day)
-        changes = counted.select("sold_day", item, F.lit(1).cast("long").alias("freq"))
         self._counts.upsert(
             batch_id,
-            changes,
+            item_counts(counted, ["sold_day"], with_total=True),
             lambda rows: rows.groupBy("sold_day", "item").agg(F.sum("freq").alias("freq")),
         )
 
     def frequent_items(self, support: float) -> DataFrame:
         """Return each day's items that reach the support, with the ``day_baskets``."""
-        counts = self._counts.read()
-        days = counts.filter(F.isnull("item")).select("sold_day", F.col("freq").alias("day_baskets"))
-        items = lookup_join(counts.filter(F.isnotnull("item")), days, ["sold_day"])
-        return items.filter(F.col("freq") >= Threshold(support).column(F.col("day_baskets")))
+        items = frequent_items(self._counts.read(), Threshold(support), ["sold_day"])
+        return items.withColumnRenamed("baskets", "day_baskets")
 
     def set_aside(self) -> DataFrame:
         """Return the baskets that weren't counted, with the ``reason``."""
@@ -127,10 +125,13 @@ class SlidingItemsets:
         return self._itemsets.read()
 
     def _mine(self, starts: list[date]) -> DataFrame:
-        end = starts[-1] + timedelta(weeks=self._weeks)
-        lines = self._ledger.rows().filter((F.col("sold_at") >= starts[0]) & (F.col("sold_at") < end))
-        # Equal baskets of a week are merged before they are copied into its windows.
-        weekly = materialize(merge_copies(parse_baskets(lines, _week()), ["week"]))
+        sold_at, end = F.col("sold_at"), starts[-1] + timedelta(weeks=self._weeks)
+        lines = self._ledger.rows().filter((sold_at >= starts[0]) & (sold_at < end))
+        # An item that has the support in a window has it in one of its weeks. Without the other
+        # items a week has few distinct baskets, and only those are copied into its windows.
+        support = Threshold(self._threshold.support)
+        common = drop_rare_items(parse_baskets(lines, _week()), support, ["week"])
+        weekly = merge_copies(common, ["week"])
         windowed = weekly.select(self._window_start(), "items", "copies")
         wanted = windowed.filter(F.col("window_start").isin(starts))
         return frequent_itemsets(wanted, self._threshold, by=["window_start"])

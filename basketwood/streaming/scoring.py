@@ -17,7 +17,7 @@ from basketwood.operators.trees.training import TreeSettings, fit_tree
 from basketwood.operators.trees.tree import ROOT
 from basketwood.storage.runs import has_run, publish
 from basketwood.storage.scratch import materialize
-from basketwood.storage.versioned import VersionedTable, bucketed, monthly
+from basketwood.storage.versioned import VersionedTable, bucketed
 from basketwood.streaming.ledger import Ledger
 
 _REQUEST = "request_id bigint, received_at timestamp_ntz"
@@ -124,15 +124,20 @@ class MonthlyRetraining:
         self._categorical = [encoder.features.index(name) for name in categorical]
         examples = f"{_REQUEST}, actual string, features array<double>"
         self._ledger = Ledger(spark, f"{folder}/examples", examples, key="request_id")
-        schema = "request_id bigint, model_month date, train_rows bigint, leaf int, predicted string"
-        self._table = VersionedTable(spark, f"{folder}/predictions", schema, "model_month")
+        self._table = VersionedTable(
+            spark,
+            f"{folder}/predictions",
+            "request_id bigint, model_month date, train_rows bigint, leaf int, predicted string",
+            partition="model_month",
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new requests, learn the models of new months and append the predictions."""
         actual = named(self._encoder.label).alias("actual")
         examples = self._encoder.encode(batch, "request_id", "received_at", actual)
-        fresh = self._ledger.admit(batch_id, examples)
-        fresh = fresh.select("request_id", F.expr(monthly("received_at")).alias("model_month"), "features")
+        fresh = self._ledger.admit(batch_id, examples).select(
+            "request_id", F.trunc("received_at", "month").alias("model_month"), "features"
+        )
         months = sorted(month for (month,) in fresh.select("model_month").distinct().collect())
 
         def score(month: date, model: TreeModel) -> DataFrame:

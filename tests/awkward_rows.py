@@ -9,10 +9,14 @@ import pyarrow.parquet as pq
 from basketwood import census
 
 NUMBERS = [" 40", "+40", "040", "4.0E1", ".5", "5.", "-0", "1e-400", "1234567890123456789012"]
-NOT_NUMBERS = ["", " ", "?", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1_0", "٤", "4\t", "4\n", "."]
-TWINS = ["é", "é", "É", "～", "\U0001f600", "a_b_", "a|b", "%s", "it's", "back\\slash"]
-
-ANSWERS = "37,Company,2468,Trade-cert,8,Wedded,Fitter,Head,Group-A,M,0,0,46,Veldrania,low".split(",")
+NOT_NUMBERS = [
+    *("", " ", "?", ".", "NaN", "Infinity", "1e999"),
+    *("1d", "0x1p3", "1_0", "\u0664", "4\t", "4\n"),
+]
+TWINS = ["\xe9", "e\u0301", "\xc9", "\uff5e", "\U0001f600", "a_b_", "a|b", "%s", "it's", "a\\b"]
+
+RECORD = "37,Company,2468,Trade-cert,8,Wedded,Fitter,Head,Group-A,M,0,0,46,Veldrania,low"
+ANSWERS = RECORD.split(",")
 NUMERIC = "38,8,80906,9,8,0,2,2,1,1,0,0,25,19,1".split(",")
 MONDAY = datetime(2025, 3, 3)
 
@@ -76,10 +80,10 @@ def _numeric_lines() -> list[tuple]:
 
 def _sparse_lines() -> list[tuple]:
     lines = [
-        *(None, "", "  ", " # note", "#", "1", " 0  1:0  007:-.5e1 ", "+1.0 2:1", "-0 3:1", "2 1:1"),
+        *(None, "", "  ", " # note", "#", "1", " 0  1:0  007:-.5e1 ", "+1.0 2:1", "-0 3:1"),
         *("x 1:1", "1:1 2:1", "1e999 1:1", "1 1:1e999", "1 1:", "1 :1", "1 1:1:1", "1 +1:1"),
         *("1 1234567890:1", "1 0:1", "1 2:1 0:1", "1 2:1 2:1", "1 3:1 2:1", "3 0:1 x", "1\t1:1"),
-        "1 999999999:1",
+        *("2 1:1", "1 999999999:1"),
     ]
     return _numbered([(line,) for line in lines])
 

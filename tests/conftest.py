@@ -8,6 +8,7 @@ import pytest
 from basketwood import limits
 from basketwood.session import build_session
 from tests.awkward_rows import write_awkward_tables
+from tests.support import TIGHT_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +59,5 @@ def set_limit(spark):
 @pytest.fixture
 def as_if_large(set_limit):
     """Make small inputs take the paths that are meant for large ones."""
-    set_limit(limits.BROADCAST_BYTES, 1)
-    set_limit(limits.GROUP_ROWS, 40)
-    set_limit(limits.SHARD_ITEMS, 400)
+    for limit, value in TIGHT_LIMITS.items():
+        set_limit(limit, value)

@@ -9,8 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwood import limits
 from basketwood.sources.tables import local_table
 
+# Under these, small inputs take the paths that are meant for large ones.
+TIGHT_LIMITS = {limits.BROADCAST_BYTES: 1, limits.GROUP_ROWS: 40, limits.SHARD_ITEMS: 400}
+
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB, with a view for each table of the folder."""

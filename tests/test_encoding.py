@@ -87,7 +87,8 @@ def test_cardinality_estimates_are_close(spark, awkward_tables):
                count(DISTINCT cell) FILTER (is_category)
         FROM cells GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(encoding.approx_column_cardinality(spark, awkward_tables).collect())
-    for estimate, exact in zip(estimates, run_sql(awkward_tables, statement).fetchall(), strict=True):
+    counts = run_sql(awkward_tables, statement).fetchall()
+    for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:2] == exact[:2]
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05)
 

@@ -1,6 +1,7 @@
 """Column expressions."""
 
 import random
+import sys
 
 import numpy as np
 from pyspark.ml.linalg import SparseVector
@@ -31,7 +32,7 @@ def test_numbers_are_told_from_other_text(spark):
 
 def test_plain_decimal_is_the_shortest_that_reads_back(spark):
     draw = random.Random(1)
-    values = [0.0, -0.0, 35.0, 11.5, -0.5, 1e-4, 1e7, 12345678.5, 2e23, 5e-324, 1.7976931348623157e308]
+    values = [0.0, -0.0, 35.0, 11.5, -0.5, 1e-4, 1e7, 12345678.5, 2e23, 5e-324, sys.float_info.max]
     values += [draw.randint(1, 10**6) / draw.randint(1, 10**6) for _ in range(3000)]
     expected = [np.format_float_positional(value, trim="0") for value in values]
     assert evaluate(spark, plain_decimal, values, "double") == expected

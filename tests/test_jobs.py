@@ -25,7 +25,8 @@ def run_job(spark, tmp_path, capsys):
         output = str(tmp_path / job)
         cli.main([job, "--source", source, "--output", output, *options])
         published = current_run(spark, output)
-        assert json.loads(capsys.readouterr().out) == {"folder": published.folder, **published.report}
+        printed = json.loads(capsys.readouterr().out)
+        assert printed == {"folder": published.folder, **published.report}
         return published
 
     return run
@@ -86,10 +87,15 @@ def test_any_csv_to_an_explained_tree_that_scores_a_table(spark, run_job, tmp_pa
 def test_numeric_training_without_test_rows_reports_no_error(spark, run_job, tmp_path):
     source = write_lines(tmp_path / "a.csv", ["1,5,0", "2,5,0", "8,5,1", "9,5,1", "1,1,7", "x"])
     run = run_job("train-numeric", source, "--feature-count", "2", "--test-weight", "0")
-    assert (run.report["train_rows"], run.report["test_rows"], run.report["test_error"]) == (4, 0, None)
+    assert [run.report[name] for name in ("train_rows", "test_rows", "test_error")] == [4, 0, None]
     assert sorted(column(run.read("quarantine").select("reason"))) == ["bad_class", "not_numeric"]
     assert run.read("nodes").count() == 3
-    assert load_published(spark, str(tmp_path / "train-numeric")).tree.nodes[0].threshold == 5.0
+
+    model = str(tmp_path / "train-numeric")
+    assert load_published(spark, model).tree.nodes[0].threshold == 5.0
+    sparse = write_lines(tmp_path / "a.txt", ["0 2:9", "1 1:5.1", "1 1:5"])
+    scored = run_job("score-numbers", sparse, "--model", model, "--sparse")
+    assert scored.report == {"records": 3, "wrong": 1, "error_rate": 1 / 3}
 
 
 def test_an_all_numeric_regression_table_needs_no_dictionary(run_job, tmp_path):
@@ -121,7 +127,8 @@ def test_a_random_split_loses_and_doubles_no_line(spark, medium_tables):
     counts = random_train_test_split(spark, medium_tables).toPandas().set_index("line")
     statement = "SELECT line, count(*) FROM numeric_lines WHERE line IS NOT NULL GROUP BY line"
     expected = dict(run_sql(medium_tables, statement).fetchall())
-    assert counts.copies.to_dict() == (counts.train_copies + counts.test_copies).to_dict() == expected
+    assert counts.copies.to_dict() == expected
+    assert counts.copies.equals(counts.train_copies + counts.test_copies)
     for part in (counts, counts[counts.index.str.endswith(",1")]):
         lines = part.copies.sum()
         assert abs(part.train_copies.sum() / lines - 0.7) <= 2 / math.sqrt(lines)

@@ -16,7 +16,8 @@ from tests.support import run_sql
 
 def census_table(data_dir, records):
     """Read records by id, with numeric features as numbers and '?' for missing text features."""
-    cells = [f"coalesce({shared_sql.number(name)}, 0) AS {name}" for name in census.NUMERIC_FEATURES]
+    number = shared_sql.number
+    cells = [f"coalesce({number(name)}, 0) AS {name}" for name in census.NUMERIC_FEATURES]
     cells += [f"coalesce({name}, '?') AS {name}" for name in census.TEXT_FEATURES]
     statement = f"SELECT * REPLACE ({', '.join(cells)}) FROM ({records}) ORDER BY id"
     return run_sql(data_dir, statement).df().set_index("id")
@@ -118,7 +119,8 @@ def test_regression_tree(spark, medium_tables):
     assert means.predicted.to_numpy() == pytest.approx(means.label.to_numpy())
 
     best = greedy_predictions(features, labels, ~tests, categorical, regression=True)
-    error, bar = (np.mean((guess - labels)[tests] ** 2) ** 0.5 for guess in (scored.predicted, best))
+    misses = [(guesses - labels)[tests] for guesses in (scored.predicted, best)]
+    error, bar = np.sqrt(np.mean(np.square(misses), axis=1))
     assert error <= bar * (1.05 + 4 / math.sqrt(tests.sum()))
 
 
@@ -211,7 +213,7 @@ def test_monthly_retraining(spark, medium_tables):
         assert set(rows.train_rows) == {trains.sum()}
         assert rows.leaf.nunique() <= 32 and rows.groupby("leaf").predicted.nunique().max() == 1
         features, labels = np.stack(labelled.features), labelled.income.to_numpy()
-        guesses = pd.Series(greedy_predictions(features, labels, trains, categorical), labelled.index)
-        best.append(guesses[labelled.month == month])
+        guesses = greedy_predictions(features, labels, trains, categorical)
+        best.append(pd.Series(guesses, labelled.index)[labelled.month == month])
     best = pd.concat(best)
     check_error(scored.predicted[best.index], best, labelled.income[best.index], margin=0.03)

@@ -107,7 +107,8 @@ def test_groups_of_very_different_sizes_are_mined_alone(spark, set_limit):
     set_limit(limits.SHARD_ITEMS, 300)
     stores = {1: random_baskets(3000), 2: random_baskets(40, items="jihgf"), 3: [["a"]]}
     rows = [(store, basket) for store, baskets in stores.items() for basket in baskets]
-    table, threshold = local_table(spark, rows, "store int, items array<string>"), Threshold(0.05, 4)
+    table = local_table(spark, rows, "store int, items array<string>")
+    threshold = Threshold(0.05, 4)
     itemsets = materialize(frequent_itemsets(table, threshold, by=["store"]))
     for store, baskets in stores.items():
         expected = enumerate_itemsets(baskets, threshold.of(len(baskets)))

@@ -52,7 +52,7 @@ def test_quoted_csv(spark):
     parsed = parse_csv(lines_of(spark, lines), CsvLayout("a,b"), quoted=True)
     records = [row[1:] for row in accepted(parsed).collect()]
     assert records == [("2", "y,z"), ('say "hi"', None), ('a"b', "c"), ('a"' * 20_000, "b")]
-    assert column(rejected(parsed).select("reason")) == ["bad_quoting", "bad_quoting", "wrong_width"]
+    assert column(rejected(parsed).select("reason")) == ["bad_quoting"] * 2 + ["wrong_width"]
 
 
 def test_numeric_lines_are_rejected_with_a_reason(spark):

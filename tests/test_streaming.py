@@ -165,7 +165,8 @@ def test_retraining_resumes_with_the_saved_model(spark, requests, model):
         return MonthlyRetraining(spark, requests.state, model.encoder, census.TEXT_FEATURES)
 
     def received(first, last):
-        return requests.rows.filter((pc.field("received_at") >= first) & (pc.field("received_at") < last))
+        time = pc.field("received_at")
+        return requests.rows.filter((time >= first) & (time < last))
 
     february, middle, march = datetime(2025, 2, 1), datetime(2025, 2, 15), datetime(2025, 3, 1)
     requests.deliver(received(datetime.min, middle))
@@ -182,5 +183,6 @@ def test_retraining_resumes_with_the_saved_model(spark, requests, model):
 def test_the_command_line_catches_up_and_returns(spark, awkward_tables, requests, model):
     requests.deliver(requests.rows.slice(0, 1))
     folders = ["--source", str(requests.inbox), "--output", requests.state]
-    cli.main(["stream-predictions", *folders, "--models", awkward_tables, "--model-name", LIVE_MODEL])
+    saved = ["--models", awkward_tables, "--model-name", LIVE_MODEL]
+    cli.main(["stream-predictions", *folders, *saved])
     assert Predictions(spark, requests.state, model).predictions().count() == 1

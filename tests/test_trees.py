@@ -58,7 +58,7 @@ def test_a_tree_small_enough_to_work_by_hand(spark, people, model):
     scored = model.score(people, F.col("income").alias("actual"))
     assert error_rates(scored).collect() == [(13, 1, 1 / 13)]
 
-    worded = WordedTrees(model.tree.table(spark), model.encoder)
+    worded = WordedTrees.of_model(spark, model)
     assert sorted(worded.leaf_rules().drop("model_name").collect()) == [
         (1, "age <= 35.0", "low", 1.0),
         (3, "age > 35.0 and workclass in (gov, self)", "high", 1.0),
