@@ -38,3 +38,13 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(computed)))
+
+
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """Return the same rows, and let the code that Spark generates from here on be a new method.
+
+    Spark fuses a chain of projections into one Java method, and the JVM won't compile a method of
+    over 8000 bytes, which makes it about five times slower. Spark starts a new method for an
+    operator that uses all its input columns, as a one-row generator of them all does.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

@@ -7,7 +7,7 @@ from typing import Any, Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwood.functions.columns import named, with_computed
+from basketwood.functions.columns import named, split_generated_code, with_computed
 from basketwood.functions.numbers import as_number
 from basketwood.operators.encoding.cells import count_categories, fill_nulls
 from basketwood.operators.encoding.dictionary import Dictionary, number_categories
@@ -111,7 +111,7 @@ class Encoder:
             rows, features = with_computed(rows, _features=features), F.col("_features")
             rows = rows.filter(F.forall(features, F.isnotnull))
         label = [values[self.label].alias("label")] if with_label else []
-        return rows.select(*keep, features.alias("features"), *label)
+        return split_generated_code(rows.select(*keep, features.alias("features"), *label))
 
     def values(self, rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """Return the rows to go on with, and each named column's value, null where unknown."""

@@ -1,6 +1,8 @@
 """Applying rules to baskets: measuring how well they hold, and suggesting items."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +52,16 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
     )
     signed = with_computed(baskets.select(key, "items"), signature=_signature("items"))
     may_hold = F.col("signature").bitwiseAND(F.col("needed")) == F.col("needed")
-    likely = lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"]).filter(
-        may_hold & ~F.array_contains("items", F.col("item"))
-    )
-    holds = F.forall("antecedent", lambda item: F.array_contains("items", item))
+    lacks_item = ~F.array_contains("items", F.col("item"))
+    # One test per position keeps the whole join in generated code, which a lambda would not.
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 0
+    holds = [
+        F.coalesce(F.array_contains("items", F.get("antecedent", at)), F.lit(True))
+        for at in range(longest)
+    ]
     return (
-        with_computed(likely, holds=holds)
-        .filter("holds")
+        lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"])
+        .filter(reduce(operator.and_, holds, may_hold & lacks_item))
         .groupBy(key, "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("fired_rules"))
     )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from basketwood import limits
 from basketwood.storage.scratch import materialize
 
+# A slice is not cut below this fraction of its allowed size just to keep more cores busy.
+_SMALLEST_SLICE = 1 / 10
+
 
 def running_totals(
     rows: DataFrame,
@@ -26,11 +29,16 @@ def running_totals(
 
     ``largest_group`` is a bound on the rows per group. Giving it can save a pass to count them.
     """
-    group_rows = limits.GROUP_ROWS.of(rows.sparkSession)
-    if largest_group is None or largest_group > group_rows:
+    spark = rows.sparkSession
+    largest = limits.GROUP_ROWS.of(spark)
+    smallest = math.ceil(largest * _SMALLEST_SLICE)
+    if largest_group is None or largest_group > smallest:
         rows = materialize(rows)
-        if rows.coalesce(1).limit(group_rows + 1).count() > group_rows:
-            return _sliced_totals(rows, by, order, amounts, math.ceil(rows.count() / group_rows))
+        if rows.coalesce(1).limit(smallest + 1).count() > smallest:
+            count = rows.count()
+            per_core = count / spark.sparkContext.defaultParallelism
+            slices = math.ceil(count / min(largest, max(smallest, per_core)))
+            return _sliced_totals(rows, by, order, amounts, slices)
 
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

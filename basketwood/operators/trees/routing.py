@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwood.functions.columns import constant, named, with_computed
+from basketwood.functions.columns import constant, named, split_generated_code, with_computed
 from basketwood.operators.trees.tree import ROOT, Node, Tree
 
 # Each of these levels gets its own step in the plan. Any deeper ones share a slower loop.
 MAX_UNROLLED_LEVELS = 24
 
+_LEVELS_PER_METHOD = 7
 _SPLITS = "array<struct<feature: int, bound: double, codes: array<double>, left: int, right: int>>"
 
 
@@ -74,6 +75,8 @@ class _Levels:
         for level in range(min(self._depth, MAX_UNROLLED_LEVELS)):
             split = F.get(constant(self._splits[level], _SPLITS), slot)
             rows = rows.withColumn("_split", split).withColumn("_slot", step)
+            if (level + 1) % _LEVELS_PER_METHOD == 0:
+                rows = split_generated_code(rows.drop("_split"))
         if self._depth > MAX_UNROLLED_LEVELS:
             deep = constant(self._splits[MAX_UNROLLED_LEVELS], _SPLITS)
             turns = F.array_repeat(F.lit(0), self._depth - MAX_UNROLLED_LEVELS)

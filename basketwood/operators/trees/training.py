@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketwood.functions.columns import constant
 from basketwood.functions.vectors import sparse_vector
 from basketwood.operators.trees.tree import ROOT, Node, Tree
+from basketwood.storage.scratch import materialize
 
 # The learner holds every example as one bin number per feature, absent or not.
 MAX_SPARSE_FEATURES = 100_000
@@ -79,7 +80,9 @@ def fit_sparse_tree(
         listed = constant(positions, "array<int>")
         keys = F.transform(keys, lambda key: (F.array_position(listed, key) - 1).cast("int"))
     vector = sparse_vector(len(positions), keys, F.map_values("features"))
-    return _fit(examples, vector, positions, {}, classes, settings)
+    # The learner reads its input three times, and these vectors are costly to build.
+    vectors = materialize(examples.select("label", vector.alias("features")))
+    return _fit(vectors, F.col("features"), positions, {}, classes, settings)
 
 
 def _common_codes(examples: DataFrame, positions: Sequence[int], most: int) -> dict[int, list[int]]:

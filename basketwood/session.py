@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams checkpoint in every batch; let Spark drop the files it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM won't compile larger methods, which the encoding of a very wide table would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every Column makes the plans of wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

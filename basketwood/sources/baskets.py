@@ -13,8 +13,9 @@ RULE_FORMATS = {"spaced": "[%s] => [%s], %s", "compact": "[%s]=>[%s]  %s"}
 
 def parse_baskets(lines: DataFrame, *keep: Column | str, separator: str = " ") -> DataFrame:
     """Turn every non-null ``line`` into ``items``. A blank line is an empty basket."""
-    readable = lines.filter(F.isnotnull("line"))
-    return readable.select(*keep, line_items(F.col("line"), separator).alias("items"))
+    # Items that can't be null give Spark no reason to split a line again just to test for that.
+    items = F.coalesce(line_items(F.col("line"), separator), F.array())
+    return lines.filter(F.isnotnull("line")).select(*keep, items.alias("items"))
 
 
 def itemset_lines(itemsets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ good. One parse can therefore feed both the result and the quarantine.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwood.functions.columns import split_generated_code
 from basketwood.sources.tables import read_parquet, spread
 from basketwood.storage.scratch import materialize, scratch_path
 
@@ -55,7 +56,7 @@ def parse_once(parsed: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Keep the good lines, without their raw text."""
-    return parsed.filter(F.isnull("reason")).drop("reason", "line")
+    return split_generated_code(parsed.filter(F.isnull("reason")).drop("reason", "line"))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
