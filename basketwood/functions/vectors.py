@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketwood.functions.columns import named
+
 # The tag of a sparse vector in the stored form of ``VectorUDT``.
 _SPARSE_TAG = 0
 
@@ -33,10 +35,16 @@ def with_dense_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
+def as_array(rows: DataFrame, name: str) -> Column:
+    """Return a column of vectors, or of arrays of any numbers, as arrays of doubles."""
+    if isinstance(rows.schema[name].dataType, VectorUDT):
+        return F.when(named(name).isNotNull(), vector_to_array(named(name)))
+    return named(name).cast("array<double>")
+
+
 def with_feature_columns(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``features``, an array or a vector, by one named column per position."""
-    if isinstance(examples.schema["features"].dataType, VectorUDT):
-        examples = examples.withColumn("features", vector_to_array(F.col("features")))
+    examples = examples.withColumn("features", as_array(examples, "features"))
     at = examples.columns.index("features")
     features = [F.col("features")[position].alias(name) for position, name in enumerate(names)]
     return examples.select(*examples.columns[:at], *features, *examples.columns[at + 1 :])

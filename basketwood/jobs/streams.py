@@ -16,13 +16,9 @@ from basketwood.operators.trees.training import TreeSettings
 from basketwood.sources.tables import SCHEMAS
 from basketwood.streaming.baskets import CurrentRules, DailyItemCounts, SlidingItemsets
 from basketwood.streaming.records import CategoryDiscovery, CsvIngest
+from basketwood.streaming.retraining import MonthlyRetraining
 from basketwood.streaming.runner import StreamJob, arriving_files, start
-from basketwood.streaming.scoring import (
-    DailyErrors,
-    LatestPredictions,
-    MonthlyRetraining,
-    Predictions,
-)
+from basketwood.streaming.scoring import DailyErrors, LatestPredictions, Predictions
 
 _SCORING_JOBS = {"each": Predictions, "latest": LatestPredictions, "daily-error": DailyErrors}
 

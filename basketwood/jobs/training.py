@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketwood.concurrency import concurrently
 from basketwood.functions.columns import named
 from basketwood.functions.numbers import is_finite
+from basketwood.functions.vectors import as_array
 from basketwood.operators.encoding.cells import categorical_cells, count_categories
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
@@ -81,28 +82,28 @@ def train_numeric(
     return run
 
 
-def _two_class_numeric(spark: SparkSession, source: str, feature_count: int) -> DataFrame:
-    return parse_once(require_two_classes(parse_numeric(read_lines(spark, source), feature_count)))
-
+def choose_depth(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    feature_count: int = 14,
+    depths: tuple[int, ...] = (1, 3, 5, 8),
+    folds: int = 3,
+    settings: TreeSettings = TreeSettings(),
+) -> Run:
+    """Cross-validate tree depths on numeric CSV, then learn the best one from all examples.
 
-def _train_on_numbers(
-    run: Run,
-    examples: DataFrame,
-    quarantine: DataFrame,
-    fit: Callable[[DataFrame], Tree],
-    split: Split,
-) -> None:
-    sided = examples.select("*", split.by_key(F.col("line_id")))
-    model = TreeModel(fit(sided.filter(F.col("side") == TRAIN)))
-    nodes = model.tree.table(run.spark).coalesce(1)
-    links = ("node", "left_node", "right_node", "threshold")
-    _record(
-        run,
-        model,
-        model.score_examples(sided.withColumn("actual", F.col("label").cast("int")).drop("label")),
-        nodes=as_table(nodes.select(*links, *node_figures())),
-        quarantine=as_table(quarantine),
-    )
+    Writes the table ``trials``, with one row per depth and fold, and the ``model``.
+    """
+    examples = accepted(_two_class_numeric(spark, source, feature_count))
+    examples = examples.withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int"))
+    depth, trials = cross_validate_depths(examples, feature_count, 2, depths, folds, settings)
+    with publish(spark, output) as run:
+        run.write(trials=as_table(trials.withColumn("chosen", F.col("max_depth") == depth)))
+        tree = fit_tree(examples, feature_count, 2, replace(settings, max_depth=depth))
+        save_in_run(run, TreeModel(tree))
+        run.report["chosen_depth"] = depth
+    return run
 
 
 def train_csv(
@@ -178,50 +179,6 @@ def train_table(
     return run
 
 
-def _labelled(
-    spark: SparkSession,
-    source: str,
-    key: str,
-    label: str,
-    text_features: tuple[str, ...],
-    regression: bool,
-    null_category: str | None,
-) -> tuple[DataFrame, Encoder]:
-    """Return the rows of a table that have a label, and an encoder fitted to them."""
-    rows = read_parquet(spark, source).filter(named(label).isNotNull())
-    columns = [name for name in rows.columns if name != key]
-    text_columns = text_features if regression else (*text_features, label)
-    return rows, Encoder.by_column(rows, columns, label, text_columns, null_category)
-
-
-def train_into(
-    run: Run, rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
-) -> TreeModel:
-    """Encode and split labelled rows, learn from the training side and add the outcome to a run.
-
-    The run gets the ``model``, the table ``scored`` with both sides, and the hold-out error.
-    """
-    actual = named(encoder.label).cast("string").alias("actual")
-    examples = encoder.encode(rows, named(key), actual, split.by_key(named(key)), with_label=True)
-    examples = materialize(examples).filter(F.isnotnull("label"))
-    model = TreeModel.fit(examples.filter(F.col("side") == TRAIN), encoder, settings)
-    if model.tree.is_regression:
-        examples = examples.withColumn("actual", F.col("label"))
-    _record(run, model, model.score_examples(examples.drop("label")))
-    return model
-
-
-def _record(run: Run, model: TreeModel, scored: DataFrame, **others: Output) -> None:
-    """Write a model, its scored rows and any other outputs, and report its hold-out error."""
-    write = partial(run.write, scored=as_table(scored), **others)
-    concurrently(run.spark, [write, partial(save_in_run, run, model)])
-    if model.tree.is_regression:
-        run.report |= holdout_squared_error(run.read("scored"))
-    else:
-        run.report |= holdout_error(run.read("scored"))
-        run.report["classes"] = len(model.tree.nodes[ROOT].class_counts)
-
-
 def train_vectors(
     spark: SparkSession,
     source: str,
@@ -233,14 +190,15 @@ def train_vectors(
     settings: TreeSettings = TreeSettings(),
     split: Split = Split(),
 ) -> Run:
-    """Learn a classifier from a table's array column and measure it on held-out rows.
+    """Learn a classifier from a column of arrays or vectors and measure it on held-out rows.
 
     Rows count if they have a label and exactly ``width`` values, all finite. Writes the table
     ``scored`` and the ``model``.
     """
-    values = named(vector).cast("array<double>")
+    rows = read_parquet(spark, source)
+    values = as_array(rows, vector)
     is_complete = (F.size(values) == width) & F.forall(values, is_finite)
-    rows = read_parquet(spark, source).filter(is_complete & named(label).isNotNull())
+    rows = rows.filter(is_complete & named(label).isNotNull())
     classes = Dictionary.discover(rows, [label], [label])
     rows, codes = classes.codes(rows, {label: named(label).cast("string")})
     examples = materialize(
@@ -261,6 +219,24 @@ def train_vectors(
     return run
 
 
+def train_model(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    key: str,
+    label: str,
+    text_features: tuple[str, ...] = (),
+    settings: TreeSettings = TreeSettings(),
+) -> Run:
+    """Learn a classifier from all labelled rows of a table, for ``score_table`` to apply later.
+
+    Writes the ``model``: tree, dictionaries and column order in one folder.
+    """
+    with publish(spark, output) as run:
+        save_in_run(run, fit_table(spark, source, key, label, text_features, settings))
+    return run
+
+
 def fit_table(
     spark: SparkSession,
     source: str,
@@ -278,43 +254,69 @@ def fit_table(
     return TreeModel.fit(materialize(encoder.encode(rows, with_label=True)), encoder, settings)
 
 
-def train_model(
+def train_into(
+    run: Run, rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
+) -> TreeModel:
+    """Encode and split labelled rows, learn from the training side and add the outcome to a run.
+
+    The run gets the ``model``, the table ``scored`` with both sides, and the hold-out error.
+    """
+    actual = named(encoder.label).cast("string").alias("actual")
+    examples = encoder.encode(rows, named(key), actual, split.by_key(named(key)), with_label=True)
+    examples = materialize(examples).filter(F.isnotnull("label"))
+    model = TreeModel.fit(examples.filter(F.col("side") == TRAIN), encoder, settings)
+    if model.tree.is_regression:
+        examples = examples.withColumn("actual", F.col("label"))
+    _record(run, model, model.score_examples(examples.drop("label")))
+    return model
+
+
+def _two_class_numeric(spark: SparkSession, source: str, feature_count: int) -> DataFrame:
+    return parse_once(require_two_classes(parse_numeric(read_lines(spark, source), feature_count)))
+
+
+def _labelled(
     spark: SparkSession,
     source: str,
-    output: str,
     key: str,
     label: str,
-    text_features: tuple[str, ...] = (),
-    settings: TreeSettings = TreeSettings(),
-) -> Run:
-    """Learn a classifier from all labelled rows of a table, for ``score_table`` to apply later.
+    text_features: tuple[str, ...],
+    regression: bool,
+    null_category: str | None,
+) -> tuple[DataFrame, Encoder]:
+    """Return the rows of a table that have a label, and an encoder fitted to them."""
+    rows = read_parquet(spark, source).filter(named(label).isNotNull())
+    columns = [name for name in rows.columns if name != key]
+    text_columns = text_features if regression else (*text_features, label)
+    return rows, Encoder.by_column(rows, columns, label, text_columns, null_category)
 
-    Writes the ``model``: tree, dictionaries and column order in one folder.
-    """
-    with publish(spark, output) as run:
-        save_in_run(run, fit_table(spark, source, key, label, text_features, settings))
-    return run
 
+def _train_on_numbers(
+    run: Run,
+    examples: DataFrame,
+    quarantine: DataFrame,
+    fit: Callable[[DataFrame], Tree],
+    split: Split,
+) -> None:
+    sided = examples.select("*", split.by_key(F.col("line_id")))
+    model = TreeModel(fit(sided.filter(F.col("side") == TRAIN)))
+    nodes = model.tree.table(run.spark).coalesce(1)
+    links = ("node", "left_node", "right_node", "threshold")
+    _record(
+        run,
+        model,
+        model.score_examples(sided.withColumn("actual", F.col("label").cast("int")).drop("label")),
+        nodes=as_table(nodes.select(*links, *node_figures())),
+        quarantine=as_table(quarantine),
+    )
 
-def choose_depth(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    feature_count: int = 14,
-    depths: tuple[int, ...] = (1, 3, 5, 8),
-    folds: int = 3,
-    settings: TreeSettings = TreeSettings(),
-) -> Run:
-    """Cross-validate tree depths on numeric CSV, then learn the best one from all examples.
 
-    Writes the table ``trials``, with one row per depth and fold, and the ``model``.
-    """
-    examples = accepted(_two_class_numeric(spark, source, feature_count))
-    examples = examples.withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int"))
-    depth, trials = cross_validate_depths(examples, feature_count, 2, depths, folds, settings)
-    with publish(spark, output) as run:
-        run.write(trials=as_table(trials.withColumn("chosen", F.col("max_depth") == depth)))
-        tree = fit_tree(examples, feature_count, 2, replace(settings, max_depth=depth))
-        save_in_run(run, TreeModel(tree))
-        run.report["chosen_depth"] = depth
-    return run
+def _record(run: Run, model: TreeModel, scored: DataFrame, **others: Output) -> None:
+    """Write a model, its scored rows and any other outputs, and report its hold-out error."""
+    write = partial(run.write, scored=as_table(scored), **others)
+    concurrently(run.spark, [write, partial(save_in_run, run, model)])
+    if model.tree.is_regression:
+        run.report |= holdout_squared_error(run.read("scored"))
+    else:
+        run.report |= holdout_error(run.read("scored"))
+        run.report["classes"] = len(model.tree.nodes[ROOT].class_counts)

@@ -60,6 +60,8 @@ class Encoder:
         null_category: str | None = None,
     ) -> "Encoder":
         """Fit an encoder with codes for all cells of ``text_columns``, and none for the others."""
+        if unknown := sorted(set(text_columns) - set(columns)):
+            raise ValueError(f"the text columns {unknown} are not among the columns")
         text_columns = tuple(name for name in columns if name in text_columns)
         if null_category is not None:
             rows = fill_nulls(rows, set(text_columns) - {label}, null_category)

@@ -20,30 +20,28 @@ ITEMS = pa.list_(pa.string())
 # Enough work per NumPy call to hide its overhead, and little enough to stay in the CPU's cache.
 _WORDS_PER_STEP = 1 << 16
 
+# With many items, fewer baskets are counted at a time, so that their bitmaps stay near 128 MB.
+_BITS_AT_ONCE = 1 << 30
+
 
 class Bitmaps:
-    """For each of ``items``, the baskets that hold it, out of a table of ``items`` and ``copies``.
+    """For each item, the baskets that hold it, from parallel arrays of item and basket numbers.
 
-    A row takes one bit for each binary digit of its copies, in words that are worth that digit.
-    So a billion equal baskets need at most thirty bits per item.
+    A basket takes one bit for each binary digit of its ``copies``, in words that are worth that
+    digit. So a billion equal baskets need at most thirty bits per item.
     """
 
-    def __init__(self, baskets: pa.Table, items: pa.Array):
-        lists, copies = baskets["items"].combine_chunks(), baskets["copies"].to_numpy()
-        item_of = pc.index_in(lists.flatten(), items).fill_null(-1).to_numpy().astype(np.int64)
-        basket_of = np.repeat(np.arange(len(lists)), lists.value_lengths())[item_of >= 0]
-        item_of = item_of[item_of >= 0]
-
+    def __init__(self, items: int, item_of: np.ndarray, basket_of: np.ndarray, copies: np.ndarray):
         planes, worth = [], []
         for digit in range(int(copies.max()).bit_length()):
             present = (copies >> digit) & 1 == 1
             width = (int(present.sum()) + 63) // 64
             held = present[basket_of]
             slot = (np.cumsum(present) - 1)[basket_of[held]]
-            plane = np.zeros(len(items) * width, np.uint64)
-            bit = np.uint64(1) << (slot % 64).astype(np.uint64)
-            np.add.at(plane, item_of[held] * width + slot // 64, bit)
-            planes.append(plane.reshape(len(items), width))
+            plane = np.zeros(items * width, np.uint64)
+            bit = np.uint64(1) << (slot & 63).astype(np.uint64)
+            np.add.at(plane, item_of[held] * width + (slot >> 6), bit)
+            planes.append(plane.reshape(items, width))
             worth.append(np.full(width, 1 << digit, np.int64))
         self.words = np.hstack(planes)
         self._worth = np.concatenate(worth)
@@ -54,27 +52,71 @@ class Bitmaps:
 
 
 def mine(baskets: pa.Table, min_count: int, max_size: int | None) -> Iterator[tuple[list, int]]:
-    """Yield each itemset that at least ``min_count`` of the baskets hold, with its count."""
-    lists = baskets["items"].combine_chunks()
-    coded = lists.flatten().dictionary_encode()
-    weights = np.repeat(baskets["copies"].to_numpy(), lists.value_lengths())
-    totals = np.bincount(coded.indices.to_numpy(), weights)
-    # Starting from the rarest items keeps the lists of possible extensions short.
-    rarest_first = np.argsort(totals, kind="stable")
-    items = coded.dictionary.take(rarest_first[totals[rarest_first] >= min_count])
-    bitmaps, names = Bitmaps(baskets, items), items.to_pylist()
-
-    def extend(prefix: list, choices: np.ndarray, words: np.ndarray) -> Iterator[tuple[list, int]]:
-        counts = bitmaps.count(words)
-        frequent = counts >= min_count
-        choices, words = choices[frequent], words[frequent]
-        for at, count in enumerate(counts[frequent].tolist()):
-            itemset = [*prefix, names[choices[at]]]
-            yield itemset, count
-            if at + 1 < len(choices) and len(itemset) != max_size:
-                yield from extend(itemset, choices[at + 1 :], words[at + 1 :] & words[at])
-
-    return extend([], np.arange(len(items)), bitmaps.words)
+    """Yield each itemset that at least ``min_count`` of the baskets hold, with its count.
+
+    Each itemset is found from its rarest item, in bitmaps of only the baskets that hold that item.
+    These stay narrow, even when tens of thousands of items are frequent.
+    """
+    lists, copies = baskets["items"].combine_chunks(), baskets["copies"].to_numpy()
+    coded, basket_of = lists.flatten().dictionary_encode(), _basket_numbers(lists)
+    item_of = coded.indices.to_numpy()
+    frequent, totals, rank_of = _rank_frequent(item_of, copies[basket_of], min_count)
+    names = np.array(coded.dictionary.take(frequent).to_pylist(), object)
+
+    # With each basket's items sorted by rank, the commoner ones follow any item directly.
+    entries = np.sort((basket_of * len(names) + rank_of)[rank_of >= 0])
+    basket_of, rank_of = np.divmod(entries, len(names))
+    basket_ends = np.cumsum(np.bincount(basket_of))
+    occurrences = np.split(np.argsort(rank_of, kind="stable"), np.cumsum(np.bincount(rank_of)))
+
+    for name, total, places in zip(names, totals.tolist(), occurrences):
+        yield [name], total
+        holders = basket_of[places]
+        lengths = basket_ends[holders] - places - 1
+        holder_of = np.repeat(np.arange(len(places)), lengths)
+        following = np.arange(len(holder_of)) + (basket_ends[holders] - lengths.cumsum())[holder_of]
+        weights = copies[holders]
+        others, _, other_of = _rank_frequent(rank_of[following], weights[holder_of], min_count)
+        if len(others) and max_size != 1:
+            kept = other_of >= 0
+            bitmaps = Bitmaps(len(others), other_of[kept], holder_of[kept], weights)
+            yield from _extend([name], names[others], bitmaps.words, bitmaps, min_count, max_size)
+
+
+def _basket_numbers(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
+def _rank_frequent(
+    item_of: np.ndarray, weights: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the frequent items, rarest first, their counts, and each entry's rank or else -1."""
+    totals = np.bincount(item_of, weights).astype(np.int64)
+    frequent = np.flatnonzero(totals >= min_count)
+    frequent = frequent[np.argsort(totals[frequent], kind="stable")]
+    ranks = np.full(len(totals), -1)
+    ranks[frequent] = np.arange(len(frequent))
+    return frequent, totals[frequent], ranks[item_of]
+
+
+def _extend(
+    prefix: list,
+    names: np.ndarray,
+    words: np.ndarray,
+    bitmaps: Bitmaps,
+    min_count: int,
+    max_size: int | None,
+) -> Iterator[tuple[list, int]]:
+    """Yield the frequent extensions of a prefix, given the baskets of it and each named item."""
+    counts = bitmaps.count(words)
+    frequent = counts >= min_count
+    names, words = names[frequent], words[frequent]
+    for at, count in enumerate(counts[frequent].tolist()):
+        itemset = [*prefix, names[at]]
+        yield itemset, count
+        if at + 1 < len(names) and len(itemset) != max_size:
+            shared = words[at + 1 :] & words[at]
+            yield from _extend(itemset, names[at + 1 :], shared, bitmaps, min_count, max_size)
 
 
 class ItemsetCounter:
@@ -92,7 +134,16 @@ class ItemsetCounter:
 
     def count(self, baskets: pa.Table) -> pa.Table:
         """Return the ``items`` and ``freq`` of the itemsets that some basket of the block holds."""
-        bitmaps = Bitmaps(baskets, self._items)
+        rows = max(64, _BITS_AT_ONCE // len(self._items))
+        freq = sum(self._freqs(baskets.slice(at, rows)) for at in range(0, len(baskets), rows))
+        return pa.table({"items": self._itemsets.cast(ITEMS), "freq": freq}).filter(freq > 0)
+
+    def _freqs(self, baskets: pa.Table) -> np.ndarray:
+        lists, copies = baskets["items"].combine_chunks(), baskets["copies"].to_numpy()
+        item_of = pc.index_in(lists.flatten(), self._items).fill_null(-1).to_numpy()
+        known = item_of >= 0
+        bitmaps = Bitmaps(len(self._items), item_of[known], _basket_numbers(lists)[known], copies)
+
         step = max(1, _WORDS_PER_STEP // bitmaps.words.shape[1])
         freq = np.zeros(len(self._itemsets), np.int64)
         for rows, members in self._by_size:
@@ -102,7 +153,7 @@ class ItemsetCounter:
                 for other in others:
                     words &= bitmaps.words[other]
                 freq[rows[start : start + step]] = bitmaps.count(words)
-        return pa.table({"items": self._itemsets.cast(ITEMS), "freq": freq}).filter(freq > 0)
+        return freq
 
     def count_by(self, baskets: pa.Table, by: list[str]) -> pa.Table:
         """Count separately for each value of the ``by`` columns, which the result starts with."""

@@ -137,7 +137,8 @@ def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str])
     basket_side = lookup_join(distinct, cells, ["item"]).select(
         *distinct.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")
     )
-    itemset_side = lookup_join(anchored, cells, ["item"]).select(
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    itemset_side = lookup_join(anchored.repartition(tasks, "items"), cells, ["item"]).select(
         "item", "items", each_of("shards").alias("shard"), one_of("slices").alias("slice")
     )
     schema = counts_schema(baskets, by)

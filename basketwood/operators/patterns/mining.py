@@ -9,6 +9,7 @@ is exact, and no task holds more than one shard, however large or repetitive the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -88,23 +89,22 @@ def mine_distinct(
     max_size: int | None = None,
 ) -> DataFrame:
     """Do what ``frequent_itemsets`` does, given the materialized result of ``merge_copies``."""
-    total, size = distinct.agg(F.sum("copies"), F.sum(F.size("items"))).first()
-    shard_items = _shard_items(distinct, size or 0)
-
+    sums = (F.sum("copies"), F.sum(F.size("items")))
+    baskets, size = (total or 0 for total in distinct.agg(*sums).first())
+    shard_items = _shard_items(distinct, size)
+    # Pairs can't multiply as larger itemsets do, so their shards may have any threshold.
+    plan = partial(_plan, threshold, shard_items, 1 if max_size in (1, 2) else MIN_SHARD_COUNT)
+    overall_plan = plan(F.lit(baskets), F.lit(size))
     if by:
-        groups = distinct.groupBy(*by).agg(
-            *_plan(threshold, F.sum("copies"), F.sum(F.size("items")), shard_items)
-        )
-        planned = lookup_join(distinct, groups, by)
+        planned = lookup_join(distinct, distinct.groupBy(*by).agg(*plan(*sums)), by)
     else:
-        whole = _plan(threshold, F.lit(total or 0), F.lit(size or 0), shard_items)
-        planned = distinct.select("*", *whole)
+        planned = distinct.select("*", *overall_plan)
 
-    keys = [*by, *_PLAN]
+    keys, result = [*by, *_PLAN], [*by, "items", "freq", "baskets"]
     shards = _deal(planned, keys)
     found = _mine_shards(shards, keys, max_size)
-    result = [*by, "items", "freq", "baskets"]
-    if (size or 0) <= shard_items:
+    if size <= shard_items:
+        # No group was cut, so every count is final.
         return found.select(result)
 
     found = materialize(
@@ -115,7 +115,7 @@ def mine_distinct(
     if by:
         recounted = _recount(shards, unsettled, keys)
     else:
-        recounted = count_itemsets(distinct, unsettled).select("*", *whole)
+        recounted = count_itemsets(distinct, unsettled).select("*", *overall_plan)
     confirmed = recounted.filter(F.col("freq") >= F.col("min_count"))
     return settled.select(result).union(confirmed.select(result))
 
@@ -154,10 +154,12 @@ def _shard_items(distinct: DataFrame, size: int) -> int:
     return math.ceil(min(largest, max(per_core, largest * _SMALLEST_SHARD)))
 
 
-def _plan(threshold: Threshold, baskets: Column, size: Column, shard_items: int) -> list[Column]:
+def _plan(
+    threshold: Threshold, shard_items: int, least_share: int, baskets: Column, size: Column
+) -> list[Column]:
     """Return the ``_PLAN`` columns of a group with so many baskets and item occurrences."""
     min_count = threshold.column(baskets)
-    shards = F.least(F.ceil(size / shard_items), F.floor(min_count / MIN_SHARD_COUNT))
+    shards = F.least(F.ceil(size / shard_items), F.floor(min_count / least_share))
     values = (baskets, min_count, F.greatest(shards, F.lit(1)))
     return [value.cast("long").alias(name) for name, value in zip(_PLAN, values)]
 

@@ -11,7 +11,9 @@ from basketwood.operators.trees.model import TreeModel, name_classes
 from basketwood.operators.trees.structure import NODE_KEY, is_leaf, node_paths
 from basketwood.sources.tables import local_table
 
-# How a listing words the two sides of a split: column, comparison, and threshold or categories.
+# A listing's first line, and its words for the two sides of a split: column, comparison, and
+# threshold or categories.
+HEADING = "Classifier of depth %d with %d nodes"
 LEFT_CONDITION = "(feature %s %s %s)"
 RIGHT_CONDITION = "(feature %s %s %s )"
 
@@ -129,7 +131,7 @@ class WordedTrees:
         )
 
     def listing(self) -> DataFrame:
-        """List each model as numbered ``If``, ``Else`` and ``Predict`` lines, indented by tabs."""
+        """List each model's size, then its ``If``, ``Else`` and ``Predict`` lines, all numbered."""
         depth, last = F.size("steps"), F.try_element_at("steps", F.lit(-1))
         keyword = F.when(last["turn"] == 0, "If ").otherwise("Else ")
         entering = F.concat(F.repeat(F.lit("\t"), depth - 1), keyword, last["condition"])
@@ -138,6 +140,10 @@ class WordedTrees:
         lines = self._nodes.select(
             "model_name", F.col("steps.turn").alias("turns"), F.posexplode(both).alias("at", "line")
         )
+        # Without turns, a heading sorts before the lines of the root.
+        heading = F.format_string(HEADING, F.max(depth), F.count("*")).alias("line")
+        headings = self._nodes.groupBy("model_name").agg(heading)
+        lines = lines.unionByName(headings, allowMissingColumns=True)
         line_no = F.row_number().over(Window.partitionBy("model_name").orderBy("turns", "at"))
         return lines.select("model_name", line_no.alias("line_no"), "line")
 

@@ -11,13 +11,9 @@ from basketwood.sources.tables import SCHEMAS, read_table, table_path
 from basketwood.storage.scratch import scratch_path
 from basketwood.streaming.baskets import CurrentRules, DailyItemCounts, SlidingItemsets
 from basketwood.streaming.records import CategoryDiscovery, CsvIngest
+from basketwood.streaming.retraining import MonthlyRetraining
 from basketwood.streaming.runner import arriving_files, backfill_in_order, consume
-from basketwood.streaming.scoring import (
-    DailyErrors,
-    LatestPredictions,
-    MonthlyRetraining,
-    Predictions,
-)
+from basketwood.streaming.scoring import DailyErrors, LatestPredictions, Predictions
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,7 +5,8 @@ every partition. Readers follow the newest commit, so they never see half a batc
 that is replayed after a restart finds its commit and does nothing. A table has one writer.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+import math
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from itertools import chain
 from typing import Any, NamedTuple
 
@@ -16,7 +17,6 @@ from pyspark.sql.types import StructType
 from basketwood.functions.columns import named
 from basketwood.sources.tables import local_table
 from basketwood.storage import files
-from basketwood.storage.scratch import materialize
 
 _PARTITION = "table_partition"
 
@@ -26,11 +26,6 @@ def monthly(column: str) -> str:
     return f"trunc({column}, 'month')"
 
 
-def bucketed(column: str, buckets: int) -> str:
-    """Partition a table by a hash of its key."""
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
 class _Commit(NamedTuple):
     batch: int
     partitions: dict[str, list[str]]
@@ -42,8 +37,7 @@ class VersionedTable:
     """The table in ``folder``, with the columns of the DDL text ``schema``.
 
     ``partition`` is a SQL expression with a bounded set of non-null dates or integers as its
-    values, such as ``monthly`` and ``bucketed`` give. A batch rewrites only the partitions that
-    it changes.
+    values, such as ``monthly`` gives. A batch rewrites only the partitions that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str = "0"):
@@ -87,26 +81,17 @@ class VersionedTable:
         commit = self._last_commit(batch)
         return self._scan(commit.written if commit.batch == batch else [])
 
+    def superseded_folders(self) -> list[str]:
+        """List the folders that only earlier versions use, for a retention job to remove."""
+        commits = list(self._commits())
+        current = set(chain.from_iterable(commits[0].partitions.values()))
+        written = chain.from_iterable(commit.written for commit in commits)
+        return [f"{self._folder}/{folder}" for folder in written if folder not in current]
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows."""
         self.replace(batch, rows, partitions=())
 
-    def upsert(
-        self, batch: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch.
-
-        ``merge`` gets those partitions' rows together with the changes, and must reduce them to
-        one row per key.
-        """
-        version = self.version
-        if version < 0:
-            self.replace(batch, merge(changes))
-        elif batch > version:
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            self.replace(batch, merge(self.read(touched).unionByName(changes)), touched)
-
     def replace(
         self,
         batch: int,
@@ -144,12 +129,14 @@ class VersionedTable:
             return local_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _last_commit(self, up_to_batch: int | None = None) -> _Commit:
+    def _last_commit(self, up_to_batch: float = math.inf) -> _Commit:
+        return next(commit for commit in self._commits() if commit.batch <= up_to_batch)
+
+    def _commits(self) -> Iterator[_Commit]:
+        """Yield the commits from the newest back, and last the empty table that preceded them."""
         for number in range(self._count_commits(), 0, -1):
-            commit = _Commit(**files.read_json(self._spark, self._commit_path(number)))
-            if up_to_batch is None or commit.batch <= up_to_batch:
-                return commit
-        return _Commit(-1, {}, [], {})
+            yield _Commit(**files.read_json(self._spark, self._commit_path(number)))
+        yield _Commit(-1, {}, [], {})
 
     def _count_commits(self) -> int:
         """Commits are numbered from 1 without gaps, so probing finds the last without a listing."""
@@ -164,3 +151,36 @@ class VersionedTable:
 
     def _commit_path(self, number: int) -> str:
         return f"{self._folder}/commits/{number:09d}.json"
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, changed by upserts.
+
+    ``merge`` reduces any rows of the table to one per key, and must give the same result however
+    they are grouped, as sums and maxima do. Rewriting a large table for every small batch would
+    cost far more than the batch, so a partition collects up to ``max_layers`` sets of changes,
+    which readers merge, before an upsert folds them into one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        partition: str = "0",
+        max_layers: int = 16,
+    ):
+        super().__init__(spark, folder, schema, partition)
+        self._merge, self._max_layers = merge, max_layers
+
+    def upsert(self, batch: int, changes: DataFrame) -> None:
+        """Insert the rows whose keys are new, and merge the others into the stored ones."""
+        listed = self._last_commit().partitions
+        full = [name for name, layers in listed.items() if len(layers) >= self._max_layers]
+        self.replace(batch, self._merge(self.read(full).unionByName(changes)), full)
+
+    def current(self) -> DataFrame:
+        """Return one row per key."""
+        rows = self.read()
+        return self._merge(rows) if self._count_commits() > 1 else rows

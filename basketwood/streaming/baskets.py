@@ -16,7 +16,7 @@ from basketwood.operators.patterns.mining import (
 from basketwood.operators.patterns.rules import rules_from_itemsets
 from basketwood.sources.baskets import parse_baskets
 from basketwood.sources.tables import SCHEMAS
-from basketwood.storage.versioned import VersionedTable, monthly
+from basketwood.storage.versioned import KeyedTable, VersionedTable, monthly
 from basketwood.streaming.ledger import Ledger
 
 
@@ -62,8 +62,13 @@ class DailyItemCounts:
         self._max_delay = timedelta(hours=max_delay_hours)
         self._ledger = _basket_ledger(spark, folder)
         # A day's row with a null item counts its baskets.
-        counts = "sold_day date, item string, freq bigint"
-        self._counts = VersionedTable(spark, f"{folder}/counts", counts, monthly("sold_day"))
+        self._counts = KeyedTable(
+            spark,
+            f"{folder}/counts",
+            "sold_day date, item string, freq bigint",
+            lambda rows: rows.groupBy("sold_day", "item").agg(F.sum("freq").alias("freq")),
+            partition=monthly("sold_day"),
+        )
         self._set_aside = VersionedTable(
             spark, f"{folder}/set_aside", f"{SCHEMAS['basket_lines']}, reason string"
         )
@@ -77,15 +82,11 @@ class DailyItemCounts:
 
         day = F.to_date("sold_at").alias("sold_day")
         counted = parse_baskets(fresh.filter(F.isnull("reason")), day)
-        self._counts.upsert(
-            batch_id,
-            item_counts(counted, ["sold_day"], with_total=True),
-            lambda rows: rows.groupBy("sold_day", "item").agg(F.sum("freq").alias("freq")),
-        )
+        self._counts.upsert(batch_id, item_counts(counted, ["sold_day"], with_total=True))
 
     def frequent_items(self, support: float) -> DataFrame:
         """Return each day's items that reach the support, with the ``day_baskets``."""
-        items = frequent_items(self._counts.read(), Threshold(support), ["sold_day"])
+        items = frequent_items(self._counts.current(), Threshold(support), ["sold_day"])
         return items.withColumnRenamed("baskets", "day_baskets")
 
     def set_aside(self) -> DataFrame:

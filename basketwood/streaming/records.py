@@ -14,10 +14,11 @@ from basketwood.sources.delimited import CsvLayout, parse_csv
 from basketwood.sources.lines import accepted, rejected
 from basketwood.sources.tables import SCHEMAS
 from basketwood.storage.scratch import materialize
-from basketwood.storage.versioned import VersionedTable
+from basketwood.storage.versioned import KeyedTable, VersionedTable
 from basketwood.streaming.ledger import Ledger
 
 _ORIGIN = "line_id bigint, file_name string, line_no bigint"
+_CATEGORY = ("column_index", "column_name", "category")
 
 
 class CsvIngest:
@@ -66,31 +67,32 @@ class CategoryDiscovery:
         requests = f"request_id bigint, received_at timestamp_ntz, {text_columns_ddl(columns)}"
         self._ledger = Ledger(spark, f"{folder}/requests", requests, key="request_id")
         entries = f"{SCHEMAS['saved_codes']}, requests bigint, first_day date"
-        self._entries = VersionedTable(spark, f"{folder}/dictionary", entries, "column_index")
+        self._entries = KeyedTable(spark, f"{folder}/dictionary", entries, _merge_entries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Give the batch's new categories the next free codes, and add to everyone's counts."""
         fresh = self._ledger.admit(batch_id, batch)
         if batch_id <= self._entries.version:
             return
-        key = ("column_index", "column_name", "category")
         cells = categorical_cells(fresh, self._columns, self._columns[-1:], "received_at")
         seen = materialize(
-            cells.groupBy(*key).agg(
+            cells.groupBy(*_CATEGORY).agg(
                 F.count("*").alias("requests"), F.to_date(F.min("received_at")).alias("first_day")
             )
         )
-        codes = new_entries(self.entries(), seen.select(*key))
-
-        def merge(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*key).agg(
-                F.max("code").alias("code"),
-                F.sum("requests").alias("requests"),
-                F.min("first_day").alias("first_day"),
-            )
-
-        self._entries.upsert(batch_id, seen.unionByName(codes, allowMissingColumns=True), merge)
+        # Only the batch that first saw a category stored its code, so these need no merging.
+        known = self._entries.read().filter(F.isnotnull("code"))
+        codes = new_entries(known, seen.select(*_CATEGORY))
+        self._entries.upsert(batch_id, seen.unionByName(codes, allowMissingColumns=True))
 
     def entries(self) -> DataFrame:
         """Return the dictionary, with each category's ``requests`` and ``first_day``."""
-        return self._entries.read()
+        return self._entries.current()
+
+
+def _merge_entries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CATEGORY).agg(
+        F.max("code").alias("code"),
+        F.sum("requests").alias("requests"),
+        F.min("first_day").alias("first_day"),
+    )

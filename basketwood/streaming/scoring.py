@@ -1,23 +1,12 @@
 """Jobs that score a stream of requests. A redelivered request counts once."""
 
-from dataclasses import replace
-from datetime import date
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwood.concurrency import concurrently
 from basketwood.functions.columns import named
-from basketwood.operators.encoding.dictionary import Dictionary, new_entries
-from basketwood.operators.encoding.encoder import Encoder
 from basketwood.operators.trees.evaluation import is_wrong
-from basketwood.operators.trees.model import TreeModel, load_published, save_in_run
-from basketwood.operators.trees.training import TreeSettings, fit_tree
-from basketwood.operators.trees.tree import ROOT
-from basketwood.storage.runs import has_run, publish
-from basketwood.storage.scratch import materialize
-from basketwood.storage.versioned import VersionedTable, bucketed
+from basketwood.operators.trees.model import TreeModel
+from basketwood.storage.versioned import KeyedTable
 from basketwood.streaming.ledger import Ledger
 
 _REQUEST = "request_id bigint, received_at timestamp_ntz"
@@ -44,30 +33,30 @@ class Predictions:
 class LatestPredictions:
     """Keeps the prediction of each person's latest request, by ``sent_at`` and then by id."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: TreeModel, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, model: TreeModel):
         self.folder = folder
         self._model = model
         schema = (
             "person_id bigint, sent_at timestamp_ntz, request_id bigint, predicted string, "
             "probability double"
         )
-        partition = bucketed("person_id", buckets)
-        self._table = VersionedTable(spark, f"{folder}/predictions", schema, partition)
+        self._table = KeyedTable(spark, f"{folder}/predictions", schema, _latest_per_person)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert by taking a maximum, which neither late nor repeated requests can disturb."""
+        """Score the batch and upsert it by person."""
         dated = batch.dropna(subset=["person_id", "sent_at"])
         scored = self._model.score(dated, "person_id", "sent_at", "request_id")
-        latest = F.max(F.struct(*self._table.columns[1:])).alias("latest")
-        self._table.upsert(
-            batch_id,
-            scored.select(self._table.columns),
-            lambda rows: rows.groupBy("person_id").agg(latest).select("person_id", "latest.*"),
-        )
+        self._table.upsert(batch_id, scored.drop("leaf"))
 
     def predictions(self) -> DataFrame:
         """Return one row per person."""
-        return self._table.read()
+        return self._table.current()
+
+
+def _latest_per_person(rows: DataFrame) -> DataFrame:
+    """Take a maximum, which merges map-side and which no late or repeated request can disturb."""
+    latest = F.max(F.struct("sent_at", "request_id", "predicted", "probability"))
+    return rows.groupBy("person_id").agg(latest.alias("latest")).select("person_id", "latest.*")
 
 
 class DailyErrors:
@@ -79,7 +68,7 @@ class DailyErrors:
         outcomes = f"{_REQUEST}, sent_day date, is_wrong boolean"
         self._ledger = Ledger(spark, f"{folder}/outcomes", outcomes, key="request_id")
         figures = "sent_day date, requests bigint, labelled bigint, wrong bigint"
-        self._table = VersionedTable(spark, f"{folder}/days", figures)
+        self._table = KeyedTable(spark, f"{folder}/days", figures, _sum_per_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add the new requests to the figures of their days."""
@@ -96,99 +85,13 @@ class DailyErrors:
             F.count("is_wrong").alias("labelled"),
             F.count_if("is_wrong").alias("wrong"),
         )
-        sums = [F.sum(name).alias(name) for name in changes.columns[1:]]
-        self._table.upsert(batch_id, changes, lambda rows: rows.groupBy("sent_day").agg(*sums))
+        self._table.upsert(batch_id, changes)
 
     def days(self) -> DataFrame:
         """Return each day's figures with its ``error_rate``, null without labelled requests."""
-        return self._table.read().withColumn("error_rate", F.try_divide("wrong", "labelled"))
+        return self._table.current().withColumn("error_rate", F.try_divide("wrong", "labelled"))
 
 
-class MonthlyRetraining:
-    """Scores each month of ``received_at`` with a tree learned from all earlier months.
-
-    Months must arrive in order. A month's model is learned and saved when its first request
-    comes, and never changes afterwards. A month with no labelled past is not scored.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        encoder: Encoder,
-        categorical: tuple[str, ...],
-        settings: TreeSettings = TreeSettings(),
-    ):
-        self.folder = folder
-        self._spark, self._encoder, self._settings = spark, encoder, settings
-        self._categorical = [encoder.features.index(name) for name in categorical]
-        examples = f"{_REQUEST}, actual string, features array<double>"
-        self._ledger = Ledger(spark, f"{folder}/examples", examples, key="request_id")
-        self._table = VersionedTable(
-            spark,
-            f"{folder}/predictions",
-            "request_id bigint, model_month date, train_rows bigint, leaf int, predicted string",
-            partition="model_month",
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new requests, learn the models of new months and append the predictions."""
-        actual = named(self._encoder.label).alias("actual")
-        examples = self._encoder.encode(batch, "request_id", "received_at", actual)
-        fresh = self._ledger.admit(batch_id, examples).select(
-            "request_id", F.trunc("received_at", "month").alias("model_month"), "features"
-        )
-        months = sorted(month for (month,) in fresh.select("model_month").distinct().collect())
-
-        def score(month: date, model: TreeModel) -> DataFrame:
-            rows = F.lit(sum(model.tree.nodes[ROOT].class_counts)).cast("long")
-            requests = fresh.filter(F.col("model_month") == month).withColumn("train_rows", rows)
-            return model.score_examples(requests)
-
-        scored = [score(month, model) for month, model in self._models(months).items()]
-        if scored:
-            self._table.append(batch_id, reduce(DataFrame.union, scored))
-
-    def predictions(self) -> DataFrame:
-        """Return the stored predictions, each with its model's month and training rows."""
-        return self._table.read()
-
-    def model_folder(self, month: date) -> str:
-        """Return the output folder of a month's model, which ``score_table`` also accepts."""
-        return f"{self.folder}/models/{month:%Y-%m}"
-
-    def _models(self, months: list[date]) -> dict[date, TreeModel]:
-        """Load or learn the model of each month that has labelled requests before it."""
-        saved = [month for month in months if has_run(self._spark, self.model_folder(month))]
-        models = {month: load_published(self._spark, self.model_folder(month)) for month in saved}
-        if len(saved) == len(months):
-            return models
-        labelled = self._ledger.rows().filter(F.isnotnull("actual"))
-        first_day = labelled.agg(F.to_date(F.min("received_at"))).first()[0] or date.max
-        due = [month for month in months if month not in saved and month > first_day]
-        if due:
-            learn = partial(self._learn, labelled, self._with_classes_of(labelled))
-            models |= zip(due, concurrently(self._spark, [partial(learn, month) for month in due]))
-        return models
-
-    def _with_classes_of(self, labelled: DataFrame) -> Encoder:
-        """Extend the encoder's dictionary by the classes that it lacks."""
-        encoder, known = self._encoder, self._encoder.dictionary.table
-        classes = labelled.select(
-            F.lit(len(encoder.features)).alias("column_index"),
-            F.lit(encoder.label).alias("column_name"),
-            F.col("actual").alias("category"),
-        )
-        extended = known.unionByName(new_entries(known, classes.distinct()))
-        return replace(encoder, dictionary=Dictionary(materialize(extended)))
-
-    def _learn(self, labelled: DataFrame, encoder: Encoder, month: date) -> TreeModel:
-        past = labelled.filter(F.col("received_at") < month)
-        past, codes = encoder.dictionary.codes(past, {encoder.label: F.col("actual")})
-        examples = past.select(codes[encoder.label].alias("label"), "features")
-        width, classes = len(encoder.features), encoder.dictionary.size(encoder.label)
-        tree = fit_tree(examples, width, classes, self._settings, self._categorical)
-        model = TreeModel(tree, encoder)
-        with publish(self._spark, self.model_folder(month)) as run:
-            save_in_run(run, model)
-        return model
+def _sum_per_day(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("requests", "labelled", "wrong"))
+    return rows.groupBy("sent_day").agg(*sums)

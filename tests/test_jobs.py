@@ -2,13 +2,14 @@
 
 import json
 import math
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.ml.linalg import DenseVector
 
 from basketwood import census, cli
-from basketwood.jobs.mining import require_same_rules
+from basketwood.jobs.mining import merge_monthly_loads, require_same_rules
 from basketwood.operators.trees.model import load_published
 from basketwood.operators.trees.tree import InvalidModel
 from basketwood.plans.loading import random_train_test_split
@@ -75,7 +76,7 @@ def test_any_csv_to_an_explained_tree_that_scores_a_table(spark, run_job, tmp_pa
     assert set(text_of(run.path("predictions"))) == {"0,0,1.000000", "1,1,1.000000"}
     assert sorted(text_of(run.path("categories"))) == ["1_a_x", "1_b_x", "2_0", "2_1"]
     assert len(text_of(run.path("occurrences"))) == 120
-    assert text_of(run.path("tree"))[:2] == ["If (feature side in a_x)", "\tPredict 0"]
+    assert text_of(run.path("tree"))[1:3] == ["If (feature side in a_x)", "\tPredict 0"]
     assert column(run.read("quarantine").select("line")) == ["1;2"]
 
     table = str(tmp_path / "new.parquet")
@@ -106,6 +107,37 @@ def test_an_all_numeric_regression_table_needs_no_dictionary(run_job, tmp_path):
     assert run.read("dictionary").isEmpty()
 
 
+def test_training_and_scoring_are_separate_jobs(spark, run_job, tmp_path):
+    table = str(tmp_path / "people.parquet")
+    rows = [(at, at % 3, ["a", None][at % 2], "xy"[at % 2]) for at in range(12)]
+    local_table(spark, rows, "id int, size int, kind string, answer string").write.parquet(table)
+    with pytest.raises(ValueError, match="knid"):
+        run_job("train-model", table, "--key", "id", "--label", "answer", "--text-features", "knid")
+    run_job("train-model", table, "--key", "id", "--label", "answer", "--text-features", "kind")
+    run = run_job("score-table", table, "--model", str(tmp_path / "train-model"), "--key", "id")
+    predicted = sorted(run.read("scored").select("id", "predicted").collect())
+    assert predicted == [(row[0], row[-1]) for row in rows]
+
+
+def test_loaded_vectors_can_be_trained_on(run_job, tmp_path):
+    source = write_lines(tmp_path / "a.csv", [f"{at % 3},{at % 3 * 5}" for at in range(60)])
+    examples = run_job("load-numeric", source, "--feature-count", "1").path("examples")
+    columns = ["--key", "line_id", "--label", "label", "--vector", "features", "--width", "1"]
+    run = run_job("train-vectors", examples, *columns)
+    assert (run.report["classes"], run.report["test_error"]) == (3, 0.0)
+
+
+def test_monthly_loads_resume_across_the_end_of_a_year(spark, tmp_path):
+    source, output = str(tmp_path / "baskets.parquet"), str(tmp_path / "itemsets")
+    for received_at in (datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1)):
+        rows = [(received_at, "a")] * 10
+        load = local_table(spark, rows, "received_at timestamp_ntz, line string")
+        load.write.mode("append").parquet(source)
+        table = merge_monthly_loads(spark, source, output)
+    expected = [(202412, ["a"], "insert", None, 10), (202501, ["a"], "update", 10, 20)]
+    assert sorted(table.changes().collect()) == expected
+
+
 def test_scoring_with_a_missing_model_fails_before_writing(run_job, small_tables, tmp_path):
     source = write_lines(tmp_path / "a.csv", [census.HEADER])
     with pytest.raises(InvalidModel, match="no saved model named absent"):

@@ -10,7 +10,7 @@ from basketwood.sources.tables import local_table
 from basketwood.storage import files
 from basketwood.storage.runs import as_table, current_run, publish
 from basketwood.storage.scratch import scratch_path, shared_folder
-from basketwood.storage.versioned import VersionedTable
+from basketwood.storage.versioned import KeyedTable, VersionedTable
 from tests.support import column
 
 COUNTS = "key int, n bigint"
@@ -56,16 +56,19 @@ def test_only_a_finished_run_replaces_the_result(spark, tmp_path):
     assert current_run(spark, output).report == {"rows": 0}
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_applies_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, "key % 2")
-    assert table.read().isEmpty()
-    table.upsert(0, local_table(spark, [(1, 1), (2, 1), (3, 1)], COUNTS), add_up)
-    for _ in range(2):
-        table.upsert(4, local_table(spark, [(1, 10)], COUNTS), add_up)
-    assert dict(table.read().collect()) == {1: 11, 2: 1, 3: 1}
-    assert dict(table.written_by(4).collect()) == {1: 11, 3: 1}
+def test_upserts_apply_once_and_rewrite_only_partitions_that_are_full(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, add_up, partition="key % 2", max_layers=2)
+    table.upsert(0, local_table(spark, [(1, 1), (2, 1), (3, 1)], COUNTS))
+    for batch in (4, 4, 5):
+        table.upsert(batch, local_table(spark, [(1, 10)], COUNTS))
+        assert dict(table.current().collect()) == {1: 11 if batch == 4 else 21, 2: 1, 3: 1}
+    assert dict(table.written_by(4).collect()) == {1: 10}
+    assert dict(table.written_by(5).collect()) == {1: 21, 3: 1}
     assert dict(table.read_before(4).collect()) == {1: 1, 2: 1, 3: 1}
 
+    superseded = spark.read.parquet(*table.superseded_folders())
+    assert sorted(superseded.collect()) == [(1, 1), (1, 10), (3, 1)]
+
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")

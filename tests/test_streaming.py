@@ -17,13 +17,9 @@ from basketwood.storage import files
 from basketwood.storage.runs import current_run
 from basketwood.streaming.baskets import CurrentRules, DailyItemCounts, SlidingItemsets
 from basketwood.streaming.records import CategoryDiscovery, CsvIngest
+from basketwood.streaming.retraining import MonthlyRetraining
 from basketwood.streaming.runner import arriving_files, consume
-from basketwood.streaming.scoring import (
-    DailyErrors,
-    LatestPredictions,
-    MonthlyRetraining,
-    Predictions,
-)
+from basketwood.streaming.scoring import DailyErrors, LatestPredictions, Predictions
 from tests.support import assert_matches_sql, column
 
 

@@ -65,6 +65,7 @@ def test_a_tree_small_enough_to_work_by_hand(spark, people, model):
         (4, "age > 35.0 and workclass not in (gov, self)", "low", 2 / 3),
     ]
     assert column(worded.listing().orderBy("line_no").select("line")) == [
+        "Classifier of depth 2 with 5 nodes",
         "If (feature age <= 35.0)",
         "\tPredict low",
         "Else (feature age > 35.0 )",
