@@ -1,5 +1,6 @@
 """Rows that sit on the edges of the formats. All are made up, and many are broken on purpose."""
 
+import math
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -99,6 +100,12 @@ def _stored_itemsets() -> list[tuple]:
     ]
 
 
+def _embeddings() -> list[tuple]:
+    odd = [[0.5] * 63 + [last] for last in (None, math.nan, math.inf)]
+    rows = [(vector, 1) for vector in (*odd, None, [], [0.5] * 65)]
+    return _numbered([*rows, ([0.5] * 64, None), ([0.5] * 64, -7)])
+
+
 def write_awkward_tables(source: Path, target: Path) -> None:
     """Copy a folder of tables, adding the awkward rows to each."""
     added = {
@@ -109,6 +116,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "numeric_lines": _numeric_lines(),
         "sparse_lines": _sparse_lines(),
         "stored_itemsets": _stored_itemsets(),
+        "embeddings": _embeddings(),
         "customer": _numbered([(cell, 0, 0.0, cell) for cell in (*NUMBERS, *TWINS, "", None)]),
     }
     for path in source.glob("*.parquet"):

@@ -124,10 +124,15 @@ def test_regression_tree(spark, medium_tables):
     assert error <= bar * (1.05 + 4 / math.sqrt(tests.sum()))
 
 
-def test_embedding_tree(spark, medium_tables):
-    table = run_sql(medium_tables, "FROM embeddings ORDER BY vec_id").df().set_index("vec_id")
+def test_embedding_tree(spark, awkward_tables):
+    complete = """
+        FROM embeddings
+        WHERE label IS NOT NULL AND len(embedding) = 64
+              AND len(list_filter(embedding, lambda value: isfinite(value))) = 64
+        ORDER BY vec_id"""
+    table = run_sql(awkward_tables, complete).df().set_index("vec_id")
     features = np.stack(table.embedding)
-    scored = by_key(training.embedding_tree(spark, medium_tables))
+    scored = by_key(training.embedding_tree(spark, awkward_tables))
     assert scored.label.to_dict() == table.label.to_dict()
     check_split_and_leaves(scored, features)
     check_leaf_classes(scored, "label")

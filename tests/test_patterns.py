@@ -19,9 +19,18 @@ from basketwood.operators.patterns.mining import (
     sampled_itemsets,
 )
 from basketwood.operators.patterns.rules import rules_from_itemsets
+from basketwood.plans import mining
+from basketwood.plans.mining_sql import FREQUENT_ITEMSETS
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
-from tests.support import assert_same_rows, baskets_of, counts_of, enumerate_itemsets
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    baskets_of,
+    counts_of,
+    enumerate_itemsets,
+    run_sql,
+)
 
 TEN_BASKETS = ["abc", "abc", "abcd", "ab", "ad", "bc", "bd", "c", "de", "e"]
 LONG_BASKET = [f"i{number:03d}" for number in range(300)]
@@ -153,6 +162,24 @@ def test_top_itemsets_of_one_long_basket_are_its_first_pairs(spark):
     assert [row["items"] for row in ranked] == [["i000", item] for item in LONG_BASKET[1:201]]
 
 
+def test_the_top_500_are_the_head_of_a_low_support_mining(spark, medium_tables):
+    head = f"""
+        SELECT row_number() OVER (ORDER BY freq DESC, item_count, itemset) AS place, itemset, freq
+        FROM ({FREQUENT_ITEMSETS}) WHERE item_count > 1 QUALIFY place <= 500"""
+    assert_matches_sql(mining.top_itemsets(spark, medium_tables), medium_tables, head)
+
+
+def test_estimated_itemsets_miss_nothing_clearly_frequent(spark, medium_tables):
+    (total,) = run_sql(medium_tables, "SELECT count(line) FROM basket_lines").fetchone()
+    mined = run_sql(medium_tables, FREQUENT_ITEMSETS).fetchall()
+    exact = {itemset: freq / total for itemset, _, freq in mined}
+    estimates = mining.approx_frequent_itemsets(spark, medium_tables).drop("item_count").collect()
+    assert {itemset for itemset in exact if exact[itemset] >= 0.025} <= dict(estimates).keys()
+    for itemset, support in estimates:
+        assert exact[itemset] >= 0.015
+        assert abs(support - exact[itemset]) <= 0.002 + 0.05 * exact[itemset]
+
+
 def test_incremental_itemsets_stay_exact_and_read_history_only_when_needed(spark, tmp_path):
     threshold, seen = Threshold(0.2, 5), []
     loads = [
