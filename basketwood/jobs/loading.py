@@ -73,7 +73,8 @@ def export_sparse(
     encoder = Encoder.from_saved(Dictionary(spark.read.parquet(codes)), columns)
     examples = encoder.encode(read_parquet(spark, source), with_label=True)
     with publish(spark, output) as run:
-        run.write(examples=as_text(sparse_lines(examples.filter(F.isnotnull("label")))))
+        lines = sparse_lines(examples.filter(F.isnotnull("label")), len(encoder.features))
+        run.write(examples=as_text(lines))
         run.report["without_usable_label"] = examples.filter(F.isnull("label")).count()
     return run
 

@@ -29,7 +29,7 @@ SHARD_ITEMS = Limit("spark.basketwood.shardItems", 2_000_000)
 INLINE_CATEGORIES = Limit("spark.basketwood.inlineCategories", 128)
 
 # The most tree nodes to load for scoring, over all the models that one job uses.
-MODEL_NODES = Limit("spark.basketwood.modelNodes", 1_000_000)
+MODEL_NODES = Limit("spark.basketwood.modelNodes", 200_000)
 
 # The most text to put into one result cell, such as a column's whole vocabulary.
 CELL_BYTES = Limit("spark.basketwood.cellBytes", 256 << 20)

@@ -97,7 +97,10 @@ class Dictionary:
         leading = self.table.filter(F.col("code") <= most).collect()
         found = {}
         for entry in sorted(leading, key=lambda entry: entry.code):
-            found.setdefault(entry.column_name, []).append(entry.category)
+            listed = found.setdefault(entry.column_name, [])
+            if entry.code != len(listed):
+                raise ValueError(f"the codes of {entry.column_name} have a gap or a repeat")
+            listed.append(entry.category)
         return {name: listed if len(listed) <= most else None for name, listed in found.items()}
 
     def size(self, column: str) -> int:

@@ -70,10 +70,13 @@ class Encoder:
         dictionary = Dictionary(materialize(number_categories(categories)))
         return cls(dictionary, _without(columns, label), label, text_columns, null_category)
 
-    @property
-    def categorical_positions(self) -> list[int]:
-        """The positions of the features that hold codes only."""
-        return [at for at, name in enumerate(self.features) if name in self.text_columns]
+    def category_counts(self) -> dict[int, int]:
+        """Return, by position, the number of codes of each feature that holds codes only."""
+        return {
+            at: self.dictionary.size(name)
+            for at, name in enumerate(self.features)
+            if name in self.text_columns
+        }
 
     def settings(self) -> dict[str, Any]:
         """Return everything but the dictionary, in a form that JSON can store."""

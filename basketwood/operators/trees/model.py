@@ -39,7 +39,7 @@ class TreeModel:
         """
         classifies = encoder.label in encoder.text_columns
         classes = encoder.dictionary.size(encoder.label) if classifies else None
-        width, categorical = len(encoder.features), encoder.categorical_positions
+        width, categorical = len(encoder.features), encoder.category_counts()
         return cls(fit_tree(examples, width, classes, settings, categorical), encoder)
 
     def score(

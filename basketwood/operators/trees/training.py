@@ -1,5 +1,6 @@
 """Learning trees with ``pyspark.ml``, and reading them back as node tables."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -50,14 +51,17 @@ def fit_tree(
     width: int,
     classes: int | None,
     settings: TreeSettings = TreeSettings(),
-    categorical: Sequence[int] = (),
+    categorical: Mapping[int, int | None] | None = None,
 ) -> Tree:
     """Learn a tree from materialized examples whose ``features`` are arrays of ``width`` values.
 
-    ``classes`` is the number of class codes, or None for regression. The features at the
-    ``categorical`` positions are split by sets of codes; a code that training never saw goes right.
+    ``classes`` is the number of class codes, or None for regression. ``categorical`` maps the
+    positions of the features that are split by sets of codes to their number of codes. Where that
+    is None or too large, the commonest codes are counted first. Any other value goes right.
     """
-    codes = _common_codes(examples, categorical, settings.max_categories)
+    most, categorical = settings.max_categories, categorical or {}
+    codes = {at: list(range(size)) for at, size in categorical.items() if size and size <= most}
+    codes |= _common_codes(examples, [at for at in categorical if at not in codes], most)
     values = F.col("features")
     if codes:
         values = F.array(*(_bin_of(values[at], codes.get(at)) for at in range(width)))
@@ -120,7 +124,7 @@ def _fit(
     """Learn from a ``vector`` whose elements stand for the features at ``positions``."""
     bins = {position: max(2, len(listed) + 1) for position, listed in codes.items()}
     most_bins = max(bins.values(), default=2)
-    rows = examples.limit(most_bins).count()
+    rows = len(examples.select("label").take(most_bins))
     if not rows:
         empty = Node.leaf(ROOT, [0] * (classes or 1), 0.0 if classes is None else None)
         return Tree(settings.name, [empty])
@@ -136,11 +140,10 @@ def _fit(
         F.col("label").cast("double").alias("label", metadata=label),
         vector.alias("features", metadata=described),
     )
-    # The learner wants as many rows as bins. A feature whose codes all differ has one bin more,
-    # and giving every row twice changes no split.
-    repeats = 2 if rows < most_bins else 1
+    # The learner wants at least as many rows as bins. Repeating every row changes no split.
+    repeats = math.ceil(most_bins / rows)
     if repeats > 1:
-        prepared = prepared.union(prepared)
+        prepared = prepared.withColumn("repeat", F.explode(F.array_repeat(F.lit(0), repeats)))
 
     shared = {
         "maxDepth": settings.max_depth,

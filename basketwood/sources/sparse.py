@@ -19,20 +19,13 @@ def parse_sparse(lines: DataFrame) -> DataFrame:
     ``zero_index`` and ``not_rising``. Spark's own reader fails the whole job on any of the last
     four.
     """
-    line, positions, values = F.col("line"), F.col("positions"), F.col("values")
+    line, indices, values = F.col("line"), F.col("indices"), F.col("values")
     text = F.trim(line)
-    # In a well-formed line, indices and values alternate after the label.
-    pieces = F.array_remove(F.split(F.replace(line, F.lit(":"), F.lit(" ")), " "), "")
+    checked = with_computed(lines, entries=F.when(line.rlike(_WELL_FORMED), line))
     parsed = with_computed(
-        lines,
-        label=as_number(F.substring_index(text, " ", 1)),
-        numbers=F.when(line.rlike(_WELL_FORMED), pieces.cast("array<double>")),
-    )
-    indices = F.filter("numbers", lambda _, at: at % 2 == 1)
-    parsed = with_computed(
-        parsed,
-        positions=F.transform(indices, lambda index: index.cast("int") - 1),
-        values=F.filter("numbers", lambda _, at: (at > 0) & (at % 2 == 0)),
+        checked.withColumn("label", as_number(F.substring_index(text, " ", 1))),
+        indices=F.regexp_extract_all("entries", F.lit(" ([0-9]++):")).cast("array<int>"),
+        values=F.regexp_extract_all("entries", F.lit(":([^ ]++)")).cast("array<double>"),
     )
     reason = (
         F.when(line.isNull(), "unreadable")
@@ -40,9 +33,10 @@ def parse_sparse(lines: DataFrame) -> DataFrame:
         .when(text.startswith("#"), "comment")
         .when(F.isnull("label"), "bad_label")
         .when(values.isNull() | ~all_finite(values), "bad_entry")
-        .when(F.array_min(positions) < 0, "zero_index")
-        .when(F.sort_array(F.array_distinct(positions)) != positions, "not_rising")
+        .when(F.array_min(indices) == 0, "zero_index")
+        .when(F.sort_array(F.array_distinct(indices)) != indices, "not_rising")
     )
+    positions = F.transform(indices, lambda index: index - 1).alias("positions")
     return parsed.select(*lines.columns, reason.alias("reason"), "label", positions, values)
 
 
@@ -56,13 +50,8 @@ def vector_width(examples: DataFrame) -> int:
     return examples.agg(F.max(F.array_max("positions")) + 1).first()[0] or 0
 
 
-def sparse_lines(examples: DataFrame) -> DataFrame:
-    """Write examples with a class code and a ``features`` array as a ``line`` without zeros."""
-    entries = F.transform(
-        "features",
-        lambda value, at: F.when(
-            value != 0, F.concat_ws(":", (at + 1).cast("string"), value.cast("string"))
-        ),
-    )
+def sparse_lines(examples: DataFrame, width: int) -> DataFrame:
+    """Write examples with a class code and ``width`` features as a ``line`` without zeros."""
+    entries = [F.expr(f"'{at + 1}:' || string(nullif(features[{at}], 0))") for at in range(width)]
     label = F.col("label").cast("int").cast("string")
-    return examples.select(F.concat_ws(" ", label, entries).alias("line"))
+    return examples.select(F.concat_ws(" ", label, *entries).alias("line"))

@@ -37,7 +37,8 @@ class MonthlyRetraining:
     ):
         self.folder = folder
         self._spark, self._encoder, self._settings = spark, encoder, settings
-        self._categorical = [encoder.features.index(name) for name in categorical]
+        # A number in a text column stays a number, so the dictionary doesn't bound the codes.
+        self._categorical = {encoder.features.index(name): None for name in categorical}
         examples = (
             "request_id bigint, received_at timestamp_ntz, actual string, features array<double>"
         )

@@ -1,5 +1,6 @@
 """Feeding arriving files to a streaming job."""
 
+import re
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,8 @@ def arriving_files(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
-    # The source insists on a folder unless it is given a glob, which may also match one file.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    # The source accepts a single file only through a glob, so the last letter becomes one.
+    return reader.parquet(re.sub(r"(\w)$", r"[\1]", path))
 
 
 def start(stream: DataFrame, job: StreamJob, interval: str | None = None) -> StreamingQuery:

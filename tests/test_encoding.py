@@ -13,7 +13,7 @@ from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
 from basketwood.operators.encoding.profile import profile_columns, tree_parameters, vocabularies
 from basketwood.plans import encoding, shared_sql
-from basketwood.sources.tables import local_table
+from basketwood.sources.tables import SCHEMAS, local_table
 from tests.awkward_rows import TWINS
 from tests.support import column, run_sql
 
@@ -33,7 +33,7 @@ def test_by_cell_mixes_numbers_and_codes(rows):
 
 def test_by_column_codes_every_cell_of_a_text_column(rows):
     encoder = Encoder.by_column(rows, rows.columns, "label", ["place"], null_category="?")
-    assert encoder.categorical_positions == [1]
+    assert encoder.category_counts() == {1: 4}
     examples = encoder.encode(rows, with_label=True, on_unknown="null")
     assert examples.collect() == [([10, 2], 1), ([None, 3], 0), ([30, 0], 0), ([None, 1], None)]
 
@@ -65,6 +65,12 @@ def test_codes_follow_code_points_and_decoding_undoes_them(spark, set_limit, inl
     assert dictionary.size("cell") == len(result)
 
 
+def test_a_dictionary_with_a_gap_is_refused(spark):
+    entries = local_table(spark, [(0, "cell", "a", 0), (0, "cell", "b", 2)], SCHEMAS["saved_codes"])
+    with pytest.raises(ValueError, match="gap"):
+        Dictionary(entries).size("cell")
+
+
 def test_an_oversized_vocabulary_is_refused(rows, set_limit):
     set_limit(limits.CELL_BYTES, 5)
     with pytest.raises(ValueError, match="categories of place"):

@@ -88,7 +88,7 @@ def test_sparse_lines_get_the_first_reason_that_applies(spark):
 def test_written_sparse_lines_agree_with_the_built_in_reader(spark, tmp_path):
     examples = [(1.0, [0.1 + 0.2, 0.0, 1e21]), (0.0, [0.0, 0.0, 0.0])]
     table = local_table(spark, examples, "label double, features array<double>")
-    path = write_lines(tmp_path / "a.txt", column(sparse_lines(table)))
+    path = write_lines(tmp_path / "a.txt", column(sparse_lines(table, 3)))
     read = spark.read.format("libsvm").option("numFeatures", 3).load(path).collect()
     assert [(label, list(vector.toArray())) for label, vector in read] == examples
 

@@ -105,16 +105,16 @@ def test_rare_and_unseen_categories_go_right(spark):
     common = [(float(code % 3), [float(code)]) for code in range(3) for _ in range(30)]
     rare = [(0.0, [float(code)]) for code in range(100, 300)]
     examples = local_table(spark, common + rare, EXAMPLES)
-    tree = fit_tree(examples, 1, 3, TreeSettings(max_categories=3), categorical=[0])
+    tree = fit_tree(examples, 1, 3, TreeSettings(max_categories=3), categorical={0: 300})
     assert all(set(node.left_codes) <= {0, 1, 2} for node in tree.splits)
     unseen = local_table(spark, [(0.0, [999.0]), (0.0, [1.5])], EXAMPLES)
     assert apply_tree(examples.union(unseen), tree).filter("label != predicted").isEmpty()
 
 
 @pytest.mark.parametrize("rows", [0, 1, 40])
-def test_as_many_categories_as_rows(spark, rows):
+def test_more_categories_than_rows(spark, rows):
     examples = local_table(spark, [(at % 2, [at]) for at in range(rows)], EXAMPLES)
-    tree = fit_tree(examples, 1, 2, categorical=[0])
+    tree = fit_tree(examples, 1, 2, categorical={0: 100})
     assert tree.nodes[0].class_counts == [(rows + 1) // 2, rows // 2]
     assert apply_tree(examples, tree).filter("label != predicted").isEmpty()
 
