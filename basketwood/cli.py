@@ -9,6 +9,7 @@ from inspect import Parameter
 from typing import Any, Literal, get_args, get_origin
 
 from basketwood.jobs import encoding, loading, mining, scoring, streams, training
+from basketwood.plans import catalog
 from basketwood.session import build_session
 from basketwood.storage.runs import Run
 
@@ -45,6 +46,7 @@ JOBS = (
     streams.stream_categories,
     streams.stream_predictions,
     streams.stream_retraining,
+    catalog.run_query,
 )
 
 
@@ -86,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    commands.add_parser("list-queries", help="Describe the named queries.").set_defaults(job=None)
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -110,6 +113,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A batch job prints the folder of its run and its report as JSON."""
     options = build_parser().parse_args(argv)
+    if options.job is None:
+        print(catalog.describe_queries())
+        return
     arguments = _arguments(options.job, vars(options))
     settings = dict(setting.split("=", 1) for setting in options.conf)
     run = options.job(build_session(options.job.__name__, options.master, settings), **arguments)

@@ -1,6 +1,6 @@
 """Named queries over a folder of tables.
 
-Every public function takes a session and the folder and returns a DataFrame. Files that a query
-writes on the way go to scratch space. Beside each module, a ``*_sql`` module states the same
+A query is a function that takes a session and the folder and returns a DataFrame. Files that it
+writes on the way go to scratch space. Beside each query module, a ``*_sql`` module states the same
 results in DuckDB's SQL, as an independent check.
 """

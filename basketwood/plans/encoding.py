@@ -21,6 +21,7 @@ from basketwood.jobs.encoding import encode_csv, encode_table, list_categories,
 from basketwood.operators.encoding import cells, dictionary, profile
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
+from basketwood.plans.inputs import read_records
 from basketwood.sources.delimited import CsvLayout, parse_csv
 from basketwood.sources.lines import accepted, export_lines
 from basketwood.sources.numeric import parse_numeric
@@ -30,10 +31,6 @@ from basketwood.storage.runs import as_table, publish
 from basketwood.storage.scratch import scratch_path
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "census_records")
-
-
 def _saved_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     return Dictionary(read_table(spark, data_dir, "saved_codes"))
 
@@ -55,17 +52,18 @@ def census_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every feature cell that isn't a number, and every income, with its column."""
-    return cells.categorical_cells(_records(spark, data_dir), COLUMNS, [LABEL], "record_id")
+    return cells.categorical_cells(read_records(spark, data_dir), COLUMNS, [LABEL], "record_id")
 
 
 def column_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each column's distinct categories into one line of text."""
-    return profile.vocabularies(cells.count_categories(_records(spark, data_dir), COLUMNS, [LABEL]))
+    categories = cells.count_categories(read_records(spark, data_dir), COLUMNS, [LABEL])
+    return profile.vocabularies(categories)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each column's categories, store them for later runs and return the stored table."""
-    categories = cells.count_categories(_records(spark, data_dir), COLUMNS, [LABEL])
+    categories = cells.count_categories(read_records(spark, data_dir), COLUMNS, [LABEL])
     with publish(spark, scratch_path(spark, "dictionary")) as run:
         run.write(dictionary=as_table(dictionary.number_categories(categories)))
     return run.read("dictionary").select(*dictionary.ENTRY_COLUMNS, "occurrences")
@@ -73,7 +71,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which columns are categorical, and show the cell counts behind the decision."""
-    return profile.profile_columns(_records(spark, data_dir), COLUMNS, LABEL)
+    return profile.profile_columns(read_records(spark, data_dir), COLUMNS, LABEL)
 
 
 def tree_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +132,7 @@ def encode_regression_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_by_column_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each feature wholly as numbers or wholly as codes, leaving missing cells null."""
-    records = cells.blank_markers(_records(spark, data_dir), FEATURES, MISSING_MARKERS)
+    records = cells.blank_markers(read_records(spark, data_dir), FEATURES, MISSING_MARKERS)
     categorical = profile.columns_with_text(records, FEATURES)
     encoder = Encoder.by_column(records, COLUMNS, LABEL, categorical)
     kinds = [(name, "categorical" if name in categorical else "continuous") for name in FEATURES]
@@ -172,4 +170,4 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the edges of 32 equally filled bins for each numeric feature."""
-    return profile.estimate_bin_edges(_records(spark, data_dir), NUMERIC_FEATURES)
+    return profile.estimate_bin_edges(read_records(spark, data_dir), NUMERIC_FEATURES)

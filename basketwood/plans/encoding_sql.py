@@ -134,3 +134,15 @@ _DECODED = ", ".join(
 )
 
 DECODED_LINES = f"WITH {NUMERIC_EXAMPLES} SELECT id AS line_id, {_DECODED} FROM encoded"
+
+# The exact figures that the two estimating queries must come close to.
+CARDINALITIES = f"""
+WITH {cells("SELECT request_id AS id, * FROM scoring_requests")}
+SELECT column_name, count(cell) AS filled_cells, count(DISTINCT cell) AS distinct_cells,
+       count(DISTINCT cell) FILTER (is_category) AS categories
+FROM cells GROUP BY column_name"""
+
+SORTED_NUMBERS = f"""
+WITH {cells(RECORDS)}
+SELECT column_name, list(num ORDER BY num) AS numbers
+FROM cells WHERE num IS NOT NULL GROUP BY ALL"""

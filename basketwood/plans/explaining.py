@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.trees.structure import describe_nodes, summarize_trees
 from basketwood.operators.trees.wording import WordedTrees, split_conditions
-from basketwood.plans.scoring import LIVE_MODEL, saved_models
-from basketwood.sources.tables import read_spread, read_table
+from basketwood.plans.inputs import LIVE_MODEL, read_records, saved_models
+from basketwood.sources.tables import read_table
 from basketwood.storage.runs import as_table, publish
 from basketwood.storage.scratch import scratch_path
 
@@ -39,6 +39,6 @@ def record_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every record the rule of the live tree that led to its prediction."""
     model = saved_models(spark, data_dir).model(LIVE_MODEL)
     rules = WordedTrees.of_model(spark, model).leaf_rules()
-    scored = model.score(read_spread(spark, data_dir, "census_records"), "record_id")
+    scored = model.score(read_records(spark, data_dir), "record_id")
     explained = lookup_join(scored, rules.select("leaf", "rule_text"), ["leaf"])
     return explained.select("record_id", "leaf", "predicted", "rule_text")

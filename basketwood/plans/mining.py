@@ -11,19 +11,14 @@ from basketwood.operators.patterns import applying, mining, rules, tables, top
 from basketwood.operators.patterns.counting import merge_copies
 from basketwood.operators.patterns.mining import Threshold
 from basketwood.operators.splits import TEST, TRAIN, Split
+from basketwood.plans.inputs import MIN_CONFIDENCE, read_baskets, read_records
 from basketwood.sources.baskets import itemset_lines, parse_baskets, rule_lines
 from basketwood.sources.lines import export_lines, read_lines
-from basketwood.sources.tables import read_spread, read_table, table_path
+from basketwood.sources.tables import read_table, table_path
 from basketwood.storage.runs import as_text, publish
 from basketwood.storage.scratch import materialize, scratch_path
 
 REPORT_SUPPORT = 0.3
-MIN_CONFIDENCE = 0.6
-
-
-def read_baskets(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
-    """Read every basket, repeated rows and blank lines included."""
-    return parse_baskets(read_spread(spark, data_dir, "basket_lines"), *keep)
 
 
 def _mine(baskets: DataFrame, support: float) -> DataFrame:
@@ -168,7 +163,6 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules at 1% support on 70% of the baskets, and measure them on the other 30%."""
     baskets = read_baskets(spark, data_dir, Split().by_key(F.col("basket_id")))
-    baskets = materialize(merge_copies(baskets, ["side"]))
     found = materialize(_confident_rules(baskets.filter(F.col("side") == TRAIN), 0.01))
     measured = applying.measure_rules(found, baskets.filter(F.col("side") == TEST))
     trained = found.withColumnRenamed("confidence", "train_confidence")
@@ -202,7 +196,7 @@ def itemsets_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_class_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of census answers that imply an income class."""
-    records = read_spread(spark, data_dir, "census_records")
+    records = read_records(spark, data_dir)
     return tables.class_rules(
         records, census.TEXT_FEATURES, census.LABEL, Threshold(0.02), MIN_CONFIDENCE
     )

@@ -47,6 +47,11 @@ FROM (SELECT '[' || array_to_string(antecedent, ', ') || ']' AS head,
 FREQUENT_ITEMSETS = f"""{_mined(0.005)}
 SELECT {_ITEMSET}, len(items)::INT AS item_count, freq FROM itemsets"""
 
+# This is the whole ranking only if at least 500 combinations are frequent at that support.
+RANKED_FREQUENT_ITEMSETS = f"""
+SELECT row_number() OVER (ORDER BY freq DESC, item_count, itemset) AS place, itemset, freq
+FROM ({FREQUENT_ITEMSETS}) WHERE item_count > 1 QUALIFY place <= 500"""
+
 RULES_WITH_LIFT = f"""{_mined(0.01)}
 SELECT {_ANTECEDENT}, consequent, confidence, support, lift FROM ({_RULES_WITH_LIFT})"""
 

@@ -122,3 +122,10 @@ observed AS (
 SELECT month_start, sum(n)::BIGINT AS records,
        1 - sum(least(observed.share, expected.share)) AS drift
 FROM observed JOIN expected USING (leaf) GROUP BY month_start"""
+
+# What pruning starts from: each node of the deep tree with the incomes that pass it.
+INCOMES_PER_NODE = f"""
+WITH RECURSIVE {scored(LABELLED_RECORDS, "income_deep")}
+SELECT node, left_node, right_node, predicted, list(income) FILTER (id IS NOT NULL) AS incomes
+FROM nodes LEFT JOIN (passed JOIN records USING (id)) USING (model_name, node)
+WHERE model_name = 'income_deep' GROUP BY ALL"""

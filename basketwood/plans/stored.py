@@ -7,7 +7,7 @@ from basketwood.functions.items import itemset_text
 from basketwood.jobs.mining import derive_rules
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.patterns import counting, rules
-from basketwood.plans.mining import MIN_CONFIDENCE, read_baskets
+from basketwood.plans.inputs import MIN_CONFIDENCE, read_baskets
 from basketwood.sources.tables import read_table, table_path
 from basketwood.storage.scratch import materialize, scratch_path
 

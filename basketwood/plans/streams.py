@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketwood import census
 from basketwood.functions.items import itemset_text
 from basketwood.operators.trees.model import TreeModel
-from basketwood.plans.scoring import LIVE_MODEL, saved_models
+from basketwood.plans.inputs import LIVE_MODEL, saved_models
 from basketwood.sources.tables import SCHEMAS, read_table, table_path
 from basketwood.storage.scratch import scratch_path
 from basketwood.streaming.baskets import CurrentRules, DailyItemCounts, SlidingItemsets

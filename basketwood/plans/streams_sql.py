@@ -1,6 +1,6 @@
 """The final results of ``basketwood.plans.streams``, stated as batch queries in DuckDB's SQL."""
 
-from basketwood.plans.shared_sql import LINE_BASKETS, LINE_RECORDS, REQUESTS, mined, scored
+from basketwood.plans.shared_sql import LINE_BASKETS, LINE_RECORDS, REQUESTS, cells, mined, scored
 
 _DELIVERED = f"{LINE_BASKETS}, delivered AS (SELECT DISTINCT * FROM line_baskets)"
 
@@ -17,6 +17,11 @@ FROM (SELECT sold_at::DATE AS sold_day, count(*) OVER (PARTITION BY sold_day) AS
       FROM delivered WHERE received_at <= sold_at + INTERVAL 168 HOURS)
 GROUP BY ALL HAVING freq >= ceil(0.05::DOUBLE * day_baskets)"""
 
+BASKETS_SET_ASIDE = f"""
+WITH {_DELIVERED}
+SELECT basket_id, if(sold_at IS NULL, 'undated', 'late') AS reason
+FROM delivered WHERE coalesce(received_at > sold_at + INTERVAL 168 HOURS, true)"""
+
 _WINDOWED = """
     SELECT date_trunc('week', sold_at)::DATE - unnest([0, 7, 14, 21]) AS grp, items
     FROM delivered WHERE sold_at IS NOT NULL"""
@@ -31,6 +36,12 @@ SELECT file_name, income, count(*) AS records,
        (sum(count(*)) OVER (PARTITION BY file_name))::BIGINT AS file_records
 FROM ({LINE_RECORDS}) GROUP BY file_name, income QUALIFY income IS NOT NULL"""
 
+# Which category gets which code depends on the batches, so the codes are left out.
+DISCOVERED_CATEGORIES = f"""
+WITH {cells(REQUESTS)}
+SELECT column_index, cell AS category, count(*) AS requests, min(received_at)::DATE AS first_day
+FROM cells JOIN records USING (id) WHERE is_category GROUP BY ALL"""
+
 PREDICTIONS = f"""
 WITH RECURSIVE {scored(REQUESTS, "income_live")}
 SELECT id AS request_id, leaf, predicted, probability FROM scored"""

@@ -10,6 +10,7 @@ from basketwood.operators.trees.exact import grow_exact_tree, screen_features
 from basketwood.operators.trees.model import TreeModel
 from basketwood.operators.trees.structure import is_leaf, node_figures
 from basketwood.operators.trees.wording import WordedTrees
+from basketwood.plans.inputs import read_records
 from basketwood.sources.lines import accepted, require_two_classes
 from basketwood.sources.numeric import parse_numeric
 from basketwood.sources.tables import read_spread, table_path
@@ -100,7 +101,7 @@ def depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen each feature by its best single split between low and high incomes."""
     income = F.col(census.LABEL)
-    records = read_spread(spark, data_dir, "census_records").filter(income.isin("low", "high"))
+    records = read_records(spark, data_dir).filter(income.isin("low", "high"))
     return screen_features(
         records, census.FEATURES, census.TEXT_FEATURES, income == "high", census.UNANSWERED
     )

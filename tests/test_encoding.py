@@ -12,7 +12,7 @@ from basketwood.operators.encoding.cells import count_categories
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
 from basketwood.operators.encoding.profile import profile_columns, tree_parameters, vocabularies
-from basketwood.plans import encoding, shared_sql
+from basketwood.plans import encoding, encoding_sql
 from basketwood.sources.tables import SCHEMAS, local_table
 from tests.awkward_rows import TWINS
 from tests.support import column, run_sql
@@ -87,23 +87,15 @@ def test_merging_keeps_old_codes_and_can_be_repeated(spark, rows, tmp_path):
 
 
 def test_cardinality_estimates_are_close(spark, awkward_tables):
-    statement = f"""
-        WITH {shared_sql.cells("SELECT request_id AS id, * FROM scoring_requests")}
-        SELECT column_name, count(cell), count(DISTINCT cell),
-               count(DISTINCT cell) FILTER (is_category)
-        FROM cells GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(encoding.approx_column_cardinality(spark, awkward_tables).collect())
-    counts = run_sql(awkward_tables, statement).fetchall()
+    counts = sorted(run_sql(awkward_tables, encoding_sql.CARDINALITIES).fetchall())
     for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:2] == exact[:2]
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
 def test_bin_edges_have_the_right_ranks(spark, medium_tables):
-    statement = f"""
-        WITH {shared_sql.cells(shared_sql.RECORDS)}
-        SELECT column_name, list(num ORDER BY num) FROM cells WHERE num IS NOT NULL GROUP BY ALL"""
-    numbers = dict(run_sql(medium_tables, statement).fetchall())
+    numbers = dict(run_sql(medium_tables, encoding_sql.SORTED_NUMBERS).fetchall())
     edges = encoding.approx_bin_edges(spark, medium_tables).collect()
     assert len(edges) == 31 * len(census.NUMERIC_FEATURES)
     for name, edge_no, edge, count in edges:

@@ -44,6 +44,12 @@ def test_every_job_has_help(capsys):
         assert "--source" in capsys.readouterr().out
 
 
+def test_named_queries_can_be_listed_and_run(run_job, small_tables, capsys):
+    cli.main(["list-queries"])
+    assert "class_histogram: Count the records" in capsys.readouterr().out
+    assert run_job("run-query", small_tables, "--name", "column_profile").report == {"rows": 15}
+
+
 def test_baskets_to_reports_and_stricter_rules_without_mining_again(run_job, tmp_path):
     baskets = ["a b c", "a b c", "a b c d", "a b", "a d", "b c", "b d", "c", "d e", "e"]
     run = run_job("mine-rules", write_lines(tmp_path / "baskets.txt", baskets))

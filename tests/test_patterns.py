@@ -20,7 +20,7 @@ from basketwood.operators.patterns.mining import (
 )
 from basketwood.operators.patterns.rules import rules_from_itemsets
 from basketwood.plans import mining
-from basketwood.plans.mining_sql import FREQUENT_ITEMSETS
+from basketwood.plans.mining_sql import FREQUENT_ITEMSETS, RANKED_FREQUENT_ITEMSETS
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 from tests.support import (
@@ -163,10 +163,8 @@ def test_top_itemsets_of_one_long_basket_are_its_first_pairs(spark):
 
 
 def test_the_top_500_are_the_head_of_a_low_support_mining(spark, medium_tables):
-    head = f"""
-        SELECT row_number() OVER (ORDER BY freq DESC, item_count, itemset) AS place, itemset, freq
-        FROM ({FREQUENT_ITEMSETS}) WHERE item_count > 1 QUALIFY place <= 500"""
-    assert_matches_sql(mining.top_itemsets(spark, medium_tables), medium_tables, head)
+    ranked = mining.top_itemsets(spark, medium_tables)
+    assert_matches_sql(ranked, medium_tables, RANKED_FREQUENT_ITEMSETS)
 
 
 def test_estimated_itemsets_miss_nothing_clearly_frequent(spark, medium_tables):

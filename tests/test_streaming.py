@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from basketwood import census, cli
 from basketwood.functions.items import itemset_text
-from basketwood.plans import shared_sql, streams_sql
-from basketwood.plans.scoring import LIVE_MODEL, saved_models
+from basketwood.plans import streams_sql
+from basketwood.plans.inputs import LIVE_MODEL, saved_models
 from basketwood.sources.tables import SCHEMAS, local_table, table_path
 from basketwood.storage import files
 from basketwood.storage.runs import current_run
@@ -88,11 +88,8 @@ def test_current_rules(spark, awkward_tables, baskets):
 def test_daily_item_counts(spark, awkward_tables, baskets):
     job = baskets.run_unkindly(lambda folder: DailyItemCounts(spark, folder), "counts")
     assert_matches_sql(job.frequent_items(0.05), awkward_tables, streams_sql.DAILY_ITEMS)
-    set_aside = """
-        SELECT DISTINCT basket_id, if(sold_at IS NULL, 'undated', 'late') AS reason
-        FROM basket_lines
-        WHERE line IS NOT NULL AND coalesce(received_at > sold_at + INTERVAL 168 HOURS, true)"""
-    assert_matches_sql(job.set_aside().select("basket_id", "reason"), awkward_tables, set_aside)
+    set_aside = job.set_aside().select("basket_id", "reason")
+    assert_matches_sql(set_aside, awkward_tables, streams_sql.BASKETS_SET_ASIDE)
 
 
 def test_sliding_itemsets_replace_only_the_windows_that_change(spark, awkward_tables, baskets):
@@ -131,12 +128,8 @@ def test_category_discovery_never_changes_a_code(spark, awkward_tables, requests
     for index in range(len(census.COLUMNS)):
         codes = sorted(code for at, code, _ in final if at == index)
         assert codes == list(range(len(codes)))
-    statement = f"""
-        WITH {shared_sql.cells(shared_sql.REQUESTS)}
-        SELECT column_index, cell AS category, count(*) AS requests,
-               min(received_at)::DATE AS first_day
-        FROM cells JOIN records USING (id) WHERE is_category GROUP BY ALL"""
-    assert_matches_sql(job.entries().drop("column_name", "code"), awkward_tables, statement)
+    entries = job.entries().drop("column_name", "code")
+    assert_matches_sql(entries, awkward_tables, streams_sql.DISCOVERED_CATEGORIES)
 
 
 def test_predictions(spark, awkward_tables, requests, model):

@@ -17,7 +17,8 @@ from basketwood.operators.trees.structure import describe_nodes, summarize_trees
 from basketwood.operators.trees.training import TreeSettings, fit_tree
 from basketwood.operators.trees.tree import NODE_SCHEMA, InvalidModel, Node, Tree
 from basketwood.operators.trees.wording import WordedTrees
-from basketwood.plans import scoring, shared_sql
+from basketwood.plans import scoring, scoring_sql
+from basketwood.plans.inputs import saved_models
 from basketwood.sources.tables import local_table, read_table
 from tests.support import assert_same_rows, column, physical_plan, run_sql
 
@@ -159,7 +160,7 @@ def test_links_that_are_not_a_tree_are_refused(spark, nodes):
 
 
 def test_scoring_reads_only_the_tested_columns_and_moves_no_rows(spark, small_tables):
-    model = scoring.saved_models(spark, small_tables).model("income_old")
+    model = saved_models(spark, small_tables).model("income_old")
     plan = physical_plan(model.score(read_table(spark, small_tables, "census_records")))
     assert "Exchange" not in plan and "Python" not in plan
     for position, name in enumerate(model.encoder.features):
@@ -167,12 +168,8 @@ def test_scoring_reads_only_the_tested_columns_and_moves_no_rows(spark, small_ta
 
 
 def test_pruning_agrees_with_a_recursive_version(spark, awkward_tables):
-    statement = f"""
-        WITH RECURSIVE {shared_sql.scored(shared_sql.LABELLED_RECORDS, "income_deep")}
-        SELECT node, left_node, right_node, predicted, list(income) FILTER (id IS NOT NULL)
-        FROM nodes LEFT JOIN (passed JOIN records USING (id)) USING (model_name, node)
-        WHERE model_name = 'income_deep' GROUP BY ALL"""
-    nodes = {row[0]: row[1:] for row in run_sql(awkward_tables, statement).fetchall()}
+    passing = run_sql(awkward_tables, scoring_sql.INCOMES_PER_NODE).fetchall()
+    nodes = {row[0]: row[1:] for row in passing}
 
     def prune(number):
         left, right, predicted, incomes = nodes[number]
