@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwood.functions.columns import constant
 from basketwood.operators.patterns.counting import copies_of, count_itemsets, merge_copies
 from basketwood.operators.patterns.mining import Threshold, frequent_itemsets, mine_distinct
 from basketwood.storage.scratch import materialize
@@ -23,9 +24,14 @@ MARGIN = 0.8
 # No load is mined below this count, at which chance alone would make long baskets frequent.
 _MIN_LOAD_COUNT = 10
 
+# A basket with more items than this has too many subsets to list them on suspicion.
+_LONG_BASKET = 16
+
 # The load number of everything that the table already covers.
 _EARLIER = -1
 
+_PerLoad = Mapping[int, int]
+
 
 class _State(NamedTuple):
     baskets: int = 0
@@ -77,15 +83,15 @@ class IncrementalItemsets:
             return
         before = _State(**self._table.notes)
         stored = self._table.read()
-        found = mine_distinct(pending, self._per_load, by=["load"])
+        found, unmined = self._propose(pending, sizes)
         newcomers = materialize(found.join(stored, "items", "left_anti"))
         strongest = dict(newcomers.groupBy("load").max("freq").collect())
 
-        states, breached = self._advance(before, sizes, strongest)
+        states, breached = self._advance(before, sizes, unmined, strongest)
         wanted = stored.select("items")
         if breached or not before.baskets:
             # The newcomers join the table, so they no longer count towards the ceiling.
-            states, breached = self._advance(before, sizes, {})
+            states, breached = self._advance(before, sizes, unmined, {})
             admitted = newcomers.select("items")
             for load in breached:
                 admitted = admitted.union(self._mine_through(load, pending, history))
@@ -100,8 +106,21 @@ class IncrementalItemsets:
             self._commit(load, counts, before, after)
             before = after
 
+    def _propose(self, pending: DataFrame, sizes: _PerLoad) -> tuple[DataFrame, _PerLoad]:
+        """Mine each load alone. Also return how many of its baskets were left out of that.
+
+        A long basket that one load repeats would make all its subsets frequent there, even if it
+        is rare overall. Such baskets are mined as if empty, and raise the ceiling instead.
+        """
+        min_counts = {load: self._per_load.of(size) for load, size in sizes.items()}
+        min_count = constant(min_counts, "map<string, bigint>")[F.col("load").cast("string")]
+        is_bulk = (F.size("items") > _LONG_BASKET) & (F.col("copies") * 2 >= min_count)
+        unmined = dict(pending.filter(is_bulk).groupBy("load").sum("copies").collect())
+        ordinary = pending.withColumn("items", F.when(is_bulk, F.array()).otherwise(F.col("items")))
+        return mine_distinct(ordinary, self._per_load, by=["load"]), unmined
+
     def _advance(
-        self, state: _State, sizes: Mapping[int, int], strongest: Mapping[int, int]
+        self, state: _State, sizes: _PerLoad, unmined: _PerLoad, strongest: _PerLoad
     ) -> tuple[dict[int, _State], list[int]]:
         """Return the state after each load, and the loads whose ceiling reaches the threshold.
 
@@ -112,7 +131,8 @@ class IncrementalItemsets:
         states, breached = {}, []
         for load, size in sizes.items():
             baskets = state.baskets + size
-            ceiling = state.ceiling + strongest.get(load, min(size, self._per_load.of(size) - 1))
+            outside = strongest.get(load, self._per_load.of(size) - 1) + unmined.get(load, 0)
+            ceiling = state.ceiling + min(size, outside)
             if ceiling >= self._threshold.of(baskets):
                 breached.append(load)
                 ceiling = self._watched.of(baskets) - 1

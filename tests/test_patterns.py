@@ -196,6 +196,15 @@ def test_incremental_itemsets_stay_exact_and_read_history_only_when_needed(spark
         assert counts_of(table.itemsets()) == enumerate_itemsets(seen, threshold.of(len(seen)))
 
 
+def test_a_long_basket_repeated_in_one_load_counts_without_being_enumerated(spark, tmp_path):
+    table = IncrementalItemsets(spark, str(tmp_path), Threshold(0.2))
+    pair = LONG_BASKET[:2]
+    first = baskets_of(spark, [["a"]] * 850 + [pair] * 150)
+    table.merge(first.withColumn("load", F.lit(0)), baskets_of(spark, []))
+    table.merge(baskets_of(spark, [LONG_BASKET] * 100).withColumn("load", F.lit(1)), first)
+    assert counts_of(table.itemsets()) == {("a",): 850} | enumerate_itemsets([pair] * 250)
+
+
 def test_incremental_loads_apply_once_and_log_their_changes(spark, tmp_path):
     rows = [(0, ["a"])] * 3 + [(1, ["a", "b"])] * 2 + [(1, LONG_BASKET)] + [(5, ["b"])] * 9
     loads = local_table(spark, rows, "load int, items array<string>")
