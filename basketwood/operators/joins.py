@@ -50,7 +50,9 @@ def salted_join(
     repeated once per salt. A row takes its salt from its input partition and not from a random
     number, so a task that is run again sends every row to the same place.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    # Equal values of different types hash differently, so both sides hash as the rows' types.
+    alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    key_hash = F.xxhash64(*alike).alias("_key_hash")
     salts_by_key = _salts_of_common_keys(rows.select(key_hash))
 
     def with_salts(side: DataFrame) -> DataFrame:

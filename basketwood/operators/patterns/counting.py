@@ -55,7 +55,7 @@ def keep_items(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
 
 
 def rarest_items(itemsets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each distinct ``items`` its rarest ``item`` and that item's ``freq`` in ``counts``.
+    """Give each distinct ``items`` its rarest ``item``, according to ``counts``.
 
     A basket can hold an itemset only if it holds this item, so joining on it finds every match
     while pairing the itemset with as few baskets as any single item can.
@@ -66,7 +66,7 @@ def rarest_items(itemsets: DataFrame, counts: DataFrame) -> DataFrame:
         lookup_join(members, counts, ["item"], "left")
         .groupBy("items")
         .agg(F.min(rarity).alias("rarest"))
-        .select("items", "rarest.item", "rarest.freq")
+        .select("items", "rarest.item")
     )
 
 
@@ -119,7 +119,7 @@ def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str])
     sizes = materialize(
         held.groupBy("item").agg(F.count("*").alias("freq"), F.sum(F.size("items")).alias("size"))
     )
-    anchored = materialize(rarest_items(wanted, sizes.drop("size")).drop("freq"))
+    anchored = materialize(rarest_items(wanted, sizes.drop("size")))
     cells = (
         anchored.groupBy("item")
         .agg(F.ceil(F.sum(F.size("items")) / cell_items).alias("slices"))

@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from basketwood.concurrency import concurrently
 from basketwood.functions.columns import constant
+from basketwood.functions.vectors import as_array
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder, OnUnknown
 from basketwood.operators.trees.routing import apply_named_trees, apply_tree
@@ -48,10 +50,12 @@ class TreeModel:
         """Return the ``keep`` columns of raw rows with ``leaf``, ``predicted`` and ``probability``.
 
         Only the columns that the tree tests are read and encoded. A model without feature columns
-        expects the rows to have ``features`` already.
+        expects the rows to have ``features`` already, as arrays, vectors or maps.
         """
         if self.encoder is None or not self.encoder.features:
-            return self.score_examples(rows.select(*keep, "features"))
+            is_map = isinstance(rows.schema["features"].dataType, MapType)
+            features = F.col("features") if is_map else as_array(rows, "features")
+            return self.score_examples(rows.select(*keep, features.alias("features")))
         used = self.tree.used_features
         return self.score_examples(
             self.encoder.encode(rows, *keep, only=used, on_unknown=on_unknown)

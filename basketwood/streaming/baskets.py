@@ -19,6 +19,9 @@ from basketwood.sources.tables import SCHEMAS
 from basketwood.storage.versioned import KeyedTable, VersionedTable, monthly
 from basketwood.streaming.ledger import Ledger
 
+# A threshold is a product of doubles, which can land just above a whole number of baskets.
+_JUST_UNDER_ONE = 1 - 1e-9
+
 
 def _basket_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, f"{folder}/baskets", SCHEMAS["basket_lines"], key="basket_id")
@@ -130,7 +133,7 @@ class SlidingItemsets:
         lines = self._ledger.rows().filter((sold_at >= starts[0]) & (sold_at < end))
         # An item that has the support in a window has it in one of its weeks. Without the other
         # items a week has few distinct baskets, and only those are copied into its windows.
-        support = Threshold(self._threshold.support)
+        support = Threshold(self._threshold.support * _JUST_UNDER_ONE)
         common = drop_rare_items(parse_baskets(lines, _week()), support, ["week"])
         weekly = merge_copies(common, ["week"])
         windowed = weekly.select(self._window_start(), "items", "copies")

@@ -125,12 +125,14 @@ def test_training_and_scoring_are_separate_jobs(spark, run_job, tmp_path):
     assert predicted == [(row[0], row[-1]) for row in rows]
 
 
-def test_loaded_vectors_can_be_trained_on(run_job, tmp_path):
+def test_loaded_vectors_can_be_trained_on_and_scored(run_job, tmp_path):
     source = write_lines(tmp_path / "a.csv", [f"{at % 3},{at % 3 * 5}" for at in range(60)])
     examples = run_job("load-numeric", source, "--feature-count", "1").path("examples")
     columns = ["--key", "line_id", "--label", "label", "--vector", "features", "--width", "1"]
     run = run_job("train-vectors", examples, *columns)
     assert (run.report["classes"], run.report["test_error"]) == (3, 0.0)
+    scored = run_job("score-table", examples, "--model", run.path("model"), "--key", "line_id")
+    assert set(column(scored.read("scored").select("predicted"))) == {"0.0", "5.0", "10.0"}
 
 
 def test_monthly_loads_resume_across_the_end_of_a_year(spark, tmp_path):

@@ -35,6 +35,12 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_if_large, how):
     assert_same_rows(joined.collect(), skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_matches_keys_of_different_widths(skewed, lookup, as_if_large):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    joined = lookup_join(skewed, narrow, ["key"])
+    assert_same_rows(joined.collect(), skewed.join(narrow, "key").collect())
+
+
 def test_sliced_running_totals_equal_a_window(skewed, as_if_large):
     rows, group = skewed.dropna(), Window.partitionBy("key")
     totals = running_totals(rows, ["key"], ["id"], {"sum": F.col("id")})

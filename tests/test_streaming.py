@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from basketwood import census, cli
 from basketwood.functions.items import itemset_text
+from basketwood.operators.patterns.mining import Threshold
 from basketwood.plans import streams_sql
 from basketwood.plans.inputs import LIVE_MODEL, saved_models
 from basketwood.sources.tables import SCHEMAS, local_table, table_path
@@ -105,6 +106,15 @@ def test_sliding_itemsets_replace_only_the_windows_that_change(spark, awkward_ta
     assert starts == {date(2025, 1, 13), date(2025, 1, 20), date(2025, 1, 27), date(2025, 2, 3)}
 
 
+def test_an_item_exactly_at_the_support_in_every_week_is_kept(spark, tmp_path):
+    # In doubles, 7% of 100 and of 400 lie just above 7 and 28, while 7% of 500 is exactly 35.
+    times = [datetime(2025, 3, 3)] * 100 + [datetime(2025, 3, 24)] * 400
+    rows = [(at, 1, time, time, "a" if at % 100 < 7 else "") for at, time in enumerate(times)]
+    job = SlidingItemsets(spark, str(tmp_path), Threshold(0.07))
+    job.process(local_table(spark, rows, SCHEMAS["basket_lines"]), 0)
+    assert job.itemsets().collect() == [(date(2025, 3, 3), ["a"], 35, 500)]
+
+
 def test_csv_ingest(spark, awkward_tables, tmp_path):
     feed = Feed(spark, awkward_tables, "census_lines", tmp_path)
     job = feed.run_unkindly(lambda folder: CsvIngest(spark, folder), "quarantine", redeliver=False)
