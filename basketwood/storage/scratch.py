@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from basketwood.storage.files import unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
 
 
@@ -45,3 +49,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and return them with their lineage cut."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Do what ``materialize`` does, but as Parquet, which suits rows as large as the input.
+
+    Later passes read only the columns they need and Spark knows the table's size. The shuffle
+    files behind the rows are released as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session says otherwise."""
+    if spark.conf.get(_FREE_SHUFFLES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES_SETTING)
