@@ -18,6 +18,11 @@ _BLOCK_CELLS = 1 << 20
 # Cosines this close count as tied, so that rounding can't decide who is a neighbour.
 _TOLERANCE = 1e-9
 
+# A vote weighs this power of its cosine, so that a few close neighbours outvote many far ones.
+_SHARPNESS = 4
+
+_REPETITION = np.uint64(0)
+
 
 class QualityModel(NamedTuple):
     """Labelled documents as unit vectors, and what it takes to place a text among them."""
@@ -32,7 +37,7 @@ class QualityModel(NamedTuple):
         return _unit(np.sqrt(_term_counts(texts, self.terms)) @ self.projection)
 
     def score(self, documents: DataFrame, neighbours: int = 25) -> DataFrame:
-        """Add ``score``: the mean label of the nearest labelled documents, weighted by cosine.
+        """Add ``score``: the mean label of the nearest labelled documents, weighted by likeness.
 
         Every whole text is compared with every labelled vector, and all that tie for the last
         place vote. A text with no positive cosine, such as a null or empty one, gets the mean of
@@ -58,7 +63,7 @@ class QualityModel(NamedTuple):
             cosines = embedded[start : start + step] @ self.vectors.T
             least = np.partition(cosines, last_place, axis=1)[:, last_place] - _TOLERANCE
             rows, voters = np.nonzero(cosines > np.maximum(least, _TOLERANCE)[:, None])
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters] ** _SHARPNESS
             total = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
             np.divide(in_favour, total, out=scores[start : start + step], where=total > 0)
@@ -112,8 +117,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return hashes of terms, then the text and the index of the hash for each occurrence.
 
     Each word gives three terms: itself in lower case, its shape, and the step to that shape from
-    the word before, which also tells whether the word was repeated. A shape is a word's case and
-    the punctuation that ends it.
+    the word before. A shape is a word's case and the punctuation that ends it. A word that repeats
+    the one before gives just one term, which is the same for all words.
     """
     words = split_words(texts)
     entries, owners = words.vocabulary, words.owners()
@@ -127,14 +132,15 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     later = np.flatnonzero(~run_starts(owners))
     is_repeat = words.codes[later] == words.codes[later - 1]
-    steps = pa.array(mix(shapes)[shape_of[later - 1]] + shapes[shape_of[later]] + is_repeat)
-    steps = steps.dictionary_encode()
+    steps = mix(shapes)[shape_of[later - 1]] + shapes[shape_of[later]]
+    steps = pa.array(np.where(is_repeat, _REPETITION, steps)).dictionary_encode()
+    fresh = np.delete(np.arange(len(owners)), later[is_repeat])
     hashes = string_hashes(pc.utf8_lower(entries)), shapes, steps.dictionary.to_numpy()
     step_of = steps.indices.to_numpy() + len(entries) + len(shapes)
     return (
         np.concatenate(hashes).view(np.int64),
-        np.concatenate([owners, owners, owners[later]]),
-        np.concatenate([words.codes, shape_of + len(entries), step_of]),
+        np.concatenate([owners[fresh], owners[fresh], owners[later]]),
+        np.concatenate([words.codes[fresh], shape_of[fresh] + len(entries), step_of]),
     )
 
 

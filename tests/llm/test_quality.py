@@ -35,7 +35,7 @@ def test_blocked_votes_equal_a_plain_search(spark, medium_tables, given_texts, m
     for doc_id, text in given_texts.items():
         cosines = model.vectors @ model.embed(pa.array([text]))[0]
         voters = cosines > sorted(cosines)[-7] - 1e-9
-        expected = np.average(model.labels[voters], weights=cosines[voters])
+        expected = np.average(model.labels[voters], weights=cosines[voters] ** 4)
         assert scores[doc_id] == pytest.approx(expected, abs=1e-8)
 
 
