@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from basketwood.functions.columns import named
 from basketwood.functions.vectors import with_dense_vectors
 from basketwood.operators.encoding.cells import categorical_cells, count_categories
-from basketwood.operators.encoding.dictionary import ENTRY_COLUMNS, new_entries
+from basketwood.operators.encoding.dictionary import ENTRY_COLUMNS, ENTRY_SCHEMA, new_entries
 from basketwood.operators.encoding.encoder import Encoder
 from basketwood.sources.delimited import CsvLayout, parse_csv
-from basketwood.sources.lines import accepted, read_lines, rejected
-from basketwood.sources.tables import SCHEMAS, local_table, read_parquet
+from basketwood.sources.lines import accepted, read_lines, read_unnumbered_lines, rejected
+from basketwood.sources.tables import local_table, read_parquet
 from basketwood.sources.tokens import category_tokens
 from basketwood.storage.runs import Output, Run, as_table, as_text, publish
 from basketwood.storage.scratch import materialize
@@ -28,7 +28,7 @@ def list_categories(
     ``categories``, and the table ``quarantine``.
     """
     layout = CsvLayout.of(spark, source, header, separator)
-    parsed = parse_csv(read_lines(spark, source), layout)
+    parsed = parse_csv(read_unnumbered_lines(spark, source), layout)
     cells = categorical_cells(accepted(parsed), layout.columns, [layout.label])
     with publish(spark, output) as run:
         run.write(
@@ -94,7 +94,7 @@ class StoredDictionary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, f"{SCHEMAS['saved_codes']}, added_in int")
+        self._table = VersionedTable(spark, folder, f"{ENTRY_SCHEMA}, added_in int")
 
     def entries(self) -> DataFrame:
         """Return the entries of all finished merges."""

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from basketwood import census
 from basketwood.operators.patterns.mining import Threshold
-from basketwood.operators.trees.model import ModelStore
-from basketwood.operators.trees.training import TreeSettings
+from basketwood.operators.trees.model import ModelStore, open_model
+from basketwood.operators.trees.settings import TreeSettings
 from basketwood.sources.tables import SCHEMAS
 from basketwood.streaming.baskets import CurrentRules, DailyItemCounts, SlidingItemsets
 from basketwood.streaming.records import CategoryDiscovery, CsvIngest
@@ -93,10 +93,12 @@ def stream_predictions(
     model_name: str,
     keep: Literal["each", "latest", "daily-error"] = "each",
     interval: str | None = None,
-) -> None:
+) -> Predictions | LatestPredictions | DailyErrors:
     """Score arriving requests, keeping each prediction, each person's latest or the daily error."""
-    model = ModelStore.open(spark, models, census.COLUMNS).model(model_name)
-    _run(spark, source, "scoring_requests", _SCORING_JOBS[keep](spark, output, model), interval)
+    model = open_model(spark, models, model_name, census.COLUMNS)
+    job = _SCORING_JOBS[keep](spark, output, model)
+    _run(spark, source, "scoring_requests", job, interval)
+    return job
 
 
 def stream_retraining(

@@ -11,19 +11,17 @@ from basketwood.concurrency import concurrently
 from basketwood.functions.columns import named
 from basketwood.functions.numbers import is_finite
 from basketwood.functions.vectors import as_array
-from basketwood.operators.encoding.cells import categorical_cells, count_categories
 from basketwood.operators.encoding.dictionary import Dictionary
 from basketwood.operators.encoding.encoder import Encoder
-from basketwood.operators.encoding.profile import categorical_columns
 from basketwood.operators.splits import TEST, TRAIN, Split
 from basketwood.operators.trees.evaluation import holdout_error, holdout_squared_error
-from basketwood.operators.trees.model import TreeModel, save_in_run
+from basketwood.operators.trees.model import TreeModel, load_published, save_in_run
+from basketwood.operators.trees.settings import TreeSettings
 from basketwood.operators.trees.structure import node_figures
-from basketwood.operators.trees.training import TreeSettings, fit_sparse_tree, fit_tree
+from basketwood.operators.trees.training import fit_sparse_tree, fit_tree
 from basketwood.operators.trees.tree import ROOT, Tree
 from basketwood.operators.trees.tuning import cross_validate_depths
 from basketwood.operators.trees.wording import WordedTrees
-from basketwood.sources.delimited import CsvLayout, parse_csv
 from basketwood.sources.lines import (
     accepted,
     parse_once,
@@ -34,7 +32,6 @@ from basketwood.sources.lines import (
 from basketwood.sources.numeric import parse_numeric
 from basketwood.sources.sparse import parse_sparse, sparse_features, vector_width
 from basketwood.sources.tables import read_parquet
-from basketwood.sources.tokens import category_tokens, scored_line
 from basketwood.storage.runs import Output, Run, as_table, as_text, publish
 from basketwood.storage.scratch import materialize
 
@@ -106,56 +103,6 @@ def choose_depth(
     return run
 
 
-def train_csv(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    header: str | None = None,
-    separator: str = ",",
-    settings: TreeSettings = TreeSettings(),
-    split: Split = Split(),
-) -> Run:
-    """Learn, score and explain a tree from mixed-type CSV whose last column is the class.
-
-    A feature with two or more distinct cells that aren't numbers is categorical. Dictionaries,
-    classes and bins are derived before the split, so they cover the test rows too.
-
-    Writes the tables ``scored``, ``rules`` and ``quarantine``, the ``model``, and as text the
-    category ``occurrences``, the distinct ``categories``, the test rows' ``predictions`` and the
-    worded ``tree``.
-    """
-    layout = CsvLayout.of(spark, source, header, separator)
-    parsed = parse_csv(read_lines(spark, source), layout)
-    columns, label = layout.columns, layout.label
-    records = materialize(accepted(parsed).filter(named(label).isNotNull()))
-    categories = materialize(count_categories(records, columns, [label]))
-    text_columns = {label, *categorical_columns(categories)}
-    encoder = Encoder.by_column(records, columns, label, text_columns, NULL_CATEGORY)
-    widest = max(map(encoder.dictionary.size, text_columns))
-    bins = max(settings.max_bins, min(widest, settings.max_categories))
-    settings = replace(settings, max_bins=bins)
-
-    with publish(spark, output) as run:
-        describe_input = partial(
-            run.write,
-            occurrences=as_text(category_tokens(categorical_cells(records, columns, [label]))),
-            categories=as_text(category_tokens(categories)),
-            quarantine=as_table(rejected(parsed)),
-        )
-        train = partial(train_into, run, records, "line_id", encoder, settings, split)
-        _, model = concurrently(spark, [describe_input, train])
-        tests = run.read("scored").filter(F.col("side") == TEST)
-        worded = WordedTrees.of_model(spark, model)
-        listing = worded.listing().coalesce(1).sortWithinPartitions("line_no")
-        run.write(
-            predictions=as_text(tests.select(scored_line(include_actual=True).alias("line"))),
-            tree=as_text(listing.select("line")),
-            rules=as_table(worded.leaf_rules()),
-        )
-        run.report["max_bins"] = bins
-    return run
-
-
 def train_table(
     spark: SparkSession,
     source: str,
@@ -175,7 +122,7 @@ def train_table(
     """
     rows, encoder = _labelled(spark, source, key, label, text_features, regression, NULL_CATEGORY)
     with publish(spark, output) as run:
-        train_into(run, rows, key, encoder, settings, split)
+        record_model(run, *fit_and_score(rows, key, encoder, settings, split))
     return run
 
 
@@ -215,7 +162,7 @@ def train_vectors(
     scored = model.score_examples(examples.drop("label"))
     predicted = F.col("predicted").cast(examples.schema["actual"].dataType)
     with publish(spark, output) as run:
-        _record(run, model, scored.withColumn("predicted", predicted))
+        record_model(run, model, scored.withColumn("predicted", predicted))
     return run
 
 
@@ -254,21 +201,37 @@ def fit_table(
     return TreeModel.fit(materialize(encoder.encode(rows, with_label=True)), encoder, settings)
 
 
-def train_into(
-    run: Run, rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
-) -> TreeModel:
-    """Encode and split labelled rows, learn from the training side and add the outcome to a run.
+def explain_model(spark: SparkSession, source: str, output: str) -> Run:
+    """Put into words the tree that any training job saved in its output folder ``source``.
 
-    The run gets the ``model``, the table ``scored`` with both sides, and the hold-out error.
+    Writes the tables ``rules`` and ``listing``, and the listing as the text ``tree``.
     """
+    model = load_published(spark, source)
+    with publish(spark, output) as run:
+        write_explanation(run, model)
+        run.report |= {"depth": model.tree.depth, "nodes": len(model.tree.nodes)}
+    return run
+
+
+def write_explanation(run: Run, model: TreeModel) -> None:
+    """Add the outputs of ``explain_model`` to a run."""
+    worded = WordedTrees.of_model(run.spark, model)
+    run.write(rules=as_table(worded.leaf_rules()), listing=as_table(worded.listing()))
+    lines = run.read("listing").coalesce(1).sortWithinPartitions("line_no")
+    run.write(tree=as_text(lines.select("line")))
+
+
+def fit_and_score(
+    rows: DataFrame, key: str, encoder: Encoder, settings: TreeSettings, split: Split
+) -> tuple[TreeModel, DataFrame]:
+    """Encode and split labelled rows, learn from the training side and score both sides."""
     actual = named(encoder.label).cast("string").alias("actual")
     examples = encoder.encode(rows, named(key), actual, split.by_key(named(key)), with_label=True)
     examples = materialize(examples).filter(F.isnotnull("label"))
     model = TreeModel.fit(examples.filter(F.col("side") == TRAIN), encoder, settings)
     if model.tree.is_regression:
         examples = examples.withColumn("actual", F.col("label"))
-    _record(run, model, model.score_examples(examples.drop("label")))
-    return model
+    return model, model.score_examples(examples.drop("label"))
 
 
 def _two_class_numeric(spark: SparkSession, source: str, feature_count: int) -> DataFrame:
@@ -302,7 +265,7 @@ def _train_on_numbers(
     model = TreeModel(fit(sided.filter(F.col("side") == TRAIN)))
     nodes = model.tree.table(run.spark).coalesce(1)
     links = ("node", "left_node", "right_node", "threshold")
-    _record(
+    record_model(
         run,
         model,
         model.score_examples(sided.withColumn("actual", F.col("label").cast("int")).drop("label")),
@@ -311,7 +274,7 @@ def _train_on_numbers(
     )
 
 
-def _record(run: Run, model: TreeModel, scored: DataFrame, **others: Output) -> None:
+def record_model(run: Run, model: TreeModel, scored: DataFrame, **others: Output) -> None:
     """Write a model, its scored rows and any other outputs, and report its hold-out error."""
     write = partial(run.write, scored=as_table(scored), **others)
     concurrently(run.spark, [write, partial(save_in_run, run, model)])

@@ -28,8 +28,8 @@ SHARD_ITEMS = Limit("spark.basketwood.shardItems", 2_000_000)
 # The most categories of a column to look up in an expression. Larger columns are joined.
 INLINE_CATEGORIES = Limit("spark.basketwood.inlineCategories", 128)
 
-# The most tree nodes to load for scoring, over all the models that one job uses.
-MODEL_NODES = Limit("spark.basketwood.modelNodes", 200_000)
+# The most frequent items to prune baskets by in an expression. More of them are joined.
+INLINE_ITEMS = Limit("spark.basketwood.inlineItems", 2_000)
 
-# The most text to put into one result cell, such as a column's whole vocabulary.
-CELL_BYTES = Limit("spark.basketwood.cellBytes", 256 << 20)
+# The most tree nodes to score with in an expression. Larger models and stores are joined.
+INLINE_NODES = Limit("spark.basketwood.inlineNodes", 100_000)

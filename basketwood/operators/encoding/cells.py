@@ -53,6 +53,12 @@ def count_categories(
     )
 
 
+def count_cells(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Give each column's distinct values of ``cell``, null included, with their ``occurrences``."""
+    cells = all_cells(rows, columns, *by).groupBy(*by, "column_index", "cell")
+    return cells.agg(F.count("*").alias("occurrences"))
+
+
 def blank_markers(rows: DataFrame, columns: Sequence[str], markers: Collection[str]) -> DataFrame:
     """Replace the cells that only mark a missing value by null."""
     return rows.withColumns(

@@ -18,12 +18,16 @@ from basketwood.operators.totals import running_totals
 from basketwood.storage.scratch import materialize
 
 ENTRY_COLUMNS = ("column_index", "column_name", "category", "code")
+ENTRY_SCHEMA = "column_index int, column_name string, category string, code bigint"
 
 
-def number_categories(categories: DataFrame) -> DataFrame:
-    """Add a ``code`` that numbers each column's distinct categories in code point order."""
-    ranked = running_totals(categories, ["column_index"], ["category"], {"rank": F.lit(1)})
-    return ranked.select(*categories.columns, (F.col("rank") - 1).cast("int").alias("code"))
+def number_categories(categories: DataFrame, widest: int | None = None) -> DataFrame:
+    """Add a ``code`` that numbers each column's distinct categories in code point order.
+
+    ``widest`` is a bound on the categories per column. Giving it can save a pass to count them.
+    """
+    ranked = running_totals(categories, ["column_index"], ["category"], {"rank": F.lit(1)}, widest)
+    return ranked.select(*categories.columns, (F.col("rank") - 1).alias("code"))
 
 
 def new_entries(dictionary: DataFrame, categories: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def new_entries(dictionary: DataFrame, categories: DataFrame) -> DataFrame:
     taken = F.broadcast(dictionary.groupBy("column_index").agg(F.count("*").alias("taken")))
     code = F.col("code") + F.coalesce("taken", F.lit(0))
     numbered = number_categories(unseen).join(taken, "column_index", "left")
-    return numbered.select(*categories.columns, code.cast("int").alias("code"))
+    return numbered.select(*categories.columns, code.alias("code"))
 
 
 def unseen_categories(

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwood import limits
 from basketwood.functions.numbers import as_number, is_number
 from basketwood.operators.encoding.cells import all_cells, column_name, is_category
+from basketwood.operators.totals import running_totals
 from basketwood.sources.tables import local_table
-from basketwood.storage.scratch import materialize
 
 # A lone category, such as a missing marker, leaves a column continuous.
 MIN_CATEGORIES = 2
@@ -66,12 +65,6 @@ def tree_parameters(profile: DataFrame, by: Sequence[str] = (), min_bins: int =
     )
 
 
-def categorical_columns(categories: DataFrame) -> list[str]:
-    """Name the columns that have enough distinct categories to count as categorical."""
-    sizes = categories.groupBy("column_name").count().filter(F.col("count") >= MIN_CATEGORIES)
-    return sorted(row.column_name for row in sizes.collect())
-
-
 def columns_with_text(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """Name the columns that have a cell other than a number or null."""
     cells = all_cells(rows, columns).filter(is_category(columns, ()))
@@ -81,19 +74,18 @@ def columns_with_text(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 def vocabularies(categories: DataFrame, separator: str = "|") -> DataFrame:
     """Join each column's categories, in code point order, into one ``vocabulary`` text.
 
-    This is a view for people to read. A column whose text would exceed ``CELL_BYTES`` is refused
-    before it is gathered; a dictionary table holds any number of categories.
+    A wide column is sorted and joined in slices, side by side, and only their texts meet in one
+    task. This is a view for people to read; a dictionary table is the form that scales.
     """
-    columns = materialize(categories).groupBy("column_index", "column_name")
-    sizes = columns.agg(F.sum(F.octet_length("category") + len(separator)).alias("size"))
-    too_large = sizes.filter(F.col("size") > limits.CELL_BYTES.of(categories.sparkSession)).first()
-    if too_large:
-        raise ValueError(
-            f"the categories of {too_large.column_name} take {too_large.size} bytes, "
-            f"more than {limits.CELL_BYTES.key} allows in one cell"
-        )
-    listed = F.array_join(F.sort_array(F.collect_list("category")), separator)
-    return columns.agg(F.count("*").alias("categories"), listed.alias("vocabulary"))
+    column = ("column_index", "column_name")
+    sliced = running_totals(categories, ["column_index"], ["category"], {"rank": F.lit(1)})
+    text = F.array_join(F.sort_array(F.collect_list("category")), separator).alias("text")
+    pieces = sliced.groupBy(*column, "slice").agg(F.count("*").alias("categories"), text)
+    in_order = F.sort_array(F.collect_list(F.struct("slice", "text")))["text"]
+    return pieces.groupBy(*column).agg(
+        F.sum("categories").alias("categories"),
+        F.array_join(in_order, separator).alias("vocabulary"),
+    )
 
 
 def estimate_cardinality(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwood import limits
@@ -13,6 +13,7 @@ MAX_SALTED_KEYS = 100_000
 
 _PROBES_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 48
+_LOCAL_ROWS = 10_000
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -22,9 +23,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     needs no shuffle and costs no more for a huge table than for one at the bound.
     """
     allowed = limits.BROADCAST_BYTES.of(stored.sparkSession)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     leading = stored.coalesce(1).limit(allowed // _ROW_OVERHEAD_BYTES + 1)
-    return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
+    return (leading.agg(F.sum(_row_bytes())).first()[0] or 0) <= allowed
 
 
 def lookup_join(
@@ -35,10 +35,35 @@ def lookup_join(
     The table is measured first. If it is small it is broadcast and the rows never move;
     otherwise the two are joined by ``salted_join``.
     """
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return Lookup(table).join(rows, keys, how)
+
+
+class Lookup:
+    """A table that is stored and measured once, for any number of joins like ``lookup_join``."""
+
+    def __init__(self, table: DataFrame):
+        is_at_hand = _is_small_and_local(table)
+        self.table = table if is_at_hand else materialize(table)
+        self.is_small = is_at_hand or fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how)
+
+
+def _is_small_and_local(table: DataFrame) -> bool:
+    """Tell, without running a job, whether a table is a few rows that its plan already holds."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LocalRelation" or plan.data().size() > _LOCAL_ROWS:
+        return False
+    sizes = table.select(_row_bytes()).collect()
+    return sum(size for (size,) in sizes) <= limits.BROADCAST_BYTES.of(table.sparkSession)
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
 
 
 def salted_join(

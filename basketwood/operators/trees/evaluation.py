@@ -41,13 +41,14 @@ def holdout_error(scored: DataFrame) -> dict[str, Any]:
 
 
 def holdout_squared_error(scored: DataFrame) -> dict[str, Any]:
-    """Report the rows on each ``side`` and the root mean squared error of the test rows."""
+    """Report the rows on each ``side`` and their root mean squared error."""
     tests = F.col("side") == TEST
-    squared = F.when(tests, F.pow(F.col("actual") - F.col("predicted"), 2))
+    squared = F.pow(F.col("actual") - F.col("predicted"), 2)
     figures = scored.agg(
         F.count_if(~tests).alias("train_rows"),
         F.count_if(tests).alias("test_rows"),
-        F.sqrt(F.avg(squared)).alias("test_rmse"),
+        F.sqrt(F.avg(F.when(~tests, squared))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(tests, squared))).alias("test_rmse"),
     )
     return figures.first().asDict()
 

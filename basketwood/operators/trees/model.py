@@ -6,19 +6,26 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
+from basketwood import limits
 from basketwood.concurrency import concurrently
+from basketwood.functions.classes import commonest_class
 from basketwood.functions.columns import constant
 from basketwood.functions.vectors import as_array
-from basketwood.operators.encoding.dictionary import Dictionary
+from basketwood.operators.encoding.dictionary import ENTRY_SCHEMA, Dictionary
 from basketwood.operators.encoding.encoder import Encoder, OnUnknown
-from basketwood.operators.trees.routing import apply_named_trees, apply_tree
-from basketwood.operators.trees.training import TreeSettings, fit_tree
+from basketwood.operators.joins import lookup_join
+from basketwood.operators.totals import running_totals
+from basketwood.operators.trees.routing import apply_named_trees, apply_stored_trees, apply_tree
+from basketwood.operators.trees.settings import TreeSettings
+from basketwood.operators.trees.structure import is_leaf, with_ancestry
+from basketwood.operators.trees.training import fit_tree
 from basketwood.operators.trees.tree import NODE_SCHEMA, InvalidModel, Tree, load_trees
-from basketwood.sources.tables import SCHEMAS, read_table
+from basketwood.sources.tables import SCHEMAS, read_table, table_path
 from basketwood.storage import files
-from basketwood.storage.runs import Run, current_run, has_run
+from basketwood.storage.runs import Output, Run, as_table, current_run, has_run
+from basketwood.storage.scratch import materialize
 
 _DESCRIPTION = "model.json"
 _RUN_FOLDER = "model"
@@ -75,7 +82,11 @@ class TreeModel:
             tables["codes"] = self.encoder.dictionary.table
         writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
         concurrently(spark, writes)
-        description = {"name": self.tree.name, "encoder": self.encoder and self.encoder.settings()}
+        description = {
+            "name": self.tree.name,
+            "task": "regression" if self.tree.is_regression else "classification",
+            "encoder": self.encoder and self.encoder.settings(),
+        }
         files.create_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
     @staticmethod
@@ -94,7 +105,7 @@ class TreeModel:
         tree = load_trees(nodes, [name])[name]
         if settings is None:
             return cls(tree)
-        codes = spark.read.schema(SCHEMAS["saved_codes"]).parquet(f"{folder}/codes")
+        codes = spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/codes")
         columns = {key: tuple(settings[key]) for key in ("features", "text_columns")}
         return cls(tree, Encoder(Dictionary(codes), **settings | columns))
 
@@ -121,40 +132,100 @@ class ModelStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "ModelStore":
-        """Open a folder's ``saved_trees`` and ``saved_codes``. The last column is the label."""
-        dictionary = Dictionary(read_table(spark, folder, "saved_codes"))
-        encoder = Encoder.from_saved(dictionary, columns)
-        return cls(read_table(spark, folder, "saved_trees"), encoder)
+        """Open the ``saved_trees`` and ``saved_codes`` of a folder of tables or of a job's output.
+
+        The last column is the label. A job that never finished has no model, and is refused.
+        """
+        if has_run(spark, folder):
+            read = current_run(spark, folder).read
+        elif files.exists(spark, table_path(folder, "saved_trees")):
+            read = partial(read_table, spark, folder)
+        else:
+            raise InvalidModel(f"{folder} holds no complete model")
+        return cls(read("saved_trees"), Encoder.from_saved(Dictionary(read("saved_codes")), columns))
+
+    def outputs(self) -> dict[str, Output]:
+        """Return the two tables that make a job's run a store, in their declared layouts."""
+        tables = {"saved_trees": self.nodes, "saved_codes": self.encoder.dictionary.table}
+        return {
+            name: as_table(rows.to(StructType.fromDDL(SCHEMAS[name])))
+            for name, rows in tables.items()
+        }
+
+    def names(self) -> DataFrame:
+        """Return each ``model_name``."""
+        return self.nodes.select("model_name").distinct()
 
     def model(self, name: str) -> TreeModel:
         """Load one model, failing if it or the names of its classes are missing."""
         (tree,) = self.trees([name])
         return TreeModel(tree, self.encoder)
 
-    def trees(self, names: Sequence[str] | None = None) -> list[Tree]:
-        """Load the named trees, or all of them."""
+    def trees(self, names: Sequence[str]) -> list[Tree]:
+        """Load the named trees."""
         trees = list(load_trees(self.nodes, names).values())
-        named_classes = self.encoder.dictionary.size(self.encoder.label)
         for tree in trees:
-            if any(leaf.predicted >= named_classes for leaf in tree.leaves):
-                raise InvalidModel(f"the dictionary lacks classes that {tree.name} predicts")
+            reached = (leaf.predicted for leaf in tree.leaves if any(leaf.class_counts))
+            self._require_class(max(reached, default=-1), tree.name)
         return trees
 
-    def score_by_name(
-        self, rows: DataFrame, trees: Sequence[Tree], *keep: Column | str
-    ) -> DataFrame:
-        """Score each row with the tree of its ``model_name``, giving nulls if there is none."""
-        examples = self.encoder.encode(rows, *keep, "model_name", only=_used_features(trees))
-        return name_classes(apply_named_trees(examples, trees).drop("features"), self.encoder)
+    def score_by_name(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
+        """Score each row with the tree of its ``model_name``, giving nulls if there is none.
 
-    def score_with_each(
-        self, rows: DataFrame, trees: Sequence[Tree], *keep: Column | str
-    ) -> DataFrame:
+        Models that no row names play no part.
+        """
+        in_use = self.nodes.join(rows.select("model_name").distinct(), "model_name", "left_semi")
+        in_use = materialize(in_use)
+        trees = self._few_trees(in_use)
+        only = None if trees is None else _used_features(trees)
+        return self._score(self.encoder.encode(rows, *keep, "model_name", only=only), in_use, trees)
+
+    def score_with_each(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
         """Encode each row once and score it with every tree, giving a row per ``model_name``."""
-        names = constant([tree.name for tree in trees], "array<string>")
-        examples = self.encoder.encode(rows, *keep, only=_used_features(trees))
-        examples = examples.withColumn("model_name", F.explode(names))
-        return name_classes(apply_named_trees(examples, trees).drop("features"), self.encoder)
+        trees = self._few_trees(self.nodes)
+        if trees is not None:
+            names = constant([tree.name for tree in trees], "array<string>")
+            examples = self.encoder.encode(rows, *keep, only=_used_features(trees))
+            return self._score(examples.withColumn("model_name", F.explode(names)), self.nodes, trees)
+        names = self.names().withColumn("all", F.lit(0))
+        numbered = running_totals(names, ["all"], ["model_name"], {"_number": F.lit(1)})
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(names.count())))
+        examples = self.encoder.encode(rows, *keep).withColumn("_number", numbers)
+        examples = lookup_join(examples, numbered.select("_number", "model_name"), ["_number"])
+        return self._score(examples.drop("_number"), self.nodes, None)
+
+    def _few_trees(self, nodes: DataFrame) -> list[Tree] | None:
+        """Load the trees of a node table, unless they are too large for an expression."""
+        most = limits.INLINE_NODES.of(nodes.sparkSession)
+        leading = nodes.select("model_name").coalesce(1).limit(most + 1)
+        size, names = leading.agg(F.count("*"), F.collect_set("model_name")).first()
+        return self.trees(sorted(names)) if size <= most else None
+
+    def _score(self, examples: DataFrame, nodes: DataFrame, trees: list[Tree] | None) -> DataFrame:
+        if trees is not None:
+            scored = apply_named_trees(examples, trees)
+        else:
+            predicted = F.when(is_leaf(), commonest_class(F.col("class_counts")))
+            highest = F.max(F.struct(predicted, "model_name"))
+            depth, (code, name) = with_ancestry(nodes).agg(F.max("depth"), highest).first()
+            self._require_class(code, name)
+            scored = apply_stored_trees(examples, nodes, depth, F.col("model_name"))
+        return name_classes(scored.drop("features"), self.encoder)
+
+    def _require_class(self, code: int, name: str) -> None:
+        if code >= self.encoder.dictionary.size(self.encoder.label):
+            raise InvalidModel(f"the dictionary lacks classes that {name} predicts")
+
+
+def open_model(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> TreeModel:
+    """Load a named tree for raw rows, from a store or from the output of any training job."""
+    own = current_run(spark, folder).path(_RUN_FOLDER) if has_run(spark, folder) else folder
+    if not TreeModel.is_saved(spark, own):
+        return ModelStore.open(spark, folder, columns).model(name)
+    model = TreeModel.load(spark, own)
+    if model.tree.name != name or model.encoder is None:
+        raise InvalidModel(f"there is no saved model named {name} that reads named columns")
+    return model
 
 
 def score_side_by_side(

@@ -2,7 +2,8 @@
 
 The splits of each level form one array literal, and a row takes one step per level by indexing
 it. So the generated code stays small enough for the JVM to optimize, whatever the number of
-nodes. Nested CASE expressions pass that size at about sixty.
+nodes. Nested CASE expressions pass that size at about sixty. Beyond ``INLINE_NODES`` the same
+walk is made by one join per level.
 
 Classification adds the ``leaf`` reached, the ``predicted`` class code and its ``probability``.
 Regression adds the ``leaf`` and the ``predicted`` mean.
@@ -14,18 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwood import limits
+from basketwood.functions.classes import commonest_class, commonest_share
 from basketwood.functions.columns import constant, named, split_generated_code, with_computed
+from basketwood.operators.joins import Lookup, lookup_join
+from basketwood.operators.trees.structure import is_leaf
 from basketwood.operators.trees.tree import ROOT, Node, Tree
+from basketwood.storage.scratch import materialize
 
 # Each of these levels gets its own step in the plan. Any deeper ones share a slower loop.
 MAX_UNROLLED_LEVELS = 24
 
+# The columns that say in which model and at which node a row stands, while it is routed by joins.
+PLACE = ("_model", "_node")
+
 _LEVELS_PER_METHOD = 7
 _SPLITS = "array<struct<feature: int, bound: double, codes: array<double>, left: int, right: int>>"
 
 
 def apply_tree(examples: DataFrame, tree: Tree) -> DataFrame:
     """Add what a tree makes of each example's ``features``."""
+    spark = examples.sparkSession
+    if len(tree.nodes) > limits.INLINE_NODES.of(spark):
+        return apply_stored_trees(examples, tree.table(spark), tree.depth, F.lit(tree.name))
     levels = _Levels([tree])
     return levels.apply(examples, F.lit(levels.roots[tree.name]))
 
@@ -36,6 +48,49 @@ def apply_named_trees(examples: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     return levels.apply(examples, constant(levels.roots, "map<string, int>")[F.col("model_name")])
 
 
+def apply_stored_trees(examples: DataFrame, nodes: DataFrame, depth: int, name: Column) -> DataFrame:
+    """Send each example down the tree of that ``name`` in a node table of any size.
+
+    ``depth`` is that of the deepest tree. Unknown names give nulls.
+    """
+    rows = examples.withColumns({"_model": name, "_node": F.lit(ROOT)})
+    splits = split_lookup(nodes)
+    for _ in range(depth):
+        rows = descend(rows, splits)
+    counts = F.col("class_counts")
+    outcome = [commonest_class(counts).alias("predicted"), commonest_share(counts).alias("probability")]
+    if "mean" in nodes.columns:
+        outcome = [F.col("mean").alias("predicted")]
+    leaves = nodes.filter(is_leaf()).select(*_place(), F.col("node").alias("leaf"), *outcome)
+    return lookup_join(rows, leaves, PLACE, "left").drop(*PLACE)
+
+
+def split_lookup(nodes: DataFrame) -> Lookup:
+    """Prepare the splits of a node table for ``descend``."""
+    split = F.struct(
+        "feature",
+        F.when(F.size("left_codes") == 0, F.col("threshold")).alias("bound"),
+        F.col("left_codes").cast("array<double>").alias("codes"),
+        F.col("left_node").alias("left"),
+        F.col("right_node").alias("right"),
+    )
+    return Lookup(nodes.filter(~is_leaf()).select(*_place(), split.alias("_split")))
+
+
+def descend(rows: DataFrame, splits: Lookup, how: str = "left") -> DataFrame:
+    """Move each row one level down from its ``PLACE``. An inner join drops the rows at leaves.
+
+    If the splits are too many to broadcast, the join salts the crowded nodes near the roots.
+    """
+    joined = splits.join(rows, PLACE, how)
+    moved = joined.withColumn("_node", _step(F.col("_split"), F.col("_node"))).drop("_split")
+    return split_generated_code(moved) if splits.is_small else materialize(moved)
+
+
+def _place() -> list[Column]:
+    return [F.col("model_name").alias("_model"), F.col("node").alias("_node")]
+
+
 class _Levels:
     """Trees laid out by level.
 

@@ -1,4 +1,4 @@
-"""Learning trees with ``pyspark.ml``, and reading them back as node tables."""
+"""Learning one tree: with ``pyspark.ml`` where its dense histograms fit, and else by grouping."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -13,59 +13,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import constant
-from basketwood.functions.vectors import sparse_vector
-from basketwood.operators.trees.tree import ROOT, Node, Tree
-from basketwood.storage.scratch import materialize
+from basketwood.operators.trees.growing import grow_trees
+from basketwood.operators.trees.settings import TreeSettings
+from basketwood.operators.trees.tree import ROOT, Node, Tree, load_trees
 
-# The learner holds every example as one bin number per feature, absent or not.
-MAX_SPARSE_FEATURES = 100_000
+# Every task of ``pyspark.ml`` holds a bin per node, feature and category. With more categories in
+# a feature, the counts are kept in a distributed table instead.
+DENSE_CATEGORIES = 255
 
-# The bin of all the values of a categorical feature that have no bin of their own.
+# The bin of the values of a categorical feature that are no codes, such as fractions.
 _OTHER_BIN = 0
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """How to grow a tree.
-
-    Attributes:
-        max_depth: The most splits between the root and a leaf.
-        max_bins: The bins per continuous feature. It rises to fit the categorical features.
-        impurity: ``gini`` or ``entropy``. Regression always lowers the squared error.
-        max_categories: How many of a feature's commonest categories get a bin each. The rest
-            share one, so a column of free text can't exhaust the learner's memory.
-        seed: Picks the sample from which the bins are cut.
-        name: The model's name in node tables.
-    """
-
-    max_depth: int = 5
-    max_bins: int = 32
-    impurity: str = "gini"
-    max_categories: int = 255
-    seed: int = 42
-    name: str = "tree"
-
-
 def fit_tree(
     examples: DataFrame,
     width: int,
     classes: int | None,
     settings: TreeSettings = TreeSettings(),
-    categorical: Mapping[int, int | None] | None = None,
+    categorical: Mapping[int, int | Sequence[int] | None] | None = None,
 ) -> Tree:
     """Learn a tree from materialized examples whose ``features`` are arrays of ``width`` values.
 
     ``classes`` is the number of class codes, or None for regression. ``categorical`` maps the
-    positions of the features that are split by sets of codes to their number of codes. Where that
-    is None or too large, the commonest codes are counted first. Any other value goes right.
+    positions of the features that are split by sets of codes to their number of codes, to the codes
+    themselves, or to None if these have to be looked for. No two codes are ever merged, however
+    many there are. Any other value goes right.
     """
-    most, categorical = settings.max_categories, categorical or {}
-    codes = {at: list(range(size)) for at, size in categorical.items() if size and size <= most}
-    codes |= _common_codes(examples, [at for at in categorical if at not in codes], most)
+    categorical = categorical or {}
+    codes = {at: range(own) if isinstance(own, int) else own for at, own in categorical.items()}
+    if unknown := [at for at, own in codes.items() if own is None]:
+        codes |= leading_codes(code_cells(examples, unknown), unknown)
+    if any(len(own) > DENSE_CATEGORIES for own in codes.values()):
+        return _grow(examples, classes, settings, constant(list(codes), "array<int>"))
+    codes = {at: list(own) for at, own in codes.items()}
     values = F.col("features")
     if codes:
         values = F.array(*(_bin_of(values[at], codes.get(at)) for at in range(width)))
-    return _fit(examples, array_to_vector(values), range(width), codes, classes, settings)
+    return _fit(examples, array_to_vector(values), width, codes, classes, settings)
 
 
 def fit_sparse_tree(
@@ -73,36 +57,45 @@ def fit_sparse_tree(
 ) -> Tree:
     """Learn a tree from materialized examples whose ``features`` map rising positions to values.
 
-    The learner sees only the positions that occur, so a stray huge index costs nothing.
+    Only the entries that are present are ever counted, so the number of features costs nothing.
     """
-    keys = F.map_keys("features")
-    found = examples.select(F.explode(keys)).distinct().limit(MAX_SPARSE_FEATURES + 1).collect()
-    if len(found) > MAX_SPARSE_FEATURES:
-        raise ValueError(f"a tree can't be learned from over {MAX_SPARSE_FEATURES} features")
-    positions = sorted(position for (position,) in found) or [0]
-    if positions[-1] >= len(positions):
-        listed = constant(positions, "array<int>")
-        keys = F.transform(keys, lambda key: (F.array_position(listed, key) - 1).cast("int"))
-    vector = sparse_vector(len(positions), keys, F.map_values("features"))
-    # The learner reads its input three times, and these vectors are costly to build.
-    vectors = materialize(examples.select("label", vector.alias("features")))
-    return _fit(vectors, F.col("features"), positions, {}, classes, settings)
-
-
-def _common_codes(examples: DataFrame, positions: Sequence[int], most: int) -> dict[int, list[int]]:
-    """Return the commonest codes of each categorical feature, in the order of their bins."""
-    codes = {position: [] for position in positions}
-    if not codes:
-        return codes
-    values = F.array(*(F.col("features")[position] for position in positions))
-    cells = examples.select(F.posexplode(values).alias("at", "value"))
-    code = F.col("value").try_cast("int")
-    counts = cells.filter(code == F.col("value")).groupBy("at", code.alias("code")).count()
+    return _grow(examples, classes, settings)
+
+
+def _grow(
+    examples: DataFrame,
+    classes: int | None,
+    settings: TreeSettings,
+    categorical: Column | None = None,
+) -> Tree:
+    if examples.isEmpty():
+        return _empty_tree(classes, settings)
+    named = examples.withColumn("model_name", F.lit(settings.name))
+    nodes = grow_trees(named, classes, settings, categorical)
+    return load_trees(nodes, [settings.name])[settings.name]
+
+
+def _empty_tree(classes: int | None, settings: TreeSettings) -> Tree:
+    mean = 0.0 if classes is None else None
+    return Tree(settings.name, [Node.leaf(ROOT, [0] * (classes or 1), mean)])
+
+
+def code_cells(examples: DataFrame, positions: Sequence[int], *keep: Column | str) -> DataFrame:
+    """Give a row with the ``feature`` and ``code`` for each whole number at the positions."""
+    cells = examples.select("*", F.explode(constant(list(positions), "array<int>")).alias("feature"))
+    value = F.col("features")[F.col("feature")]
+    code = value.try_cast("long")
+    return cells.filter(code == value).select(*keep, "feature", code.alias("code"))
+
+
+def leading_codes(cells: DataFrame, positions: Sequence[int]) -> dict[int, list[int]]:
+    """List the codes of ``code_cells``, as far as it takes to tell that there are too many."""
     # Spark applies this limit within each task before it shuffles for the window.
-    rank = F.row_number().over(Window.partitionBy("at").orderBy(F.desc("count"), "code"))
-    common = counts.withColumn("rank", rank).filter(F.col("rank") <= most)
-    for at, code in sorted(common.select("at", "code").collect()):
-        codes[positions[at]].append(code)
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy("code"))
+    ranked = cells.select("feature", "code").distinct().withColumn("rank", rank)
+    codes = {position: [] for position in positions}
+    for feature, code, _ in sorted(ranked.filter(F.col("rank") <= DENSE_CATEGORIES + 1).collect()):
+        codes[feature].append(code)
     return codes
 
 
@@ -116,25 +109,24 @@ def _bin_of(value: Column, codes: list[int] | None) -> Column:
 def _fit(
     examples: DataFrame,
     vector: Column,
-    positions: Sequence[int],
+    width: int,
     codes: Mapping[int, list[int]],
     classes: int | None,
     settings: TreeSettings,
 ) -> Tree:
-    """Learn from a ``vector`` whose elements stand for the features at ``positions``."""
+    """Learn with ``pyspark.ml`` from a ``vector`` in which categories are bin numbers."""
     bins = {position: max(2, len(listed) + 1) for position, listed in codes.items()}
     most_bins = max(bins.values(), default=2)
     rows = len(examples.select("label").take(most_bins))
     if not rows:
-        empty = Node.leaf(ROOT, [0] * (classes or 1), 0.0 if classes is None else None)
-        return Tree(settings.name, [empty])
+        return _empty_tree(classes, settings)
 
     attributes = {
         "nominal": [{"idx": position, "num_vals": count} for position, count in bins.items()],
-        "numeric": [{"idx": at} for at in range(len(positions)) if at not in bins],
+        "numeric": [{"idx": at} for at in range(width) if at not in bins],
     }
     attributes = {kind: listed for kind, listed in attributes.items() if listed}
-    described = {"ml_attr": {"attrs": attributes, "num_attrs": len(positions)}}
+    described = {"ml_attr": {"attrs": attributes, "num_attrs": width}}
     label = {} if classes is None else {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
     prepared = examples.select(
         F.col("label").cast("double").alias("label", metadata=label),
@@ -155,14 +147,13 @@ def _fit(
     else:
         learner = DecisionTreeClassifier(impurity=settings.impurity, **shared)
     root = learner.fit(prepared)._java_obj.rootNode()
-    return Tree(settings.name, _TreeReader(positions, codes, classes, repeats).read(root))
+    return Tree(settings.name, _TreeReader(codes, classes, repeats).read(root))
 
 
 @dataclass(frozen=True)
 class _TreeReader:
     """Reads a fitted model's nodes from the JVM, since the Python API doesn't expose them."""
 
-    positions: Sequence[int]
     codes: Mapping[int, list[int]]
     classes: int | None
     repeats: int
@@ -179,7 +170,7 @@ class _TreeReader:
             return [node]
 
         split, children = fitted.split(), [fitted.leftChild(), fitted.rightChild()]
-        node = node._replace(feature=self.positions[split.featureIndex()])
+        node = node._replace(feature=split.featureIndex())
         if node.feature in self.codes:
             left_bins = set(split.leftCategories())
             # Only listed codes go left, so the side with the shared bin has to be the right one.

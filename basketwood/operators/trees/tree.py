@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwood import limits
 from basketwood.sources.tables import SCHEMAS, local_table
 
 ROOT = 0
 NONE = -1
 
-NODE_SCHEMA = SCHEMAS["saved_trees"]
+# The layout of saved trees, with room for the codes of a dictionary of any size.
+NODE_SCHEMA = SCHEMAS["saved_trees"].replace("array<int>", "array<bigint>")
 
 
 class InvalidModel(ValueError):
@@ -142,20 +142,14 @@ class Tree:
         return local_table(spark, (row[:-1] for row in rows), NODE_SCHEMA)
 
 
-def load_trees(nodes: DataFrame, names: Collection[str] | None = None) -> dict[str, Tree]:
-    """Load the named models of a node table, or all of them, within ``MODEL_NODES``."""
-    most = limits.MODEL_NODES.of(nodes.sparkSession)
-    if names is not None:
-        nodes = nodes.filter(F.col("model_name").isin(list(names)))
+def load_trees(nodes: DataFrame, names: Collection[str]) -> dict[str, Tree]:
+    """Load the named models of a node table."""
     fields = [name for name in Node._fields if name in nodes.columns]
-    rows = nodes.select("model_name", *fields).limit(most + 1).collect()
-    if len(rows) > most:
-        raise InvalidModel(f"the models have more nodes than {limits.MODEL_NODES.key} allows")
-
+    rows = nodes.filter(F.col("model_name").isin(list(names))).select("model_name", *fields)
     by_model = defaultdict(list)
-    for name, *node in rows:
+    for name, *node in rows.collect():
         by_model[name].append(Node(*node))
-    missing = sorted(set(names or ()) - by_model.keys())
+    missing = sorted(set(names) - by_model.keys())
     if missing:
         raise InvalidModel(f"there is no saved model named {', '.join(missing)}")
-    return {name: Tree(name, by_model[name]) for name in names or sorted(by_model)}
+    return {name: Tree(name, by_model[name]) for name in names}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from basketwood.concurrency import concurrently
 from basketwood.functions.columns import constant
 from basketwood.operators.trees.routing import apply_named_trees
-from basketwood.operators.trees.training import TreeSettings, fit_tree
+from basketwood.operators.trees.settings import TreeSettings
+from basketwood.operators.trees.training import fit_tree
 from basketwood.operators.trees.tree import ROOT
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize

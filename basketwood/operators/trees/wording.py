@@ -13,39 +13,46 @@ from basketwood.sources.tables import local_table
 
 # A listing's first line, and its words for the two sides of a split: column, comparison, and
 # threshold or categories.
-HEADING = "Classifier of depth %d with %d nodes"
+HEADING = "%s of depth %d with %d nodes"
 LEFT_CONDITION = "(feature %s %s %s)"
 RIGHT_CONDITION = "(feature %s %s %s )"
 
 _STEP = "struct<turn: int, rule: string, condition: string>"
 
 
-def named_splits(nodes: DataFrame, encoder: Encoder) -> DataFrame:
+def named_splits(nodes: DataFrame, encoder: Encoder | None) -> DataFrame:
     """Give each split its ``column_name`` and either a ``threshold`` or its ``left_categories``.
 
-    The categories stand in the order of the node's codes.
+    The categories stand in the order of the node's codes. Without named features, the name is
+    the feature's number.
     """
-    names = constant(encoder.features, "array<string>")
+    name = F.col("feature").cast("string")
+    if _has_names(encoder):
+        name = constant(encoder.features, "array<string>")[F.col("feature")]
     splits = nodes.filter(~is_leaf()).select(
         *NODE_KEY,
         "left_node",
         "right_node",
-        names[F.col("feature")].alias("column_name"),
+        name.alias("column_name"),
         F.when(F.size("left_codes") == 0, F.col("threshold")).alias("threshold"),
         F.posexplode_outer("left_codes").alias("at", "code"),
     )
-    entries = encoder.dictionary.table.select("column_name", "code", "category")
+    if encoder is None:
+        splits = splits.withColumn("category", F.col("code").cast("string"))
+    else:
+        entries = encoder.dictionary.table.select("column_name", "code", "category")
+        splits = splits.join(entries, ["column_name", "code"], "left")
     in_order = F.sort_array(F.collect_list(F.struct("at", "category")))["category"]
-    return (
-        splits.join(entries, ["column_name", "code"], "left")
-        .groupBy(*NODE_KEY, "left_node", "right_node", "column_name")
-        .agg(
-            F.first("threshold").alias("threshold"),
-            F.when(F.count("at") > 0, in_order).alias("left_categories"),
-        )
+    return splits.groupBy(*NODE_KEY, "left_node", "right_node", "column_name").agg(
+        F.first("threshold").alias("threshold"),
+        F.when(F.count("at") > 0, in_order).alias("left_categories"),
     )
 
 
+def _has_names(encoder: Encoder | None) -> bool:
+    return encoder is not None and bool(encoder.features)
+
+
 def _comparison(left: bool) -> Column:
     by_threshold, by_category = ("<=", "in") if left else (">", "not in")
     return F.when(F.isnotnull("threshold"), by_threshold).otherwise(by_category)
@@ -62,10 +69,11 @@ def _condition(left: bool) -> Column:
     return F.format_string(form, "column_name", _comparison(left), operand)
 
 
-def _rule_step(left: bool) -> Column:
+def _rule_step(left: bool, has_names: bool) -> Column:
     """Word one side of a named split as a step of a rule, such as ``race not in (A, B)``."""
     listed = F.format_string("(%s)", F.array_join(F.sort_array("left_categories"), ", "))
-    return F.concat_ws(" ", "column_name", _comparison(left), _operand(listed))
+    subject = ["column_name"] if has_names else [F.lit("feature"), "column_name"]
+    return F.concat_ws(" ", *subject, _comparison(left), _operand(listed))
 
 
 def split_conditions(nodes: DataFrame, encoder: Encoder) -> DataFrame:
@@ -78,23 +86,27 @@ def split_conditions(nodes: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 class WordedTrees:
-    """The worded path to every node of some classifiers, from which several views are drawn."""
+    """The worded path to every node of some trees, from which several views are drawn.
 
-    def __init__(self, nodes: DataFrame, paths: DataFrame, encoder: Encoder):
+    A regression tree predicts means, and a tree without an encoder predicts class codes.
+    """
+
+    def __init__(self, nodes: DataFrame, paths: DataFrame, encoder: Encoder | None):
         def branch(child: str, left: bool) -> Column:
-            step = F.struct(F.lit(0 if left else 1), _rule_step(left), _condition(left))
+            rule = _rule_step(left, _has_names(encoder))
+            step = F.struct(F.lit(0 if left else 1), rule, _condition(left))
             return F.struct(F.col(child).alias("child"), step.cast(_STEP).alias("step"))
 
         self._splits = named_splits(nodes, encoder)
         branches = self._splits.select(
             "model_name", F.inline(F.array(branch("left_node", True), branch("right_node", False)))
         )
-        counts = F.col("class_counts")
+        counts, self._regresses = F.col("class_counts"), "mean" in nodes.columns
         figures = [
             is_leaf().alias("is_leaf"),
             total_rows(counts).alias("records"),
-            commonest_class(counts).alias("predicted"),
-            commonest_share(counts).alias("probability"),
+            (F.col("mean") if self._regresses else commonest_class(counts)).alias("predicted"),
+            F.when(F.lit(not self._regresses), commonest_share(counts)).alias("probability"),
         ]
         along = nodes.join(paths, NODE_KEY).select(
             *NODE_KEY, *figures, F.posexplode_outer("path").alias("at", "child")
@@ -105,7 +117,7 @@ class WordedTrees:
             .groupBy(along.columns[:-2])
             .agg(F.sort_array(taken)["step"].alias("steps"))
         )
-        self._nodes = name_classes(worded, encoder)
+        self._nodes = worded if encoder is None or self._regresses else name_classes(worded, encoder)
 
     @classmethod
     def of_table(cls, nodes: DataFrame, encoder: Encoder) -> "WordedTrees":
@@ -121,31 +133,38 @@ class WordedTrees:
         return cls(tree.table(spark), local_table(spark, paths, schema), model.encoder)
 
     def leaf_rules(self) -> DataFrame:
-        """State each ``leaf`` as a ``rule_text`` with its ``predicted`` class and probability."""
+        """State each ``leaf`` as a ``rule_text`` with its prediction and training ``records``."""
         return self._nodes.filter("is_leaf").select(
             "model_name",
             F.col("node").alias("leaf"),
             F.array_join("steps.rule", " and ").alias("rule_text"),
             "predicted",
             "probability",
+            "records",
         )
 
     def listing(self) -> DataFrame:
-        """List each model's size, then its ``If``, ``Else`` and ``Predict`` lines, all numbered."""
+        """List each model's size, then its ``If``, ``Else`` and ``Predict`` lines, all numbered.
+
+        Each line but the first has the training ``records`` that reach its branch or leaf.
+        """
         depth, last = F.size("steps"), F.try_element_at("steps", F.lit(-1))
         keyword = F.when(last["turn"] == 0, "If ").otherwise("Else ")
         entering = F.concat(F.repeat(F.lit("\t"), depth - 1), keyword, last["condition"])
-        predicting = F.concat(F.repeat(F.lit("\t"), depth), F.lit("Predict "), "predicted")
+        outcome = F.col("predicted").cast("string")
+        predicting = F.concat(F.repeat(F.lit("\t"), depth), F.lit("Predict "), outcome)
         both = F.array_compact(F.array(entering, F.when(F.col("is_leaf"), predicting)))
+        turns = F.col("steps.turn").alias("turns")
         lines = self._nodes.select(
-            "model_name", F.col("steps.turn").alias("turns"), F.posexplode(both).alias("at", "line")
+            "model_name", turns, "records", F.posexplode(both).alias("at", "line")
         )
         # Without turns, a heading sorts before the lines of the root.
-        heading = F.format_string(HEADING, F.max(depth), F.count("*")).alias("line")
+        kind = F.lit("Regressor" if self._regresses else "Classifier")
+        heading = F.format_string(HEADING, kind, F.max(depth), F.count("*")).alias("line")
         headings = self._nodes.groupBy("model_name").agg(heading)
         lines = lines.unionByName(headings, allowMissingColumns=True)
         line_no = F.row_number().over(Window.partitionBy("model_name").orderBy("turns", "at"))
-        return lines.select("model_name", line_no.alias("line_no"), "line")
+        return lines.select("model_name", line_no.alias("line_no"), "line", "records")
 
     def heap_nodes(self) -> DataFrame:
         """Give every node with its named split, numbered 1 at the root and 2n, 2n+1 below n."""

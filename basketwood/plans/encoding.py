@@ -66,7 +66,8 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = cells.count_categories(read_records(spark, data_dir), COLUMNS, [LABEL])
     with publish(spark, scratch_path(spark, "dictionary")) as run:
         run.write(dictionary=as_table(dictionary.number_categories(categories)))
-    return run.read("dictionary").select(*dictionary.ENTRY_COLUMNS, "occurrences")
+    entries = run.read("dictionary").select(*dictionary.ENTRY_COLUMNS, "occurrences")
+    return entries.withColumn("code", F.col("code").cast("int"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source, codes = table_path(data_dir, "scoring_requests"), table_path(data_dir, "saved_codes")
     stored = merge_dictionary(spark, source, scratch_path(spark, "dictionary"), COLUMNS, codes)
     is_new = (F.col("added_in") > 0).alias("is_new")
-    return stored.entries().select("column_index", "category", "code", is_new)
+    return stored.entries().select("column_index", "category", F.col("code").cast("int"), is_new)
 
 
 def encode_with_inner_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     store = saved_models(spark, data_dir)
     with publish(spark, scratch_path(spark, "rules")) as run:
         run.write(rules=as_table(WordedTrees.of_table(store.nodes, store.encoder).leaf_rules()))
-    return run.read("rules")
+    return run.read("rules").drop("records")
 
 
 def record_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from basketwood.sources.delimited import describe_files
 from basketwood.sources.lines import (
     accepted,
     export_lines,
-    read_lines,
+    read_unnumbered_lines,
     rejected,
     require_two_classes,
 )
@@ -80,7 +80,7 @@ def census_to_sparse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the census records as sparse files, and total them by label and index as read back."""
     source, codes = table_path(data_dir, "census_records"), table_path(data_dir, "saved_codes")
     run = loading.export_sparse(spark, source, scratch_path(spark, "sparse"), codes, census.COLUMNS)
-    examples = accepted(parse_sparse(read_lines(spark, run.path("examples"))))
+    examples = accepted(parse_sparse(read_unnumbered_lines(spark, run.path("examples"))))
     entries = examples.select(
         F.col("label").cast("int"),
         F.posexplode_outer(F.arrays_zip("positions", "values")).alias("at", "entry"),

@@ -57,7 +57,7 @@ def stream_category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a dictionary from arriving requests, starting from nothing."""
     job = CategoryDiscovery(spark, scratch_path(spark, "dictionary"))
     consume(_stream(spark, data_dir, "scoring_requests"), job)
-    return job.entries().drop("column_name")
+    return job.entries().drop("column_name").withColumn("code", F.col("code").cast("int"))
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Trees learned from sparse, numeric and mixed data."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood import census
-from basketwood.jobs import training
-from basketwood.jobs.scoring import score_table
+from basketwood.concurrency import concurrently
+from basketwood.jobs import csv_training, training
+from basketwood.jobs.filling import fill_missing
+from basketwood.jobs.scoring import score_csv, score_table
+from basketwood.jobs.streams import stream_predictions
+from basketwood.operators.splits import Split
 from basketwood.operators.trees.exact import grow_exact_tree, screen_features
-from basketwood.operators.trees.model import TreeModel
+from basketwood.operators.trees.model import ModelStore, TreeModel
+from basketwood.operators.trees.settings import TreeSettings
 from basketwood.operators.trees.structure import is_leaf, node_figures
 from basketwood.operators.trees.wording import WordedTrees
 from basketwood.plans.inputs import read_records
@@ -17,6 +25,8 @@ from basketwood.sources.tables import read_spread, table_path
 from basketwood.storage.runs import Run
 from basketwood.storage.scratch import materialize, scratch_path
 
+_NO_TEST_ROWS = Split(train_weight=1, test_weight=0)
+
 
 def _two_class_rows(run: Run) -> DataFrame:
     label = F.col("actual").alias("label")
@@ -52,7 +62,78 @@ def numeric_csv_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job from raw census lines to an explained tree, and return every record."""
     source, output = table_path(data_dir, "census_lines"), scratch_path(spark, "tree")
-    return training.train_csv(spark, source, output, census.HEADER).read("scored")
+    return csv_training.train_csv(spark, source, output, census.HEADER).read("scored")
+
+
+def csv_regression_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to estimate hours per week from all raw census lines, and state each leaf as a rule."""
+    source, output = table_path(data_dir, "census_lines"), scratch_path(spark, "tree")
+    goal = {"label": "hoursperweek", "task": "regression"}
+    run = csv_training.train_csv(spark, source, output, census.HEADER, split=_NO_TEST_ROWS, **goal)
+    rules = run.read("rules").filter(F.col("records") > 0)
+    return rules.select("rule_text", "records", "predicted")
+
+
+def tree_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn an income tree from all raw census lines, and list it with its rows per branch."""
+    source, output = table_path(data_dir, "census_lines"), scratch_path(spark, "tree")
+    run = csv_training.train_csv(spark, source, output, census.HEADER, split=_NO_TEST_ROWS)
+    below_heading = run.read("listing").filter(F.col("records") > 0)
+    line_no = (F.col("line_no") - 1).alias("line_no")
+    return below_heading.select(line_no, F.col("line").alias("listing_line"), "records")
+
+
+def numeric_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a tree from all numeric lines and one from all sparse lines, and word their leaves."""
+
+    def rules(source: str, train: Callable[..., Run]) -> DataFrame:
+        model = scratch_path(spark, "tree")
+        train(spark, table_path(data_dir, f"{source}_lines"), model, split=_NO_TEST_ROWS)
+        worded = training.explain_model(spark, model, scratch_path(spark, "rules")).read("rules")
+        columns = ("rule_text", "records", "predicted", "probability")
+        return worded.filter(F.col("records") > 0).select(F.lit(source).alias("source"), *columns)
+
+    jobs = {"numeric": training.train_numeric, "sparse": training.train_sparse}
+    numeric, sparse = concurrently(spark, [partial(rules, *job) for job in jobs.items()])
+    return numeric.union(sparse)
+
+
+def train_publish_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a tree learned from raw CSV, then score those lines and the request stream with it."""
+    lines, requests = (table_path(data_dir, name) for name in ("census_lines", "scoring_requests"))
+    models, scored, streamed = (scratch_path(spark, name) for name in ("models", "csv", "stream"))
+    name, header = "income_fresh", census.HEADER
+    settings = TreeSettings(name=name)
+    csv_training.publish_csv(spark, lines, models, census.TEXT_FEATURES, header, settings=settings)
+    run, job = concurrently(
+        spark,
+        [
+            partial(score_csv, spark, lines, scored, models, name, header, mark_trained=True),
+            partial(stream_predictions, spark, requests, streamed, models, name),
+        ],
+    )
+    outcome = ("leaf", "predicted", "probability")
+    of_lines = run.read("scored").select(F.lit("csv"), "line_id", "trained", *outcome)
+    of_requests = job.predictions().select(F.lit("stream"), "request_id", F.lit(False), *outcome)
+    return of_lines.union(of_requests).toDF("source", "row_id", "trained", *outcome)
+
+
+def trees_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn an income tree for each raw census file, and return all their nodes by name."""
+    source, output = table_path(data_dir, "census_lines"), scratch_path(spark, "trees")
+    csv_training.train_per_file(spark, source, output, census.HEADER)
+    store = ModelStore.open(spark, output, census.COLUMNS)
+    nodes = WordedTrees.of_table(store.nodes, store.encoder).heap_nodes()
+    nodes = nodes.withColumnRenamed("model_name", "file_name")
+    return nodes.withColumn("left_categories", F.to_json("left_categories"))
+
+
+def missing_cell_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the records' missing text answers from their other answers, and return every such cell."""
+    source, output = table_path(data_dir, "census_records"), scratch_path(spark, "filled")
+    features = census.TEXT_FEATURES, census.NUMERIC_FEATURES
+    run = fill_missing(spark, source, output, "record_id", *features, census.MISSING_MARKERS)
+    return run.read("cells")
 
 
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:

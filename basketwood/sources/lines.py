@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import split_generated_code
+from basketwood.operators.joins import lookup_join
+from basketwood.operators.totals import running_totals
 from basketwood.sources.tables import read_parquet, spread
-from basketwood.storage.scratch import materialize, scratch_path
+from basketwood.storage.scratch import materialize, scratch_path, store
 
 
 def _is_table(path: str) -> bool:
@@ -19,15 +21,35 @@ def _is_table(path: str) -> bool:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``line_id`` and ``line`` from text files, or from a table if the path ends in .parquet.
 
-    Lines of text files also get their ``file_name``. Their ids are unique but not consecutive,
-    and stay the same for as long as the files and Spark's split sizes do.
+    Lines of text files also get their ``file_name``, and are numbered from 0 in the order of their
+    files' paths and then of their positions. So the same files give the same ids on any cluster,
+    however Spark splits them. That takes one copy of the lines in scratch space.
     """
     if _is_table(path):
         return read_parquet(spark, path)
+    source = F.col("_metadata")
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+        F.struct(source["file_path"], source["file_block_start"]).alias("split"),
+        source["file_name"].alias("file_name"),
+        F.col("value").alias("line"),
     )
-    return spread(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"), path)
+    # Within one split of a file these numbers are consecutive.
+    lines = store(lines.withColumn("number", F.monotonically_increasing_id()))
+    splits = lines.groupBy(F.lit(0).alias("all"), "split").agg(
+        F.count("*").alias("lines"), F.max("number").alias("last")
+    )
+    ends = running_totals(splits, ["all"], ["split"], {"end": F.col("lines")})
+    shifts = ends.select("split", (F.col("end") - 1 - F.col("last")).alias("shift"))
+    line_id = (F.col("number") + F.col("shift")).alias("line_id")
+    return spread(lookup_join(lines, shifts, ["split"]).select(line_id, "file_name", "line"), path)
+
+
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Do what ``read_lines`` does, but give the lines of text files no ids, and so no copy."""
+    if _is_table(path):
+        return read_parquet(spark, path)
+    lines = spark.read.text(path).select(F.col("value").alias("line"), "_metadata.file_name")
+    return spread(lines, path)
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:

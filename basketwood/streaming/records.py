@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from basketwood import census
 from basketwood.functions.columns import named, text_columns_ddl
 from basketwood.operators.encoding.cells import categorical_cells
-from basketwood.operators.encoding.dictionary import new_entries
+from basketwood.operators.encoding.dictionary import ENTRY_SCHEMA, new_entries
 from basketwood.operators.joins import lookup_join
 from basketwood.sources.delimited import CsvLayout, parse_csv
 from basketwood.sources.lines import accepted, rejected
-from basketwood.sources.tables import SCHEMAS
 from basketwood.storage.scratch import materialize
 from basketwood.storage.versioned import KeyedTable, VersionedTable
 from basketwood.streaming.ledger import Ledger
@@ -66,7 +65,7 @@ class CategoryDiscovery:
         self._columns = columns
         requests = f"request_id bigint, received_at timestamp_ntz, {text_columns_ddl(columns)}"
         self._ledger = Ledger(spark, f"{folder}/requests", requests, key="request_id")
-        entries = f"{SCHEMAS['saved_codes']}, requests bigint, first_day date"
+        entries = f"{ENTRY_SCHEMA}, requests bigint, first_day date"
         self._entries = KeyedTable(spark, f"{folder}/dictionary", entries, _merge_entries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

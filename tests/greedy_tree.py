@@ -12,10 +12,12 @@ def greedy_predictions(
     categorical: Collection[int] = (),
     depth: int = 5,
     regression: bool = False,
+    as_leaves: bool = False,
 ) -> np.ndarray:
     """Predict every row, trying every threshold and each category against the rest.
 
-    Gini impurity is the squared error of one-hot labels, so one search serves both tasks.
+    Gini impurity is the squared error of one-hot labels, so one search serves both tasks. With
+    ``as_leaves`` the result is a number for each row's leaf.
     """
     if regression:
         targets = labels[:, None].astype(float)
@@ -35,6 +37,8 @@ def greedy_predictions(
             grow(rows[~left], levels - 1)
 
     grow(np.arange(len(labels)), depth)
+    if as_leaves:
+        return np.unique(means, axis=0, return_inverse=True)[1]
     return means[:, 0] if regression else classes[means.argmax(axis=1)]
 
 

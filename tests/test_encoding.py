@@ -71,10 +71,18 @@ def test_a_dictionary_with_a_gap_is_refused(spark):
         Dictionary(entries).size("cell")
 
 
-def test_an_oversized_vocabulary_is_refused(rows, set_limit):
-    set_limit(limits.CELL_BYTES, 5)
-    with pytest.raises(ValueError, match="categories of place"):
-        vocabularies(count_categories(rows, rows.columns))
+def test_a_wide_vocabulary_is_joined_from_slices(spark, as_if_large):
+    cells = [f"cell {number}" for number in range(300)]
+    rows = local_table(spark, [(cell,) for cell in cells], "place string")
+    (found,) = vocabularies(count_categories(rows, rows.columns)).collect()
+    assert found == (0, "place", 300, "|".join(sorted(cells)))
+
+
+def test_codes_have_64_bits(spark, rows, tmp_path):
+    stored = StoredDictionary(spark, str(tmp_path))
+    stored.merge(rows, ["place"], "place")
+    for entries in (Dictionary.discover(rows, rows.columns).table, stored.entries()):
+        assert dict(entries.dtypes)["code"] == "bigint"
 
 
 def test_merging_keeps_old_codes_and_can_be_repeated(spark, rows, tmp_path):

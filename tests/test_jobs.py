@@ -9,9 +9,12 @@ import pytest
 from pyspark.ml.linalg import DenseVector
 
 from basketwood import census, cli
+from basketwood.jobs.csv_training import load_file_model
 from basketwood.jobs.mining import merge_monthly_loads, require_same_rules
 from basketwood.operators.trees.model import load_published
 from basketwood.operators.trees.tree import InvalidModel
+from basketwood.plans import encoding
+from basketwood.plans.inputs import LIVE_MODEL, saved_models
 from basketwood.plans.loading import random_train_test_split
 from basketwood.sources.tables import local_table, table_path
 from basketwood.storage.runs import current_run
@@ -83,7 +86,10 @@ def test_any_csv_to_an_explained_tree_that_scores_a_table(spark, run_job, tmp_pa
     assert sorted(text_of(run.path("categories"))) == ["1_a_x", "1_b_x", "2_0", "2_1"]
     assert len(text_of(run.path("occurrences"))) == 120
     assert text_of(run.path("tree"))[1:3] == ["If (feature side in a_x)", "\tPredict 0"]
-    assert column(run.read("quarantine").select("line")) == ["1;2"]
+    assert dict(run.read("quarantine").select("line", "reason").collect()) == {
+        "1;2": "wrong_width",
+        "1;c_x;": "no_label",
+    }
 
     table = str(tmp_path / "new.parquet")
     local_table(spark, [(1, "b_x"), (1, "b_x")], "id int, side string").write.parquet(table)
@@ -91,6 +97,92 @@ def test_any_csv_to_an_explained_tree_that_scores_a_table(spark, run_job, tmp_pa
     assert scored.read("scored").select("id", "predicted").collect() == [(1, "1")]
 
 
+def test_trained_trees_score_other_csv_lines(run_job, tmp_path):
+    lines = [f"{10 * (at % 2)},{'ab'[at % 2]},{'no yes'.split()[at % 2]}" for at in range(40)]
+    source = write_lines(tmp_path / "old.csv", ["hours,side,label", *lines, "?,a,no"])
+    fresh = write_lines(tmp_path / "new.csv", ["hours,side,label", "10,b,yes"])
+    run = run_job("train-csv", source, "--label", "hours", "--task", "regression")
+    assert (run.report["train_rmse"], run.report["test_rmse"]) == (0, 0)
+    assert column(run.read("quarantine").select("reason")) == ["no_label"]
+    store = run_job("publish-csv", source, "--text-features", "side")
+    assert dict(store.read("saved_codes").dtypes)["code"] == "int"
+
+    for job, line in (("train-csv", "10,10.0"), ("publish-csv", "yes,yes,1.000000")):
+        saved = ("--models", str(tmp_path / job), "--model-name", "tree")
+        assert text_of(run_job("score-csv", fresh, *saved).path("predictions")) == [line]
+    Path(store.path("manifest.json")).unlink()
+    with pytest.raises(InvalidModel, match="no complete model"):
+        run_job("score-csv", fresh, *saved)
+
+
+def test_one_file_s_tree_can_be_loaded_from_the_store(spark, run_job, tmp_path):
+    write_lines(tmp_path / "csv" / "words.csv", ["x,label", "a,no", "b,yes", "7,yes", "7,no", "7,no"])
+    write_lines(tmp_path / "csv" / "numbers.csv", ["x,label", "b,no", "0.2,no", "0.8,yes"])
+    run = run_job("train-per-file", str(tmp_path / "csv"), "--max-depth", "1")
+    assert sorted(run.read("trees").collect()) == [
+        ("numbers.csv", [], 1, 3, 3, 0),
+        ("words.csv", [0], 1, 3, 5, pytest.approx(0.2)),
+    ]
+    rows = local_table(spark, [("7",), ("b",)], "x string")
+    for name, expected in (("words.csv", ["no", "yes"]), ("numbers.csv", ["yes", "no"])):
+        model = load_file_model(spark, str(tmp_path / "train-per-file"), name)
+        assert column(model.score(rows).select("predicted")) == expected
+
+
+def test_filling_changes_only_the_missing_cells(spark, run_job, tmp_path):
+    table = str(tmp_path / "people.parquet")
+    rows = [(at, "?" if at < 2 else "ab"[at % 2], None, at % 2, "?") for at in range(12)]
+    schema = "id int, kind string, never string, size int, note string"
+    local_table(spark, rows, schema).write.parquet(table)
+    columns = ("--columns", "kind", "never", "--numeric-features", "size")
+    run = run_job("fill-missing", table, "--key", "id", *columns)
+    expected = [(at, "ab"[at % 2], *others) for at, _, *others in rows]
+    assert sorted(run.read("completed").collect()) == expected
+    assert run.report["columns"] == {
+        "kind": {"filled": 2, "error": 0},
+        "never": {"filled": 0, "error": None},
+    }
+
+
+def test_the_model_of_the_chosen_depth_is_saved(spark, run_job, tmp_path):
+    lines = [f"{at % 10},{int(3 <= at % 10 < 7)}" for at in range(90)]
+    options = ("--feature-count", "1", "--depths", "1", "2", "4")
+    run = run_job("choose-depth", write_lines(tmp_path / "a.csv", lines), *options)
+    tree = load_published(spark, str(tmp_path / "choose-depth")).tree
+    assert (run.report["chosen_depth"], tree.depth, tree.nodes[0].class_counts) == (2, 2, [54, 36])
+
+
+def test_a_pruned_tree_is_a_store_that_scores_no_worse(spark, run_job, small_tables, tmp_path):
+    source = table_path(small_tables, "census_records")
+    run = run_job("prune-model", source, "--models", small_tables, "--model-name", LIVE_MODEL)
+    records, figures = spark.read.parquet(source), []
+    for folder in (small_tables, str(tmp_path / "prune-model")):
+        model = saved_models(spark, folder).model(LIVE_MODEL)
+        wrong = model.score(records, "income").filter("income != predicted").count()
+        figures.append((len(model.tree.nodes), wrong))
+    (before, wrong_before), (after, wrong_after) = figures
+    assert run.report == {"nodes_before": before, "nodes_after": after}
+    assert after < before and wrong_after <= wrong_before
+
+
+def test_an_export_reports_the_rows_that_it_left_out(spark, run_job, awkward_tables):
+    source, codes = (table_path(awkward_tables, name) for name in ("census_records", "saved_codes"))
+    run = run_job("export-sparse", source, "--codes", codes, "--columns", *census.COLUMNS)
+    left_out = spark.read.parquet(source).count() - len(text_of(run.path("examples")))
+    assert run.report["without_usable_label"] == left_out > 0
+
+
+def test_encoding_by_kind_stores_the_kinds(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(encoding, "scratch_path", lambda *_: str(tmp_path))
+    encoding.encode_by_column_kind(spark, small_tables)
+    run = current_run(spark, str(tmp_path))
+    coded = set(column(run.read("dictionary").select("column_name")))
+    assert coded >= set(census.TEXT_FEATURES)
+    assert dict(run.read("kinds").collect()) == {
+        name: "categorical" if name in coded else "continuous" for name in census.FEATURES
+    }
+
+
 def test_numeric_training_without_test_rows_reports_no_error(spark, run_job, tmp_path):
     source = write_lines(tmp_path / "a.csv", ["1,5,0", "2,5,0", "8,5,1", "9,5,1", "1,1,7", "x"])
     run = run_job("train-numeric", source, "--feature-count", "2", "--test-weight", "0")

@@ -2,12 +2,14 @@
 
 import json
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from basketwood import census
+from basketwood.functions.numbers import PADDED_NUMBER
 from basketwood.plans import shared_sql, streams, training
 from basketwood.plans.loading_sql import SPARSE_ENTRIES
 from tests.greedy_tree import greedy_predictions
@@ -23,10 +25,44 @@ def census_table(data_dir, records):
     return run_sql(data_dir, statement).df().set_index("id")
 
 
-def census_features(table, label=census.LABEL):
+def line_records(data_dir):
+    """Read the cells of the raw lines that have the right width, with their file's name."""
+    lines = pd.read_parquet(f"{data_dir}/census_lines.parquet").dropna(subset="line")
+    lines = lines[(lines.line != census.HEADER) & (lines.line.str.count(",") == 14)]
+    cells = lines.line.str.split(",", expand=True).set_axis(census.COLUMNS, axis=1)
+    return cells.mask(cells == "").assign(file_name=lines.file_name)
+
+
+def as_number(cell):
+    is_number = re.fullmatch(PADDED_NUMBER, str(cell)) and math.isfinite(float(cell))
+    return float(cell) if is_number else math.nan
+
+
+def typed_by_content(records, label=census.LABEL):
+    """Make numbers of the columns with under two distinct texts, and name the other features."""
+    numbers = records[list(census.COLUMNS)].map(as_number)
+    texts = [name for name in numbers if records[name][numbers[name].isna()].nunique() >= 2]
+    table = numbers.fillna(0).assign(**records[list({*texts, census.LABEL})].fillna("?"))
+    return table, [name for name in texts if name != label]
+
+
+def meeting(table, rule, listed=r"\((.*)\)", comma=", "):
+    """Mark the rows that meet all steps of a worded rule."""
+    meets = np.ones(len(table), bool)
+    for step in filter(None, rule.split(" and ")):
+        if by_threshold := re.fullmatch(r"(.*?) (<=|>) (\S+)", step):
+            name, side, threshold = by_threshold.groups()
+            meets &= (table[name].to_numpy() <= float(threshold)) == (side == "<=")
+        else:
+            name, side, cells = re.fullmatch(rf"(\w+) (in|not in) {listed}", step).groups()
+            meets &= table[name].isin(cells.split(comma)).to_numpy() == (side == "in")
+    return meets
+
+
+def census_features(table, label=census.LABEL, categorical_names=(*census.TEXT_FEATURES, "income")):
     """Return the matrix of all census columns but the label, and the categorical positions."""
     names = [name for name in census.COLUMNS if name != label]
-    categorical = [at for at, name in enumerate(names) if name not in census.NUMERIC_FEATURES]
+    categorical = [at for at, name in enumerate(names) if name in categorical_names]
     columns = [
         pd.factorize(table[name].fillna("?"))[0] if at in categorical else table[name]
         for at, name in enumerate(names)
@@ -40,6 +76,12 @@ def numeric_examples(data_dir):
     return table.label, np.stack(table.features)
 
 
+def sparse_examples(data_dir):
+    entries = run_sql(data_dir, SPARSE_ENTRIES).df().query("label in (0, 1)")
+    features = entries.pivot(index="line_id", columns="feature", values="feature_value").fillna(0)
+    return entries.groupby("line_id").label.first(), features
+
+
 def by_key(result):
     table = result.toPandas()
     return table.set_index(table.columns[0], verify_integrity=True).sort_index()
@@ -83,10 +125,9 @@ def test_numeric_tree(spark, medium_tables):
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_sparse_tree(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    entries = run_sql(data_dir, SPARSE_ENTRIES).df().query("label in (0, 1)")
-    features = entries.pivot(index="line_id", columns="feature", values="feature_value").fillna(0)
+    labels, features = sparse_examples(data_dir)
     scored = by_key(training.sparse_tree_job(spark, data_dir))
-    check_classifier(scored, "label", entries.groupby("line_id").label.first(), features.to_numpy())
+    check_classifier(scored, "label", labels, features.to_numpy())
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
@@ -138,14 +179,19 @@ def test_embedding_tree(spark, awkward_tables):
     check_leaf_classes(scored, "label")
 
     trains, labels = (scored.side == "train").to_numpy(), table.label.to_numpy()
-    blind = scored.label[trains].value_counts(normalize=True).max()
-    best = np.mean((greedy_predictions(features, labels, trains) == labels)[trains])
-    assert np.mean((scored.predicted == labels)[trains]) - blind >= (best - blind) / 2
 
+    def impurity(leaves):
+        counts = pd.crosstab(leaves[trains], labels[trains]).to_numpy()
+        return 1 - ((counts**2).sum(axis=1) / counts.sum(axis=1)).sum() / trains.sum()
 
-def test_named_nodes_describe_the_rows_they_get(spark, medium_tables):
-    table = census_table(medium_tables, shared_sql.LABELLED_RECORDS)
-    nodes = {row.node: row for row in training.mixed_tree_nodes(spark, medium_tables).collect()}
+    at_root = impurity(np.zeros(len(labels)))
+    best = impurity(greedy_predictions(features, labels, trains, as_leaves=True))
+    assert at_root - impurity(scored.leaf.to_numpy()) >= (at_root - best) / 3
+
+
+def check_named_nodes(table, listed, categorical_names=census.TEXT_FEATURES):
+    """Walk heap-numbered nodes down a table, and check their figures and their error."""
+    nodes = {row.node: row for row in listed}
     predicted = pd.Series("", table.index)
 
     def visit(number, rows):
@@ -156,7 +202,7 @@ def test_named_nodes_describe_the_rows_they_get(spark, medium_tables):
             assert node.threshold is None and node.left_categories is None
             predicted[rows.index] = node.predicted
             return
-        if node.column_name in census.NUMERIC_FEATURES:
+        if node.column_name not in categorical_names:
             left = rows[node.column_name] <= node.threshold
         else:
             left = rows[node.column_name].isin(json.loads(node.left_categories))
@@ -165,11 +211,108 @@ def test_named_nodes_describe_the_rows_they_get(spark, medium_tables):
 
     visit(1, table)
     assert not nodes
-    (features, categorical), labels = census_features(table), table.income.to_numpy()
+    features, categorical = census_features(table, categorical_names=categorical_names)
+    labels = table.income.to_numpy()
     best = greedy_predictions(features, labels, np.ones(len(table), bool), categorical)
     check_error(predicted, best, labels)
 
 
+def test_named_nodes_describe_the_rows_they_get(spark, medium_tables):
+    table = census_table(medium_tables, shared_sql.LABELLED_RECORDS)
+    check_named_nodes(table, training.mixed_tree_nodes(spark, medium_tables).collect())
+
+
+def test_each_file_gets_its_own_tree(spark, medium_tables):
+    nodes = training.trees_per_file_job(spark, medium_tables).collect()
+    files = line_records(medium_tables).dropna(subset="income").groupby("file_name")
+    assert {node.file_name for node in nodes} == files.groups.keys() and len(files) > 1
+    for name, records in files:
+        table, categorical = typed_by_content(records)
+        check_named_nodes(table, [node for node in nodes if node.file_name == name], categorical)
+
+
+def test_regression_rules_divide_the_records(spark, medium_tables):
+    records = line_records(medium_tables)
+    records = records[records.hoursperweek.map(as_number).notna()]
+    table, categorical_names = typed_by_content(records, "hoursperweek")
+    labels, predicted = table.hoursperweek.to_numpy(), np.full(len(table), np.nan)
+    for rule in training.csv_regression_rules_job(spark, medium_tables).collect():
+        meets = meeting(table, rule.rule_text)
+        assert np.isnan(predicted[meets]).all() and rule.records == meets.sum() > 0
+        assert rule.predicted == pytest.approx(labels[meets].mean())
+        predicted[meets] = rule.predicted
+    features, categorical = census_features(table, "hoursperweek", categorical_names)
+    everyone = np.ones(len(table), bool)
+    best = greedy_predictions(features, labels, everyone, categorical, regression=True)
+    error, bar = np.sqrt(np.mean(np.square([predicted - labels, best - labels]), axis=1))
+    assert error <= bar * (1.05 + 4 / math.sqrt(len(table)))
+
+
+def test_rules_of_trees_without_names(spark, medium_tables):
+    rules = training.numeric_leaf_rules(spark, medium_tables).collect()
+    examples = {"numeric": numeric_examples(medium_tables), "sparse": sparse_examples(medium_tables)}
+    for source, (labels, features) in examples.items():
+        table = pd.DataFrame(features).rename(columns=lambda at: f"feature {at:.0f}")
+        labels, predicted = labels.to_numpy(), np.full(len(table), -1)
+        for rule in (rule for rule in rules if rule.source == source):
+            meets = meeting(table, rule.rule_text)
+            assert (predicted[meets] == -1).all() and rule.records == meets.sum() > 0
+            assert 0.5 <= rule.probability == pytest.approx(np.mean(labels[meets] == rule.predicted))
+            predicted[meets] = rule.predicted
+        assert predicted.min() >= 0
+        check_error(predicted, greedy_predictions(table.to_numpy(), labels, predicted >= 0), labels)
+
+
+def test_a_listing_can_be_followed_down_the_records(spark, medium_tables):
+    table, _ = typed_by_content(line_records(medium_tables).dropna(subset="income"))
+    lines, reaching = sorted(training.tree_listing(spark, medium_tables).collect()), [table]
+    assert [line.line_no for line in lines] == list(range(1, len(lines) + 1))
+    for _, line, records in lines:
+        del reaching[line.count("\t") + 1 :]
+        rows = reaching[-1]
+        if branch := re.fullmatch(r"\t*(?:If \(feature (.*)|Else \(feature (.*) )\)", line):
+            reaching.append(rows[meeting(rows, branch[1] or branch[2], listed="(.*)", comma=",")])
+        else:
+            assert line.lstrip("\t").removeprefix("Predict ") in set(rows.income.mode())
+        assert records == len(reaching[-1]) > 0
+    assert sum(records for _, line, records in lines if "Predict" in line) == len(table)
+
+
+def test_a_published_tree_scores_lines_and_requests(spark, medium_tables):
+    scored = training.train_publish_score_job(spark, medium_tables).toPandas()
+    scored = scored.set_index(["source", "row_id"], verify_integrity=True).sort_index()
+    statements = {"csv": shared_sql.LINE_RECORDS, "stream": shared_sql.REQUESTS}
+    table = pd.concat({name: census_table(medium_tables, sql) for name, sql in statements.items()})
+    assert list(scored.index) == list(table.index) and not scored.trained["stream"].any()
+    scored = scored.assign(actual=table.income.values, side=np.where(scored.trained, "train", "test"))
+    check_leaf_classes(scored, "actual")
+    assert scored.leaf.nunique() == len(scored.groupby(["leaf", "predicted", "probability"])) <= 32
+
+    labelled = scored.actual.notna().to_numpy()
+    scored, (features, categorical) = scored[labelled], census_features(table[labelled])
+    trained = scored.trained["csv"]
+    assert abs(trained.mean() - 0.7) <= 2 / math.sqrt(len(trained))
+    best = greedy_predictions(features, scored.actual.values, scored.trained.values, categorical)
+    for _, rows in scored.assign(best=best)[~scored.trained].groupby("source"):
+        check_error(rows.predicted, rows.best, rows.actual, margin=0.03)
+
+
+def test_missing_cells_get_the_commonest_cell_of_their_leaf(spark, medium_tables):
+    table = census_table(medium_tables, shared_sql.RECORDS).replace("n/a", "?").assign(income="")
+    cells = training.missing_cell_fill_job(spark, medium_tables).toPandas()
+    assert len(cells) == len(table) * len(census.TEXT_FEATURES)
+    for name, own in cells.set_index("record_id").sort_index().groupby("column_name"):
+        known, actual = ~own.was_missing, table[name].to_numpy()
+        assert (known == (actual != "?")).all() and (own.filled == actual)[known].all()
+        shares = pd.crosstab(own.leaf[known], own.filled[known])
+        assert own.leaf.nunique() == len(shares) <= 32
+        for leaf, filled in own[~known].groupby("leaf").filled.unique().items():
+            assert shares.loc[leaf, filled].tolist() == [shares.loc[leaf].max()]
+        features, categorical = census_features(table, name)
+        best = greedy_predictions(features, actual, known.to_numpy(), categorical)
+        check_error(own.leaf.map(shares.idxmax(axis=1))[known], best[known], actual[known], 0.03)
+
+
 def test_reloaded_model_scores_like_the_original(spark, medium_tables):
     records = census_table(medium_tables, shared_sql.LABELLED_RECORDS)
     requests = census_table(medium_tables, shared_sql.REQUESTS)

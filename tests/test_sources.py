@@ -26,6 +26,17 @@ def test_text_files_keep_blank_lines_and_get_distinct_ids(spark, tmp_path):
     assert len({row.line_id for row in lines}) == 5
 
 
+@pytest.mark.parametrize("split_bytes", [700, 1 << 20])
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
+    lines = [f"line {at % 7}" for at in range(600)]
+    write_lines(tmp_path / "a.txt", lines[:450])
+    write_lines(tmp_path / "b.txt", lines[450:])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    numbered = read_lines(session, str(tmp_path)).select("line_id", "line")
+    assert sorted(numbered.collect()) == list(enumerate(lines))
+
+
 def test_the_header_is_discovered_and_its_names_made_usable(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", ["a.b;;line;A.B;label", "1;2;3;4;5"])
     layout = CsvLayout.of(spark, path, separator=";")

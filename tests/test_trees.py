@@ -13,8 +13,9 @@ from basketwood.operators.trees.evaluation import error_rates
 from basketwood.operators.trees.exact import grow_exact_tree
 from basketwood.operators.trees.model import TreeModel
 from basketwood.operators.trees.routing import apply_tree
+from basketwood.operators.trees.settings import TreeSettings
 from basketwood.operators.trees.structure import describe_nodes, summarize_trees
-from basketwood.operators.trees.training import TreeSettings, fit_tree
+from basketwood.operators.trees.training import fit_tree
 from basketwood.operators.trees.tree import NODE_SCHEMA, InvalidModel, Node, Tree
 from basketwood.operators.trees.wording import WordedTrees
 from basketwood.plans import scoring, scoring_sql
@@ -61,9 +62,9 @@ def test_a_tree_small_enough_to_work_by_hand(spark, people, model):
 
     worded = WordedTrees.of_model(spark, model)
     assert sorted(worded.leaf_rules().drop("model_name").collect()) == [
-        (1, "age <= 35.0", "low", 1.0),
-        (3, "age > 35.0 and workclass in (gov, self)", "high", 1.0),
-        (4, "age > 35.0 and workclass not in (gov, self)", "low", 2 / 3),
+        (1, "age <= 35.0", "low", 1.0, 6),
+        (3, "age > 35.0 and workclass in (gov, self)", "high", 1.0, 4),
+        (4, "age > 35.0 and workclass not in (gov, self)", "low", 2 / 3, 3),
     ]
     assert column(worded.listing().orderBy("line_no").select("line")) == [
         "Classifier of depth 2 with 5 nodes",
@@ -102,14 +103,11 @@ def test_expression_scoring_agrees_with_the_built_in_model(spark):
     assert all(row[:2] == row[2:] for row in both.collect())
 
 
-def test_rare_and_unseen_categories_go_right(spark):
-    common = [(float(code % 3), [float(code)]) for code in range(3) for _ in range(30)]
-    rare = [(0.0, [float(code)]) for code in range(100, 300)]
-    examples = local_table(spark, common + rare, EXAMPLES)
-    tree = fit_tree(examples, 1, 3, TreeSettings(max_categories=3), categorical={0: 300})
-    assert all(set(node.left_codes) <= {0, 1, 2} for node in tree.splits)
-    unseen = local_table(spark, [(0.0, [999.0]), (0.0, [1.5])], EXAMPLES)
-    assert apply_tree(examples.union(unseen), tree).filter("label != predicted").isEmpty()
+def test_unseen_codes_and_fractions_go_right(spark):
+    examples = local_table(spark, [(code, [code]) for code in range(2) for _ in range(30)], EXAMPLES)
+    tree = fit_tree(examples, 1, 2, categorical={0: None})
+    unseen = local_table(spark, [(0.0, [999.0]), (0.0, [0.5])], EXAMPLES)
+    assert set(column(apply_tree(unseen, tree).select("leaf"))) == {tree.nodes[0].right_node}
 
 
 @pytest.mark.parametrize("rows", [0, 1, 40])
