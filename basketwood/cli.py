@@ -8,7 +8,16 @@ from collections.abc import Callable, Iterator, Sequence
 from inspect import Parameter
 from typing import Any, Literal, get_args, get_origin
 
-from basketwood.jobs import encoding, loading, mining, scoring, streams, training
+from basketwood.jobs import (
+    csv_training,
+    encoding,
+    filling,
+    loading,
+    mining,
+    scoring,
+    streams,
+    training,
+)
 from basketwood.plans import catalog
 from basketwood.session import build_session
 from basketwood.storage.runs import Run
@@ -18,6 +27,7 @@ JOBS = (
     mining.mine_itemsets,
     mining.derive_rules,
     mining.merge_monthly_loads,
+    mining.backtest_rules,
     loading.load_csv,
     loading.load_numeric,
     loading.load_sparse,
@@ -27,13 +37,17 @@ JOBS = (
     encoding.encode_csv,
     encoding.encode_table,
     encoding.merge_dictionary,
-    training.train_csv,
+    csv_training.train_csv,
+    csv_training.publish_csv,
+    csv_training.train_per_file,
     training.train_numeric,
     training.train_sparse,
     training.train_table,
     training.train_vectors,
     training.train_model,
     training.choose_depth,
+    training.explain_model,
+    filling.fill_missing,
     scoring.score_csv,
     scoring.score_requests,
     scoring.score_table,

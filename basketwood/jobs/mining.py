@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood.concurrency import concurrently
-from basketwood.operators.patterns.applying import measure_rules
+from basketwood.operators.patterns.applying import backtest, measure_rules
 from basketwood.operators.patterns.counting import merge_copies
 from basketwood.operators.patterns.incremental import IncrementalItemsets
 from basketwood.operators.patterns.mining import (
@@ -19,11 +19,13 @@ from basketwood.operators.patterns.rules import (
     confident,
     distinct_itemsets,
     rule_candidates,
+    rules_from_itemsets,
     score_candidates,
+    single_items,
     stage_counts,
 )
 from basketwood.sources.baskets import itemset_lines, parse_baskets, rule_lines
-from basketwood.sources.lines import read_lines
+from basketwood.sources.lines import read_unnumbered_lines
 from basketwood.sources.tables import read_parquet
 from basketwood.storage.runs import Run, as_table, as_text, publish
 from basketwood.storage.scratch import materialize
@@ -38,7 +40,7 @@ def mine_itemsets(
 
     Writes the table ``itemsets``, each row of which also has the number of baskets mined.
     """
-    baskets = parse_baskets(read_lines(spark, source), separator=separator)
+    baskets = parse_baskets(read_unnumbered_lines(spark, source), separator=separator)
     with publish(spark, output) as run:
         run.write(itemsets=as_table(frequent_itemsets(baskets, Threshold(support))))
         run.report["support"] = support
@@ -61,7 +63,7 @@ def mine_rules(
     and nothing is published unless the two agree.
     """
     threshold = Threshold(support)
-    baskets = parse_baskets(read_lines(spark, source), separator=separator)
+    baskets = parse_baskets(read_unnumbered_lines(spark, source), separator=separator)
     baskets = materialize(merge_copies(drop_rare_items(baskets, threshold)))
     with publish(spark, output) as run:
         run.write(itemsets=as_table(mine_distinct(baskets, threshold)))
@@ -111,6 +113,34 @@ def derive_rules(spark: SparkSession, source: str, output: str, confidence: floa
     return run
 
 
+def backtest_rules(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    cutoff: str,
+    support: float = 0.01,
+    confidence: float = 0.6,
+    min_count: int = 10,
+) -> Run:
+    """Mine rules from the baskets received before a date, and test their suggestions on the rest.
+
+    Each item of each later basket is hidden in turn. Writes the tables ``rules`` and ``items``, and
+    reports the shares of all trials that got a suggestion, the hidden item, and that item first.
+    """
+    lines, is_early = read_parquet(spark, source), F.col("received_at") < date.fromisoformat(cutoff)
+    early, late = (parse_baskets(lines.filter(side)) for side in (is_early, ~is_early))
+    itemsets = materialize(frequent_itemsets(early, Threshold(support, min_count)))
+    with publish(spark, output) as run:
+        run.write(rules=as_table(rules_from_itemsets(itemsets, confidence).select(*_RULE_COLUMNS)))
+        run.write(items=as_table(backtest(late, run.read("rules"), single_items(itemsets))))
+        shares = (
+            F.try_divide(F.sum(name), F.sum("trials")).alias(f"{name}_share")
+            for name in ("answered", "hits", "first_hits")
+        )
+        run.report |= run.read("items").agg(*shares).first().asDict()
+    return run
+
+
 def merge_monthly_loads(
     spark: SparkSession, source: str, output: str, support: float = 0.02, min_count: int = 10
 ) -> IncrementalItemsets:

@@ -35,9 +35,52 @@ def measure_rules(rules: DataFrame, baskets: DataFrame, by: Sequence[str] = ())
 def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFrame) -> DataFrame:
     """Suggest each ``item`` that a basket lacks although it holds the antecedent of a rule for it.
 
-    ``key`` must identify a basket. Gives the best ``confidence`` and the number of
-    ``fired_rules``. A stored rule is joined only to the baskets that hold the rarest item of its
-    antecedent, according to ``item_freqs``, and few of those get past the signatures.
+    ``key`` must identify a basket. Gives the best ``confidence`` and the number of ``fired_rules``.
+    """
+    return (
+        _matching_rules(baskets.select(key, "items"), rules, item_freqs)
+        .filter(~F.array_contains("items", F.col("item")))
+        .groupBy(key, "item")
+        .agg(F.max("confidence").alias("confidence"), F.count("*").alias("fired_rules"))
+    )
+
+
+def backtest(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame) -> DataFrame:
+    """Hide each ``item`` of each basket in turn, and see whether the rules suggest it again.
+
+    Gives the item's ``trials``, those ``answered`` by any suggestion, the ``hits`` that suggest it
+    and the ``first_hits`` that rank it first, by confidence and then in code point order. Rules are
+    matched to whole baskets once, and not again for every hidden item.
+    """
+    distinct = merge_copies(baskets).withColumn("basket", F.monotonically_increasing_id())
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    distinct = materialize(distinct).repartition(tasks, "basket")
+    item, hidden = F.col("item"), F.col("hidden")
+    # A rule for an item of the basket fires only when that item is the hidden one.
+    occasions = F.when(F.array_contains("items", item), F.array(item)).otherwise(
+        F.array_except("items", "antecedent")
+    )
+    fired = _matching_rules(distinct, rules, item_freqs).withColumn("hidden", F.explode(occasions))
+
+    def best(suggests: Column) -> Column:
+        return F.max(F.when(suggests, F.col("confidence")).otherwise(-1.0))
+
+    own = best(item == hidden)
+    outcomes = fired.groupBy("basket", "copies", "hidden").agg(
+        F.lit(True).alias("answered"),
+        (own >= 0).alias("hits"),
+        ((own > best(item < hidden)) & (own >= best(item > hidden))).alias("first_hits"),
+    )
+    sums = (F.sum(F.col(name).cast("int") * F.col("copies")) for name in outcomes.columns[3:])
+    figures = outcomes.groupBy("hidden").agg(*sums).toDF("item", *outcomes.columns[3:])
+    return item_counts(distinct).toDF("item", "trials").join(figures, "item", "left").fillna(0)
+
+
+def _matching_rules(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame) -> DataFrame:
+    """Pair each basket with the stored rules whose antecedent it holds, as ``item`` suggestions.
+
+    A rule is joined only to the baskets that hold the rarest item of its antecedent, according to
+    ``item_freqs``, and few of those get past the signatures.
     """
     antecedents = rules.select(F.col("antecedent").alias("items"))
     anchors = rarest_items(antecedents, item_freqs).select(
@@ -50,21 +93,16 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
         F.col("consequent").alias("item"),
         "confidence",
     )
-    signed = with_computed(baskets.select(key, "items"), signature=_signature("items"))
+    signed = with_computed(baskets, signature=_signature("items"))
     may_hold = F.col("signature").bitwiseAND(F.col("needed")) == F.col("needed")
-    lacks_item = ~F.array_contains("items", F.col("item"))
     # One test per position keeps the whole join in generated code, which a lambda would not.
     longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 0
     holds = [
         F.coalesce(F.array_contains("items", F.get("antecedent", at)), F.lit(True))
         for at in range(longest)
     ]
-    return (
-        lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"])
-        .filter(reduce(operator.and_, holds, may_hold & lacks_item))
-        .groupBy(key, "item")
-        .agg(F.max("confidence").alias("confidence"), F.count("*").alias("fired_rules"))
-    )
+    paired = lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"])
+    return paired.filter(reduce(operator.and_, holds, may_hold))
 
 
 def _signature(items: str) -> Column:

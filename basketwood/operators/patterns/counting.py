@@ -1,5 +1,6 @@
 """Counting given itemsets in baskets."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -9,10 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from basketwood import limits
-from basketwood.operators.joins import fits_broadcast, lookup_join
+from basketwood.operators.joins import Lookup, fits_broadcast, lookup_join
 from basketwood.operators.patterns.bitmaps import ItemsetCounter
 from basketwood.sources.tables import local_table
-from basketwood.storage.scratch import materialize
+from basketwood.storage.scratch import materialize, store
 
 
 def copies_of(baskets: DataFrame) -> Column:
@@ -49,9 +50,36 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = (), with_total: bool = F
     return held.groupBy(*by, "item").agg(F.sum("copies").alias("freq"))
 
 
-def keep_items(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Remove all other items from the baskets. Baskets that end up empty stay."""
-    return baskets.withColumn("items", F.filter("items", lambda item: item.isin(list(items))))
+def keep_items(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep in the baskets only the distinct values of ``item``. Baskets that end up empty stay.
+
+    A few items become a list in the plan. Any more are joined, and the baskets put together again.
+    """
+    most = limits.INLINE_ITEMS.of(baskets.sparkSession)
+    listed = [item for (item,) in items.select("item").take(most + 1)]
+    if len(listed) <= most:
+        return baskets.withColumn("items", F.filter("items", lambda item: item.isin(listed)))
+    numbered = store(baskets.withColumn("_basket", F.monotonically_increasing_id()))
+    others = numbered.drop("items").columns
+    held = numbered.select(*others, F.explode_outer("items").alias("item"))
+    marked = lookup_join(held, items.select("item", F.col("item").alias("kept")), ["item"], "left")
+    return marked.groupBy(others).agg(F.collect_list("kept").alias("items")).select(baskets.columns)
+
+
+def extensions(itemsets: DataFrame) -> DataFrame:
+    """Return the itemsets all of whose direct subsets are among some stored, distinct ones."""
+    items = F.col("items")
+    split = itemsets.select(F.slice(items, 1, F.size(items) - 1), F.element_at(items, -1))
+    longer = (
+        split.toDF("start", "last")
+        .join(split.toDF("start", "next"), "start")
+        .filter(F.col("last") < F.col("next"))
+        .select(F.concat("start", F.array("last", "next")).alias("items"))
+    )
+    subsets = F.explode(F.transform(items, lambda item: F.array_remove(items, item)))
+    known = itemsets.select(items.alias("subset"))
+    found = longer.withColumn("subset", subsets).join(known, "subset").groupBy("items").count()
+    return found.filter(F.col("count") == F.size(items)).select("items")
 
 
 def rarest_items(itemsets: DataFrame, counts: DataFrame) -> DataFrame:
@@ -113,33 +141,40 @@ def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> Dat
 
 
 def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
-    """Count in cells of one item, one shard of its baskets and one slice of its itemsets."""
-    cell_items = limits.SHARD_ITEMS.of(baskets.sparkSession)
-    held = baskets.select("*", each_item().alias("item"))
-    sizes = materialize(
-        held.groupBy("item").agg(F.count("*").alias("freq"), F.sum(F.size("items")).alias("size"))
-    )
-    anchored = materialize(rarest_items(wanted, sizes.drop("size")))
-    cells = (
-        anchored.groupBy("item")
-        .agg(F.ceil(F.sum(F.size("items")) / cell_items).alias("slices"))
-        .join(sizes.select("item", F.ceil(F.col("size") / cell_items).alias("shards")), "item")
-    )
+    """Count in cells of one bucket of rarest items, a shard of its baskets and a slice of its sets.
+
+    There are only as many buckets as it takes to hold the itemsets. A basket goes to each of its
+    buckets once, with just the items that some itemset has.
+    """
+    spark = baskets.sparkSession
+    cell_items = limits.SHARD_ITEMS.of(spark)
+    items = wanted.select(F.explode("items").alias("item"))
+    buckets = max(1, math.ceil(items.count() / cell_items))
+
+    def bucket_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(buckets))
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("bucket").agg(F.ceil(F.sum(F.size("items")) / cell_items).alias(name))
 
     def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("items"), count)
+        return F.pmod(F.hash("items"), count)
 
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     # Copies are merged first, or a much repeated basket would fill one shard by itself.
-    distinct = merge_copies(baskets, by).select("*", F.explode("items").alias("item"))
-    basket_side = lookup_join(distinct, cells, ["item"]).select(
-        *distinct.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")
+    distinct = materialize(merge_copies(keep_items(baskets, items.distinct()), by))
+    anchored = rarest_items(wanted, item_counts(distinct.drop("copies")))
+    anchored = materialize(anchored.select("items", bucket_of(F.col("item")).alias("bucket")))
+    held = distinct.withColumn("bucket", F.explode(F.array_distinct(F.transform("items", bucket_of))))
+    cells = Lookup(parts(anchored, "slices").join(parts(held, "shards"), "bucket"))
+    basket_side = cells.join(held, ["bucket"]).select(
+        *held.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")
     )
-    tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    itemset_side = lookup_join(anchored.repartition(tasks, "items"), cells, ["item"]).select(
-        "item", "items", each_of("shards").alias("shard"), one_of("slices").alias("slice")
+    tasks = spark.sparkContext.defaultParallelism
+    itemset_side = cells.join(anchored.repartition(tasks, "items"), ["bucket"]).select(
+        "bucket", "items", each_of("shards").alias("shard"), one_of("slices").alias("slice")
     )
     schema = counts_schema(baskets, by)
     nothing = to_arrow_schema(schema).empty_table()
@@ -149,6 +184,6 @@ def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str])
             return nothing
         return ItemsetCounter(cell_itemsets["items"].combine_chunks()).count_by(cell_baskets, by)
 
-    cell = ("item", "shard", "slice")
+    cell = ("bucket", "shard", "slice")
     cogrouped = basket_side.groupBy(*cell).cogroup(itemset_side.groupBy(*cell))
     return cogrouped.applyInArrow(count_cell, schema)

@@ -1,41 +1,62 @@
 """Keeping frequent itemsets exact as baskets arrive, mostly without reading the old ones again.
 
-The stored table has exact counts for the frequent itemsets and for a margin of nearly frequent
-ones. With it goes a ceiling: no itemset outside the table has a higher count. New baskets raise
-the ceiling by at most what an outside itemset can reach in them. While the ceiling stays below
-the threshold, the table is complete and only the new baskets are read.
+The stored table has exact counts of all items, of the frequent itemsets, and of their *border*: the
+other itemsets all of whose subsets are frequent. Nothing further can become frequent unless one of
+those does first. So a load only adds to the stored counts, and old baskets are read just for the
+itemsets that newly join the border. Nothing is ever extended that isn't frequent overall, so the
+work follows the size of the result, whatever a single load looks like.
+
+The border has every pair of frequent items, which suits up to a few thousand of them.
 """
 
+import operator
 from collections.abc import Mapping
-from typing import NamedTuple
+from functools import cache, partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import constant
-from basketwood.operators.patterns.counting import copies_of, count_itemsets, merge_copies
-from basketwood.operators.patterns.mining import Threshold, frequent_itemsets, mine_distinct
+from basketwood.operators.patterns.counting import (
+    count_itemsets,
+    extensions,
+    item_counts,
+    keep_items,
+    merge_copies,
+)
+from basketwood.operators.patterns.mining import Threshold, mine_distinct
+from basketwood.operators.patterns.rules import rule_candidates
 from basketwood.storage.scratch import materialize
 from basketwood.storage.versioned import VersionedTable
 
-# Itemsets are watched from this fraction of the support on.
-MARGIN = 0.8
+# The load number of everything that the table already covers.
+_EARLIER = -1
 
-# No load is mined below this count, at which chance alone would make long baskets frequent.
-_MIN_LOAD_COUNT = 10
 
-# A basket with more items than this has too many subsets to list them on suspicion.
-_LONG_BASKET = 16
+class _Loads:
+    """The pending loads. An itemset's ``freqs`` are its counts before them and after each."""
 
-# The load number of everything that the table already covers.
-_EARLIER = -1
+    def __init__(self, earlier: int, sizes: Mapping[int, int], threshold: Threshold):
+        self.numbers = [_EARLIER, *sorted(sizes)]
+        self.baskets = list(accumulate(map(sizes.get, self.numbers[1:]), initial=earlier))
+        self._threshold = threshold
 
-_PerLoad = Mapping[int, int]
+    def totals(self, *counts: DataFrame) -> DataFrame:
+        """Add up tables of ``load``, ``items`` and ``freq``."""
+        through = (F.when(F.col("load") <= load, F.col("freq")).otherwise(0) for load in self.numbers)
+        together = reduce(DataFrame.unionByName, counts).groupBy("items")
+        return materialize(together.agg(F.array(*map(F.sum, through)).alias("freqs")))
 
+    def frequent_count(self, step: int) -> Column:
+        """Return an itemset's count after so many loads, or null if it isn't frequent then."""
+        freq = F.col("freqs")[step]
+        return F.when(freq >= self._threshold.of(self.baskets[step]), freq)
 
-class _State(NamedTuple):
-    baskets: int = 0
-    ceiling: int = 0
+    def ever_frequent(self, totals: DataFrame) -> DataFrame:
+        """Keep the itemsets that are frequent after at least one of the loads."""
+        tests = (self.frequent_count(step).isNotNull() for step in range(1, len(self.numbers)))
+        return totals.filter(reduce(operator.or_, tests)).select("items")
 
 
 class IncrementalItemsets:
@@ -45,8 +66,6 @@ class IncrementalItemsets:
         self, spark: SparkSession, folder: str, threshold: Threshold, log_changes: bool = False
     ):
         self._threshold = threshold
-        self._watched = Threshold(threshold.support * MARGIN, threshold.count)
-        self._per_load = Threshold(threshold.support * MARGIN, _MIN_LOAD_COUNT)
         self._log_changes = log_changes
         self._table = VersionedTable(spark, f"{folder}/counts", "items array<string>, freq bigint")
         self._log = VersionedTable(
@@ -62,8 +81,7 @@ class IncrementalItemsets:
 
     def itemsets(self) -> DataFrame:
         """Return the frequent itemsets of all loads so far."""
-        min_count = self._threshold.of(_State(**self._table.notes).baskets)
-        return self._table.read().filter(F.col("freq") >= min_count)
+        return self._table.read().filter(F.col("freq") >= self._threshold.of(self._baskets()))
 
     def changes(self) -> DataFrame:
         """Return each load's inserts, updates and deletes among the frequent itemsets."""
@@ -77,98 +95,91 @@ class IncrementalItemsets:
         the data, so catching up on many costs little more than applying one.
         """
         pending = loads.filter(F.col("load") > self.last_load)
-        pending = materialize(merge_copies(pending, ["load"]))
-        sizes = dict(sorted(pending.groupBy("load").sum("copies").collect()))
+        counts = materialize(item_counts(pending, ["load"], with_total=True))
+        sizes = dict(counts.filter(F.isnull("item")).select("load", "freq").collect())
         if not sizes:
             return
-        before = _State(**self._table.notes)
-        stored = self._table.read()
-        found, unmined = self._propose(pending, sizes)
-        newcomers = materialize(found.join(stored, "items", "left_anti"))
-        strongest = dict(newcomers.groupBy("load").max("freq").collect())
-
-        states, breached = self._advance(before, sizes, unmined, strongest)
-        wanted = stored.select("items")
-        if breached or not before.baskets:
-            # The newcomers join the table, so they no longer count towards the ceiling.
-            states, breached = self._advance(before, sizes, unmined, {})
-            admitted = newcomers.select("items")
-            for load in breached:
-                admitted = admitted.union(self._mine_through(load, pending, history))
-            admitted = materialize(admitted.subtract(wanted))
-            wanted = wanted.union(admitted)
-            if before.baskets:
-                stored = stored.union(count_itemsets(history, admitted))
-
-        earlier = stored.withColumn("load", F.lit(_EARLIER))
-        counts = materialize(count_itemsets(pending, wanted, ["load"]).unionByName(earlier))
-        for load, after in states.items():
-            self._commit(load, counts, before, after)
-            before = after
-
-    def _propose(self, pending: DataFrame, sizes: _PerLoad) -> tuple[DataFrame, _PerLoad]:
-        """Mine each load alone. Also return how many of its baskets were left out of that.
-
-        A long basket that one load repeats would make all its subsets frequent there, even if it
-        is rare overall. Such baskets are mined as if empty, and raise the ceiling instead.
-        """
-        min_counts = {load: self._per_load.of(size) for load, size in sizes.items()}
-        min_count = constant(min_counts, "map<string, bigint>")[F.col("load").cast("string")]
-        is_bulk = (F.size("items") > _LONG_BASKET) & (F.col("copies") * 2 >= min_count)
-        unmined = dict(pending.filter(is_bulk).groupBy("load").sum("copies").collect())
-        ordinary = pending.withColumn("items", F.when(is_bulk, F.array()).otherwise(F.col("items")))
-        return mine_distinct(ordinary, self._per_load, by=["load"]), unmined
-
-    def _advance(
-        self, state: _State, sizes: _PerLoad, unmined: _PerLoad, strongest: _PerLoad
-    ) -> tuple[dict[int, _State], list[int]]:
-        """Return the state after each load, and the loads whose ceiling reaches the threshold.
-
-        ``strongest`` has, per load, the highest count of a mined itemset that stays outside the
-        table. After a breach the states assume that all baskets so far were mined afresh. That
-        restores the margin, so breaches grow rarer as the history grows.
-        """
-        states, breached = {}, []
-        for load, size in sizes.items():
-            baskets = state.baskets + size
-            outside = strongest.get(load, self._per_load.of(size) - 1) + unmined.get(load, 0)
-            ceiling = state.ceiling + min(size, outside)
-            if ceiling >= self._threshold.of(baskets):
-                breached.append(load)
-                ceiling = self._watched.of(baskets) - 1
-            states[load] = state = _State(baskets, ceiling)
-        return states, breached
-
-    def _mine_through(self, load: int, pending: DataFrame, history: DataFrame) -> DataFrame:
-        recent = pending.filter(F.col("load") <= load).select("items", "copies")
-        baskets = history.select("items", copies_of(history)).union(recent)
-        return frequent_itemsets(baskets, self._watched).select("items")
-
-    def _commit(self, load: int, counts: DataFrame, before: _State, after: _State) -> None:
-        totals = (
-            counts.filter(F.col("load") <= load)
-            .groupBy("items")
-            .agg(
-                F.sum("freq").alias("freq"),
-                F.sum(F.when(F.col("load") < load, F.col("freq"))).alias("earlier_freq"),
-            )
+        steps = _Loads(self._baskets(), sizes, self._threshold)
+        singles = steps.totals(
+            counts.dropna().select("load", F.array("item").alias("items"), "freq"),
+            _as_earlier(self._table.read().filter(F.size("items") == 1)),
         )
+        known = self._count_combinations(pending, history, singles, steps)
+        for step in range(1, len(steps.numbers)):
+            self._commit(known, steps, step)
+
+    def _baskets(self) -> int:
+        return self._table.notes.get("baskets", 0)
+
+    def _count_combinations(
+        self, pending: DataFrame, history: DataFrame, singles: DataFrame, steps: _Loads
+    ) -> DataFrame:
+        """Add to the totals of the items those of all itemsets up to the border of every load."""
+        common, has_history = steps.ever_frequent(singles), steps.baskets[0] > 0
+        if has_history:
+            watched = materialize(self._worth_watching())
+            fresh = _condensed(pending, common.union(watched.select("items")))
+        else:
+            fresh = _condensed(pending, common)
+            watched = materialize(_uncounted(self._head_start(fresh, steps)))
+
+        @cache
+        def all_baskets() -> DataFrame:
+            return fresh.union(_condensed(_as_earlier(history), common)) if has_history else fresh
+
+        count = partial(count_itemsets, by=["load"])
+        known = singles.union(steps.totals(_as_earlier(watched), count(fresh, watched)))
+        while True:
+            border = extensions(steps.ever_frequent(known))
+            new = materialize(border.join(known, "items", "left_anti"))
+            if new.isEmpty():
+                return known
+            known = known.union(steps.totals(_as_earlier(_uncounted(new)), count(all_baskets(), new)))
+
+    def _worth_watching(self) -> DataFrame:
+        """Return the stored combinations whose direct subsets all have half the threshold.
+
+        Keeping these spares the old baskets when an itemset wavers around the threshold.
+        """
+        stored = self._table.read()
+        strong = stored.filter(2 * F.col("freq") >= self._threshold.of(self._baskets()))
+        held = rule_candidates(stored).join(strong.toDF("antecedent", "subset_freq"), "antecedent")
+        items = F.sort_array(F.array_append("antecedent", F.col("consequent"))).alias("items")
+        subsets = held.groupBy(items, "freq").count()
+        return subsets.filter(F.col("count") == F.size("items")).drop("count")
+
+    def _head_start(self, fresh: DataFrame, steps: _Loads) -> DataFrame:
+        """Mine the baskets up to loads 1, 2, 4, ... and the last, which saves most of the passes."""
+        last = len(steps.numbers) - 1
+        chosen = {last, *(1 << bit for bit in range(last.bit_length()))}
+        ends = constant([steps.numbers[step] for step in sorted(chosen)], "array<bigint>")
+        prefixes = fresh.withColumn("end", F.explode(ends)).filter(F.col("load") <= F.col("end"))
+        found = mine_distinct(materialize(merge_copies(prefixes, ["end"])), self._threshold, ["end"])
+        return found.filter(F.size("items") > 1).select("items").distinct()
+
+    def _commit(self, known: DataFrame, steps: _Loads, step: int) -> None:
+        load = steps.numbers[step]
         # The log goes first: the table's commit is what marks the load as finished.
         if self._log_changes:
-            self._log.append(load, self._changes_of(load, totals, before, after))
-        # Anything at or below the ceiling may be forgotten; half of it leaves room to recover.
-        kept = totals.filter(F.col("freq") > after.ceiling // 2)
-        self._table.replace(load, kept, notes=after._asdict())
-
-    def _changes_of(self, load: int, totals: DataFrame, before: _State, after: _State) -> DataFrame:
-        earlier, freq = F.col("earlier_freq"), F.col("freq")
-        old = F.when(earlier >= self._threshold.of(before.baskets), earlier)
-        new = F.when(freq >= self._threshold.of(after.baskets), freq)
-        action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-        return totals.filter(~old.eqNullSafe(new)).select(
-            F.lit(load).cast("long").alias("load"),
-            "items",
-            action.alias("action"),
-            old.alias("old_freq"),
-            new.alias("new_freq"),
-        )
+            old, new = steps.frequent_count(step - 1), steps.frequent_count(step)
+            action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+            changes = known.filter(~old.eqNullSafe(new)).select(
+                F.lit(load).cast("long"), "items", action, old, new
+            )
+            self._log.append(load, changes.toDF(*self._log.columns))
+        counts = known.select("items", F.col("freqs")[step].alias("freq"))
+        self._table.replace(load, counts, notes={"baskets": steps.baskets[step]})
+
+
+def _as_earlier(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load", F.lit(_EARLIER))
+
+
+def _uncounted(itemsets: DataFrame) -> DataFrame:
+    return itemsets.withColumn("freq", F.lit(0).cast("long"))
+
+
+def _condensed(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Keep only the items of some itemsets, and merge the baskets that are then equal."""
+    items = itemsets.select(F.explode("items").alias("item")).distinct()
+    return materialize(merge_copies(keep_items(baskets, items), ["load"]))

@@ -3,7 +3,8 @@
 ``frequent_itemsets`` follows the partition method of Savasere, Omiecinski and Navathe (1995). An
 itemset that is frequent overall is frequent in at least one shard of the baskets. So each shard
 is mined on its own, and what only some shards found is counted again in all of them. The result
-is exact, and no task holds more than one shard, however large or repetitive the input is.
+is exact, and no task holds more than one shard. A shard keeps to ``SHARD_ITEMS`` unless it would
+then be too small for its share of the threshold to mean anything; see ``MIN_SHARD_COUNT``.
 """
 
 import math
@@ -27,15 +28,13 @@ from basketwood.operators.patterns.counting import (
     keep_items,
     merge_copies,
 )
+from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 
 # Shards stay large enough for their share of the threshold to be at least this. Below it, chance
 # makes too much look frequent; at 1, every subset of every basket would be.
 MIN_SHARD_COUNT = 20
 
-# The most frequent items to write into a plan as a list.
-MAX_LISTED_ITEMS = 2_000
-
 # A shard is not cut below this fraction of its allowed size just to keep more cores busy.
 _SMALLEST_SHARD = 1 / 20
 
@@ -92,8 +91,7 @@ def mine_distinct(
     sums = (F.sum("copies"), F.sum(F.size("items")))
     baskets, size = (total or 0 for total in distinct.agg(*sums).first())
     shard_items = _shard_items(distinct, size)
-    # Pairs can't multiply as larger itemsets do, so their shards may have any threshold.
-    plan = partial(_plan, threshold, shard_items, 1 if max_size in (1, 2) else MIN_SHARD_COUNT)
+    plan = partial(_plan, threshold, shard_items, max_size)
     overall_plan = plan(F.lit(baskets), F.lit(size))
     if by:
         planned = lookup_join(distinct, distinct.groupBy(*by).agg(*plan(*sums)), by)
@@ -110,8 +108,9 @@ def mine_distinct(
     found = materialize(
         found.groupBy(*keys, "items").agg(F.sum("freq").alias("freq"), F.count("*").alias("seen"))
     )
-    settled = found.filter(F.col("seen") == F.col("shards"))
-    unsettled = found.filter(F.col("seen") < F.col("shards"))
+    # At a threshold of one, a shard that doesn't report an itemset doesn't have it.
+    is_settled = (F.col("seen") == F.col("shards")) | (F.col("min_count") == 1)
+    settled, unsettled = found.filter(is_settled), found.filter(~is_settled)
     if by:
         recounted = _recount(shards, unsettled, keys)
     else:
@@ -123,20 +122,19 @@ def mine_distinct(
 def drop_rare_items(baskets: DataFrame, threshold: Threshold, by: Sequence[str] = ()) -> DataFrame:
     """Remove the items that are frequent in no group, after which many baskets are equal.
 
-    This only saves work, and with ``by`` it pays for a few large groups, such as weeks. If more
-    than ``MAX_LISTED_ITEMS`` are frequent, nothing is removed.
+    This only saves work, and with ``by`` it pays for a few large groups, such as weeks.
     """
-    counts = item_counts(baskets, by, with_total=True)
+    spark, counts = baskets.sparkSession, item_counts(baskets, by, with_total=True)
     if by:
-        frequent = frequent_items(materialize(counts), threshold, by).select("item").distinct()
-        listed = frequent.take(MAX_LISTED_ITEMS + 1)
-    else:
-        # The total sorts first, so one job fetches both it and the commonest items.
-        commonest = counts.orderBy(F.desc("freq"), "item").take(MAX_LISTED_ITEMS + 2)
-        listed = [row for row in commonest[1:] if row.freq >= threshold.of(commonest[0].freq)]
-    if len(listed) > MAX_LISTED_ITEMS:
-        return baskets
-    return keep_items(baskets, [row.item for row in listed])
+        frequent = frequent_items(materialize(counts), threshold, by)
+        return keep_items(baskets, frequent.select("item").distinct())
+    # The total sorts first, so one job fetches it and, as a rule, all the frequent items.
+    most = limits.INLINE_ITEMS.of(spark)
+    commonest = counts.orderBy(F.desc("freq"), "item").take(most + 2)
+    min_count = threshold.of(commonest[0].freq if commonest else 0)
+    if len(commonest) < most + 2 or commonest[-1].freq < min_count:
+        counts = local_table(spark, commonest, "item string, freq bigint")
+    return keep_items(baskets, counts.filter(F.isnotnull("item") & (F.col("freq") >= min_count)))
 
 
 def frequent_items(counts: DataFrame, threshold: Threshold, by: Sequence[str]) -> DataFrame:
@@ -155,11 +153,13 @@ def _shard_items(distinct: DataFrame, size: int) -> int:
 
 
 def _plan(
-    threshold: Threshold, shard_items: int, least_share: int, baskets: Column, size: Column
+    threshold: Threshold, shard_items: int, max_size: int | None, baskets: Column, size: Column
 ) -> list[Column]:
     """Return the ``_PLAN`` columns of a group with so many baskets and item occurrences."""
-    min_count = threshold.column(baskets)
-    shards = F.least(F.ceil(size / shard_items), F.floor(min_count / least_share))
+    min_count, shards = threshold.column(baskets), F.ceil(size / shard_items)
+    # Pairs can't multiply as larger itemsets do, so their shards may be as small as need be.
+    if max_size not in (1, 2):
+        shards = F.least(shards, F.floor(min_count / MIN_SHARD_COUNT))
     values = (baskets, min_count, F.greatest(shards, F.lit(1)))
     return [value.cast("long").alias(name) for name, value in zip(_PLAN, values)]
 
@@ -240,10 +240,9 @@ def sampled_itemsets(
     """
     variance_term = 1 / (2 * absolute_error * relative_error)
     needed = math.log(2 / risk) * (variance_term + 2 / (3 * absolute_error))
-    total = baskets.count()
-    if total > needed:
-        baskets = materialize(baskets.sample(fraction=needed / total, seed=seed))
-    itemsets = frequent_itemsets(baskets, Threshold(support))
+    fraction = min(1.0, needed / max(1, baskets.count()))
+    sample = materialize(baskets.sample(fraction=fraction, seed=seed))
+    itemsets = frequent_itemsets(sample, Threshold(support))
     return itemsets.select("items", (F.col("freq") / F.col("baskets")).alias("support"))
 
 

@@ -1,32 +1,26 @@
 """The commonest item combinations, without a support threshold."""
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwood.functions.items import itemset_text
 from basketwood.operators.patterns.counting import (
     count_itemsets,
+    extensions,
     item_counts,
     keep_items,
     merge_copies,
 )
-from basketwood.operators.patterns.mining import Threshold, frequent_itemsets
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize
 
-MAX_PLACES = 2_000
-
-# The search starts among this many of the commonest items, and tries every combination of the
-# first few of them at once. Both numbers only decide how many passes it takes.
-_LEADING_ITEMS = 100
+# The search widens over these numbers of the commonest items, and tries every combination of the
+# first few of them at once. The numbers only decide how many passes it takes.
+_LEADING_ITEMS = (100, 2_000)
 _FULLY_COMBINED_ITEMS = 10
 
-Itemset = tuple[str, ...]
-
 
 def top_itemsets(baskets: DataFrame, places: int) -> DataFrame:
     """Rank the itemsets of two or more items, and return the first as ``place, items, freq``.
@@ -34,54 +28,50 @@ def top_itemsets(baskets: DataFrame, places: int) -> DataFrame:
     More baskets rank first, then fewer items, then the items' text. Every subset of an itemset
     ranks before it, so only extensions of the current leaders ever need counting. That keeps the
     search small even where long baskets tie astronomically many itemsets.
-    """
-    if not 1 <= places <= MAX_PLACES:
-        raise ValueError(f"places must be from 1 to {MAX_PLACES}")
-    by_freq = item_counts(baskets).orderBy(F.desc("freq"), "item").take(_LEADING_ITEMS + 1)
-    leading = [row.item for row in by_freq[:_LEADING_ITEMS]]
-    staples = sorted(leading[:_FULLY_COMBINED_ITEMS])
-    guesses = set(combinations(sorted(leading), 2))
-    guesses.update(*(combinations(staples, size) for size in range(3, len(staples) + 1)))
-    leaders = _search(baskets, guesses, places)
-
-    # An item outside the leading ones matters only if it is as common as the last leader.
-    last = leaders[-1].freq if len(leaders) == places else 1
-    if len(by_freq) > _LEADING_ITEMS and by_freq[-1].freq >= last:
-        pairs = frequent_itemsets(baskets, Threshold(count=last), max_size=2)
-        best_pairs = _first(pairs.filter(F.size("items") == 2), places)
-        leaders = _search(baskets, {tuple(row["items"]) for row in best_pairs}, places)
-
-    ranked = [(place, *row) for place, row in enumerate(leaders, start=1)]
-    return local_table(baskets.sparkSession, ranked, "place int, items array<string>, freq bigint")
-
 
-def _search(baskets: DataFrame, candidates: set[Itemset], places: int) -> list[Row]:
-    """Count the candidates, then the extensions of the leaders, until none is left untried."""
-    spark = baskets.sparkSession
-    items = sorted({item for itemset in candidates for item in itemset})
-    baskets = materialize(merge_copies(keep_items(baskets, items)))
-    leaders, tried = [], set()
-    while candidates:
-        wanted = local_table(spark, ((itemset,) for itemset in candidates), "items array<string>")
-        known = local_table(spark, leaders, "items array<string>, freq bigint")
-        leaders = _first(count_itemsets(baskets, wanted).union(known), places)
-        tried |= candidates
-        candidates = set(_extensions({tuple(row["items"]) for row in leaders})) - tried
-    return leaders
-
-
-def _first(itemsets: DataFrame, places: int) -> list[Row]:
-    ranking = (F.desc("freq"), F.size("items"), itemset_text("items"))
-    return itemsets.select("items", "freq").orderBy(*ranking).take(places)
-
-
-def _extensions(leaders: Collection[Itemset]) -> Iterable[Itemset]:
-    """Yield the itemsets all of whose direct subsets are leaders."""
-    endings = defaultdict(list)
-    for itemset in sorted(leaders):
-        endings[itemset[:-1]].append(itemset[-1])
-    for start, lasts in endings.items():
-        for ending in combinations(lasts, 2):
-            longer = start + ending
-            if all(subset in leaders for subset in combinations(longer, len(longer) - 1)):
-                yield longer
+    The leaders among the commonest items set a threshold for the next, wider search. An item that
+    is rarer than the last leader can't matter.
+    """
+    if places < 1:
+        raise ValueError("places must be at least 1")
+    counts, last = materialize(item_counts(baskets)), 1
+    by_freq = counts.orderBy(F.desc("freq"), "item")
+    staples = sorted(row.item for row in by_freq.take(_FULLY_COMBINED_ITEMS))
+    guesses = [(items,) for size in range(3, 1 + len(staples)) for items in combinations(staples, size)]
+    guesses = local_table(baskets.sparkSession, guesses, "items array<string>")
+    for width in (*_LEADING_ITEMS, None):
+        items = by_freq.limit(width) if width else counts
+        common = keep_items(baskets, items.filter(F.col("freq") >= last))
+        leaders = _search(materialize(merge_copies(common)), guesses, places)
+        found, least = leaders.agg(F.count("*"), F.min("freq")).first()
+        last = least if found == places else 1
+        if width and counts.filter(F.col("freq") >= last).count() <= width:
+            break
+    place = F.row_number().over(Window.partitionBy(F.isnull("items")).orderBy(*_ranking()))
+    return leaders.select(place.alias("place"), "items", "freq")
+
+
+def _search(distinct: DataFrame, guesses: DataFrame, places: int) -> DataFrame:
+    """Count all pairs and the guesses, then the extensions of the leaders, until none is new."""
+    leaders = _pair_counts(distinct)
+    candidates = tried = guesses
+    while True:
+        counted = leaders.union(count_itemsets(distinct, candidates))
+        leaders = materialize(counted.orderBy(*_ranking()).limit(places))
+        candidates = materialize(extensions(leaders).join(tried, "items", "left_anti"))
+        if candidates.isEmpty():
+            return leaders
+        tried = tried.union(candidates)
+
+
+def _pair_counts(distinct: DataFrame) -> DataFrame:
+    """Count the pairs of merged baskets. The sums are taken map-side, so no key is ever crowded."""
+    later = F.slice("items", F.col("at") + 2, F.size("items") - F.col("at") - 1)
+    firsts = distinct.select("*", F.posexplode("items").alias("at", "first"))
+    pairs = firsts.select("copies", "first", F.explode(later).alias("second"))
+    counts = pairs.groupBy("first", "second").agg(F.sum("copies").alias("freq"))
+    return counts.select(F.array("first", "second").alias("items"), "freq")
+
+
+def _ranking() -> list[Column]:
+    return [F.desc("freq"), F.size("items"), itemset_text("items")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketwood import census
 from basketwood.functions.items import itemset_text
-from basketwood.jobs.mining import merge_monthly_loads, mine_itemsets, mine_rules
+from basketwood.jobs.mining import backtest_rules, merge_monthly_loads, mine_itemsets, mine_rules
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.patterns import applying, mining, rules, tables, top
 from basketwood.operators.patterns.counting import merge_copies
@@ -13,7 +13,7 @@ from basketwood.operators.patterns.mining import Threshold
 from basketwood.operators.splits import TEST, TRAIN, Split
 from basketwood.plans.inputs import MIN_CONFIDENCE, read_baskets, read_records
 from basketwood.sources.baskets import itemset_lines, parse_baskets, rule_lines
-from basketwood.sources.lines import export_lines, read_lines
+from basketwood.sources.lines import export_lines, read_unnumbered_lines
 from basketwood.sources.tables import read_table, table_path
 from basketwood.storage.runs import as_text, publish
 from basketwood.storage.scratch import materialize, scratch_path
@@ -44,7 +44,7 @@ def _antecedent(separator: str = " ") -> Column:
 def basket_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read basket text files, and count the baskets that have exactly the same items."""
     folder = export_lines(read_table(spark, data_dir, "basket_lines"))
-    distinct = merge_copies(parse_baskets(read_lines(spark, folder)))
+    distinct = merge_copies(parse_baskets(read_unnumbered_lines(spark, folder)))
     return distinct.select(_itemset(), _item_count(), F.col("copies").alias("baskets"))
 
 
@@ -160,6 +160,12 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return applying.recommend(baskets, "basket_id", found, rules.single_items(itemsets))
 
 
+def recommendation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often the rules from before May 2025 recover an item hidden from a later basket."""
+    source, output = table_path(data_dir, "basket_lines"), scratch_path(spark, "backtest")
+    return backtest_rules(spark, source, output, "2025-05-01", 0.01, MIN_CONFIDENCE).read("items")
+
+
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules at 1% support on 70% of the baskets, and measure them on the other 30%."""
     baskets = read_baskets(spark, data_dir, Split().by_key(F.col("basket_id")))

@@ -42,6 +42,19 @@ def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
             yield found.next().getLen()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, in a folder that exists."""
+    system, located = _locate(spark, source)
+    if not system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     system, located = _locate(spark, path)

@@ -3,6 +3,10 @@
 A batch writes its rows to a new folder and then adds a commit file that lists the folders of
 every partition. Readers follow the newest commit, so they never see half a batch, and a batch
 that is replayed after a restart finds its commit and does nothing. A table has one writer.
+
+A partition that has collected ``max_layers`` folders has its newest ones folded into one. An older
+folder is rewritten only once the newer ones together are as large. So commits stay small, and the
+cost of a batch follows the batch and not the table.
 """
 
 import math
@@ -18,6 +22,8 @@ from basketwood.functions.columns import named
 from basketwood.sources.tables import local_table
 from basketwood.storage import files
 
+MAX_LAYERS = 16
+
 _PARTITION = "table_partition"
 
 
@@ -40,8 +46,16 @@ class VersionedTable:
     values, such as ``monthly`` gives. A batch rewrites only the partitions that it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str = "0"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: str = "0",
+        max_layers: int = MAX_LAYERS,
+    ):
         self._spark = spark
+        self._max_layers = max_layers
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._partition = F.expr(partition).cast("string").alias(_PARTITION)
@@ -78,19 +92,23 @@ class VersionedTable:
 
     def written_by(self, batch: int) -> DataFrame:
         """Return the rows that a batch wrote."""
-        commit = self._last_commit(batch)
-        return self._scan(commit.written if commit.batch == batch else [])
+        return self._scan(self._folders_written_by(batch))
+
+    def partitions_written_by(self, batch: int) -> list[str]:
+        """Name the partitions that a batch wrote to."""
+        return [folder.rpartition("=")[2] for folder in self._folders_written_by(batch)]
 
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier versions use, for a retention job to remove."""
         commits = list(self._commits())
         current = set(chain.from_iterable(commits[0].partitions.values()))
-        written = chain.from_iterable(commit.written for commit in commits)
-        return [f"{self._folder}/{folder}" for folder in written if folder not in current]
+        used = {path for commit in commits for paths in commit.partitions.values() for path in paths}
+        return [f"{self._folder}/{folder}" for folder in sorted(used - current)]
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows."""
-        self.replace(batch, rows, partitions=())
+        folded = self._layers_to_fold()
+        self._commit(batch, rows, folded, carried=self._scan(folded) if folded else None)
 
     def replace(
         self,
@@ -100,18 +118,49 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table."""
+        listed = self._last_commit().partitions
+        replaced = listed if partitions is None else partitions
+        self._commit(batch, rows, [path for name in replaced for path in listed.get(name, [])], notes)
+
+    def _commit(
+        self,
+        batch: int,
+        rows: DataFrame,
+        dropped: Collection[str],
+        notes: Mapping[str, Any] | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Swap some folders for the batch's rows and for any older rows that are ``carried`` on."""
         last = self._last_commit()
         if batch <= last.batch:
             return
         path = self._commit_path(self._commits_seen + 1)
-        replaced = last.partitions if partitions is None else partitions
-        listed = {name: paths for name, paths in last.partitions.items() if name not in replaced}
-        written = self._write(batch, rows)
-        for name, folder in written.items():
-            listed.setdefault(name, []).append(folder)
+        kept = [(name, folder) for name, folders in last.partitions.items() for folder in folders]
+        rewritten = {} if carried is None else self._write(batch, carried.hint("rebalance"))
+        written, listed = self._write(batch, rows), {}
+        for name, folder in chain(kept, rewritten.items(), written.items()):
+            if folder not in dropped:
+                listed.setdefault(name, []).append(folder)
         commit = _Commit(batch, listed, list(written.values()), notes or {})
         files.create_json(self._spark, path, commit._asdict())
 
+    def _folders_written_by(self, batch: int) -> list[str]:
+        commit = self._last_commit(batch)
+        return commit.written if commit.batch == batch else []
+
+    def _layers_to_fold(self) -> list[str]:
+        """Pick the two newest folders of each full partition, and older ones of no greater size."""
+        chosen = []
+        for layers in self._last_commit().partitions.values():
+            newer_bytes = 0
+            for age, folder in enumerate(layers[::-1] if len(layers) >= self._max_layers else []):
+                size = sum(files.file_sizes(self._spark, f"{self._folder}/{folder}"))
+                if age >= 2 and size > newer_bytes:
+                    break
+                newer_bytes += size
+                chosen.append(folder)
+        return chosen
+
     def _write(self, batch: int, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a folder of their own, and return its subfolder per partition."""
         attempt = files.unique_name(f"batch-{batch}")
@@ -158,8 +207,7 @@ class KeyedTable(VersionedTable):
 
     ``merge`` reduces any rows of the table to one per key, and must give the same result however
     they are grouped, as sums and maxima do. Rewriting a large table for every small batch would
-    cost far more than the batch, so a partition collects up to ``max_layers`` sets of changes,
-    which readers merge, before an upsert folds them into one.
+    cost far more than the batch, so a partition collects sets of changes, which readers merge.
     """
 
     def __init__(
@@ -169,16 +217,15 @@ class KeyedTable(VersionedTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         partition: str = "0",
-        max_layers: int = 16,
+        max_layers: int = MAX_LAYERS,
     ):
-        super().__init__(spark, folder, schema, partition)
-        self._merge, self._max_layers = merge, max_layers
+        super().__init__(spark, folder, schema, partition, max_layers)
+        self._merge = merge
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Insert the rows whose keys are new, and merge the others into the stored ones."""
-        listed = self._last_commit().partitions
-        full = [name for name, layers in listed.items() if len(layers) >= self._max_layers]
-        self.replace(batch, self._merge(self.read(full).unionByName(changes)), full)
+        folded = self._layers_to_fold()
+        self._commit(batch, self._merge(self._scan(folded).unionByName(changes)), folded)
 
     def current(self) -> DataFrame:
         """Return one row per key."""

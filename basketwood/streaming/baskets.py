@@ -32,28 +32,39 @@ def _readable(batch: DataFrame) -> DataFrame:
 
 
 class CurrentRules:
-    """Keeps a table of the association rules of all baskets so far."""
+    """Keeps a table of the association rules of all baskets so far.
+
+    While there are so few baskets that one alone is frequent, every subset of each of them is. The
+    table is first written once there are more, so that a long early basket can't stall the stream.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, support: float = 0.05, confidence: float = 0.6
     ):
         self.folder = folder
-        self._confidence = confidence
+        self._threshold, self._confidence = Threshold(support), confidence
         self._ledger = _basket_ledger(spark, folder)
-        self._itemsets = IncrementalItemsets(spark, f"{folder}/itemsets", Threshold(support))
+        self._itemsets = IncrementalItemsets(spark, f"{folder}/itemsets", self._threshold)
         schema = "antecedent array<string>, consequent string, freq bigint, confidence double"
         self._rules = VersionedTable(spark, f"{folder}/rules", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the new baskets into the itemset counts, and derive the rules from those."""
         fresh = self._ledger.admit(batch_id, _readable(batch))
+        if self._itemsets.last_load < 0:
+            fresh = self._ledger.rows()
+            if self._threshold.of(fresh.count()) == 1:
+                return
         history = parse_baskets(self._ledger.rows_before(batch_id))
         self._itemsets.merge(parse_baskets(fresh, F.lit(batch_id).alias("load")), history)
         rules = rules_from_itemsets(self._itemsets.itemsets(), self._confidence)
         self._rules.replace(batch_id, rules)
 
     def rules(self) -> DataFrame:
-        """Return the stored rules."""
+        """Return the stored rules, or those of the few baskets before any are stored."""
+        if self._rules.version < 0:
+            itemsets = frequent_itemsets(parse_baskets(self._ledger.rows()), self._threshold)
+            return rules_from_itemsets(itemsets, self._confidence).select(self._rules.columns)
         return self._rules.read()
 
 
@@ -108,8 +119,10 @@ class SlidingItemsets:
         weeks: int = 4,
     ):
         self.folder = folder
-        self._threshold, self._weeks = threshold, weeks
+        self._threshold, self._span = threshold, range(weeks)
         self._ledger = _basket_ledger(spark, folder)
+        weekly = "week date, items array<string>, copies bigint"
+        self._weekly = VersionedTable(spark, f"{folder}/weeks", weekly, "week")
         schema = "window_start date, items array<string>, freq bigint, baskets bigint"
         self._itemsets = VersionedTable(spark, f"{folder}/itemsets", schema, "window_start")
 
@@ -118,8 +131,10 @@ class SlidingItemsets:
         fresh = self._ledger.admit(batch_id, _readable(batch).filter(F.isnotnull("sold_at")))
         if batch_id <= self._itemsets.version:
             return
-        starts = fresh.select(_week()).distinct().select(self._window_start()).distinct()
-        touched = sorted(start for (start,) in starts.collect())
+        merged = merge_copies(parse_baskets(fresh, _week()), ["week"])
+        self._weekly.append(batch_id, merged.hint("rebalance", "week"))
+        weeks = map(date.fromisoformat, self._weekly.partitions_written_by(batch_id))
+        touched = sorted({week - timedelta(weeks=back) for week in weeks for back in self._span})
         if touched:
             names = [start.isoformat() for start in touched]
             self._itemsets.replace(batch_id, self._mine(touched), names)
@@ -129,12 +144,12 @@ class SlidingItemsets:
         return self._itemsets.read()
 
     def _mine(self, starts: list[date]) -> DataFrame:
-        sold_at, end = F.col("sold_at"), starts[-1] + timedelta(weeks=self._weeks)
-        lines = self._ledger.rows().filter((sold_at >= starts[0]) & (sold_at < end))
+        weeks = {start + timedelta(weeks=ahead) for start in starts for ahead in self._span}
+        baskets = self._weekly.read([week.isoformat() for week in weeks])
         # An item that has the support in a window has it in one of its weeks. Without the other
         # items a week has few distinct baskets, and only those are copied into its windows.
         support = Threshold(self._threshold.support * _JUST_UNDER_ONE)
-        common = drop_rare_items(parse_baskets(lines, _week()), support, ["week"])
+        common = drop_rare_items(baskets, support, ["week"])
         weekly = merge_copies(common, ["week"])
         windowed = weekly.select(self._window_start(), "items", "copies")
         wanted = windowed.filter(F.col("window_start").isin(starts))
@@ -142,7 +157,7 @@ class SlidingItemsets:
 
     def _window_start(self) -> Column:
         """Give one row per window that contains the row's ``week``."""
-        starts = (F.date_sub("week", 7 * back) for back in range(self._weeks))
+        starts = (F.date_sub("week", 7 * back) for back in self._span)
         return F.explode(F.array(*starts)).alias("window_start")
 
 

@@ -5,6 +5,8 @@ ledger is a table instead. Copies of a row share their ``received_at``, so a bat
 only with the stretch of the ledger that it overlaps.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ class Ledger:
         """Return what was admitted before a batch."""
         return self._table.read_before(batch_id)
 
+    def months_of(self, batch_id: int) -> list[date]:
+        """Return the first days of the months in which a batch's new rows were received."""
+        return sorted(map(date.fromisoformat, self._table.partitions_written_by(batch_id)))
+
     def admit(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """Store the rows whose keys are new, and return them. A replay returns the same rows."""
         version = self._table.version

@@ -12,11 +12,12 @@ from basketwood.functions.columns import named
 from basketwood.operators.encoding.dictionary import Dictionary, new_entries
 from basketwood.operators.encoding.encoder import Encoder
 from basketwood.operators.trees.model import TreeModel, load_published, save_in_run
-from basketwood.operators.trees.training import TreeSettings, fit_tree
+from basketwood.operators.trees.settings import TreeSettings
+from basketwood.operators.trees.training import code_cells, fit_tree, leading_codes
 from basketwood.operators.trees.tree import ROOT
 from basketwood.storage.runs import has_run, publish
 from basketwood.storage.scratch import materialize
-from basketwood.storage.versioned import VersionedTable
+from basketwood.storage.versioned import KeyedTable, VersionedTable
 from basketwood.streaming.ledger import Ledger
 
 
@@ -37,8 +38,11 @@ class MonthlyRetraining:
     ):
         self.folder = folder
         self._spark, self._encoder, self._settings = spark, encoder, settings
-        # A number in a text column stays a number, so the dictionary doesn't bound the codes.
-        self._categorical = {encoder.features.index(name): None for name in categorical}
+        self._categorical = [encoder.features.index(name) for name in categorical]
+        # A number in a text column stays a number, so the dictionary doesn't list all the codes.
+        # This table has them, and the classes, as far as labelled requests have shown them.
+        seen = "feature int, code bigint, actual string, first_day date"
+        self._seen = KeyedTable(spark, f"{folder}/seen", seen, _first_sightings)
         examples = (
             "request_id bigint, received_at timestamp_ntz, actual string, features array<double>"
         )
@@ -54,10 +58,15 @@ class MonthlyRetraining:
         """Store the new requests, learn the models of new months and append the predictions."""
         actual = named(self._encoder.label).alias("actual")
         examples = self._encoder.encode(batch, "request_id", "received_at", actual)
-        fresh = self._ledger.admit(batch_id, examples).select(
+        fresh = self._ledger.admit(batch_id, examples)
+        day = F.to_date("received_at").alias("first_day")
+        labelled = fresh.filter(F.isnotnull("actual"))
+        codes, classes = code_cells(labelled, self._categorical, day), labelled.select("actual", day)
+        self._seen.upsert(batch_id, codes.unionByName(classes, allowMissingColumns=True))
+        fresh = fresh.select(
             "request_id", F.trunc("received_at", "month").alias("model_month"), "features"
         )
-        months = sorted(month for (month,) in fresh.select("model_month").distinct().collect())
+        months = self._ledger.months_of(batch_id)
 
         def score(month: date, model: TreeModel) -> DataFrame:
             rows = F.lit(sum(model.tree.nodes[ROOT].class_counts)).cast("long")
@@ -82,11 +91,13 @@ class MonthlyRetraining:
         models = {month: load_published(self._spark, self.model_folder(month)) for month in saved}
         if len(saved) == len(months):
             return models
-        labelled = self._ledger.rows().filter(F.isnotnull("actual"))
-        first_day = labelled.agg(F.to_date(F.min("received_at"))).first()[0] or date.max
+        seen = self._seen.read()
+        first_day = seen.agg(F.min("first_day")).first()[0] or date.max
         due = [month for month in months if month not in saved and month > first_day]
         if due:
-            learn = partial(self._learn, labelled, self._with_classes_of(labelled))
+            codes = partial(leading_codes, seen.dropna(subset="code"), self._categorical)
+            encoder = partial(self._with_classes_of, seen.dropna(subset="actual"))
+            learn = partial(self._learn, *concurrently(self._spark, [encoder, codes]))
             models |= zip(due, concurrently(self._spark, [partial(learn, month) for month in due]))
         return models
 
@@ -101,13 +112,17 @@ class MonthlyRetraining:
         extended = known.unionByName(new_entries(known, classes.distinct()))
         return replace(encoder, dictionary=Dictionary(materialize(extended)))
 
-    def _learn(self, labelled: DataFrame, encoder: Encoder, month: date) -> TreeModel:
-        past = labelled.filter(F.col("received_at") < month)
+    def _learn(self, encoder: Encoder, categorical: dict[int, list[int]], month: date) -> TreeModel:
+        past = self._ledger.rows().filter(F.isnotnull("actual") & (F.col("received_at") < month))
         past, codes = encoder.dictionary.codes(past, {encoder.label: F.col("actual")})
         examples = past.select(codes[encoder.label].alias("label"), "features")
         width, classes = len(encoder.features), encoder.dictionary.size(encoder.label)
-        tree = fit_tree(examples, width, classes, self._settings, self._categorical)
+        tree = fit_tree(examples, width, classes, self._settings, categorical)
         model = TreeModel(tree, encoder)
         with publish(self._spark, self.model_folder(month)) as run:
             save_in_run(run, model)
         return model
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("feature", "code", "actual").agg(F.min("first_day").alias("first_day"))

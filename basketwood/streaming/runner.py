@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketwood.storage import files
+
 # Bounds a micro-batch, so that working off a backlog commits its progress as it goes.
 DEFAULT_BATCH_BYTES = 256 << 30
 
@@ -48,9 +50,18 @@ def consume(stream: DataFrame, job: StreamJob) -> None:
 def backfill_in_order(rows: DataFrame, period: Column, job: StreamJob) -> None:
     """Stream an existing table through a job one calendar ``period`` at a time, oldest first.
 
-    This is for jobs that depend on the order of arrival, which a table's files don't keep.
+    This is for jobs that depend on the order of arrival, which a table's files don't keep. The
+    table is read once, and its periods are then released one by one to a single running stream.
     """
-    inbox = f"{job.folder}/inbox"
-    for (current,) in sorted(rows.select(period).distinct().collect()):
-        rows.filter(period == current).write.mode("append").parquet(inbox)
-        consume(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox), job)
+    spark, waiting, inbox = rows.sparkSession, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting)
+    files.make_folder(spark, inbox)
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    query = start(stream, job, interval="0 seconds")
+    try:
+        for name in files.list_names(spark, waiting):
+            if name.startswith("period="):
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('period=')}")
+                query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,8 +1,10 @@
 """Ways to build small inputs and to compare results."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import combinations
 from pathlib import Path
 
@@ -13,7 +15,12 @@ from basketwood import limits
 from basketwood.sources.tables import local_table
 
 # Under these, small inputs take the paths that are meant for large ones.
-TIGHT_LIMITS = {limits.BROADCAST_BYTES: 1, limits.GROUP_ROWS: 40, limits.SHARD_ITEMS: 400}
+TIGHT_LIMITS = {
+    limits.BROADCAST_BYTES: 1,
+    limits.GROUP_ROWS: 40,
+    limits.SHARD_ITEMS: 400,
+    limits.INLINE_ITEMS: 3,
+}
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
@@ -53,6 +60,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_operators(spark: SparkSession, folder: Path) -> Iterator[set[str]]:
+    """Log events to a folder, and at the end fill the set with every operator that was planned."""
+    context, jvm, operators = spark._jsc.sc(), spark._jvm, set()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tests", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield operators
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    for log in folder.rglob("events_*"):
+        with log.open(encoding="utf-8") as events:
+            operators.update(*(re.findall(r'"nodeName":"(\w+)', event) for event in events))
+
+
 def baskets_of(spark: SparkSession, baskets: Iterable[Iterable[str]]) -> DataFrame:
     """Make a table of baskets."""
     return local_table(spark, [(list(basket),) for basket in baskets], "items array<string>")

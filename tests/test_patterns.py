@@ -1,8 +1,11 @@
 """Mining, counting and rules, against hand-worked examples and brute force."""
 
 import random
+from collections import Counter
+from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,7 +24,7 @@ from basketwood.operators.patterns.mining import (
 from basketwood.operators.patterns.rules import rules_from_itemsets
 from basketwood.plans import mining
 from basketwood.plans.mining_sql import FREQUENT_ITEMSETS, RANKED_FREQUENT_ITEMSETS
-from basketwood.sources.tables import local_table
+from basketwood.sources.tables import local_table, table_path
 from basketwood.storage.scratch import materialize
 from tests.support import (
     assert_matches_sql,
@@ -147,7 +150,7 @@ def test_sampled_supports_stay_within_their_bounds(spark):
             assert support < 0.25
 
 
-@pytest.mark.parametrize("leading_items", [100, 4])
+@pytest.mark.parametrize("leading_items", [(100,), (4, 11)])
 def test_top_itemsets_agree_with_enumeration(spark, monkeypatch, leading_items):
     monkeypatch.setattr(top, "_LEADING_ITEMS", leading_items)
     baskets = random_baskets(200) + [list("wxyz")] * 50
@@ -162,16 +165,30 @@ def test_top_itemsets_of_one_long_basket_are_its_first_pairs(spark):
     assert [row["items"] for row in ranked] == [["i000", item] for item in LONG_BASKET[1:201]]
 
 
+def test_many_places_among_equally_rare_items(spark, set_limit, tmp_path):
+    set_limit(limits.SHARD_ITEMS, 50_000)
+    draw = random.Random(0)
+    baskets = [[f"{item:05d}" for item in draw.sample(range(30_000), 3)] for _ in range(300_000)]
+    combined = [(-freq, len(items), items) for items, freq in enumerate_itemsets(baskets).items()]
+    expected = sorted(entry for entry in combined if entry[1] > 1)[:2_500]
+    pq.write_table(pa.table({"items": baskets}), tmp_path / "baskets.parquet")
+    ranked = top.top_itemsets(spark.read.parquet(str(tmp_path)), 2_500).collect()
+    assert ranked == [(at + 1, list(items), -freq) for at, (freq, _, items) in enumerate(expected)]
+
+
 def test_the_top_500_are_the_head_of_a_low_support_mining(spark, medium_tables):
     ranked = mining.top_itemsets(spark, medium_tables)
     assert_matches_sql(ranked, medium_tables, RANKED_FREQUENT_ITEMSETS)
 
 
-def test_estimated_itemsets_miss_nothing_clearly_frequent(spark, medium_tables):
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_estimated_itemsets_miss_nothing_clearly_frequent(spark, medium_tables, tmp_path, repeats):
+    lines = pq.read_table(table_path(medium_tables, "basket_lines"))
+    pq.write_table(pa.concat_tables([lines] * repeats), tmp_path / "basket_lines.parquet")
     (total,) = run_sql(medium_tables, "SELECT count(line) FROM basket_lines").fetchone()
     mined = run_sql(medium_tables, FREQUENT_ITEMSETS).fetchall()
     exact = {itemset: freq / total for itemset, _, freq in mined}
-    estimates = mining.approx_frequent_itemsets(spark, medium_tables).drop("item_count").collect()
+    estimates = mining.approx_frequent_itemsets(spark, str(tmp_path)).drop("item_count").collect()
     assert {itemset for itemset in exact if exact[itemset] >= 0.025} <= dict(estimates).keys()
     for itemset, support in estimates:
         assert exact[itemset] >= 0.015
@@ -205,6 +222,41 @@ def test_a_long_basket_repeated_in_one_load_counts_without_being_enumerated(spar
     assert counts_of(table.itemsets()) == {("a",): 850} | enumerate_itemsets([pair] * 250)
 
 
+@pytest.mark.parametrize("arrivals", [[1], [0, 1]])
+def test_long_baskets_that_are_frequent_only_in_their_own_load(spark, tmp_path, arrivals):
+    rows = [(0, ["a", "b"])] * 5_000 + [(1, [*LONG_BASKET[:40], str(own)]) for own in range(10)]
+    loads = local_table(spark, rows, "load int, items array<string>")
+    table = IncrementalItemsets(spark, str(tmp_path), Threshold(0.02, 10))
+    for available in arrivals:
+        history = loads.filter(F.col("load") <= table.last_load)
+        table.merge(loads.filter(F.col("load") <= available), history)
+    assert counts_of(table.itemsets()) == enumerate_itemsets(["ab"] * 5_000)
+
+
+def test_the_backtest_equals_hiding_each_item_in_turn(spark, tmp_path):
+    early, late = random_baskets(400), [*random_baskets(150, seed=1), [], ["z"], ["a", "z"]]
+    rows = [(datetime(2025, 4, 30, 23), basket) for basket in early]
+    rows += [(datetime(2025, 5, 1), basket) for basket in late]
+    lines = [{"received_at": time, "line": " ".join(basket)} for time, basket in rows]
+    pq.write_table(pa.Table.from_pylist(lines), tmp_path / "basket_lines.parquet")
+
+    counts = {frozenset(items): freq for items, freq in enumerate_itemsets(early, 10).items()}
+    splits = [(items, item) for items in counts for item in items if len(items) > 1]
+    rules = [(-counts[items] / counts[items - {item}], item, items - {item}) for items, item in splits]
+    rules = sorted(rule for rule in rules if -rule[0] >= 0.6)
+    figures = [Counter() for _ in range(4)]
+    for basket in late:
+        for hidden in basket:
+            rest = set(basket) - {hidden}
+            suggested = [item for _, item, needed in rules if needed <= rest and item not in rest]
+            outcomes = (True, bool(suggested), hidden in suggested, hidden in suggested[:1])
+            for counter, outcome in zip(figures, outcomes):
+                counter[hidden] += outcome
+    expected = [(item, *(counter[item] for counter in figures)) for item in figures[0]]
+    assert_same_rows(mining.recommendation_backtest_job(spark, str(tmp_path)).collect(), expected)
+    assert figures[1].total() > figures[2].total() > figures[3].total() > 0
+
+
 def test_incremental_loads_apply_once_and_log_their_changes(spark, tmp_path):
     rows = [(0, ["a"])] * 3 + [(1, ["a", "b"])] * 2 + [(1, LONG_BASKET)] + [(5, ["b"])] * 9
     loads = local_table(spark, rows, "load int, items array<string>")

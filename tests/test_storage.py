@@ -10,7 +10,7 @@ from basketwood.sources.tables import local_table
 from basketwood.storage import files
 from basketwood.storage.runs import as_table, current_run, publish
 from basketwood.storage.scratch import scratch_path, shared_folder
-from basketwood.storage.versioned import KeyedTable, VersionedTable
+from basketwood.storage.versioned import MAX_LAYERS, KeyedTable, VersionedTable
 from tests.support import column
 
 COUNTS = "key int, n bigint"
@@ -70,6 +70,18 @@ def test_upserts_apply_once_and_rewrite_only_partitions_that_are_full(spark, tmp
     assert sorted(superseded.collect()) == [(1, 1), (1, 10), (3, 1)]
 
 
+def test_folders_stay_few_and_a_large_one_is_never_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.append(0, spark.range(-100_000, 1, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    for batch in range(1, 51):
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+        assert len(table.read().inputFiles()) <= MAX_LAYERS
+    assert large in table.read().inputFiles()
+    assert sorted(column(table.read().filter("id > 0"))) == list(range(1, 51))
+    assert column(table.written_by(MAX_LAYERS)) == [MAX_LAYERS]
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.append(0, spark.range(1))

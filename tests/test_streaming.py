@@ -1,6 +1,7 @@
 """The streaming jobs under shuffled arrival, redelivery, and stops in the middle of a batch."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
@@ -86,6 +87,17 @@ def test_current_rules(spark, awkward_tables, baskets):
     assert_matches_sql(rules, awkward_tables, streams_sql.CURRENT_RULES)
 
 
+def test_small_early_batches_with_a_very_long_basket(spark, tmp_path):
+    lines = [" ".join(["a", *map(str, range(603))])] + ["a b"] * 23
+    rows = [(at, 1, None, datetime(2025, 1, 1), line) for at, line in enumerate(lines)]
+    job = CurrentRules(spark, str(tmp_path))
+    job.process(local_table(spark, rows[1:3], SCHEMAS["basket_lines"]), 0)
+    assert sorted(job.rules().collect()) == [(["a"], "b", 2, 1), (["b"], "a", 2, 1)]
+    for batch, arrived in enumerate([rows[:1], rows], start=1):
+        job.process(local_table(spark, arrived, SCHEMAS["basket_lines"]), batch)
+    assert sorted(job.rules().collect()) == [(["a"], "b", 23, 23 / 24), (["b"], "a", 23, 1)]
+
+
 def test_daily_item_counts(spark, awkward_tables, baskets):
     job = baskets.run_unkindly(lambda folder: DailyItemCounts(spark, folder), "counts")
     assert_matches_sql(job.frequent_items(0.05), awkward_tables, streams_sql.DAILY_ITEMS)
@@ -99,6 +111,11 @@ def test_sliding_itemsets_replace_only_the_windows_that_change(spark, awkward_ta
     itemsets = job.itemsets().withColumn("items", itemset_text("items")).toDF(*columns)
     assert_matches_sql(itemsets, awkward_tables, streams_sql.WINDOW_ITEMSETS)
 
+    # The late basket must need neither old lines nor any week that its windows don't cover.
+    for path in Path(baskets.state).glob("[bw]*/*/*=*/*.parquet"):
+        week = path.parent.name.partition("=")[2]
+        if path.parts[-4] == "baskets" or not "2025-01-13" <= week <= "2025-02-24":
+            path.write_bytes(b"made unreadable by the test")
     late = (1, 1, datetime(2025, 2, 9, 23), datetime(2026, 1, 1), "a")
     job.process(local_table(spark, [late], SCHEMAS["basket_lines"]), 2)
     rewritten = set(job.itemsets().inputFiles()) - set(itemsets.inputFiles())
