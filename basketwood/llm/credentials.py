@@ -61,8 +61,8 @@ DETECTORS = (
         "identifier",
         "identifier",
         True,
-        rf"(?i:user(?:name)?|login|uid|(?:user|client|app|key|account|tenant)[_ -]?(?:id|name)){_IS}"
-        rf"(?P<part>{_VALUE}{{2,}})",
+        rf"(?i:user(?:name)?|login|uid|(?:user|client|app|key|account|tenant)[_ -]?(?:id|name))"
+        rf"{_IS}(?P<part>{_VALUE}{{2,}})",
     ),
     Detector("identifier", "identifier", True, r"://(?P<part>[^\s/:@]+):[^\s/@]+@"),
     Detector("endpoint", "endpoint", True, rf"://(?:[^\s/@]+@)?(?P<part>{_HOST})"),
@@ -119,7 +119,7 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def masked(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") -> Column:
-    """Replace each stretch of overlapping spans by ``mask``. A text without spans stays as it is."""
+    """Replace each stretch of overlapping spans by ``mask``. A text without any is unchanged."""
 
     def replace(whole: str, found: list[dict]) -> str:
         pieces, done = [], 0
@@ -150,10 +150,12 @@ def _scan(chunk: pa.RecordBatch) -> dict:
             detector = DETECTORS[number]
             for match in re.finditer(detector.pattern, text, re.ASCII):
                 span = match.span("part")
-                if not re.match(detector.check, match["part"]) or (detector.weak and span in certain):
+                if not re.match(detector.check, match["part"]):
                     continue
                 if not detector.weak:
                     certain.add(span)
+                elif span in certain:
+                    continue
                 parts.append((row, breaks.searchsorted(span[0]), *span, number))
     rows, *columns = np.array(parts, np.int64).reshape(-1, 5).T
     names = "scope", "start", "end", "detector"

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -235,8 +236,8 @@ def _tile_chunk(min_match: int, chunk: pa.RecordBatch) -> dict:
     item_bounds = len(chunk) + bounds_of(pc.list_value_length(chunk["items"]).to_numpy())
     tilings = [
         tiles
-        for row in range(len(chunk))
-        for tiles in _tilings(hashes[row], hashes[item_bounds[row] : item_bounds[row + 1]], min_match)
+        for text, (first, last) in zip(hashes, pairwise(item_bounds))
+        for tiles in _tilings(text, hashes[first:last], min_match)
     ]
     tiled_words = np.array([sum(length for *_, length in tiles) for tiles in tilings])
     return {

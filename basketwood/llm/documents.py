@@ -30,7 +30,9 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return chosen.drop(place).union(documents.filter(F.col("doc_id").isNull()))
 
 
-def map_chunks(rows: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
     """Turn each chunk of rows, which holds a bounded amount of ``text``, into new rows.
 
     ``convert`` returns the columns of the new rows by name.

@@ -168,8 +168,12 @@ def _feature_counts(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 codes, distinct = pd.factorize(hashes)
                 counts = np.zeros(len(distinct), np.int64)
                 np.add.at(counts, codes, words["count"].to_numpy()[owners])
-                keys = (pa.repeat(key, len(distinct)) for key in (lang, pa.scalar(order, pa.int32())))
-                yield pa.record_batch([*keys, distinct, counts], ["lang", "order", "feature", "count"])
+                keys = (
+                    pa.repeat(key, len(distinct)) for key in (lang, pa.scalar(order, pa.int32()))
+                )
+                yield pa.record_batch(
+                    [*keys, distinct, counts], ["lang", "order", "feature", "count"]
+                )
 
 
 def _most_frequent(shares: DataFrame, max_entries: int) -> DataFrame:

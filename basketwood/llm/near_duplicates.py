@@ -46,7 +46,9 @@ class Similarity:
     block_load: int = 400_000
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Return each ``doc_id`` with its ``class_id``, the smallest id that it is connected to.
 
     Two documents are linked if the weighted Jaccard similarity of their counts of lower-case word
@@ -121,8 +123,8 @@ def _bucket_members(bags: DataFrame) -> DataFrame:
 def _stars(members: DataFrame) -> DataFrame:
     """Merge the buckets that have the same centre, and make the centre the only one that probes."""
     probes = (F.col("doc_id") == F.col("centre")).alias("probes")
-    label = F.col("doc_id").alias("label")
-    return members.select(F.col("centre").alias("bucket"), "doc_id", "load", label, probes).distinct()
+    bucket, label = F.col("centre").alias("bucket"), F.col("doc_id").alias("label")
+    return members.select(bucket, "doc_id", "load", label, probes).distinct()
 
 
 def _of_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -169,7 +171,9 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
         needed = F.ceil(load / similarity.block_load)
         return F.least(needed, F.count_if(F.col("probes") == side)).cast("int")
 
-    sizes = members.groupBy("bucket").agg(blocks(True).alias("probing"), blocks(False).alias("rest"))
+    sizes = members.groupBy("bucket").agg(
+        blocks(True).alias("probing"), blocks(False).alias("rest")
+    )
     probing, rest, draw = F.col("probing"), F.col("rest"), F.hash("doc_id")
     own = F.when(F.col("probes"), F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, rest))
     partners = F.sequence(F.lit(0), F.when(F.col("probes"), probing + rest).otherwise(probing) - 1)

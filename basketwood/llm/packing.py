@@ -86,7 +86,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(placed)
         .select(
             "sequence_id",
-            F.aggregate("placed.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "placed.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("placed.doc_id").alias("doc_ids"),
             F.col("placed.offset").alias("offsets"),
         )

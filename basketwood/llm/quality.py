@@ -110,7 +110,9 @@ def fit_quality_model(
     rows = rows.sort_by("doc_id")
     counts = pc.list_flatten(rows["counts"]).to_numpy().reshape(len(rows), len(terms))
     projection = _latent_projection(counts, dimensions)
-    return QualityModel(terms, projection, _unit(np.sqrt(counts) @ projection), rows["label"].to_numpy())
+    return QualityModel(
+        terms, projection, _unit(np.sqrt(counts) @ projection), rows["label"].to_numpy()
+    )
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

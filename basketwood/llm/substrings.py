@@ -142,7 +142,8 @@ def _anchors(lengths: _Lengths, chunk: pa.RecordBatch) -> dict:
     chosen = np.flatnonzero(run_starts(positions))
     chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
     anchors, owners = anchors[chosen], owners[chosen]
-    doc_ids, positions = chunk["doc_id"].to_numpy()[owners], positions[chosen] - words.bounds[owners]
+    doc_ids = chunk["doc_id"].to_numpy()[owners]
+    positions = positions[chosen] - words.bounds[owners]
 
     is_head = run_starts(anchors)
     runs = np.cumsum(is_head) - 1
@@ -186,7 +187,9 @@ def _extend(lengths: _Lengths, chunk: pa.RecordBatch) -> dict:
     is_earlier = sources.field("source_id").to_numpy()[excerpts] < doc_ids[owners]
     is_long = is_earlier & (left + right >= lengths.window)
     at = bounds[owners] + here
-    is_repeat = covered((at - left)[is_long], (at + right - lengths.window + 1)[is_long], bounds[-1])
+    is_repeat = covered(
+        (at - left)[is_long], (at + right - lengths.window + 1)[is_long], bounds[-1]
+    )
 
     hashes = words.hashes()[: bounds[-1]]
     starts, holders = gram_starts(bounds, lengths.window)

@@ -116,7 +116,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
         runs = split_words(texts)
         words, pieces, unknown = [], [], []
         for run in runs.vocabulary.to_numpy(zero_copy_only=False):
-            counts = [count_pieces(run)] if run.isalnum() else [*map(count_pieces, _WORD.findall(run))]
+            counts = [*map(count_pieces, [run] if run.isalnum() else _WORD.findall(run))]
             words.append(len(counts))
             pieces.append(sum(counts))
             unknown.append(counts.count(0))

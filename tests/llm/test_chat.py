@@ -40,7 +40,9 @@ def test_given_conversations(spark, medium_tables):
 
 def test_three_parties(spark):
     # These turns are made up for the test.
-    said = [("system", "Be brief."), ("ann", "Tea? 😀"), ("bo", "Yes."), ("cy", "No."), ("bo", "Oh.")]
+    said = [
+        ("system", "Be brief."), ("ann", "Tea? 😀"), ("bo", "Yes."), ("cy", "No."), ("bo", "Oh.")
+    ]
     views = rotate_perspectives(turns_of(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
     by_speaker = {view.speaker: view for view in views.collect()}
     assert {name: parsed(view) for name, view in by_speaker.items()} == dict.fromkeys(

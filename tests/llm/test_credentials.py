@@ -39,11 +39,15 @@ FINDINGS = {
 
 
 def certain_spans(text):
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    patterns = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
+    names = "password|passwd|secret|token|api_?key"
+    patterns = [
+        ("assign", rf"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
-        for order, (kind, pattern, group, least) in enumerate([*patterns, ("hex", "[0-9a-f]+", 0, 16)])
+        for order, (kind, pattern, group, least) in enumerate(patterns)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
     ]

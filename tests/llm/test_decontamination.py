@@ -61,7 +61,9 @@ def test_all_pairs_with_stock_phrases(spark, set_limit, tiny_chunks, filter_byte
         for pair, tiles in tilings.items()
         if sum(length for *_, length in tiles) >= len(items[pair[1]]) / 2
     }
-    found = benchmark_overlaps(documents_of(spark, texts.items()), benchmark_of(spark, items.items()))
+    found = benchmark_overlaps(
+        documents_of(spark, texts.items()), benchmark_of(spark, items.items())
+    )
     assert {(row.doc_id, row.item_id): row.tiles for row in found.collect()} == expected
     assert 100 < len(expected) < len(tilings) - 100
 

@@ -25,7 +25,9 @@ def labelled(spark, rows):
 
 
 def features(word, order):
-    return [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]
+    return [
+        f" {word} "[at : at + order] for at in range(len(word) + 3 - order)
+    ] if order else [word]
 
 
 def plain_prediction(text, languages=("en", "de")):

@@ -86,7 +86,9 @@ def test_crowded_buckets_in_small_tiles(spark, tiny_chunks):
     texts += [boilerplate + prose(100 + at // 2, 20) + [str(at)] for at in range(80)]
     texts += [["la"] * length for length in (20, 24, 29, 60)] + [prose(3, 12), prose(3, 14)]
     texts = {doc_id: " ".join(words) for doc_id, words in enumerate(texts)}
-    classes = near_duplicate_classes(documents_of(spark, texts.items()), Similarity(block_load=9_000))
+    classes = near_duplicate_classes(
+        documents_of(spark, texts.items()), Similarity(block_load=9_000)
+    )
     expected = plain_classes(texts)
     assert dict(classes.collect()) == expected
     assert 50 < len(set(expected.values())) < 150
