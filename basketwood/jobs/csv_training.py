@@ -67,7 +67,9 @@ def train_csv(
     encoder, widest = _fit_encoder(cells, columns, label, classes)
 
     with publish(spark, output) as run:
-        categories = cells.filter(is_category(columns, classes)).withColumnRenamed("cell", "category")
+        categories = cells.filter(is_category(columns, classes)).withColumnRenamed(
+            "cell", "category"
+        )
         describe_input = partial(
             run.write,
             occurrences=as_text(category_tokens(categorical_cells(records, columns, classes))),

@@ -41,8 +41,12 @@ def fill_missing(
     table, features = read_parquet(spark, source), (*columns, *numeric_features)
     missing = markers[0]
     inputs = blank_markers(table.withColumn("_row", F.struct("*")), columns, markers)
-    texts = inputs.select(*(F.coalesce(named(name), F.lit(missing)).alias(name) for name in columns))
-    encoder = Encoder(Dictionary.discover(texts, columns, columns), features, None, columns, missing)
+    texts = inputs.select(
+        *(F.coalesce(named(name), F.lit(missing)).alias(name) for name in columns)
+    )
+    encoder = Encoder(
+        Dictionary.discover(texts, columns, columns), features, None, columns, missing
+    )
     gaps = F.array(*(named(name).isNull() for name in columns)).alias("gaps")
     examples = materialize(encoder.encode(inputs, gaps))
     fits = [partial(_fit_column, examples, encoder, at, settings) for at in range(len(columns))]
@@ -76,7 +80,9 @@ def _fit_column(examples: DataFrame, encoder: Encoder, at: int, settings: TreeSe
 
 
 def _with_cell(rows: DataFrame, encoder: Encoder, at: int, name: str, tree: Tree) -> DataFrame:
-    scored, names = encoder.dictionary.categories(apply_tree(rows, tree), {name: F.col("predicted")})
+    scored, names = encoder.dictionary.categories(
+        apply_tree(rows, tree), {name: F.col("predicted")}
+    )
     has_learned, was_missing = F.lit(any(tree.nodes[ROOT].class_counts)), F.col("gaps")[at]
     filled = F.when(~was_missing, F.col("_row")[name]).when(has_learned, names[name])
     cell = F.struct(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from basketwood.functions.columns import with_computed
 from basketwood.operators.joins import lookup_join
-from basketwood.operators.patterns.counting import count_itemsets, each_item, rarest_items
+from basketwood.operators.patterns.counting import (
+    count_itemsets,
+    each_item,
+    item_counts,
+    merge_copies,
+    rarest_items,
+)
 from basketwood.storage.scratch import materialize
 
 

@@ -167,7 +167,9 @@ def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str])
     distinct = materialize(merge_copies(keep_items(baskets, items.distinct()), by))
     anchored = rarest_items(wanted, item_counts(distinct.drop("copies")))
     anchored = materialize(anchored.select("items", bucket_of(F.col("item")).alias("bucket")))
-    held = distinct.withColumn("bucket", F.explode(F.array_distinct(F.transform("items", bucket_of))))
+    held = distinct.withColumn(
+        "bucket", F.explode(F.array_distinct(F.transform("items", bucket_of)))
+    )
     cells = Lookup(parts(anchored, "slices").join(parts(held, "shards"), "bucket"))
     basket_side = cells.join(held, ["bucket"]).select(
         *held.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")

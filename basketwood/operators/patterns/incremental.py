@@ -44,7 +44,9 @@ class _Loads:
 
     def totals(self, *counts: DataFrame) -> DataFrame:
         """Add up tables of ``load``, ``items`` and ``freq``."""
-        through = (F.when(F.col("load") <= load, F.col("freq")).otherwise(0) for load in self.numbers)
+        through = (
+            F.when(F.col("load") <= load, F.col("freq")).otherwise(0) for load in self.numbers
+        )
         together = reduce(DataFrame.unionByName, counts).groupBy("items")
         return materialize(together.agg(F.array(*map(F.sum, through)).alias("freqs")))
 
@@ -134,7 +136,9 @@ class IncrementalItemsets:
             new = materialize(border.join(known, "items", "left_anti"))
             if new.isEmpty():
                 return known
-            known = known.union(steps.totals(_as_earlier(_uncounted(new)), count(all_baskets(), new)))
+            known = known.union(
+                steps.totals(_as_earlier(_uncounted(new)), count(all_baskets(), new))
+            )
 
     def _worth_watching(self) -> DataFrame:
         """Return the stored combinations whose direct subsets all have half the threshold.
@@ -149,12 +153,14 @@ class IncrementalItemsets:
         return subsets.filter(F.col("count") == F.size("items")).drop("count")
 
     def _head_start(self, fresh: DataFrame, steps: _Loads) -> DataFrame:
-        """Mine the baskets up to loads 1, 2, 4, ... and the last, which saves most of the passes."""
+        """Mine the baskets up to loads 1, 2, 4, ... and the last, which saves most passes."""
         last = len(steps.numbers) - 1
         chosen = {last, *(1 << bit for bit in range(last.bit_length()))}
         ends = constant([steps.numbers[step] for step in sorted(chosen)], "array<bigint>")
         prefixes = fresh.withColumn("end", F.explode(ends)).filter(F.col("load") <= F.col("end"))
-        found = mine_distinct(materialize(merge_copies(prefixes, ["end"])), self._threshold, ["end"])
+        found = mine_distinct(
+            materialize(merge_copies(prefixes, ["end"])), self._threshold, ["end"]
+        )
         return found.filter(F.size("items") > 1).select("items").distinct()
 
     def _commit(self, known: DataFrame, steps: _Loads, step: int) -> None:

@@ -37,7 +37,9 @@ def top_itemsets(baskets: DataFrame, places: int) -> DataFrame:
     counts, last = materialize(item_counts(baskets)), 1
     by_freq = counts.orderBy(F.desc("freq"), "item")
     staples = sorted(row.item for row in by_freq.take(_FULLY_COMBINED_ITEMS))
-    guesses = [(items,) for size in range(3, 1 + len(staples)) for items in combinations(staples, size)]
+    guesses = [
+        (items,) for size in range(3, 1 + len(staples)) for items in combinations(staples, size)
+    ]
     guesses = local_table(baskets.sparkSession, guesses, "items array<string>")
     for width in (*_LEADING_ITEMS, None):
         items = by_freq.limit(width) if width else counts

@@ -70,7 +70,9 @@ def grow_trees(
 def _entries(rows: DataFrame) -> DataFrame:
     """List the values that count: the whole codes of a category, and other values but zeros."""
     unnest = F.explode if isinstance(rows.schema["features"].dataType, MapType) else F.posexplode
-    cells = rows.select(*PLACE, "label", "categorical", unnest("features").alias("feature", "value"))
+    cells = rows.select(
+        *PLACE, "label", "categorical", unnest("features").alias("feature", "value")
+    )
     is_category, value = F.array_contains("categorical", F.col("feature")), F.col("value")
     counts = F.when(is_category, value == value.try_cast("long")).otherwise(value != 0)
     return cells.filter(counts).withColumn("is_category", is_category).drop("categorical")
@@ -105,8 +107,8 @@ class _Grower:
         self._sums = [f"sum{at}" for at in range(1 + (classes or 1))]
 
     def label_sums(self) -> list[Column]:
-        label = F.col("label")
-        terms = [label] if self._classes is None else [label == at for at in range(self._classes or 1)]
+        label, codes = F.col("label"), range(self._classes or 1)
+        terms = [label] if self._classes is None else [label == code for code in codes]
         return [F.sum(term.cast("double")) for term in (F.lit(1), *terms)]
 
     def histogram(self, rows: DataFrame, edges: Lookup) -> DataFrame:
@@ -143,7 +145,9 @@ class _Grower:
         codes = F.array().cast("array<bigint>")
         if self._has_categories:
             chosen = Lookup(best)
-            ranked = cuts.filter("is_category").select(*_FEATURE, "rank", F.col("bound").alias("code"))
+            ranked = cuts.filter("is_category").select(
+                *_FEATURE, "rank", F.col("bound").alias("code")
+            )
             listed = chosen.join(ranked, _FEATURE).filter("rank BETWEEN first AND last")
             lists = listed.groupBy(*PLACE).agg(F.collect_list("code").alias("codes"))
             best = chosen.table.join(lists, list(PLACE), "left")
@@ -206,12 +210,12 @@ class _Grower:
         onward = list(map(operator.add, rest, own))
         # The zeros lie below a positive bin, so they are among all that isn't in or above it.
         below = [F.col("whole")[at] - part for at, part in enumerate(onward)]
-        rank, first = F.col("rank"), F.lit(1).cast("long")
+        first, rank, last = F.lit(1).cast("long"), F.col("rank"), F.col("rank_total")
 
         def side(start: Column, end: Column, sums: list[Column]) -> Column:
             return F.struct(start.alias("first"), end.alias("last"), F.array(*sums).alias("left"))
 
-        sets = side(first, rank, so_far), side(rank, F.col("rank_total"), onward), side(rank, rank, own)
+        sets = side(first, rank, so_far), side(rank, last, onward), side(rank, rank, own)
         return (
             F.when(F.col("is_category"), F.array(*sets))
             .when(F.col("bound") < 0, F.array(side(rank, rank, so_far)))
@@ -222,6 +226,8 @@ class _Grower:
         """Rate a set of rows, so that a split gains its sides' scores less the whole's."""
         size, *labels = sums
         if self._classes is not None and self._settings.impurity == "entropy":
-            logs = (F.coalesce(part * F.log(F.try_divide(part, size)), F.lit(0.0)) for part in labels)
+            logs = (
+                F.coalesce(part * F.log(F.try_divide(part, size)), F.lit(0.0)) for part in labels
+            )
             return F.when(size > 0, _total(logs))
         return F.try_divide(_total(part * part for part in labels), size)

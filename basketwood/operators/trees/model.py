@@ -142,7 +142,9 @@ class ModelStore:
             read = partial(read_table, spark, folder)
         else:
             raise InvalidModel(f"{folder} holds no complete model")
-        return cls(read("saved_trees"), Encoder.from_saved(Dictionary(read("saved_codes")), columns))
+        return cls(
+            read("saved_trees"), Encoder.from_saved(Dictionary(read("saved_codes")), columns)
+        )
 
     def outputs(self) -> dict[str, Output]:
         """Return the two tables that make a job's run a store, in their declared layouts."""
@@ -186,7 +188,9 @@ class ModelStore:
         if trees is not None:
             names = constant([tree.name for tree in trees], "array<string>")
             examples = self.encoder.encode(rows, *keep, only=_used_features(trees))
-            return self._score(examples.withColumn("model_name", F.explode(names)), self.nodes, trees)
+            return self._score(
+                examples.withColumn("model_name", F.explode(names)), self.nodes, trees
+            )
         names = self.names().withColumn("all", F.lit(0))
         numbered = running_totals(names, ["all"], ["model_name"], {"_number": F.lit(1)})
         numbers = F.explode(F.sequence(F.lit(1), F.lit(names.count())))

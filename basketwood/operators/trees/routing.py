@@ -48,7 +48,9 @@ def apply_named_trees(examples: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     return levels.apply(examples, constant(levels.roots, "map<string, int>")[F.col("model_name")])
 
 
-def apply_stored_trees(examples: DataFrame, nodes: DataFrame, depth: int, name: Column) -> DataFrame:
+def apply_stored_trees(
+    examples: DataFrame, nodes: DataFrame, depth: int, name: Column
+) -> DataFrame:
     """Send each example down the tree of that ``name`` in a node table of any size.
 
     ``depth`` is that of the deepest tree. Unknown names give nulls.
@@ -58,7 +60,9 @@ def apply_stored_trees(examples: DataFrame, nodes: DataFrame, depth: int, name:
     for _ in range(depth):
         rows = descend(rows, splits)
     counts = F.col("class_counts")
-    outcome = [commonest_class(counts).alias("predicted"), commonest_share(counts).alias("probability")]
+    outcome = [
+        commonest_class(counts).alias("predicted"), commonest_share(counts).alias("probability")
+    ]
     if "mean" in nodes.columns:
         outcome = [F.col("mean").alias("predicted")]
     leaves = nodes.filter(is_leaf()).select(*_place(), F.col("node").alias("leaf"), *outcome)

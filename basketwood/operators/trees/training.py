@@ -82,7 +82,9 @@ def _empty_tree(classes: int | None, settings: TreeSettings) -> Tree:
 
 def code_cells(examples: DataFrame, positions: Sequence[int], *keep: Column | str) -> DataFrame:
     """Give a row with the ``feature`` and ``code`` for each whole number at the positions."""
-    cells = examples.select("*", F.explode(constant(list(positions), "array<int>")).alias("feature"))
+    cells = examples.select(
+        "*", F.explode(constant(list(positions), "array<int>")).alias("feature")
+    )
     value = F.col("features")[F.col("feature")]
     code = value.try_cast("long")
     return cells.filter(code == value).select(*keep, "feature", code.alias("code"))

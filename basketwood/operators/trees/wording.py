@@ -117,7 +117,8 @@ class WordedTrees:
             .groupBy(along.columns[:-2])
             .agg(F.sort_array(taken)["step"].alias("steps"))
         )
-        self._nodes = worded if encoder is None or self._regresses else name_classes(worded, encoder)
+        has_class_names = encoder is not None and not self._regresses
+        self._nodes = name_classes(worded, encoder) if has_class_names else worded
 
     @classmethod
     def of_table(cls, nodes: DataFrame, encoder: Encoder) -> "WordedTrees":

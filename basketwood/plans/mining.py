@@ -161,7 +161,7 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often the rules from before May 2025 recover an item hidden from a later basket."""
+    """Measure how often rules from before May 2025 recover an item hidden from a later basket."""
     source, output = table_path(data_dir, "basket_lines"), scratch_path(spark, "backtest")
     return backtest_rules(spark, source, output, "2025-05-01", 0.01, MIN_CONFIDENCE).read("items")
 

@@ -99,7 +99,7 @@ def numeric_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_publish_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a tree learned from raw CSV, then score those lines and the request stream with it."""
+    """Publish a tree learned from raw CSV, and score those lines and a request stream with it."""
     lines, requests = (table_path(data_dir, name) for name in ("census_lines", "scoring_requests"))
     models, scored, streamed = (scratch_path(spark, name) for name in ("models", "csv", "stream"))
     name, header = "income_fresh", census.HEADER
@@ -129,7 +129,7 @@ def trees_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_cell_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the records' missing text answers from their other answers, and return every such cell."""
+    """Fill the records' missing text answers from their others, and return every text cell."""
     source, output = table_path(data_dir, "census_records"), scratch_path(spark, "filled")
     features = census.TEXT_FEATURES, census.NUMERIC_FEATURES
     run = fill_missing(spark, source, output, "record_id", *features, census.MISSING_MARKERS)

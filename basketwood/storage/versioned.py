@@ -102,7 +102,9 @@ class VersionedTable:
         """List the folders that only earlier versions use, for a retention job to remove."""
         commits = list(self._commits())
         current = set(chain.from_iterable(commits[0].partitions.values()))
-        used = {path for commit in commits for paths in commit.partitions.values() for path in paths}
+        used = {
+            path for commit in commits for paths in commit.partitions.values() for path in paths
+        }
         return [f"{self._folder}/{folder}" for folder in sorted(used - current)]
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -120,7 +122,9 @@ class VersionedTable:
         """Put rows in the place of the given partitions, or of the whole table."""
         listed = self._last_commit().partitions
         replaced = listed if partitions is None else partitions
-        self._commit(batch, rows, [path for name in replaced for path in listed.get(name, [])], notes)
+        self._commit(
+            batch, rows, [path for name in replaced for path in listed.get(name, [])], notes
+        )
 
     def _commit(
         self,

@@ -61,7 +61,8 @@ class MonthlyRetraining:
         fresh = self._ledger.admit(batch_id, examples)
         day = F.to_date("received_at").alias("first_day")
         labelled = fresh.filter(F.isnotnull("actual"))
-        codes, classes = code_cells(labelled, self._categorical, day), labelled.select("actual", day)
+        codes = code_cells(labelled, self._categorical, day)
+        classes = labelled.select("actual", day)
         self._seen.upsert(batch_id, codes.unionByName(classes, allowMissingColumns=True))
         fresh = fresh.select(
             "request_id", F.trunc("received_at", "month").alias("model_month"), "features"

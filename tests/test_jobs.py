@@ -116,7 +116,9 @@ def test_trained_trees_score_other_csv_lines(run_job, tmp_path):
 
 
 def test_one_file_s_tree_can_be_loaded_from_the_store(spark, run_job, tmp_path):
-    write_lines(tmp_path / "csv" / "words.csv", ["x,label", "a,no", "b,yes", "7,yes", "7,no", "7,no"])
+    write_lines(
+        tmp_path / "csv" / "words.csv", ["x,label", "a,no", "b,yes", "7,yes", "7,no", "7,no"]
+    )
     write_lines(tmp_path / "csv" / "numbers.csv", ["x,label", "b,no", "0.2,no", "0.8,yes"])
     run = run_job("train-per-file", str(tmp_path / "csv"), "--max-depth", "1")
     assert sorted(run.read("trees").collect()) == [

@@ -60,7 +60,9 @@ def test_grouped_counts_find_the_splits_of_an_exhaustive_search(spark):
     draw = np.random.default_rng(0)
     features = draw.integers(-3, 4, (400, 3)) * draw.integers(0, 2, (400, 3))
     labels = np.abs(features[:, 0]) + features[:, 1] + draw.normal(size=400)
-    rows = [(y, [(at, x) for at, x in enumerate(row) if x]) for y, row in zip(labels, features.tolist())]
+    rows = [
+        (y, [(at, x) for at, x in enumerate(row) if x]) for y, row in zip(labels, features.tolist())
+    ]
     examples = local_table(spark, rows, "label double, features map<int, double>")
     tree = fit_sparse_tree(examples, None, TreeSettings(max_depth=3))
     best = greedy_predictions(features, labels, np.ones(400, bool), depth=3, regression=True)
@@ -102,7 +104,9 @@ def test_requests_ignore_the_models_that_they_do_not_name(spark, small_tables, l
 
 def test_every_model_of_a_large_store_is_measured(spark, large_store):
     rates = {row[0]: row[1:3] for row in scoring.model_error_rates(spark, large_store).collect()}
-    (models,) = run_sql(large_store, "SELECT count(DISTINCT model_name) FROM saved_trees").fetchone()
+    (models,) = run_sql(
+        large_store, "SELECT count(DISTINCT model_name) FROM saved_trees"
+    ).fetchone()
     records = read_table(spark, large_store, "census_records").dropna(subset=census.LABEL)
     assert len(rates) == models
     assert {rates[name] for name in rates if name.isdigit()} == {rates[LIVE_MODEL]}

@@ -250,14 +250,18 @@ def test_regression_rules_divide_the_records(spark, medium_tables):
 
 def test_rules_of_trees_without_names(spark, medium_tables):
     rules = training.numeric_leaf_rules(spark, medium_tables).collect()
-    examples = {"numeric": numeric_examples(medium_tables), "sparse": sparse_examples(medium_tables)}
+    examples = {
+        "numeric": numeric_examples(medium_tables), "sparse": sparse_examples(medium_tables)
+    }
     for source, (labels, features) in examples.items():
         table = pd.DataFrame(features).rename(columns=lambda at: f"feature {at:.0f}")
         labels, predicted = labels.to_numpy(), np.full(len(table), -1)
         for rule in (rule for rule in rules if rule.source == source):
             meets = meeting(table, rule.rule_text)
             assert (predicted[meets] == -1).all() and rule.records == meets.sum() > 0
-            assert 0.5 <= rule.probability == pytest.approx(np.mean(labels[meets] == rule.predicted))
+            assert 0.5 <= rule.probability == pytest.approx(
+                np.mean(labels[meets] == rule.predicted)
+            )
             predicted[meets] = rule.predicted
         assert predicted.min() >= 0
         check_error(predicted, greedy_predictions(table.to_numpy(), labels, predicted >= 0), labels)
@@ -284,7 +288,9 @@ def test_a_published_tree_scores_lines_and_requests(spark, medium_tables):
     statements = {"csv": shared_sql.LINE_RECORDS, "stream": shared_sql.REQUESTS}
     table = pd.concat({name: census_table(medium_tables, sql) for name, sql in statements.items()})
     assert list(scored.index) == list(table.index) and not scored.trained["stream"].any()
-    scored = scored.assign(actual=table.income.values, side=np.where(scored.trained, "train", "test"))
+    scored = scored.assign(
+        actual=table.income.values, side=np.where(scored.trained, "train", "test")
+    )
     check_leaf_classes(scored, "actual")
     assert scored.leaf.nunique() == len(scored.groupby(["leaf", "predicted", "probability"])) <= 32
 

@@ -242,7 +242,9 @@ def test_the_backtest_equals_hiding_each_item_in_turn(spark, tmp_path):
 
     counts = {frozenset(items): freq for items, freq in enumerate_itemsets(early, 10).items()}
     splits = [(items, item) for items in counts for item in items if len(items) > 1]
-    rules = [(-counts[items] / counts[items - {item}], item, items - {item}) for items, item in splits]
+    rules = [
+        (-counts[items] / counts[items - {item}], item, items - {item}) for items, item in splits
+    ]
     rules = sorted(rule for rule in rules if -rule[0] >= 0.6)
     figures = [Counter() for _ in range(4)]
     for basket in late:

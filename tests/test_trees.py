@@ -104,7 +104,9 @@ def test_expression_scoring_agrees_with_the_built_in_model(spark):
 
 
 def test_unseen_codes_and_fractions_go_right(spark):
-    examples = local_table(spark, [(code, [code]) for code in range(2) for _ in range(30)], EXAMPLES)
+    examples = local_table(
+        spark, [(code, [code]) for code in range(2) for _ in range(30)], EXAMPLES
+    )
     tree = fit_tree(examples, 1, 2, categorical={0: None})
     unseen = local_table(spark, [(0.0, [999.0]), (0.0, [0.5])], EXAMPLES)
     assert set(column(apply_tree(unseen, tree).select("leaf"))) == {tree.nodes[0].right_node}
