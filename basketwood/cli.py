@@ -96,14 +96,16 @@ def _conversion(kind: Any) -> dict[str, Any]:
     return {"type": (get_args(kind) or [kind])[0]}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """Build the parser from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="basketwood")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    commands.add_parser("list-queries", help="Describe the named queries.").set_defaults(job=None)
-    for job in JOBS:
+    if catalog.run_query in jobs:
+        listing = commands.add_parser("list-queries", help="Describe the named queries.")
+        listing.set_defaults(job=None)
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -124,9 +126,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job. A batch job prints the folder of its run and its report as JSON."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     if options.job is None:
         print(catalog.describe_queries())
         return
