@@ -84,9 +84,8 @@ def near_duplicate_classes(
     return result.unionByName(unnamed, allowMissingColumns=True)
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def keep_first_of_each(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep one whole row of each class, that of its smallest id, and all rows with a null id."""
-    classes = near_duplicate_classes(documents, similarity)
     copies = classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
     rows = one_row_per_id(documents).alias("rows")
     return rows.join(copies.alias("copies"), F.col("rows.doc_id") == F.col("copies.doc_id"), "anti")

@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeats(read_spread(spark, data_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return kept.select("doc_id", "n_words", "n_removed", digest, "repeats")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from basketwood.llm import queries
 from basketwood.llm.bag_minhash import Bags, signatures
 from basketwood.llm.components import connected_components
-from basketwood.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from basketwood.llm.near_duplicates import Similarity, keep_first_of_each, near_duplicate_classes
 from basketwood.llm.words import mix
 from basketwood.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
@@ -99,7 +99,7 @@ def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (21, long), (20, long[9:]), (None, "one"), (None, "one")]
     rows += [(30, "ONE"), (31, "twice"), (31, "twice"), (31, "a lesser text")]
     documents = with_clashing_columns(documents_of(spark, rows))
-    kept = drop_near_duplicates(documents)
+    kept = keep_first_of_each(documents, near_duplicate_classes(documents))
     assert kept.columns == documents.columns
     result = kept.collect()
     assert Counter(row.doc_id for row in result) == Counter([0, 3, 4, 5, 6, 7, 20, 31, None, None])

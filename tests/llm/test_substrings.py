@@ -1,14 +1,14 @@
 """Seed and extend removes exactly the words that a comparison of all windows would."""
 
-import hashlib
 import random
 import re
 
 import pytest
 
-from basketwood.llm import queries
+from basketwood.llm import queries, queries_sql
 from basketwood.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.support import assert_matches_sql
 
 
 def words_of(text):
@@ -36,12 +36,9 @@ def assert_exact(spark, texts, window=13, anchor=6):
         assert all(one.end < other.start for one, other in zip(row.repeats, row.repeats[1:]))
 
 
-def test_given_documents(spark, medium_tables, given_texts):
-    result = queries.repeated_passages(spark, medium_tables).collect()
-    assert {row.doc_id: (row.n_words - row.n_removed, row.kept_sha256) for row in result} == {
-        doc_id: (len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, kept in plain_kept_words(given_texts, 13).items()
-    }
+def test_given_documents(spark, medium_tables):
+    result = queries.repeated_passages(spark, medium_tables)
+    assert_matches_sql(result, medium_tables, queries_sql.WORDS_LEFT_AFTER_REPEATS)
 
 
 @pytest.mark.parametrize("window, anchor, vocabulary", [(13, 6, 2), (6, 2, 4), (4, 4, 8)])
