@@ -11,7 +11,7 @@ from basketwood.llm import queries
 from basketwood.llm.credentials import find_secrets, masked
 from basketwood.llm.decontamination import flag_contaminated
 from basketwood.llm.language import UNDETERMINED, fit_language_model
-from basketwood.llm.near_duplicates import drop_near_duplicates
+from basketwood.llm.near_duplicates import keep_first_of_each, near_duplicate_classes
 from basketwood.llm.packing import pack_documents
 from basketwood.sources.tables import read_spread
 from basketwood.storage.scratch import store
@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates, once. Rows with a null id stay."""
-    return drop_near_duplicates(docs)
+    return keep_first_of_each(docs, near_duplicate_classes(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
