@@ -99,7 +99,8 @@ def best_two_fit(lengths: list[int], capacity: int) -> Iterator[list[int]]:
     """Yield bins as lists of positions in ``lengths``.
 
     A bin takes the longest piece that fits, again and again. Then its shortest piece is swapped
-    for the two waiting pieces that fill the room best, if they fill it better.
+    for the two waiting pieces that fill the room best, if they fill it better. Both must be over a
+    sixth of a bin (Friesen and Langston, 1991), which saves the small ones for later gaps.
     """
     waiting = defaultdict(list)
     for position in reversed(range(len(lengths))):
@@ -118,7 +119,8 @@ def best_two_fit(lengths: list[int], capacity: int) -> Iterator[list[int]]:
             members.append(take(shortest))
             gap -= shortest
         if gap and len(members) > 1:
-            pair = _fullest_pair(sizes, waiting, gap + shortest)
+            sizeable = sizes[bisect_right(sizes, capacity / 6) :]
+            pair = _fullest_pair(sizeable, waiting, gap + shortest)
             if sum(pair) > shortest:
                 members[-1:], returned = [take(size) for size in pair], members[-1]
                 if not waiting[shortest]:

@@ -42,7 +42,8 @@ def plain_best_two_fit(lengths, capacity):
             if sum(members) + length <= capacity:
                 members.append(waiting.pop(waiting.index(length)))
         room = capacity - sum(members[:-1])
-        pairs = [pair for pair in combinations(waiting, 2) if members[-1] < sum(pair) <= room]
+        sizeable = [length for length in waiting if length > capacity / 6]
+        pairs = [pair for pair in combinations(sizeable, 2) if members[-1] < sum(pair) <= room]
         if pairs and len(members) > 1:
             best = max(pairs, key=lambda pair: (sum(pair), pair[1]))
             waiting = sorted([*waiting, members.pop()], reverse=True)
