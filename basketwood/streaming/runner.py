@@ -53,7 +53,8 @@ def backfill_in_order(rows: DataFrame, period: Column, job: StreamJob) -> None:
     This is for jobs that depend on the order of arrival, which a table's files don't keep. The
     table is read once, and its periods are then released one by one to a single running stream.
     """
-    spark, waiting, inbox = rows.sparkSession, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    spark, inbox = rows.sparkSession, f"{job.folder}/inbox"
+    waiting = f"{job.folder}/{files.unique_name('waiting')}"
     rows.withColumn("period", period).write.partitionBy("period").parquet(waiting)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -61,7 +62,7 @@ def backfill_in_order(rows: DataFrame, period: Column, job: StreamJob) -> None:
     try:
         for name in files.list_names(spark, waiting):
             if name.startswith("period="):
-                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('period=')}")
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{files.unique_name('period')}")
                 query.processAllAvailable()
     finally:
         query.stop()
