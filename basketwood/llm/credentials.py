@@ -118,8 +118,8 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def masked(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") -> Column:
-    """Replace each stretch of overlapping spans by ``mask``. A text without any is unchanged."""
+def masked(text: str = "text", spans: str = "spans", mask: str = "[REDACTED]") -> Column:
+    """Return the column ``text`` with ``mask`` for each stretch of its overlapping ``spans``."""
 
     def replace(whole: str, found: list[dict]) -> str:
         pieces, done = [], 0
@@ -135,7 +135,7 @@ def masked(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") ->
         return pa.array([whole and replace(whole, own) for whole, own in rows], texts.type)
 
     # Texts with nothing to mask aren't sent to Python.
-    return F.coalesce(replace_all(F.when(F.size(spans) > 0, F.coalesce(text)), spans), text)
+    return F.coalesce(replace_all(F.when(F.size(spans) > 0, F.col(text)), spans), text)
 
 
 def _scan(chunk: pa.RecordBatch) -> dict:

@@ -8,6 +8,9 @@ classes without that list:
 3. Where a bucket still mixes classes, the documents that have too few shingles in common with all
    other classes together are set aside. This clears the buckets that boilerplate fills.
 4. What remains is compared in tiles of bounded size, but never within a bucket's largest class.
+
+Crowded buckets, classes and shingles are summed map-side. Their sums are stored before they are
+joined back, which leaves plain shuffle joins, whose large partitions adaptive execution splits.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from basketwood.llm.bag_minhash import Bags, shingle_bags, signatures
 from basketwood.llm.components import connected_components, relabel
 from basketwood.llm.documents import map_chunks, one_row_per_id
-from basketwood.llm.words import mix, owners_of, ranges
+from basketwood.llm.words import mix, owners_of, ranges, run_starts
 from basketwood.storage.scratch import store
 
 # A document loads a tile by its shingles plus this, which bounds the documents per tile too.
@@ -195,16 +198,18 @@ def weighted_jaccard(bags: Bags, probes: np.ndarray) -> np.ndarray:
     """Return the exact similarity of some of the bags, in rows, to all of them, in columns."""
     # Numbering the repeats of an element turns the overlap of bags into the overlap of sets.
     at = owners_of(bags.weights)
-    numbered = mix(bags.elements[at]) + ranges(0, bags.weights).astype(np.uint64)
-    probed = np.unique(numbered[np.isin(bags.owners[at], probes)])
+    numbered = bags.elements[at] + ranges(0, bags.weights).astype(np.uint64)
+    probed = np.sort(numbered[np.isin(bags.owners[at], probes)])
+    probed = probed[run_starts(probed)]
     columns = np.searchsorted(probed, numbered).clip(max=len(probed) - 1)
-    is_probed = probed[columns] == numbered
-    owners, columns = bags.owners[at][is_probed], columns[is_probed]
+    held = np.flatnonzero(probed[columns] == numbered)
+    held = held[np.argsort(columns[held], kind="stable")]
+    owners, columns = bags.owners[at[held]], columns[held]
 
     sizes = bags.sizes()
     overlaps = np.zeros((len(probes), len(sizes)))
     for first in range(0, len(probed), _PRODUCT_COLUMNS):
-        inside = (first <= columns) & (columns < first + _PRODUCT_COLUMNS)
+        inside = slice(*columns.searchsorted([first, first + _PRODUCT_COLUMNS]))
         holds = np.zeros((len(sizes), min(_PRODUCT_COLUMNS, len(probed) - first)), np.float32)
         holds[owners[inside], columns[inside] - first] = 1
         overlaps += holds[probes] @ holds.T
