@@ -11,7 +11,7 @@ from basketwood.functions.columns import split_generated_code
 from basketwood.operators.joins import lookup_join
 from basketwood.operators.totals import running_totals
 from basketwood.sources.tables import read_parquet, spread
-from basketwood.storage.scratch import materialize, scratch_path, store
+from basketwood.storage.scratch import scratch_path, store
 
 
 def _is_table(path: str) -> bool:
@@ -73,7 +73,7 @@ def export_lines(lines: DataFrame) -> str:
 
 def parse_once(parsed: DataFrame) -> DataFrame:
     """Store parsed lines for several uses, keeping the raw text of the rejected ones only."""
-    return materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    return store(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Mining, counting and rules, against hand-worked examples and brute force."""
 
+import heapq
 import random
 from collections import Counter
 from datetime import datetime
@@ -169,8 +170,8 @@ def test_many_places_among_equally_rare_items(spark, set_limit, tmp_path):
     set_limit(limits.SHARD_ITEMS, 50_000)
     draw = random.Random(0)
     baskets = [[f"{item:05d}" for item in draw.sample(range(30_000), 3)] for _ in range(300_000)]
-    combined = [(-freq, len(items), items) for items, freq in enumerate_itemsets(baskets).items()]
-    expected = sorted(entry for entry in combined if entry[1] > 1)[:2_500]
+    combined = ((-freq, len(items), items) for items, freq in enumerate_itemsets(baskets).items())
+    expected = heapq.nsmallest(2_500, (entry for entry in combined if entry[1] > 1))
     pq.write_table(pa.table({"items": baskets}), tmp_path / "baskets.parquet")
     ranked = top.top_itemsets(spark.read.parquet(str(tmp_path)), 2_500).collect()
     assert ranked == [(at + 1, list(items), -freq) for at, (freq, _, items) in enumerate(expected)]
