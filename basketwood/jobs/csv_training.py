@@ -140,7 +140,7 @@ def train_per_file(
     parsed = _labelled_lines(spark, source, layout, layout.label, "classification")
     records = accepted(parsed)
     cells = materialize(count_cells(records, columns, ["file_name"]))
-    kinds = Lookup(_categorical_features(cells, columns))
+    kinds = Lookup.of(_categorical_features(cells, columns))
     index, categorical = F.col("column_index"), F.col("_categorical")
     is_coded = F.array_contains(categorical, index) | (index == len(features))
     dictionary = _numbered(kinds.join(cells, ["file_name"]).filter(is_coded), columns)

@@ -1,6 +1,7 @@
 """Joining a large table to a lookup table of unknown size, on keys that may be skewed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,8 @@ _LOCAL_ROWS = 10_000
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored table and tell whether it is small enough to send to every executor.
-
-    One task reads rows until there are too many to fit even if all were empty, so the check
-    needs no shuffle and costs no more for a huge table than for one at the bound.
-    """
-    allowed = limits.BROADCAST_BYTES.of(stored.sparkSession)
-    leading = stored.coalesce(1).limit(allowed // _ROW_OVERHEAD_BYTES + 1)
-    return (leading.agg(F.sum(_row_bytes())).first()[0] or 0) <= allowed
+    """Measure a stored table and tell whether it is small enough to send to every executor."""
+    return _leading_bytes(stored) <= limits.BROADCAST_BYTES.of(stored.sparkSession)
 
 
 def lookup_join(
@@ -35,16 +30,28 @@ def lookup_join(
     The table is measured first. If it is small it is broadcast and the rows never move;
     otherwise the two are joined by ``salted_join``.
     """
-    return Lookup(table).join(rows, keys, how)
+    return Lookup.of(table).join(rows, keys, how)
 
 
-class Lookup:
+class Lookup(NamedTuple):
     """A table that is stored and measured once, for any number of joins like ``lookup_join``."""
 
-    def __init__(self, table: DataFrame):
-        is_at_hand = _is_small_and_local(table)
-        self.table = table if is_at_hand else materialize(table)
-        self.is_small = is_at_hand or fits_broadcast(self.table)
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Store and measure a table. A few rows that its plan holds need no job for that."""
+        plan = table._jdf.queryExecution().optimizedPlan()
+        if plan.nodeName() == "LocalRelation" and plan.data().size() <= _LOCAL_ROWS:
+            return cls(table, sum(size for (size,) in table.select(_row_bytes()).collect()))
+        stored = materialize(table)
+        return cls(stored, _leading_bytes(stored))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size <= limits.BROADCAST_BYTES.of(self.table.sparkSession)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table."""
@@ -53,13 +60,15 @@ class Lookup:
         return salted_join(rows, self.table, keys, how)
 
 
-def _is_small_and_local(table: DataFrame) -> bool:
-    """Tell, without running a job, whether a table is a few rows that its plan already holds."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    if plan.nodeName() != "LocalRelation" or plan.data().size() > _LOCAL_ROWS:
-        return False
-    sizes = table.select(_row_bytes()).collect()
-    return sum(size for (size,) in sizes) <= limits.BROADCAST_BYTES.of(table.sparkSession)
+def _leading_bytes(stored: DataFrame) -> int:
+    """Measure a table, as far as it takes to tell whether it fits a broadcast.
+
+    One task reads rows until there are too many to fit even if all were empty, so the check
+    needs no shuffle and costs no more for a huge table than for one at the bound.
+    """
+    allowed = limits.BROADCAST_BYTES.of(stored.sparkSession)
+    leading = stored.coalesce(1).limit(allowed // _ROW_OVERHEAD_BYTES + 1)
+    return leading.agg(F.sum(_row_bytes())).first()[0] or 0
 
 
 def _row_bytes() -> Column:

@@ -170,7 +170,7 @@ def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str])
     held = distinct.withColumn(
         "bucket", F.explode(F.array_distinct(F.transform("items", bucket_of)))
     )
-    cells = Lookup(parts(anchored, "slices").join(parts(held, "shards"), "bucket"))
+    cells = Lookup.of(parts(anchored, "slices").join(parts(held, "shards"), "bucket"))
     basket_side = cells.join(held, ["bucket"]).select(
         *held.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")
     )

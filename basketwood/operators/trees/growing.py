@@ -7,16 +7,17 @@ never counted: they are what remains of a node when its present entries are subt
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from basketwood.concurrency import concurrently
 from basketwood.functions.classes import commonest_class
 from basketwood.operators.joins import Lookup
 from basketwood.operators.totals import running_totals
-from basketwood.operators.trees.routing import PLACE, descend, split_lookup
+from basketwood.operators.trees.routing import PLACE, descend, placed_splits
 from basketwood.operators.trees.settings import TreeSettings
 from basketwood.operators.trees.tree import NONE, ROOT
 from basketwood.storage.scratch import materialize
@@ -51,20 +52,21 @@ def grow_trees(
         "features",
         (F.array().cast("array<int>") if categorical is None else categorical).alias("categorical"),
     )
-    edges = Lookup(_bin_edges(_entries(rows), settings.max_bins))
-    level = rows.groupBy(*PLACE).agg(F.array(*grower.label_sums()).alias("whole"))
-    levels, splits = [], []
-    for depth in range(settings.max_depth):
-        totals = Lookup(level)
-        if splits:
-            rows = descend(rows, split_lookup(splits[-1]), "inner")
-        histogram = totals.join(grower.histogram(rows, edges), PLACE)
-        levels.append(totals.table)
-        splits.append(materialize(grower.best_splits(histogram)))
-        level = _children(splits[-1])
-        if depth + 1 < settings.max_depth and splits[-1].isEmpty():
+    roots = rows.groupBy(*PLACE).agg(F.array(*grower.label_sums()).alias("whole"))
+    tables = roots, _bin_edges(_entries(rows), settings.max_bins)
+    level, edges = concurrently(rows.sparkSession, [partial(Lookup.of, table) for table in tables])
+    levels, splits = [level.table], []
+    for depth in range(1, settings.max_depth + 1):
+        found = Lookup.of(grower.best_splits(level.join(grower.histogram(rows, edges), PLACE)))
+        if not found.size:
             break
-    return grower.node_table([*levels, level], splits)
+        # What is derived from the splits needs no measuring of its own.
+        level = Lookup(_children(found.table), 2 * found.size)
+        levels.append(level.table)
+        splits.append(found.table)
+        if depth < settings.max_depth:
+            rows = descend(rows, Lookup(placed_splits(found.table), found.size), "inner")
+    return grower.node_table(levels, splits)
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ class _Grower:
         order = [(-gain).alias("loss"), "feature", "first", "last"]
         choice = F.struct(*order, "is_category", "bound", "left", F.array(*right).alias("right"))
         best = (
-            cuts.select("*", F.inline(self._candidates()))
+            cuts.select("*", F.inline(self._candidates))
             .filter(F.col("last") - F.col("first") < self._settings.max_listed)
             .filter(gain > F.abs(self._score(whole)) * _LEAST_GAIN)
             .groupBy(*PLACE)
@@ -144,7 +146,7 @@ class _Grower:
         )
         codes = F.array().cast("array<bigint>")
         if self._has_categories:
-            chosen = Lookup(best)
+            chosen = Lookup.of(best)
             ranked = cuts.filter("is_category").select(
                 *_FEATURE, "rank", F.col("bound").alias("code")
             )
@@ -202,8 +204,9 @@ class _Grower:
         cuts = running_totals(placed, _FEATURE, ["place", "own_class", "bound"], amounts, most_bins)
         return materialize(cuts) if self._has_categories else cuts
 
+    @cached_property
     def _candidates(self) -> Column:
-        """List the left sides that a bin offers: the ranks of their bins, and their sums."""
+        """The left sides that a bin offers: the ranks of their bins, and their sums."""
         own = [F.col(name) for name in self._sums]
         so_far = [F.col(f"{name}_so_far") for name in self._sums]
         rest = [F.col(f"{name}_so_far_total") - F.col(f"{name}_so_far") for name in self._sums]

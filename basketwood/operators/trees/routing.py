@@ -56,7 +56,7 @@ def apply_stored_trees(
     ``depth`` is that of the deepest tree. Unknown names give nulls.
     """
     rows = examples.withColumns({"_model": name, "_node": F.lit(ROOT)})
-    splits = split_lookup(nodes)
+    splits = Lookup.of(placed_splits(nodes))
     for _ in range(depth):
         rows = descend(rows, splits)
     counts = F.col("class_counts")
@@ -69,7 +69,7 @@ def apply_stored_trees(
     return lookup_join(rows, leaves, PLACE, "left").drop(*PLACE)
 
 
-def split_lookup(nodes: DataFrame) -> Lookup:
+def placed_splits(nodes: DataFrame) -> DataFrame:
     """Prepare the splits of a node table for ``descend``."""
     split = F.struct(
         "feature",
@@ -78,7 +78,7 @@ def split_lookup(nodes: DataFrame) -> Lookup:
         F.col("left_node").alias("left"),
         F.col("right_node").alias("right"),
     )
-    return Lookup(nodes.filter(~is_leaf()).select(*_place(), split.alias("_split")))
+    return nodes.filter(~is_leaf()).select(*_place(), split.alias("_split"))
 
 
 def descend(rows: DataFrame, splits: Lookup, how: str = "left") -> DataFrame:
