@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import with_computed
-from basketwood.operators.joins import lookup_join
+from basketwood.operators.joins import Lookup
 from basketwood.operators.patterns.counting import (
     count_itemsets,
     each_item,
@@ -44,7 +44,7 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFr
     ``key`` must identify a basket. Gives the best ``confidence`` and the number of ``fired_rules``.
     """
     return (
-        _matching_rules(baskets.select(key, "items"), rules, item_freqs)
+        _matching_rules(baskets.select(key, "items"), key, rules, item_freqs)
         .filter(~F.array_contains("items", F.col("item")))
         .groupBy(key, "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("fired_rules"))
@@ -66,7 +66,8 @@ def backtest(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame) -> Dat
     occasions = F.when(F.array_contains("items", item), F.array(item)).otherwise(
         F.array_except("items", "antecedent")
     )
-    fired = _matching_rules(distinct, rules, item_freqs).withColumn("hidden", F.explode(occasions))
+    matches = _matching_rules(distinct, "basket", rules, item_freqs)
+    fired = matches.withColumn("hidden", F.explode(occasions))
 
     def best(suggests: Column) -> Column:
         return F.max(F.when(suggests, F.col("confidence")).otherwise(-1.0))
@@ -82,7 +83,9 @@ def backtest(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame) -> Dat
     return item_counts(distinct).toDF("item", "trials").join(figures, "item", "left").fillna(0)
 
 
-def _matching_rules(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame) -> DataFrame:
+def _matching_rules(
+    baskets: DataFrame, key: str, rules: DataFrame, item_freqs: DataFrame
+) -> DataFrame:
     """Pair each basket with the stored rules whose antecedent it holds, as ``item`` suggestions.
 
     A rule is joined only to the baskets that hold the rarest item of its antecedent, according to
@@ -107,7 +110,13 @@ def _matching_rules(baskets: DataFrame, rules: DataFrame, item_freqs: DataFrame)
         F.coalesce(F.array_contains("items", F.get("antecedent", at)), F.lit(True))
         for at in range(longest)
     ]
-    paired = lookup_join(signed.withColumn("anchor", each_item()), anchored, ["anchor"])
+    table, probes = Lookup.of(anchored), signed.withColumn("anchor", each_item())
+    if table.is_small:
+        paired = table.join(probes, ["anchor"])
+    else:
+        # Only a basket's key and signature are shuffled for each item, and the basket itself once.
+        narrow = probes.select(key, "signature", "anchor")
+        paired = table.join(narrow, ["anchor"]).join(baskets, key)
     return paired.filter(reduce(operator.and_, holds, may_hold))
 
 
