@@ -42,7 +42,8 @@ def grow_trees(
 
     Categories are sorted by their mean label, or by their share of the node's commonest class. Each
     cut of that order is tried, which finds the best set for two classes and for regression, and so
-    is each category against the rest.
+    is each category against the rest. A set must gain more than such sorting would by luck, or a
+    column of ids would be learned by heart.
     """
     grower = _Grower(classes, settings, has_categories=categorical is not None)
     rows = examples.select(
@@ -102,15 +103,20 @@ def _total(terms: Iterable[Column]) -> Column:
 
 
 class _Grower:
-    """The steps of one level. A set of rows is summed up as its size, then its label sums."""
+    """The steps of one level.
+
+    A set of rows is summed up as its size and then its rows per class or, for regression, the sum
+    of its labels and of their squares.
+    """
 
     def __init__(self, classes: int | None, settings: TreeSettings, has_categories: bool):
         self._classes, self._settings, self._has_categories = classes, settings, has_categories
-        self._sums = [f"sum{at}" for at in range(1 + (classes or 1))]
+        self._labels = classes or 1
+        self._sums = [f"sum{at}" for at in range(3 if classes is None else 1 + self._labels)]
 
     def label_sums(self) -> list[Column]:
-        label, codes = F.col("label"), range(self._classes or 1)
-        terms = [label] if self._classes is None else [label == code for code in codes]
+        label, codes = F.col("label"), range(self._labels)
+        terms = [label, label * label] if self._classes is None else [label == at for at in codes]
         return [F.sum(term.cast("double")) for term in (F.lit(1), *terms)]
 
     def histogram(self, rows: DataFrame, edges: Lookup) -> DataFrame:
@@ -134,6 +140,8 @@ class _Grower:
         whole = [F.col("whole")[at] for at in range(len(self._sums))]
         right = [total - part for total, part in zip(whole, left, strict=True)]
         gain = self._score(left) + self._score(right) - self._score(whole)
+        if self._has_categories:
+            gain -= F.when(F.col("first") < F.col("last"), self._luck(whole)).otherwise(0.0)
         order = [(-gain).alias("loss"), "feature", "first", "last"]
         choice = F.struct(*order, "is_category", "bound", "left", F.array(*right).alias("right"))
         best = (
@@ -180,7 +188,7 @@ class _Grower:
             nodes = nodes.join(reduce(DataFrame.union, splits), ["model_name", "node"], "left")
             of_leaves = {name: F.coalesce(name, value) for name, value in of_leaves.items()}
         whole, is_regression = F.col("whole"), self._classes is None
-        counts = F.slice(whole, 1 if is_regression else 2, len(self._sums) - 1)
+        counts = F.slice(whole, 1 if is_regression else 2, self._labels)
         return nodes.select(
             "model_name",
             "node",
@@ -191,8 +199,8 @@ class _Grower:
 
     def _cuts(self, histogram: DataFrame) -> DataFrame:
         """Give each bin its ``rank`` within its node and feature, and the sums up to it."""
-        labels = F.array(*self._sums[1:])
-        leading = labels[commonest_class(F.slice("whole", 2, len(self._sums)))] / F.col("sum0")
+        labels = F.array(*self._sums[1 : 1 + self._labels])
+        leading = labels[commonest_class(F.slice("whole", 2, self._labels))] / F.col("sum0")
         placed = histogram.withColumns(
             {
                 "place": F.when(F.col("is_category"), leading).otherwise(F.col("bound")),
@@ -225,9 +233,21 @@ class _Grower:
             .otherwise(F.array(side(rank, rank, below)))
         )
 
+    def _luck(self, whole: list[Column]) -> Column:
+        """Estimate the gain of categories that mean nothing. With one per row it is perfect."""
+        size, score = whole[0], self._score(whole)
+        if self._classes is None:
+            perfect = whole[2]
+        elif self._settings.impurity == "entropy":
+            perfect = F.lit(0.0)
+        else:
+            commonest = F.array_max(F.array(*whole[1:]))
+            perfect = commonest + F.try_divide(score * size - commonest**2, size - commonest)
+        return (perfect - score) * F.try_divide(F.col("rank_total") - 1, size - 1)
+
     def _score(self, sums: list[Column]) -> Column:
         """Rate a set of rows, so that a split gains its sides' scores less the whole's."""
-        size, *labels = sums
+        size, *labels = sums[: 1 + self._labels]
         if self._classes is not None and self._settings.impurity == "entropy":
             logs = (
                 F.coalesce(part * F.log(F.try_divide(part, size)), F.lit(0.0)) for part in labels

@@ -56,6 +56,13 @@ def test_free_text_is_not_loaded_and_its_telling_category_is_found(spark):
     assert 19_999 in tree.nodes[0].left_codes and len(tree.nodes[0].left_codes) <= 10
 
 
+@pytest.mark.parametrize("classes", [2, None])
+def test_a_column_of_ids_is_not_learned_by_heart(spark, classes):
+    rows = [((code + (code % 7 == 0)) % 2, [code % 2, code]) for code in range(1_000)]
+    tree = fit_tree(local_table(spark, rows, EXAMPLES), 2, classes, TreeSettings(1), {1: 1_000})
+    assert tree.used_features == {0}
+
+
 def test_grouped_counts_find_the_splits_of_an_exhaustive_search(spark):
     draw = np.random.default_rng(0)
     features = draw.integers(-3, 4, (400, 3)) * draw.integers(0, 2, (400, 3))
