@@ -1,31 +1,20 @@
 """Packing tokenized documents into training sequences of a fixed length, by best-two-fit."""
 
 import math
-import re
-from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from basketwood.llm.documents import map_chunks
+from basketwood.llm.tokenizing import ID_TYPE, TaskTokenizer
 from basketwood.llm.words import bounds_of, owners_of, ranges
 from basketwood.storage.scratch import store
 
-_ID_BYTES = 4
-_CACHED_WORDS = 600_000
-
-# A byte-level tokenizer never merges across the start of a space that leads a word.
-_WORD_BREAK = re.compile(r" (?=\w)")
-
 
 def pack_documents(
     documents: DataFrame,
@@ -143,18 +132,17 @@ def _fullest_pair(sizes: list[int], waiting: dict[int, list], room: int) -> tupl
 
 
 def _pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = _Encoder(documents.sparkSession.sparkContext.broadcast(definition))
-    end = end_id.to_bytes(_ID_BYTES, "little")
+    encoder = TaskTokenizer(documents.sparkSession, tokenizer_file)
+    end, id_bytes = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(chunk: pa.RecordBatch) -> dict:
-        encoded = [ids + end for ids in encoder.encode(chunk["text"].fill_null("").to_pylist())]
-        totals = np.array([len(ids) // _ID_BYTES for ids in encoded])
+        encoded = [encoder.encode(text or "") + end for text in chunk["text"].to_pylist()]
+        totals = np.array([len(ids) // id_bytes for ids in encoded])
         counts = -(-totals // capacity)
         owners, numbers = owners_of(counts), ranges(0, counts)
         ends = totals[owners] - (counts[owners] - 1 - numbers) * capacity
         starts = np.maximum(ends - capacity, 0)
-        spans = zip(owners, starts * _ID_BYTES, ends * _ID_BYTES, strict=True)
+        spans = zip(owners, starts * id_bytes, ends * id_bytes, strict=True)
         return {
             "doc_id": chunk["doc_id"].take(owners),
             "piece": numbers,
@@ -165,43 +153,3 @@ def _pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_chunks(documents.select("doc_id", "text"), cut, schema)
-
-
-class _Encoder:
-    """One task's tokenizer. A byte-level one is asked only about words that it hasn't seen."""
-
-    def __init__(self, definition):
-        self._definition = definition
-        self._tokenizer = None
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        if not self._breaks_at_words():
-            return self._ids(texts)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        split = [_WORD_BREAK.split(text) for text in texts]
-        heads = self._ids([words.pop(0) for words in split])
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._ids([f" {word}" for word in new]), strict=True))
-        look_up = self._known.__getitem__
-        return [head + b"".join(map(look_up, words)) for head, words in zip(heads, split)]
-
-    def _breaks_at_words(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or re.search(r"^\w|\s", token.content) for token in added)
-        )
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]

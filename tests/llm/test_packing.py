@@ -7,12 +7,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketwood.llm import queries
 from basketwood.llm.packing import assemble_sequences, best_two_fit, pack_documents
+from basketwood.llm.tokenizing import TaskTokenizer
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 
@@ -60,6 +61,22 @@ def test_bins_equal_those_of_a_plain_version(lengths):
     ]
 
 
+def test_encoding_by_ranks_gives_the_tokenizer_s_own_ids(spark):
+    path = queries.tokenizer_path(queries.PACKING_TOKENIZER)
+    tokenizer, encode = Tokenizer.from_file(path), TaskTokenizer(spark, path).encode
+    tricky = st.sampled_from([*"  \n\t\r\x1c\x85\xa0\xad'sé1²_.😀", "<|endoftext|>", "'ll", " the"])
+
+    @settings(max_examples=1_000, deadline=None)
+    @given(st.lists(tricky | st.characters(codec="utf-8"), max_size=12).map("".join))
+    @example("a" + " " * 9_000 + "b" * 4_000 + " c")
+    @example(" " * 1_100_000 + "a")
+    def check(text):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), "<u4").tolist() == expected
+
+    check()
+
+
 def test_the_swap_saves_a_bin_that_greedy_filling_needs():
     assert len(list(best_two_fit([4, 4, 3, 3, 3, 3], 10))) == 2
 
