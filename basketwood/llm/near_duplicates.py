@@ -152,7 +152,7 @@ def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             "size": bags.sizes()[bags.owners],
         }
 
-    labelled = members.select("doc_id", "label").distinct().join(texts, "doc_id")
+    labelled = members.select("doc_id", "label").distinct().join(_unbroadcast(texts), "doc_id")
     schema = "shingle long, doc_id long, label long, weight int, size int"
     shingles = store(map_chunks(labelled, explode, schema))
     spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
@@ -180,8 +180,9 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     own = F.when(F.col("probes"), F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, rest))
     partners = F.sequence(F.lit(0), F.when(F.col("probes"), probing + rest).otherwise(probing) - 1)
     tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
+    dealt = members.join(store(sizes), "bucket").withColumn("tiles", tiles)
     # The texts are joined last, by document, so that no task copies them for a whole bucket.
-    dealt = members.join(store(sizes), "bucket").withColumn("tiles", tiles).join(texts, "doc_id")
+    dealt = dealt.join(_unbroadcast(texts), "doc_id")
     rows = dealt.select("bucket", F.explode("tiles").alias("tile"), "label", "probes", "text")
 
     def link(tile: pa.Table) -> pa.Table:
@@ -194,6 +195,11 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
     return rows.groupBy("bucket", "tile").applyInArrow(link, "a long, b long")
 
 
+def _unbroadcast(texts: DataFrame) -> DataFrame:
+    """Near copies compress so well that the size of their files is no bound for a broadcast."""
+    return texts.hint("merge")
+
+
 def weighted_jaccard(bags: Bags, probes: np.ndarray) -> np.ndarray:
     """Return the exact similarity of some of the bags, in rows, to all of them, in columns."""
     # Numbering the repeats of an element turns the overlap of bags into the overlap of sets.
