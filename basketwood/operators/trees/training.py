@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwood.functions.columns import constant
+from basketwood.functions.vectors import sparse_vector
 from basketwood.operators.trees.growing import grow_trees
 from basketwood.operators.trees.settings import TreeSettings
 from basketwood.operators.trees.tree import ROOT, Node, Tree, load_trees
+from basketwood.storage.scratch import materialize
 
 # Every task of ``pyspark.ml`` holds a bin per node, feature and category. With more categories in
-# a feature, the counts are kept in a distributed table instead.
+# a feature, or more sparse features, the counts are kept in a distributed table instead.
 DENSE_CATEGORIES = 255
+DENSE_FEATURES = 512
 
 # The bin of the values of a categorical feature that are no codes, such as fractions.
 _OTHER_BIN = 0
@@ -57,9 +60,17 @@ def fit_sparse_tree(
 ) -> Tree:
     """Learn a tree from materialized examples whose ``features`` map rising positions to values.
 
-    Only the entries that are present are ever counted, so the number of features costs nothing.
+    Beyond ``DENSE_FEATURES`` positions only the entries that are present are ever counted, so any
+    number of features can be learned from.
     """
-    return _grow(examples, classes, settings)
+    keys = F.map_keys("features")
+    width = 1 + (examples.agg(F.max(F.array_max(keys))).first()[0] or 0)
+    if width > DENSE_FEATURES:
+        return _grow(examples, classes, settings)
+    vector = sparse_vector(width, keys, F.map_values("features"))
+    # The learner reads its input three times, and these vectors are costly to build.
+    vectors = materialize(examples.select("label", vector.alias("features")))
+    return _fit(vectors, F.col("features"), width, {}, classes, settings)
 
 
 def _grow(

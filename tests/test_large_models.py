@@ -40,6 +40,11 @@ def large_store(small_tables, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def always_grouped(monkeypatch):
+    monkeypatch.setattr("basketwood.operators.trees.training.DENSE_FEATURES", 0)
+
+
 @pytest.mark.parametrize(("classes", "codes"), [(2, 1_000), (3, None), (None, 1_000)])
 def test_a_thousand_categories_that_determine_the_label(spark, classes, codes):
     draw = random.Random(1)
@@ -63,7 +68,7 @@ def test_a_column_of_ids_is_not_learned_by_heart(spark, classes):
     assert tree.used_features == {0}
 
 
-def test_grouped_counts_find_the_splits_of_an_exhaustive_search(spark):
+def test_grouped_counts_find_the_splits_of_an_exhaustive_search(spark, always_grouped):
     draw = np.random.default_rng(0)
     features = draw.integers(-3, 4, (400, 3)) * draw.integers(0, 2, (400, 3))
     labels = np.abs(features[:, 0]) + features[:, 1] + draw.normal(size=400)
@@ -77,7 +82,7 @@ def test_grouped_counts_find_the_splits_of_an_exhaustive_search(spark):
     assert_same_rows(scored.collect(), zip(labels, best))
 
 
-def test_grouped_entropy_agrees_with_the_built_in_learner(spark):
+def test_grouped_entropy_agrees_with_the_built_in_learner(spark, always_grouped):
     draw = random.Random(3)
     points = [[draw.randrange(8) for _ in range(2)] for _ in range(600)]
     rows = [((x + 2 * y + draw.randrange(6)) // 9, [x, y]) for x, y in points]
