@@ -55,6 +55,16 @@ def test_three_parties(spark):
     )
 
 
+def test_everyone_sees_all_of_a_long_conversation(spark):
+    # These turns are made up for the test.
+    said = [("system", "Be brief."), ("early", "Hello.")]
+    said += [("ab"[at % 2], f"message {at}") for at in range(20_000)]
+    turns = turns_of(spark, [(1, at, *turn) for at, turn in enumerate(said)])
+    views = sorted(rotate_perspectives(turns).collect())
+    assert [(view.part, view.speaker) for view in views] == [(0, "a"), (0, "b"), (0, "early")]
+    assert all(parsed(view) == said for view in views)
+
+
 def test_a_long_conversation_is_cut_into_bounded_parts(spark, as_if_large):
     # These turns are made up for the test.
     said = [("ab"[at % 2], f"message {at}") for at in range(600)]
