@@ -134,8 +134,15 @@ class ItemsetCounter:
 
     def count(self, baskets: pa.Table) -> pa.Table:
         """Return the ``items`` and ``freq`` of the itemsets that some basket of the block holds."""
+        return self.held(self.freqs(baskets))
+
+    def freqs(self, baskets: pa.Table) -> np.ndarray:
+        """Return how many baskets of the block hold each itemset."""
         rows = max(64, _BITS_AT_ONCE // len(self._items))
-        freq = sum(self._freqs(baskets.slice(at, rows)) for at in range(0, len(baskets), rows))
+        return sum(self._freqs(baskets.slice(at, rows)) for at in range(0, len(baskets), rows))
+
+    def held(self, freq: np.ndarray) -> pa.Table:
+        """Return the ``items`` and ``freq`` of the itemsets whose count isn't zero."""
         return pa.table({"items": self._itemsets.cast(ITEMS), "freq": freq}).filter(freq > 0)
 
     def _freqs(self, baskets: pa.Table) -> np.ndarray:
@@ -157,14 +164,19 @@ class ItemsetCounter:
 
     def count_by(self, baskets: pa.Table, by: list[str]) -> pa.Table:
         """Count separately for each value of the ``by`` columns, which the result starts with."""
-        if not by:
-            return self.count(baskets)
-        numbered = baskets.select(by).append_column("row", pa.array(np.arange(len(baskets))))
-        groups = numbered.group_by(by, use_threads=False).aggregate([("row", "list")])
-        return pa.concat_tables(
-            with_key(self.count(baskets.take(rows.values)), {name: groups[name][at] for name in by})
-            for at, rows in enumerate(groups["row_list"])
-        )
+        groups = split_by(baskets, by)
+        return pa.concat_tables(with_key(self.count(group), key) for key, group in groups)
+
+
+def split_by(baskets: pa.Table, by: list[str]) -> Iterator[tuple[dict[str, pa.Scalar], pa.Table]]:
+    """Yield each value of the ``by`` columns with its baskets."""
+    if not by:
+        yield {}, baskets
+        return
+    numbered = baskets.select(by).append_column("row", pa.array(np.arange(len(baskets))))
+    groups = numbered.group_by(by, use_threads=False).aggregate([("row", "list")])
+    for at, rows in enumerate(groups["row_list"]):
+        yield {name: groups[name][at] for name in by}, baskets.take(rows.values)
 
 
 def with_key(table: pa.Table, key: dict[str, pa.Scalar]) -> pa.Table:

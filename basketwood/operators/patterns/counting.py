@@ -2,19 +2,26 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from basketwood import limits
-from basketwood.operators.joins import Lookup, fits_broadcast, lookup_join
+from basketwood.operators.joins import fits_broadcast, lookup_join
 from basketwood.operators.patterns.bitmaps import ItemsetCounter
+from basketwood.operators.patterns.buckets import Ranking, blocks, count_bucket, pack, unpack
 from basketwood.sources.tables import local_table
 from basketwood.storage.scratch import materialize, store
 
+_BUCKETS_PER_CORE = 4
+
+# How many ways a task splits its own bucket, which costs no shuffle.
+_SPLITS_PER_BUCKET = 64
+
 
 def copies_of(baskets: DataFrame) -> Column:
     """Return how many baskets each row stands for."""
@@ -127,15 +134,9 @@ def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> Dat
     block_items = limits.SHARD_ITEMS.of(spark)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, block, size = ItemsetCounter(shipped.value), [], 0
-        for batch in batches:
-            block.append(batch)
-            size += len(batch) + len(batch["items"].flatten())
-            if size >= block_items:
-                yield from counter.count_by(pa.Table.from_batches(block), by).to_batches()
-                block, size = [], 0
-        if size:
-            yield from counter.count_by(pa.Table.from_batches(block), by).to_batches()
+        counter = ItemsetCounter(shipped.value)
+        for block in blocks(batches, block_items):
+            yield from counter.count_by(block, by).to_batches()
 
     return baskets.mapInArrow(count_blocks, schema)
 
@@ -143,49 +144,82 @@ def _count_in_place(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> Dat
 def _count_by_rarest_item(baskets: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
     """Count in cells of one bucket of rarest items, a shard of its baskets and a slice of its sets.
 
-    There are only as many buckets as it takes to hold the itemsets. A basket goes to each of its
-    buckets once, with just the items that some itemset has.
+    A basket goes to each of its buckets once, with just the items that can matter there. A cell
+    holds its itemsets and streams its baskets, so more baskets need no more copies of an itemset.
     """
-    spark = baskets.sparkSession
+    spark, schema = baskets.sparkSession, counts_schema(baskets, by)
     cell_items = limits.SHARD_ITEMS.of(spark)
+    wanted = wanted.filter(F.size("items") > 0)
     items = wanted.select(F.explode("items").alias("item"))
-    buckets = max(1, math.ceil(items.count() / cell_items))
+    # Buckets are about half full, so that few of them need a second slice.
+    needed = math.ceil(2 * items.count() / cell_items)
+    buckets = max(needed, _BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism)
+    ranking, freqs = _rank_items(baskets, items.distinct())
+    if not len(freqs):
+        return local_table(spark, [], schema)
+    # A broadcast names classes without carrying them, so only the fields are sent.
+    shipped = spark.sparkContext.broadcast(tuple(ranking))
+
+    def order() -> Ranking:
+        return Ranking(*shipped.value)
+
+    @F.arrow_udf("long")
+    def bucket_of(itemsets: pa.Array) -> pa.Array:
+        return pa.array(order().buckets_of(itemsets, buckets))
+
+    anchored = wanted.withColumn("bucket", bucket_of("items"))
+    sizes = dict(anchored.groupBy("bucket").agg(F.sum(F.size("items"))).collect())
+    loads = np.bincount(np.arange(len(freqs)) % buckets, freqs, buckets)
+    used, layout, cells = sorted(sizes), [], 0
+    for bucket in used:
+        shards = max(1, round(loads[bucket] / loads.mean()))
+        slices = math.ceil(sizes[bucket] / cell_items)
+        layout.append((bucket, cells, shards, slices))
+        cells += shards * slices
+    grid = F.broadcast(local_table(spark, layout, "bucket long, first int, shards int, slices int"))
+
+    def deal_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, cell_items):
+            for bucket, holders in order().deal(block, buckets, used):
+                yield pa.record_batch({"bucket": [bucket], "block": [pack(holders)]})
+
+    def count_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        itemsets = []
+        for batch in batches:
+            itemsets.append(batch["items"].drop_null())
+            if batch["items"].null_count:
+                packed = (one for rest in chain([batch], batches) for one in rest["block"])
+                stream = blocks(unpack(one for one in packed if one.is_valid), cell_items)
+                finer = buckets * _SPLITS_PER_BUCKET
+                return count_bucket(pa.concat_arrays(itemsets), stream, by, order(), finer)
+        return iter(())
 
-    def bucket_of(item: Column) -> Column:
-        return F.pmod(F.xxhash64(item), F.lit(buckets))
+    dealt = baskets.mapInArrow(deal_baskets, "bucket long, block binary")
+    in_cells = _into_cells(anchored.join(grid, "bucket"), dealt.join(grid, "bucket"), cells)
+    return in_cells.mapInArrow(count_cell, schema)
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.sum(F.size("items")) / cell_items).alias(name))
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.hash("items"), count)
+def _rank_items(baskets: DataFrame, items: DataFrame) -> tuple[Ranking, np.ndarray]:
+    """Rank the distinct items that some basket holds, and give the counts of the listed ones."""
+    most = limits.RANKED_ITEMS.of(baskets.sparkSession)
+    # Spark would move a semi join ahead of the counting, and shuffle every occurrence for it.
+    counts = item_counts(baskets.drop("copies")).join(items, "item")
+    commonest = counts.orderBy(F.desc("freq"), "item").limit(most + 1).toArrow()
+    ranking = Ranking(commonest["item"].combine_chunks()[:most], len(commonest) <= most)
+    return ranking, commonest["freq"].to_numpy()
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    # Copies are merged first, or a much repeated basket would fill one shard by itself.
-    distinct = materialize(merge_copies(keep_items(baskets, items.distinct()), by))
-    anchored = rarest_items(wanted, item_counts(distinct.drop("copies")))
-    anchored = materialize(anchored.select("items", bucket_of(F.col("item")).alias("bucket")))
-    held = distinct.withColumn(
-        "bucket", F.explode(F.array_distinct(F.transform("items", bucket_of)))
-    )
-    cells = Lookup.of(parts(anchored, "slices").join(parts(held, "shards"), "bucket"))
-    basket_side = cells.join(held, ["bucket"]).select(
-        *held.columns, one_of("shards").alias("shard"), each_of("slices").alias("slice")
-    )
-    tasks = spark.sparkContext.defaultParallelism
-    itemset_side = cells.join(anchored.repartition(tasks, "items"), ["bucket"]).select(
-        "bucket", "items", each_of("shards").alias("shard"), one_of("slices").alias("slice")
-    )
-    schema = counts_schema(baskets, by)
-    nothing = to_arrow_schema(schema).empty_table()
+def _into_cells(itemsets: DataFrame, baskets: DataFrame, cells: int) -> DataFrame:
+    """Give each cell a partition, with its rows of ``items`` before its rows of a ``block``."""
 
-    def count_cell(cell_baskets: pa.Table, cell_itemsets: pa.Table) -> pa.Table:
-        if not len(cell_baskets) or not len(cell_itemsets):
-            return nothing
-        return ItemsetCounter(cell_itemsets["items"].combine_chunks()).count_by(cell_baskets, by)
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    cell = ("bucket", "shard", "slice")
-    cogrouped = basket_side.groupBy(*cell).cogroup(itemset_side.groupBy(*cell))
-    return cogrouped.applyInArrow(count_cell, schema)
+    itemsets = itemsets.withColumn("shard", each_of("shards"))
+    itemsets = itemsets.withColumn("slice", F.pmod(F.hash("items"), "slices"))
+    # The shard follows from the input partition, so a task that is run again picks the same one.
+    baskets = baskets.withColumn("shard", F.spark_partition_id() % F.col("shards"))
+    baskets = baskets.withColumn("slice", each_of("slices"))
+    cell = (F.col("first") + F.col("shard") * F.col("slices") + F.col("slice")).alias("cell")
+    both = itemsets.unionByName(baskets, allowMissingColumns=True).select(cell, "items", "block")
+    return both.repartitionById(cells, "cell").sortWithinPartitions(F.isnull("items"))

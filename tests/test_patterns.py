@@ -138,6 +138,45 @@ def test_counting_given_itemsets(spark, request, shuffled):
     assert counts_of(count_itemsets(baskets_of(spark, baskets), wanted)) == expected
 
 
+@pytest.mark.parametrize("ranked", [0, 4, 100])
+def test_shuffled_counts_by_group_with_any_number_of_ranked_items(
+    spark, as_if_large, set_limit, ranked
+):
+    set_limit(limits.RANKED_ITEMS, ranked)
+    months = {1: random_baskets(300), None: [*random_baskets(200, seed=1), list("abcdefghij")]}
+    rows = [(month, [*items, "unwanted"], 3) for month in months for items in months[month]]
+    schema = "month long, items array<string>, copies long"
+    baskets = local_table(spark, [*rows, (2, [], 1)], schema).repartition(3)
+    wanted = baskets_of(spark, [*enumerate_itemsets(["abcdefghij"], 1), "az", "z"])
+    counts = materialize(count_itemsets(baskets, wanted, ["month"]))
+    for month, held in {**months, 2: []}.items():
+        expected = {items: 3 * freq for items, freq in enumerate_itemsets(held, 1).items()}
+        assert counts_of(counts.filter(F.col("month").eqNullSafe(month))) == expected
+    assert count_itemsets(baskets, baskets_of(spark, ["z"])).collect() == []
+    assert count_itemsets(baskets.limit(0), wanted).collect() == []
+
+
+def test_more_baskets_need_no_more_copies_of_the_itemsets(spark, as_if_large):
+    context, itemsets = spark.sparkContext, list(enumerate_itemsets(["abcdefghij"], 1))
+
+    def shuffled_rows(baskets):
+        tag = f"counting in {baskets} baskets"
+        table = baskets_of(spark, random_baskets(baskets))
+        context.addJobTag(tag)
+        try:
+            count_itemsets(table, baskets_of(spark, itemsets)).collect()
+        finally:
+            context.removeJobTag(tag)
+        status, tracker = context._jsc.sc(), context.statusTracker()
+        status.listenerBus().waitUntilEmpty()
+        jobs = status.statusTracker().getJobIdsForTag(tag)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        attempts = map(status.statusStore().lastStageAttempt, stages)
+        return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+    assert shuffled_rows(20_000) < 1.5 * shuffled_rows(200)
+
+
 def test_sampled_supports_stay_within_their_bounds(spark):
     baskets = sorted(random_baskets(20_000, items="abcde"))
     bounds = {"absolute_error": 0.02, "relative_error": 0.1}
